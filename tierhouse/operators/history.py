@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import touched, untouched
+from tierhouse.operators.joins import newer
 from tierhouse.operators.ordering import in_slices, slice_windows, with_previous
 
 Compared = Sequence[Column | str]
@@ -55,21 +55,12 @@ def sliced_versions(states: DataFrame, keys: Sequence[str], compared: Compared)
 def extend_history(history: DataFrame, states: DataFrame, keys: Sequence[str], compared: Compared) -> DataFrame:
     """Continue a sound history with the states of any number of later deliveries.
 
-    Only the current rows of delivered keys are versioned again. States not later than a key's current version have
-    been applied before and are skipped.
+    Only the current rows are versioned again. States not later than a key's current version have been applied
+    before and are skipped.
     """
-    delivered = states.select(*keys).distinct()
-    current = history.where("is_current")
-    continued = touched(current, delivered, keys).select(*states.columns, "is_current")
-    applied_until = F.max(F.when(F.col("is_current"), F.col("start_date"))).over(Window.partitionBy(*keys))
-    timeline = (
-        continued.unionByName(states.withColumn("is_current", F.lit(False)))
-        .withColumn("_applied_until", applied_until)
-        .where("is_current OR _applied_until IS NULL OR start_date > _applied_until")
-        .select(*states.columns)
-    )
-    unchanged = history.where("NOT is_current").unionByName(untouched(current, delivered, keys))
-    return unchanged.unionByName(versions(timeline, keys, compared))
+    current = history.where("is_current").select(*states.columns)
+    continued = versions(current.unionByName(newer(states, current, keys, "start_date")), keys, compared)
+    return continued.unionByName(history.where("NOT is_current").select(*continued.columns))
 
 
 def at_month_starts(history: DataFrame, first: date, last: date) -> DataFrame:

@@ -29,14 +29,21 @@ def orphans(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, dimension.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
-def touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in `batch`. Null equals null."""
-    return _filter_by_keys(stored, batch, keys, "left_semi")
+def with_match(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """All rows, with the column `flag`, which tells whether their key occurs in `dimension`."""
+    present = dimension.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, present, keys, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def attach(rows: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows, with the other columns of `notes`, which has at most one row per key. Null equals null."""
+    other_keys = {key: f"_other_{key}" for key in keys}
+    return rows.join(notes.withColumnsRenamed(other_keys), _same_keys(keys), "left").drop(*other_keys.values())
 
 
-def untouched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is not in `batch`. Null equals null."""
-    return _filter_by_keys(stored, batch, keys, "left_anti")
+def touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in `batch`, which has few rows per key. Null equals null."""
+    return stored.join(_as_other(batch, keys), _same_keys(keys), "left_semi")
 
 
 def absent(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,20 +51,17 @@ def absent(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
 
     The stored keys are first narrowed to those of the batch, so a small batch never shuffles a large table.
     """
-    return untouched(batch, touched(stored.select(*keys), batch, keys).distinct(), keys)
+    present = touched(stored.select(*keys), batch, keys).distinct()
+    return batch.join(_as_other(present, keys), _same_keys(keys), "left_anti")
 
 
 def newer(batch: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The batch rows whose `version` is above every stored version of their key. Null keys are equal."""
-    seen = touched(stored, batch, keys).groupBy(*keys).agg(F.max(version).alias(version))
+    seen = stored.groupBy(*keys).agg(F.max(version).alias(version))
     outdated = F.col(version) <= F.col(f"_other_{version}")
     return batch.join(_as_other(seen, [*keys, version]), [*_same_keys(keys), outdated], "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return rows.join(_as_other(others, keys), _same_keys(keys), how)
-
-
 def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(F.col(column).alias(f"_other_{column}") for column in columns))
 

@@ -9,13 +9,14 @@ from tierhouse.functions.hashing import row_hash
 from tierhouse.operators.dedupe import latest
 
 
-def flatten(rows: DataFrame, array: str) -> DataFrame:
+def flatten(rows: DataFrame, array: str, keep_empty: bool = False) -> DataFrame:
     """One row per element of a list of structs, with the element's fields as columns.
 
-    A null element gives null fields; a null or empty list gives no row.
+    A null element gives null fields. A null or empty list gives no row, or with `keep_empty` one of null fields.
     """
     others = [column for column in rows.columns if column != array]
-    return rows.select(*others, F.explode(array).alias("_element")).select(*others, "_element.*")
+    elements = F.explode_outer(array) if keep_empty else F.explode(array)
+    return rows.select(*others, elements.alias("_element")).select(*others, "_element.*")
 
 
 def composite_key(*columns: str) -> Column:

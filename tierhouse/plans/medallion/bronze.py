@@ -90,7 +90,7 @@ def land_products(warehouse: Warehouse, path: str, every: str | None = None) ->
     spark, table = warehouse.spark, Table.BRONZE_PRODUCTS
     embedded = spark.read.option("mergeSchema", "true").parquet(path).schema
     records = with_provenance(file_stream(spark, path, "parquet", embedded, maxBytesPerTrigger=_BYTES_PER_LOAD))
-    _create(warehouse, table, records)
+    warehouse.create(table, records.schema, partition_by=LOAD_ID)
     return follow(warehouse, table, records, lambda rows, load: warehouse.append_once(table, rows, load), every, path)
 
 
@@ -111,15 +111,11 @@ def _land_checked(
         finally:
             rows.unpersist()
 
-    _create(warehouse, table, accepted(records))
-    _create(warehouse, rejects, rejected(records))
+    warehouse.create(table, accepted(records).schema, partition_by=LOAD_ID)
+    warehouse.create(rejects, rejected(records).schema, partition_by=LOAD_ID)
     return follow(warehouse, table, records, store, every, path)
 
 
-def _create(warehouse: Warehouse, table: str, records: DataFrame) -> None:
-    warehouse.create(table, records.withColumn(LOAD_ID, F.lit("")).schema, partition_by=LOAD_ID)
-
-
 def delivery_counts(warehouse: Warehouse) -> DataFrame:
     """Rows per delivery, and so far, in every `bronze_*` table of the catalog that records `loaded_at`."""
     tables = {name: warehouse.read(name) for name in warehouse.tables("bronze_*")}

@@ -4,67 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import Moment
-from tierhouse.operators.joins import newer, touched, untouched
-from tierhouse.plans.loading import fold_into
-from tierhouse.plans.medallion.silver import FACT_COLUMNS, kept_orders, sales_fact
-from tierhouse.plans.model import CUSTOMER_DETAILS, CUSTOMER_KEY, ORDER_KEY, keyed
-from tierhouse.session import cached
+from tierhouse.operators.joins import newer, with_match
+from tierhouse.plans.medallion.silver import FACT_COLUMNS, kept_orders, order_lines
+from tierhouse.plans.model import CUSTOMER_DETAILS, CUSTOMER_KEY, ORDER_KEY, ORDER_KEY_COLUMNS, PRODUCT_KEY, keyed
 from tierhouse.sources.deliveries import load_pending
-from tierhouse.sources.feeds import PRECEDENCE, Feeds
+from tierhouse.sources.feeds import CUSTOMER_COLUMNS, LANDING_COLUMNS, PRECEDENCE, PRECEDENCE_COLUMNS, Feeds
+from tierhouse.sources.upserts import UpsertTable
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
 
-# Order tables are partitioned by the month of `order_date`. That is part of an order's key, so an order and all
-# its resends meet in one partition.
-MONTH = "order_month"
-ORDER_KEY_COLUMNS = "order_id bigint, customer_id bigint, order_date timestamp_ntz"
 
+def live_fact(warehouse: Warehouse) -> UpsertTable:
+    """The fact table that amendments keep current.
 
-def with_month(orders: DataFrame) -> DataFrame:
-    month = F.substring(F.col("order_date").cast("date").cast("string"), 1, 7)
-    return orders.withColumn(MONTH, F.coalesce(month, F.lit("undated")))
-
-
-def months_of(rows: DataFrame) -> list[str]:
-    """The partitions that `rows` fall into: at most one per calendar month."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
-
-
-def create_fact_tables(warehouse: Warehouse) -> None:
-    """Create the fact table, and the table of each order's winning `arrival_no`, unless they exist."""
-    lines = f"order_item_pk string, {ORDER_KEY_COLUMNS}, product_id string, quantity bigint, loaded_at timestamp_ntz"
-    warehouse.create(Table.SILVER_FACT_SALES_BY_MONTH, f"{lines}, {MONTH} string", MONTH)
-    warehouse.create(Table.SILVER_ORDER_ARRIVALS, f"{ORDER_KEY_COLUMNS}, arrival_no bigint, {MONTH} string", MONTH)
-
+    Lines of unknown products, and one empty line for an order without items, are stored but not shown. So every
+    order remembers its `arrival_no`, and an older record that is read late cannot bring withdrawn lines back.
+    """
+    line = f"order_item_pk string, {ORDER_KEY_COLUMNS}, product_id string, quantity bigint"
+    columns = f"{line}, {LANDING_COLUMNS}, has_product boolean"
+    return UpsertTable(warehouse, Table.SILVER_FACT_SALES_LIVE, columns, ORDER_KEY, shown="has_product")
 
-def upsert_orders(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> list[str]:
-    """Merge order records, in any order of arrival, into the fact table. Returns the months that they concern.
 
-    A record that beats its order's stored `arrival_no` replaces all lines of that order, even by none. Only the
-    batch's months are read, and only those in which stored lines go away are rewritten; the rest are appended to.
-    Arrivals are recorded last, so after a stop the same records win again and replace what the stop left.
-    """
-    fact, arrivals = Table.SILVER_FACT_SALES_BY_MONTH, Table.SILVER_ORDER_ARRIVALS
-    with cached(with_month(kept_orders(orders))) as batch:
-        months = months_of(batch)
-        winners = newer(batch, warehouse.read_partitions(arrivals, MONTH, months), ORDER_KEY, "arrival_no")
-        lines = sales_fact(winners, products).select(*FACT_COLUMNS, "loaded_at", MONTH)
-        amended = months_of(touched(warehouse.read_partitions(fact, MONTH, months), winners, ORDER_KEY))
-        is_amended = F.col(MONTH).isin(amended)
-        if amended:
-            staying = untouched(warehouse.read_partitions(fact, MONTH, amended), winners, ORDER_KEY)
-            replacing = lines.where(is_amended).hint("rebalance", MONTH)
-            warehouse.overwrite_partitions(fact, staying.unionByName(replacing), MONTH, amended)
-        warehouse.append_partitions(fact, lines.where(~is_amended), MONTH, set(months) - set(amended))
-        warehouse.append_partitions(arrivals, winners.select(*ORDER_KEY, "arrival_no", MONTH), MONTH, months)
-    return months
+def upsert_orders(fact: UpsertTable, orders: DataFrame, products: DataFrame) -> None:
+    """Merge order records, in any order of arrival. One that beats the stored record replaces all its lines."""
+    batch = kept_orders(orders)
+    with fact.stored_rows(batch, "arrival_no") as stored:
+        lines = order_lines(newer(batch, stored, ORDER_KEY, "arrival_no"), keep_empty=True)
+        fact.replace(stored, with_match(lines, products, PRODUCT_KEY, "has_product"))
 
 
 def load_fact(warehouse: Warehouse, orders: DataFrame, products: DataFrame, through: Moment | None = None) -> None:
     """Merge the order deliveries that the fact table has not seen. The result equals a full rebuild."""
-    create_fact_tables(warehouse)
-    table = Table.SILVER_FACT_SALES_BY_MONTH
-    load_pending(warehouse, table, orders, lambda pending: upsert_orders(warehouse, pending.rows, products), through)
+    fact = live_fact(warehouse)
+    load_pending(warehouse, fact.storage, orders, lambda pending: upsert_orders(fact, pending.rows, products), through)
 
 
 def load_inferred_customers(
@@ -74,19 +46,17 @@ def load_inferred_customers(
 
     The table keeps when each side first sent an id and which CRM record it shows, so deliveries combine in any way.
     """
+    columns = (
+        f"{CUSTOMER_COLUMNS}, is_inferred boolean, was_inferred boolean, first_seen timestamp_ntz, "
+        f"first_described timestamp_ntz, first_ordered timestamp_ntz, {PRECEDENCE_COLUMNS}"
+    )
+    table = UpsertTable(warehouse, Table.SILVER_DIM_CUSTOMERS_INFERRED, columns, CUSTOMER_KEY)
     described = customers.select(
         *CUSTOMER_KEY, *CUSTOMER_DETAILS, *PRECEDENCE, "loaded_at", F.col("loaded_at").alias("first_described")
     )
     buyers = orders.select(*CUSTOMER_KEY, "loaded_at", F.col("loaded_at").alias("first_ordered"))
     feed = keyed(described.unionByName(buyers, allowMissingColumns=True), CUSTOMER_KEY)
-    table = Table.SILVER_DIM_CUSTOMERS_INFERRED
-    load_pending(
-        warehouse,
-        table,
-        feed,
-        lambda pending: fold_into(warehouse, table, pending.rows, CUSTOMER_KEY, _combine_sightings),
-        through,
-    )
+    load_pending(warehouse, table.storage, feed, lambda pending: table.fold(pending.rows, _combine_sightings), through)
 
 
 def _combine_sightings(records: DataFrame) -> DataFrame:
@@ -109,7 +79,7 @@ def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after all order deliveries are merged, each line with the delivery that last set it."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
     load_fact(warehouse, feeds.orders(), feeds.read("erp_products"))
-    return warehouse.read(Table.SILVER_FACT_SALES_BY_MONTH).select(*FACT_COLUMNS, "loaded_at")
+    return warehouse.read(Table.SILVER_FACT_SALES_LIVE).select(*FACT_COLUMNS, "loaded_at")
 
 
 def dim_inferred_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,9 +34,9 @@ def kept_orders(records: DataFrame, order: Sequence[str] = BY_ARRIVAL) -> DataFr
     return latest(keyed(records, ["order_id"]), ORDER_KEY, order)
 
 
-def order_lines(orders: DataFrame) -> DataFrame:
+def order_lines(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per item. `order_item_pk` repeats where an order lists a product twice."""
-    return flatten(orders, "items").withColumn("order_item_pk", composite_key("order_id", "product_id"))
+    return flatten(orders, "items", keep_empty).withColumn("order_item_pk", composite_key("order_id", "product_id"))
 
 
 def sales_fact(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import Moment, day_of, utc_time
 from tierhouse.operators.dedupe import earliest
-from tierhouse.operators.joins import known, lookup
+from tierhouse.operators.joins import known, lookup, with_match
 from tierhouse.operators.profiling import differences
 from tierhouse.operators.star import composite_key
 from tierhouse.plans.medallion.silver import fact_from_feeds, kept_orders, sales_fact
@@ -22,19 +22,15 @@ def judged_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) -
 
     An order without items gives one row.
     """
-
-    def keys_of(records: DataFrame, keys: list[str], flag: str) -> DataFrame:
-        return records.select(*keys).distinct().withColumn(flag, F.lit(True))
-
-    buyers = lookup(orders, keys_of(customers, CUSTOMER_KEY, "has_customer"), CUSTOMER_KEY, "left")
+    buyers = with_match(orders, customers, CUSTOMER_KEY, "has_customer")
     items = buyers.select(*ORDER_KEY, "loaded_at", "has_customer", F.posexplode_outer("items").alias("place", "item"))
-    lines = lookup(items.select("*", "item.*"), keys_of(products, PRODUCT_KEY, "has_product"), PRODUCT_KEY, "left")
+    lines = with_match(items.select("*", "item.*"), products, PRODUCT_KEY, "has_product")
     reason = F.expr(
         """CASE WHEN place IS NULL THEN 'no_items'
                 WHEN product_id IS NULL THEN 'null_product'
-                WHEN has_product IS NULL THEN 'unknown_product'
+                WHEN NOT has_product THEN 'unknown_product'
                 WHEN customer_id IS NULL THEN 'null_customer'
-                WHEN has_customer IS NULL THEN 'unknown_customer' END"""
+                WHEN NOT has_customer THEN 'unknown_customer' END"""
     )
     return lines.select(*ORDER_KEY, "product_id", "quantity", reason.alias("reason"), "loaded_at")
 

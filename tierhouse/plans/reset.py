@@ -1,5 +1,6 @@
 """Emptying a warehouse so that every job starts afresh."""
 
+from tierhouse.sources.upserts import storage_of
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import SALES_VIEW, Table
 
@@ -9,5 +10,4 @@ def reset_warehouse(warehouse: Warehouse) -> None:
 
     Objects are dropped by exact name, so other tables in the schema stay, and missing ones do not matter.
     """
-    warehouse.drop_view(SALES_VIEW)
-    warehouse.drop(*Table)
+    warehouse.drop(SALES_VIEW, *Table, *map(storage_of, Table))

@@ -70,8 +70,8 @@ SNAPSHOT_OF: dict[Table, Callable[[Sources, Moment], DataFrame]] = {
 
 
 def load_snapshot(warehouse: Warehouse, table: Table, sources: Sources, load_time: Moment) -> None:
-    """Overwrite one of the six vault tables."""
-    warehouse.overwrite(table, SNAPSHOT_OF[table](sources, load_time), afresh=True)
+    """Overwrite one of the six vault tables, which also forgets the deliveries that were added to it."""
+    warehouse.overwrite(table, SNAPSHOT_OF[table](sources, load_time), properties={})
 
 
 def with_hash_diff(satellite: DataFrame) -> DataFrame:

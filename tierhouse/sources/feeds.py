@@ -33,6 +33,7 @@ SCHEMAS = {
 
 # Ranks the records of pooled feeds: a later feed beats an earlier one, then the later arrival wins.
 PRECEDENCE = ("feed_rank", "arrival_no")
+PRECEDENCE_COLUMNS = "feed_rank int, arrival_no bigint"
 
 
 def pool(*feeds: DataFrame) -> DataFrame:

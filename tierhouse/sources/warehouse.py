@@ -8,16 +8,19 @@ the table is touched. Each table may have one writing job at a time.
 import hashlib
 import uuid
 from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.session import scratch_path, tune
 
+# The partition column of tables that grow load by load.
 LOAD_ID = "load_id"
 
 _PROPERTY_PREFIX = "tierhouse."
-_STAGED, _RETIRED, _PATCH = "staged__", "retired__", "patch__"
+_STAGED, _RETIRED = "staged__", "retired__"
 
 
 def _identifier(name: str) -> str:
@@ -32,10 +35,6 @@ def _assignments(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(_PROPERTY_PREFIX + key)} = {_literal(value)}" for key, value in properties.items())
 
 
-def _partition(column: str, value: str) -> str:
-    return f"PARTITION ({_identifier(column)} = {_literal(value)})"
-
-
 def _nullable(columns: str | StructType) -> StructType:
     return (StructType.fromDDL(columns) if isinstance(columns, str) else columns).toNullable()
 
@@ -69,27 +68,39 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.schema)} LIKE {_literal(pattern)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def views(self) -> list[str]:
+        """Names of the schema's views."""
+        listed = self.spark.sql(f"SHOW VIEWS IN {_identifier(self.schema)}").collect()
+        return sorted(row.viewName for row in listed if not row.isTemporary)
+
     def exists(self, name: str) -> bool:
-        self._finish_interrupted_write(name)
+        """Whether there is a table or view of this name."""
+        self._finish_hand_over(name)
         return self._listed(name)
 
     def read(self, name: str) -> DataFrame:
-        self._finish_interrupted_write(name)
+        """The rows of a table or view."""
+        self._finish_hand_over(name)
         return self.spark.table(self.qualified(name))
 
     def has_rows(self, name: str) -> bool:
+        """Whether the table exists and is not empty."""
         return self.exists(name) and not self.spark.table(self.qualified(name)).isEmpty()
 
-    def read_partitions(self, name: str, column: str, values: Collection[str]) -> DataFrame:
-        """The rows in the partitions `values` of `column`."""
-        table = self.read(name)
-        return table.where(table[column].isin(sorted(self._partitions(name).intersection(values))))
+    def partitions(self, name: str) -> list[str]:
+        """The values of a table's one partition column, in order, as the catalog lists them."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return sorted(unquote(row.partition.partition("=")[2]) for row in listed)
 
     def properties(self, name: str) -> dict[str, str]:
-        """The notes that jobs keep on a table. They survive an overwrite and vanish with the table."""
-        return self._properties(name) if self.exists(name) else {}
+        """The notes that jobs keep on a table. They vanish with the table."""
+        if not self.exists(name):
+            return {}
+        stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return {key.removeprefix(_PROPERTY_PREFIX): value for key, value in stored if key.startswith(_PROPERTY_PREFIX)}
 
     def set_properties(self, name: str, **properties: str) -> None:
+        """Add or change notes on a table."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({_assignments(properties)})")
 
     def checkpoint_folder(self, name: str, source: str = "") -> str:
@@ -101,7 +112,7 @@ class Warehouse:
     # Defining tables
 
     def create(self, name: str, columns: str | StructType, partition_by: str | None = None) -> None:
-        """Create an empty table unless it exists."""
+        """Create an empty table unless it exists. `partition_by` names a further column, of text."""
         if not self.exists(name):
             self._create(name, _nullable(columns), partition_by, {})
 
@@ -113,32 +124,30 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({missing.toDDL()})")
 
     def create_view(self, name: str, query: str) -> None:
+        """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def drop_view(self, name: str) -> None:
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
-
     def drop(self, *names: str) -> None:
-        """Drop tables with their data and with whatever a stopped write left of them. Missing ones are skipped."""
-        listed = set(self.tables())
+        """Drop views, and tables with their data and what a stopped write left of them. Missing ones are skipped."""
+        listed, views = set(self.tables()), set(self.views())
         for name in names:
-            for table in (_RETIRED + name, _STAGED + name, _PATCH + name, _STAGED + _PATCH + name, name):
-                if table in listed:
-                    self._drop(table)
+            for found in (_RETIRED + name, _STAGED + name, name):
+                if found in listed:
+                    self.spark.sql(f"DROP {'VIEW' if found in views else 'TABLE'} {self.qualified(found)}")
 
     # Writing rows
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, and any new columns that they bring. The caller leaves out what a stopped run has stored."""
-        self._accommodate(name, rows, None)
+        self._accommodate(name, rows.schema, None)
         self._insert(name, rows)
 
     def append_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> None:
         """Like `append`, for rows that fall into the partitions `values` of `column`."""
-        self._accommodate(name, rows, column)
+        self._accommodate(name, rows.drop(column).schema, column)
         if values:
             # Declared before the write, so that the next run can see any files that a stop leaves in them.
-            partitions = " ".join(_partition(column, value) for value in values)
+            partitions = " ".join(f"PARTITION ({_identifier(column)} = {_literal(value)})" for value in values)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
             self._insert(name, rows.hint("rebalance", column))
 
@@ -147,21 +156,30 @@ class Warehouse:
 
         The catalog learns of a partition only after all its files are written, so a load shows whole or not at all.
         """
-        rows = rows.selectExpr("*", f"{_literal(load_id)} AS {LOAD_ID}")
-        self._accommodate(name, rows, LOAD_ID)
-        if load_id not in self._partitions(name):
-            self._insert(name, rows, replace_partitions=True)
-
-    def overwrite(self, name: str, rows: DataFrame, afresh: bool = False) -> None:
+        self._accommodate(name, rows.schema, LOAD_ID)
+        if load_id not in self.partitions(name):
+            self._insert(name, rows.withColumn(LOAD_ID, F.lit(load_id)), replace_partitions=True)
+
+    def overwrite(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
         """Replace all rows in one step. `rows` may read the table; new columns are added and old ones kept.
 
-        With `afresh`, the table also forgets which deliveries and streams have been loaded into it.
+        The table keeps its notes, unless `properties` replaces them, in the same step.
         """
-        if not self.exists(name):
-            self._stage(name, rows, None, {})
-        else:
-            widened = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
-            self._stage(name, rows.to(_nullable(widened.schema)), None, {} if afresh else self._properties(name))
+        existed = self.exists(name)
+        layout = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True) if existed else rows
+        columns = StructType([field for field in _nullable(layout.schema) if field.name != partition_by])
+        if properties is None:
+            properties = self.properties(name) if existed else {}
+        self._drop_if_listed(_STAGED + name)
+        self._create(_STAGED + name, columns, partition_by, properties)
+        self._insert(_STAGED + name, rows)
+        if existed:
             self._rename(name, _RETIRED + name)
         self._rename(_STAGED + name, name)
         self._drop_if_listed(_RETIRED + name)
@@ -169,14 +187,7 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table and return it."""
         self.overwrite(name, rows)
-        return self.spark.table(self.qualified(name))
-
-    def overwrite_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> None:
-        """Replace the partitions `values` of `column` by `rows`, which may read them; others are not touched."""
-        self._finish_interrupted_write(name)
-        self._stage(_PATCH + name, rows, column, {"column": column, "values": "/".join(values)})
-        self._rename(_STAGED + _PATCH + name, _PATCH + name)
-        self._apply_patch(name)
+        return self.read(name)
 
     def update(self, name: str, assignments: Mapping[str, Column]) -> None:
         """Set columns on every row."""
@@ -191,65 +202,39 @@ class Warehouse:
     def _listed(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def _properties(self, name: str) -> dict[str, str]:
-        stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return {key.removeprefix(_PROPERTY_PREFIX): value for key, value in stored if key.startswith(_PROPERTY_PREFIX)}
-
-    def _partitions(self, name: str) -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
-        return {row.partition.partition("=")[2] for row in listed}
-
     def _create(self, name: str, columns: StructType, partition_by: str | None, properties: Mapping[str, str]) -> None:
-        layout = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
+        layout = f"PARTITIONED BY ({_identifier(partition_by)} string)" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({columns.toDDL()}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
             f"TBLPROPERTIES ({_assignments({'identity': uuid.uuid4().hex, **properties})})"
         )
 
-    def _accommodate(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
+    def _accommodate(self, name: str, columns: StructType, partition_by: str | None) -> None:
         if self.exists(name):
-            self.add_columns(name, rows.schema)
+            self.add_columns(name, columns)
         else:
-            self._create(name, _nullable(rows.schema), partition_by, {})
+            self._create(name, _nullable(columns), partition_by, {})
 
     def _insert(self, name: str, rows: DataFrame, replace_partitions: bool = False) -> None:
         table = self.qualified(name)
         # A micro-batch runs in a session of its own, and each session remembers a table's columns and files.
-        foreign = rows.sparkSession is not self.spark
-        if foreign:
+        is_foreign = rows.sparkSession is not self.spark
+        if is_foreign:
             rows.sparkSession.catalog.refreshTable(table)
         rows.to(self.spark.table(table).schema).write.insertInto(table, overwrite=replace_partitions)
-        if foreign:
+        if is_foreign:
             self.spark.catalog.refreshTable(table)
 
-    def _stage(self, name: str, rows: DataFrame, partition_by: str | None, properties: Mapping[str, str]) -> None:
-        self._drop_if_listed(_STAGED + name)
-        self._create(_STAGED + name, _nullable(rows.schema), partition_by, properties)
-        self._insert(_STAGED + name, rows)
-
-    def _apply_patch(self, name: str) -> None:
-        patch = _PATCH + name
-        notes = self._properties(patch)
-        self._insert(name, self.spark.table(self.qualified(patch)), replace_partitions=True)
-        for emptied in set(notes["values"].split("/")) - self._partitions(patch):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {_partition(notes['column'], emptied)}")
-        self._drop(patch)
-
-    def _finish_interrupted_write(self, name: str) -> None:
+    def _finish_hand_over(self, name: str) -> None:
         if self._listed(_RETIRED + name):
             if not self._listed(name):
                 self._rename(_STAGED + name, name)
-            self._drop(_RETIRED + name)
-        if self._listed(_PATCH + name):
-            self._apply_patch(name)
+            self._drop_if_listed(_RETIRED + name)
 
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
 
-    def _drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-
     def _drop_if_listed(self, name: str) -> None:
         if self._listed(name):
-            self._drop(name)
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.hashing import business_key
 from tierhouse.operators.star import dimension, flatten
 from tierhouse.operators.vault import first_sightings, sightings
-from tierhouse.plans.history.timelines import revise_customer_history
-from tierhouse.plans.loading import fold_into
+from tierhouse.plans.history.timelines import customer_history_table, revise_customer_history
 from tierhouse.plans.model import CUSTOMER_DETAILS, CUSTOMER_KEY, PRODUCT_KEY, keyed
 from tierhouse.plans.vault.model import ERP, PRODUCT, WEB_SHOP
-from tierhouse.sources.feeds import CUSTOMER_COLUMNS, PRECEDENCE, VALIDITY_COLUMNS, FeedStreams
+from tierhouse.sources.feeds import CUSTOMER_COLUMNS, PRECEDENCE, PRECEDENCE_COLUMNS, FeedStreams
+from tierhouse.sources.upserts import UpsertTable
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.runner import follow
 from tierhouse.tables import Table
@@ -22,23 +22,26 @@ from tierhouse.tables import Table
 
 def follow_customers(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each customer's newest record (type 1). Its rank is stored too, so an older record read later loses."""
-    table = Table.SILVER_DIM_CUSTOMERS_LIVE
-    warehouse.create(table, f"{CUSTOMER_COLUMNS}, row_hash string, feed_rank int, arrival_no bigint")
+    columns = f"{CUSTOMER_COLUMNS}, row_hash string, {PRECEDENCE_COLUMNS}"
+    customers = UpsertTable(warehouse, Table.SILVER_DIM_CUSTOMERS_LIVE, columns, CUSTOMER_KEY)
     # The opening export may hold a row without an id, but a change has to say whom it is for.
-    usable = records.where("customer_id IS NOT NULL OR feed_rank = 0").select(*CUSTOMER_KEY, *CUSTOMER_DETAILS, *PRECEDENCE)
+    usable = records.where("customer_id IS NOT NULL OR feed_rank = 0")
 
     def newest(rows: DataFrame) -> DataFrame:
-        return dimension(rows, CUSTOMER_KEY, PRECEDENCE, hashed=CUSTOMER_DETAILS)
+        ranked = rows.select(*CUSTOMER_KEY, *CUSTOMER_DETAILS, *PRECEDENCE)
+        return dimension(ranked, CUSTOMER_KEY, PRECEDENCE, hashed=CUSTOMER_DETAILS)
 
-    return follow(warehouse, table, usable, lambda rows, _: fold_into(warehouse, table, rows, CUSTOMER_KEY, newest), every)
+    return follow(warehouse, customers.storage, usable, lambda rows, _: customers.fold(rows, newest), every)
 
 
 def follow_customer_history(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the type 2 history that the nightly loads give, even if a delivery is read in pieces or out of order."""
-    table, log = Table.SILVER_CUSTOMER_HISTORY_LIVE, Table.SILVER_CUSTOMER_RECORDS
-    warehouse.create(table, f"{CUSTOMER_COLUMNS}, row_hash string, {VALIDITY_COLUMNS}")
-    dated = records.withColumnRenamed("loaded_at", "start_date")
-    return follow(warehouse, table, dated, lambda rows, _: revise_customer_history(warehouse, table, log, rows), every)
+    history = customer_history_table(warehouse, Table.SILVER_CUSTOMER_HISTORY_LIVE)
+
+    def revise(rows: DataFrame, _: str) -> None:
+        revise_customer_history(history, Table.SILVER_CUSTOMER_RECORDS, rows)
+
+    return follow(warehouse, history.storage, records.withColumnRenamed("loaded_at", "start_date"), revise, every)
 
 
 def follow_product_hub(
@@ -49,8 +52,8 @@ def follow_product_hub(
     Both streams feed one query, so the hub has a single writer. A sighting read late corrects the row's time and
     source, which makes the hub the same for every interleaving.
     """
-    table = Table.HUB_PRODUCT_LIVE
-    warehouse.create(table, "product_hash_key string, product_id string, load_datetime timestamp_ntz, record_source string")
+    columns = "product_hash_key string, product_id string, load_datetime timestamp_ntz, record_source string"
+    hub = UpsertTable(warehouse, Table.HUB_PRODUCT_LIVE, columns, PRODUCT_KEY)
     seen = keyed(sightings(PRODUCT_KEY, {ERP: products, WEB_SHOP: flatten(orders, "items")}), PRODUCT_KEY)
     spelled = seen.select(
         business_key("product_id").alias("product_id"), F.col("loaded_at").alias("load_datetime"), "record_source"
@@ -59,7 +62,7 @@ def follow_product_hub(
     def earliest(rows: DataFrame) -> DataFrame:
         return PRODUCT.rows(first_sightings(rows, PRODUCT_KEY, [ERP, WEB_SHOP]))
 
-    return follow(warehouse, table, spelled, lambda rows, _: fold_into(warehouse, table, rows, PRODUCT_KEY, earliest), every)
+    return follow(warehouse, hub.storage, spelled, lambda rows, _: hub.fold(rows, earliest), every)
 
 
 def stream_scd1_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,81 +4,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.timestamps import day_of
-from tierhouse.operators.joins import absent, lookup, orphans, touched, untouched
-from tierhouse.operators.merge import fold
+from tierhouse.functions.timestamps import month_of
+from tierhouse.operators.joins import absent, known, lookup, orphans
 from tierhouse.operators.profiling import stack
-from tierhouse.plans.loading import fold_into
-from tierhouse.plans.medallion.gold import sales
-from tierhouse.plans.medallion.incremental import (
-    MONTH,
-    ORDER_KEY_COLUMNS,
-    create_fact_tables,
-    months_of,
-    upsert_orders,
-    with_month,
-)
-from tierhouse.plans.medallion.silver import FACT_COLUMNS, customer_dimension, kept_orders, product_dimension
-from tierhouse.plans.model import CUSTOMER_KEY, ORDER_KEY, keyed
+from tierhouse.plans.medallion.incremental import live_fact, upsert_orders
+from tierhouse.plans.medallion.silver import FACT_COLUMNS, kept_orders
+from tierhouse.plans.model import CUSTOMER_KEY, ORDER_KEY, ORDER_KEY_COLUMNS, keyed
 from tierhouse.session import cached
 from tierhouse.sources.feeds import ITEMS_COLUMN, Feeds, FeedStreams
+from tierhouse.sources.upserts import UpsertTable
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.runner import follow
 from tierhouse.tables import Table
 
+_MONTH = "order_month"
+_HELD_ORDER = ["order_id", "customer_id"]
+
 
 def follow_unique_orders(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each order once, however long after it a resend comes. A batch checks only its own months' keys."""
+    """Append each order once, however long after it a resend comes.
+
+    The table is partitioned by the month of `order_date`. That is part of an order's key, so a batch has to check
+    only the keys of its own months.
+    """
     table = Table.SILVER_UNIQUE_ORDERS
-    warehouse.create(table, f"{ORDER_KEY_COLUMNS}, {ITEMS_COLUMN}, arrival_no bigint, {MONTH} string", MONTH)
+    warehouse.create(table, f"{ORDER_KEY_COLUMNS}, {ITEMS_COLUMN}, arrival_no bigint", partition_by=_MONTH)
+    month = F.coalesce(month_of("order_date").cast("string"), F.lit("undated"))
 
     def append(records: DataFrame, _: str) -> None:
-        with cached(with_month(kept_orders(records))) as batch:
-            months = months_of(batch)
-            unseen = absent(batch, warehouse.read_partitions(table, MONTH, months), ORDER_KEY)
-            warehouse.append_partitions(table, unseen, MONTH, months)
+        with cached(kept_orders(records).withColumn(_MONTH, month)) as batch:
+            months = [row[_MONTH] for row in batch.select(_MONTH).distinct().collect()]
+            filled = sorted(set(months).intersection(warehouse.partitions(table)))
+            stored = warehouse.read(table).where(F.col(_MONTH).isin(filled))
+            warehouse.append_partitions(table, absent(batch, stored, ORDER_KEY), _MONTH, months)
 
     return follow(warehouse, table, orders.drop("loaded_at"), append, every)
 
 
-def follow_fact(warehouse: Warehouse, orders: DataFrame, products: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the fact table current, exactly as the nightly `load_fact` would."""
-    create_fact_tables(warehouse)
-    table = Table.SILVER_FACT_SALES_BY_MONTH
-    return follow(warehouse, table, orders, lambda records, _: upsert_orders(warehouse, records, products), every)
-
-
-def follow_daily_revenue(
-    warehouse: Warehouse, orders: DataFrame, customers: DataFrame, products: DataFrame, every: str | None = None
+def follow_fact(
+    warehouse: Warehouse, orders: DataFrame, products: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the fact table, and lines, units and revenue per day and category, current. Run instead of `follow_fact`.
-
-    The days that a batch touches are summed again from the fact. Adding up differences instead would count a
-    replayed batch twice and let rounding errors grow.
-    """
-    table = Table.GOLD_DAILY_REVENUE
-    create_fact_tables(warehouse)
-    warehouse.create(
-        table, "order_day date, product_category string, line_count bigint, units_sold bigint, total_revenue double"
-    )
-    order_day = day_of("order_date").alias("order_day")
-
-    def refresh(records: DataFrame, _: str) -> None:
-        months = upsert_orders(warehouse, records, products)
-        with cached(records.select(order_day).distinct()) as days:
-            lines = warehouse.read_partitions(Table.SILVER_FACT_SALES_BY_MONTH, MONTH, months).select("*", order_day)
-            totals = (
-                sales(touched(lines, days, ["order_day"]), customers, products)
-                .groupBy("order_day", "product_category")
-                .agg(
-                    F.count("*").alias("line_count"),
-                    F.sum("quantity").alias("units_sold"),
-                    F.round(F.sum("revenue"), 2).alias("total_revenue"),
-                )
-            )
-            warehouse.overwrite(table, untouched(warehouse.read(table), days, ["order_day"]).unionByName(totals))
-
-    return follow(warehouse, table, orders, refresh, every)
+    """Keep the fact table current, exactly as the nightly `load_fact` would."""
+    fact = live_fact(warehouse)
+    return follow(warehouse, fact.storage, orders, lambda records, _: upsert_orders(fact, records, products), every)
 
 
 def follow_held_orders(
@@ -88,32 +56,34 @@ def follow_held_orders(
 
     Both streams feed one query, and only first delivery times are kept, so their interleaving does not matter.
     """
-    table, arrivals = Table.SILVER_HELD_ORDERS, Table.SILVER_CUSTOMER_ARRIVALS
-    pair = ["order_id", "customer_id"]
-    times = "order_loaded_at timestamp_ntz, customer_loaded_at timestamp_ntz"
-    warehouse.create(table, f"order_id bigint, customer_id bigint, {times}, hold_status string")
-    events = stack(
-        [
-            keyed(orders, pair).select(*pair, F.col("loaded_at").alias("order_loaded_at")),
-            keyed(updates, CUSTOMER_KEY).select(*CUSTOMER_KEY, F.col("loaded_at").alias("customer_loaded_at")),
-        ]
+    arrival_columns = "customer_id bigint, customer_loaded_at timestamp_ntz"
+    held_columns = (
+        "order_id bigint, customer_id bigint, order_loaded_at timestamp_ntz, customer_loaded_at timestamp_ntz, "
+        "hold_status string"
     )
+    arrivals = UpsertTable(warehouse, Table.SILVER_CUSTOMER_ARRIVALS, arrival_columns, CUSTOMER_KEY)
+    held = UpsertTable(warehouse, Table.SILVER_HELD_ORDERS, held_columns, _HELD_ORDER)
+    ordering = keyed(orders, _HELD_ORDER).select(*_HELD_ORDER, F.col("loaded_at").alias("order_loaded_at"))
+    arriving = keyed(updates, CUSTOMER_KEY).select(*CUSTOMER_KEY, F.col("loaded_at").alias("customer_loaded_at"))
+
+    def refresh(events: DataFrame, _: str) -> None:
+        with cached(orphans(events, customers, CUSTOMER_KEY)) as strangers:
+            arrived, ordered = strangers.where("order_id IS NULL"), strangers.where("order_id IS NOT NULL")
+            arrivals.fold(arrived, _first_arrivals)
+            concerned = _first_orders(stack([ordered, known(held.read(), arrived, CUSTOMER_KEY)]))
+            with held.stored_rows(concerned, "order_loaded_at") as stored:
+                matched = lookup(_first_orders(stack([concerned, stored])), arrivals.read(), CUSTOMER_KEY, "left")
+                held.replace(stored, matched.withColumn("hold_status", _hold_status()))
 
-    def first_arrivals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CUSTOMER_KEY).agg(F.min("customer_loaded_at").alias("customer_loaded_at"))
+    return follow(warehouse, held.storage, stack([ordering, arriving]), refresh, every)
 
-    def first_orders(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*pair).agg(F.min("order_loaded_at").alias("order_loaded_at"))
 
-    def refresh(batch: DataFrame, _: str) -> None:
-        with cached(orphans(batch, customers, CUSTOMER_KEY)) as strangers:
-            fold_into(warehouse, arrivals, strangers.where("order_id IS NULL"), CUSTOMER_KEY, first_arrivals)
-            stored = warehouse.read(table).select(*pair, "order_loaded_at")
-            held = fold(stored, first_orders(strangers.where("order_id IS NOT NULL")), pair, first_orders)
-            matched = lookup(held, warehouse.read(arrivals), CUSTOMER_KEY, "left")
-            warehouse.overwrite(table, matched.withColumn("hold_status", _hold_status()))
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CUSTOMER_KEY).agg(F.min("customer_loaded_at").alias("customer_loaded_at"))
 
-    return follow(warehouse, table, events, refresh, every)
+
+def _first_orders(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_HELD_ORDER).agg(F.min("order_loaded_at").alias("order_loaded_at"))
 
 
 def _hold_status() -> Column:
@@ -129,26 +99,18 @@ def stream_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The order stream without its resends."""
     warehouse = Warehouse.scratch(spark)
     follow_unique_orders(warehouse, FeedStreams(spark, folder).orders()).awaitTermination()
-    return warehouse.read(Table.SILVER_UNIQUE_ORDERS).drop(MONTH)
+    return warehouse.read(Table.SILVER_UNIQUE_ORDERS).drop(_MONTH)
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table once it has caught up with the order stream."""
     warehouse, products = Warehouse.scratch(spark), Feeds(spark, folder).read("erp_products")
     follow_fact(warehouse, FeedStreams(spark, folder).orders(), products).awaitTermination()
-    return warehouse.read(Table.SILVER_FACT_SALES_BY_MONTH).select(*FACT_COLUMNS)
-
-
-def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily totals per category once they have caught up with the order stream."""
-    warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
-    customers, products = customer_dimension(feeds.read("crm_customers")), product_dimension(feeds.read("erp_products"))
-    follow_daily_revenue(warehouse, FeedStreams(spark, folder).orders(), customers, products).awaitTermination()
-    return warehouse.read(Table.GOLD_DAILY_REVENUE)
+    return warehouse.read(Table.SILVER_FACT_SALES_LIVE).select(*FACT_COLUMNS)
 
 
 def stream_orders_await_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders of buyers missing from the opening export, and whether each is waiting, released or was never held."""
+    """The orders of buyers missing from the opening export, and whether each is waiting, released or never held."""
     warehouse, streams = Warehouse.scratch(spark), FeedStreams(spark, folder)
     customers = Feeds(spark, folder).read("crm_customers")
     follow_held_orders(warehouse, streams.orders(), streams.read("crm_customer_updates"), customers).awaitTermination()

@@ -19,8 +19,7 @@ class Table(StrEnum):
     SILVER_FACT_SALES = auto()
     QUARANTINE_ORDER_LINES = auto()
 
-    SILVER_FACT_SALES_BY_MONTH = auto()
-    SILVER_ORDER_ARRIVALS = auto()
+    SILVER_FACT_SALES_LIVE = auto()
     SILVER_UNIQUE_ORDERS = auto()
     SILVER_HELD_ORDERS = auto()
     SILVER_CUSTOMER_ARRIVALS = auto()
@@ -56,5 +55,6 @@ class Table(StrEnum):
     PIT_CUSTOMER = auto()
     LINK_SAME_AS_CUSTOMER = auto()
 
+    GOLD_PRICED_LINES = auto()
     GOLD_DAILY_REVENUE = auto()
     GOLD_BUYER_SKETCHES = auto()
