@@ -2,25 +2,29 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.session import session_builder
 from tierhouse.sources.feeds import SCHEMAS
 
 
-def start_spark(warehouse_folder: Path) -> SparkSession:
+def start_spark(folder: Path) -> SparkSession:
     """A local session whose time zone is far from UTC, so that no result can depend on it unnoticed."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(warehouse_folder))
+        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        .config("spark.checkpoint.dir", str(folder / "scratch"))
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -28,6 +32,19 @@ def start_spark(warehouse_folder: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def shared_feeds(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

@@ -40,17 +40,15 @@ def with_previous(
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending `order`, nulls first. Equal rows take consecutive numbers."""
-    # Ranging over `_copy` as well lets a large group of equal rows span several slices.
-    spread = rows.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(*order, "_copy")
-    numbered = materialize(
-        spread.sortWithinPartitions(*order).select(
-            *rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_serial")
-        ),
-        "numbered",
-    )
-    # One row per shuffle partition, so both the unpartitioned window and the broadcast are bounded.
+    """Number all rows from 1 in ascending `order`, nulls first.
+
+    Rows that tie take consecutive numbers within one slice, so `order` should tell the rows of a large group apart.
+    """
+    ordered = in_slices(rows, order).sortWithinPartitions(*order)
+    numbered = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()), "numbered")
+    # One row per shuffle partition, so both the window over all slices and the broadcast are bounded.
     slices = numbered.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    shifts = slices.select("_slice", (F.sum("size").over(Window.orderBy("_slice")) - slices.last_serial).alias("_shift"))
+    last_position = F.sum("size").over(Window.orderBy("_slice"))
+    shifts = slices.select("_slice", (last_position - F.col("last_serial")).alias("_shift"))
     position = F.col("_serial") + F.col("_shift")
     return numbered.join(F.broadcast(shifts), "_slice").select(position.alias(name), *rows.columns)

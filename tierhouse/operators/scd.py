@@ -16,9 +16,14 @@ from tierhouse.operators.merge import merge, unique_on
 HASH_DIFFERS = "NOT (target.row_hash <=> source.row_hash)"
 
 
+def unknown_members(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys and `columns` of the batch rows that the dimension lacks."""
+    return unique_on(batch.select(*keys, *columns), keys).join(dimension, list(keys), "left_anti")
+
+
 def type0(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Retain the original: insert unknown keys with `columns` and never change a stored row."""
-    return merge(dimension, batch, keys, insert=_from_source([*keys, *columns]))
+    return dimension.unionByName(unknown_members(dimension, batch, keys, columns), allowMissingColumns=True)
 
 
 def type1(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -40,6 +40,12 @@ def customer_batch(updates: DataFrame) -> DataFrame:
     return customer_dimension(keyed(updates, CUSTOMER_KEY))
 
 
+def read_customer_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Like `customer_batch`, from JSON-lines files. Without `arrival_no`, a customer's greatest name and city win."""
+    updates = read_files(spark, path, "json", f"{CUSTOMER_COLUMNS}, arrival_no bigint")
+    return customer_dimension(keyed(updates, CUSTOMER_KEY), [*BY_ARRIVAL, *CUSTOMER_DETAILS])
+
+
 def copy_dimension(warehouse: Warehouse, scd_type: int, opening_time: Moment) -> None:
     """Start the table of `scd_type` as a copy of the customer dimension, with that type's tracking columns."""
     if scd_type == 2:
@@ -51,15 +57,17 @@ def copy_dimension(warehouse: Warehouse, scd_type: int, opening_time: Moment) ->
 
 
 def merge_customers(warehouse: Warehouse, scd_type: int, batch: DataFrame, load_time: Moment) -> None:
-    """Merge a batch into the table of `scd_type`, in one step."""
-    policies = {
-        0: partial(scd.type0, columns=CUSTOMER_DETAILS),
-        1: partial(scd.type1, columns=CUSTOMER_DETAILS),
-        2: partial(scd.type2, load_time=load_time),
-        3: partial(scd.type3, previous={"city": "previous_city"}),
-    }
+    """Merge a batch into the table of `scd_type`. Type 0 only appends; the others change the table in one step."""
     table = COPIES[scd_type]
-    warehouse.overwrite(table, policies[scd_type](warehouse.read(table), batch, CUSTOMER_KEY))
+    stored = warehouse.read(table)
+    if scd_type == 0:
+        warehouse.append(table, scd.unknown_members(stored, batch, CUSTOMER_KEY, CUSTOMER_DETAILS))
+    elif scd_type == 1:
+        warehouse.overwrite(table, scd.type1(stored, batch, CUSTOMER_KEY, CUSTOMER_DETAILS))
+    elif scd_type == 2:
+        warehouse.overwrite(table, scd.type2(stored, batch, CUSTOMER_KEY, load_time))
+    else:
+        warehouse.overwrite(table, scd.type3(stored, batch, CUSTOMER_KEY, previous={"city": "previous_city"}))
 
 
 def run_all_types(
@@ -67,11 +75,9 @@ def run_all_types(
 ) -> DataFrame:
     """Apply the JSON-lines batch at `batch_path` to four fresh copies of the customer dimension, one per type.
 
-    Returns the rows of all four, marked by `scd_type`. The dimension itself is only read, so a rerun gives the same
-    tables. If the files have no `arrival_no`, a customer's greatest name and city win.
+    Returns the rows of all four, marked by `scd_type`. The dimension is only read, so a rerun gives the same tables.
     """
-    updates = read_files(warehouse.spark, batch_path, "json", f"{CUSTOMER_COLUMNS}, arrival_no bigint")
-    with cached(customer_dimension(keyed(updates, CUSTOMER_KEY), [*BY_ARRIVAL, *CUSTOMER_DETAILS])) as batch:
+    with cached(read_customer_batch(warehouse.spark, batch_path)) as batch:
         steps = (partial(_merged_copy, warehouse, scd_type, batch, opening_time, load_time) for scd_type in COPIES)
         copies = run_together(warehouse.spark, *steps)
     marked = stack(rows.withColumn("scd_type", F.lit(scd_type)) for scd_type, rows in zip(COPIES, copies))

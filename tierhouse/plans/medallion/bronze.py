@@ -20,8 +20,6 @@ from tierhouse.tables import Table
 CUSTOMER_CSV_HEADER = ["city", "customer_id", "customer_name"]
 PROVENANCE = ["source_file", "source_file_path"]
 
-# A backlog is landed in steps of this size, which bounds both the cached lines and the work lost at a stop.
-_BYTES_PER_LOAD = 256 * 1024**3
 # Fields are read as variants where Spark would otherwise accept a number as text, or lose `57.0` as an id.
 _ORDER_JSON = (
     "order_id bigint, customer_id variant, order_date variant, items array<struct<product_id variant, quantity bigint>>"
@@ -42,12 +40,14 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Type the shop's JSON lines. `rejected_line` is set unless the line is one object of the expected types."""
-    records = lines.withColumn("parsed", json_objects("line", _ORDER_JSON)).withColumn("order", F.get("parsed.objects", 0))
+    parsed = lines.withColumn("parsed", json_objects("line", _ORDER_JSON))
+    records = parsed.withColumn("order", F.get("parsed.objects", 0))
     written_id = F.col("order.customer_id")
     exact_id = written_id.try_cast("decimal(38,18)")
     customer_id = F.when(exact_id % 1 == 0, exact_id.try_cast("bigint"))
     is_sound = (
         F.col("parsed.malformed").isNull()
+        & F.col("parsed.complete")
         & (F.size("parsed.objects") == 1)
         & F.col("order").isNotNull()
         & (_is_json(written_id, "VOID") | (_is_json(written_id, "BIGINT|DECIMAL") & customer_id.isNotNull()))
@@ -75,13 +75,13 @@ def _unless(is_sound: Column) -> Column:
 
 def land_customers(warehouse: Warehouse, path: str, every: str | None = None) -> StreamingQuery:
     """Start landing the CRM's CSV file or folder in `bronze_customers`."""
-    records = parse_customer_lines(line_stream(warehouse.spark, path, maxBytesPerTrigger=_BYTES_PER_LOAD))
+    records = parse_customer_lines(line_stream(warehouse.spark, path))
     return _land_checked(warehouse, records, path, Table.BRONZE_CUSTOMERS, Table.REJECTED_CUSTOMER_RECORDS, every)
 
 
 def land_orders(warehouse: Warehouse, path: str, every: str | None = None) -> StreamingQuery:
     """Start landing the shop's JSON-lines file or folder in `bronze_orders`."""
-    records = parse_order_lines(line_stream(warehouse.spark, path, maxBytesPerTrigger=_BYTES_PER_LOAD))
+    records = parse_order_lines(line_stream(warehouse.spark, path))
     return _land_checked(warehouse, records, path, Table.BRONZE_ORDERS, Table.REJECTED_ORDER_RECORDS, every)
 
 
@@ -89,7 +89,7 @@ def land_products(warehouse: Warehouse, path: str, every: str | None = None) ->
     """Start landing the ERP's Parquet file or folder, with the columns that it has now, in `bronze_products`."""
     spark, table = warehouse.spark, Table.BRONZE_PRODUCTS
     embedded = spark.read.option("mergeSchema", "true").parquet(path).schema
-    records = with_provenance(file_stream(spark, path, "parquet", embedded, maxBytesPerTrigger=_BYTES_PER_LOAD))
+    records = with_provenance(file_stream(spark, path, "parquet", embedded))
     warehouse.create(table, records.schema, partition_by=LOAD_ID)
     return follow(warehouse, table, records, lambda rows, load: warehouse.append_once(table, rows, load), every, path)
 
@@ -130,7 +130,8 @@ def delivery_counts(warehouse: Warehouse) -> DataFrame:
 
 def order_file_report(warehouse: Warehouse) -> DataFrame:
     """Per landed order export: accepted and rejected lines, items, and the latest order time."""
-    accepted = warehouse.read(Table.BRONZE_ORDERS).select("source_file", "order_date", F.array_size("items").alias("items"))
+    orders = warehouse.read(Table.BRONZE_ORDERS)
+    accepted = orders.select("source_file", "order_date", F.array_size("items").alias("items"))
     lines = stack([accepted, warehouse.read(Table.REJECTED_ORDER_RECORDS).select("source_file", "rejected_line")])
     return lines.groupBy("source_file").agg(
         F.count_if(F.col("rejected_line").isNull()).alias("accepted_rows"),

@@ -34,14 +34,14 @@ def export_sources(feeds: Feeds, target_folder: str) -> None:
     run_together(feeds.spark, *(partial(export, file_format) for file_format in _EXPORTS))
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_export(spark: SparkSession, target: str) -> DataFrame:
     """All rows of an export, marked by `file_format`; columns that a source lacks are null."""
     rows = stack(
-        read_files(spark, f"{folder}/{name}", file_format, columns).withColumn("file_format", F.lit(file_format))
+        read_files(spark, f"{target}/{name}", file_format, columns).withColumn("file_format", F.lit(file_format))
         for file_format, (_, name, columns) in _EXPORTS.items()
     )
-    layout = f"file_format string, {CUSTOMER_COLUMNS}, {PRODUCT_COLUMNS}, order_id bigint, order_date string, {ITEMS_COLUMN}"
-    return rows.to(StructType.fromDDL(layout))
+    layout = f"{CUSTOMER_COLUMNS}, {PRODUCT_COLUMNS}, order_id bigint, order_date string, {ITEMS_COLUMN}"
+    return rows.to(StructType.fromDDL(f"file_format string, {layout}"))
 
 
 def source_format_export(spark: SparkSession, folder: str) -> DataFrame:

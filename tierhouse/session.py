@@ -19,6 +19,20 @@ SETTINGS = {
     # A small cached batch should not be spread over every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# Settings that a running session cannot change.
+STARTUP_SETTINGS = {
+    # Loads and micro-batches repeat the same plans. Keep their compiled code, also between a stream's sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with `STARTUP_SETTINGS`. Master, memory and metastore come from the Spark installation."""
+    return SparkSession.builder.appName("tierhouse").config(map=STARTUP_SETTINGS)
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -27,11 +27,16 @@ class Pending:
         return F.col(column) <= utc_time(self.after) if self.after else F.lit(False)
 
 
+def loaded_through(warehouse: Warehouse, table: str) -> str | None:
+    """The time of the last delivery merged into `table`, or None if there has been none."""
+    return warehouse.properties(table).get("loaded_through")
+
+
 def load_pending(
     warehouse: Warehouse, table: str, feed: DataFrame, load: Callable[[Pending], None], through: Moment | None = None
 ) -> None:
     """Hand all deliveries that `table` lacks, up to `through` if given, to one call of `load`."""
-    after = warehouse.properties(table).get("loaded_through")
+    after = loaded_through(warehouse, table)
     if after:
         feed = feed.where(F.col("loaded_at") > utc_time(after))
     if through:

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,10 +21,23 @@ FORMAT_OPTIONS = {
     "json": {},
     "parquet": {},
 }
+STREAM_OPTIONS = {
+    # By default the source ignores a file that is a week older than the newest one.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in steps of this size, which bounds both what is cached and what a stop loses.
+    "maxBytesPerTrigger": 256 * 1024**3,
+}
 
 
 def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write `rows` as a folder of files that replaces an earlier export. Only CSV's empty text turns null."""
+    """Write `rows` as a folder of files. Only CSV's empty text turns null.
+
+    An earlier export at `path` is replaced. If anything else lies there, it is left alone and the export is refused.
+    """
+    storage, location = _locate(rows.sparkSession, path)
+    names = [entry.getPath().getName() for entry in storage.listStatus(location)] if storage.exists(location) else []
+    if not all(re.fullmatch(rf"part-\d+-.*\.{file_format}|_SUCCESS|_temporary", name) for name in names):
+        raise FileExistsError(f"{path} holds files that are not part of an earlier export.")
     rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).mode("overwrite").save(path)
 
 
@@ -37,12 +51,11 @@ def file_stream(
     spark: SparkSession, path: str, file_format: str, schema: str | StructType | None = None, **options: str | int
 ) -> DataFrame:
     """Stream the files that appear in the folder `path`, or the one file of that name."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location):
+    storage, location = _locate(spark, path)
+    if storage.isFile(location):
         # The file source takes a folder or a pattern, so a file is named by a pattern that matches only it.
         path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
-    # By default the source ignores a file that is a week older than the newest one.
-    reader = spark.readStream.format(file_format).option("maxFileAge", "36500d").options(**options)
+    reader = spark.readStream.format(file_format).options(**(STREAM_OPTIONS | options))
     return (reader.schema(schema) if schema else reader).load(path)
 
 
@@ -70,9 +83,15 @@ def csv_fields(line: str, names: list[str]) -> Column:
 def json_objects(line: str, fields: str) -> Column:
     """Parse a line into a struct of `objects`, a list, and `malformed`, which is set if syntax or types are wrong.
 
-    Spark stops reading after the first JSON value. Parsing the line inside a list makes it read to the end, so a
-    sound line is one that gives exactly one object.
+    Spark stops reading after the first JSON value. Parsing the line inside a list that a field `complete` follows
+    makes it read to the end, so a sound line is one that is complete and gives exactly one object.
     """
-    wrapped = F.concat(F.lit('{"objects":['), line, F.lit("]}"))
-    schema = f"objects array<struct<{fields}>>, malformed string"
+    wrapped = F.concat(F.lit('{"objects":['), line, F.lit('],"complete":true}'))
+    schema = f"objects array<struct<{fields}>>, complete boolean, malformed string"
     return F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"})
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as it names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

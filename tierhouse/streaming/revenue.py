@@ -36,7 +36,7 @@ _LINE_COLUMNS = (
 def follow_daily_revenue(
     warehouse: Warehouse, orders: DataFrame, customers: DataFrame, products: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Start keeping lines, units and revenue per day and category current. `products` has one row per product.
+    """Start keeping lines, units and revenue per day and category current.
 
     Lines are stored as they were priced, so a replaced line takes out what it put in, even after a price change.
     """
@@ -58,7 +58,7 @@ def follow_daily_revenue(
 def _priced_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """At least one row per order. `is_sale` marks the items whose customer and product are both known."""
     items = flatten(with_match(orders, customers, CUSTOMER_KEY, "has_customer"), "items", keep_empty=True)
-    prices = products.select(*PRODUCT_KEY, "category", "price", F.lit(True).alias("has_product"))
+    prices = product_dimension(products).select(*PRODUCT_KEY, "category", "price", F.lit(True).alias("has_product"))
     return lookup(items, prices, PRODUCT_KEY, "left").selectExpr(
         *ORDER_KEY,
         "arrival_no",
@@ -103,6 +103,6 @@ def _add_once(warehouse: Warehouse, load_id: str, added: DataFrame, removed: Dat
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The daily totals per category once they have caught up with the order stream."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
-    customers, products = feeds.read("crm_customers"), product_dimension(feeds.read("erp_products"))
+    customers, products = feeds.read("crm_customers"), feeds.read("erp_products")
     follow_daily_revenue(warehouse, FeedStreams(spark, folder).orders(), customers, products).awaitTermination()
     return warehouse.read(Table.GOLD_DAILY_REVENUE).select(*_GROUP, "line_count", "units_sold", "total_revenue")
