@@ -1,4 +1,4 @@
-"""Small feeds drawn from very few values, so that every kind of collision occurs. All of it is made up for the tests."""
+"""Small feeds drawn from very few values, so that every kind of collision occurs. All is made up for the tests."""
 
 import json
 import random
@@ -104,10 +104,12 @@ def awkward_feeds(seed: int = 1) -> dict[str, pa.Table]:
 
 
 def write_feeds(folder: Path, feeds: Mapping[str, pa.Table], part: int = 0) -> str:
-    """Add one file to each feed in `folder`."""
+    """Add one file to each feed in `folder`. It stays hidden from running streams until it is complete."""
     for name, rows in feeds.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"{name}.parquet" / f"{part}.parquet")
+        hidden = folder / f"{name}.parquet" / "_arriving"
+        hidden.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows, hidden)
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
     return str(folder)
 
 

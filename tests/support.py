@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.definitions import definition
 from tierhouse.session import session_builder
 from tierhouse.sources.feeds import SCHEMAS
 
@@ -85,6 +86,12 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def assert_holds(table: DataFrame, folder: str, defined_by: str) -> None:
+    """The table has the rows of a definition, in those of its columns that the definition names."""
+    expected = run_sql(folder, definition(defined_by))
+    assert_same_rows(table.select(*expected.columns), expected.fetchall())
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
