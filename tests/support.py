@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.definitions import definition
+from tierhouse.definitions import definition, expanded
 from tierhouse.session import session_builder
 from tierhouse.sources.feeds import SCHEMAS
 
@@ -66,6 +66,11 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def fetch(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement in which `{name}` stands for one of the library's definitions."""
+    return run_sql(folder, expanded(statement)).fetchall()
+
+
 def rows_of(result: DataFrame | Iterable) -> list[tuple]:
     """The rows as plain, sorted tuples; lists and structs become tuples too."""
     rows = result.collect() if isinstance(result, DataFrame) else result

@@ -11,11 +11,16 @@ from pathlib import Path
 def definition(name: str, *other_folders: Path) -> str:
     """The statement in `<name>.sql`, with the definitions that it uses written out as subqueries."""
     (path,) = _files(name, other_folders)
-    statement = path.read_text(encoding="utf-8")
+    return expanded(path.read_text(encoding="utf-8"), *other_folders)
+
+
+def expanded(statement: str, *other_folders: Path) -> str:
+    """`statement` with each `{name}` replaced by that definition."""
     return re.sub(r"\{([a-z]\w*)\}", lambda used: f"(\n{definition(used[1], *other_folders)})", statement)
 
 
 def is_defined(name: str, *other_folders: Path) -> bool:
+    """Whether there is a `<name>.sql`."""
     return bool(_files(name, other_folders))
 
 

@@ -26,7 +26,9 @@ def parse_iso(column: str) -> Column:
     """Read ISO-8601 text as a UTC time; anything else, and a day that does not exist, gives null."""
     text = F.col(column)
     in_utc = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
-    shifted = F.timestamp_add("MICROSECOND", F.unix_micros(text.try_cast("timestamp")), F.expr(_EPOCH))
+    # Spark reads an offset only after seconds.
+    instant = F.regexp_replace(text, r"T\d\d:\d\d(?=[+-])", "$0:00").try_cast("timestamp")
+    shifted = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
     return F.when(text.rlike(_ISO_IN_UTC), in_utc).when(text.rlike(_ISO_WITH_OFFSET), shifted)
 
 

@@ -20,7 +20,7 @@ from tierhouse.session import materialize
 from tierhouse.sources.feeds import Feeds
 
 # The overall sales weigh as much as this many of a customer's own purchases.
-_PRIOR_PURCHASES = 5.0
+PRIOR_PURCHASES = 5.0
 # The chart of all products. No brand is spelled so, because brands are upper case.
 _OVERALL = "overall"
 # A buyer of very many products reads a chart in pages of this length, spread over tasks.
@@ -45,7 +45,7 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
     loyalty = F.when(F.col("chart") == _OVERALL, 0.0).otherwise(F.col("owned") / F.col("chart_buyers"))
     readings = lookup(owned, charts, ["chart"]).select(
         "customer_id",
-        (loyalty + _PRIOR_PURCHASES / all_buyers).alias("weight"),
+        (loyalty + PRIOR_PURCHASES / all_buyers).alias("weight"),
         F.least("bottom", F.col("top") + F.col("owned") + offers - 1).alias("last"),
         "top",
     )

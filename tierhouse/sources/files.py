@@ -91,6 +91,12 @@ def json_objects(line: str, fields: str) -> Column:
     return F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"})
 
 
+def canonical_path(spark: SparkSession, path: str) -> str:
+    """One spelling for a location, whether it was given as a URI, relative, or with a trailing slash."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

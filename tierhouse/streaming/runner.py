@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.sources.files import canonical_path
 from tierhouse.sources.warehouse import Warehouse
 
 
@@ -19,7 +20,7 @@ def follow(
     stream: DataFrame,
     apply: Callable[[DataFrame, str], None],
     every: str | None = None,
-    source: str = "",
+    source_path: str | None = None,
 ) -> StreamingQuery:
     """Start calling `apply(rows, load_id)` for each micro-batch, resuming where the last run into `table` ended.
 
@@ -27,8 +28,9 @@ def follow(
         table: an existing table, with which the stream's progress is kept.
         apply: stores one batch. A replayed batch has the same `load_id`, and no other batch does.
         every: an interval such as "1 minute" to run until stopped. By default the query ends once it has caught up.
-        source: tells apart several streams that feed the same table.
+        source_path: the folder that is read, if streams from several folders feed the same table.
     """
+    source = canonical_path(warehouse.spark, source_path) if source_path else ""
     checkpoint = warehouse.checkpoint_folder(table, source)
     stream_id = checkpoint.rpartition("-")[2]
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
