@@ -22,6 +22,7 @@ DEFINED_BY = {
     Table.LINK_ORDER: "vault_link_incremental",
     Table.SAT_LINK_ORDER_HISTORY: "vault_sat_link_history",
     Table.SAT_CUSTOMER_HISTORY: "vault_sat_customer_history",
+    Table.SAT_PRODUCT_HISTORY: "vault_sat_product_history",
 }
 
 
@@ -74,8 +75,12 @@ def test_a_run_that_stops_before_its_write_loses_no_delivery(warehouse, feeds, a
 
 def test_insert_only_tables_complete_a_half_stored_run(warehouse, feeds, awkward_folder):
     append = Warehouse.append
+
+    def append_half(self, name, rows, **options):
+        append(self, name, rows.where("hash(*) % 2 = 0"), **options)
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Warehouse, "append", lambda self, name, rows: append(self, name, rows.where("hash(*) % 2 = 0")))
+        patch.setattr(Warehouse, "append", append_half)
         patch.setattr(Warehouse, "set_properties", lambda *_, **__: None)
         load_mart_sources(warehouse, feeds)
     load_mart_sources(warehouse, feeds)

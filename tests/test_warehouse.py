@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.stops import stopping_before
 from tests.support import assert_same_rows
 from tierhouse import Table, Warehouse
+from tierhouse.operators.keys import unpacked
 from tierhouse.plans.reset import reset_warehouse
 from tierhouse.session import materialize
 from tierhouse.sources import upserts
@@ -116,18 +117,30 @@ def test_compaction_removes_only_replaced_rows(warehouse, table, pairs, monkeypa
     monkeypatch.setattr(upserts, "LOADS_BETWEEN_COMPACTIONS", 2)
     for batch in [pairs((1, "a"), (2, "b")), pairs((2, None)), pairs((1, "c"), (3, "d"))]:
         upsert(table, batch)
-    assert_same_rows(warehouse.read(table.storage).select("key", "value"), [(1, "c"), (2, None), (3, "d")])
+    assert_same_rows(unpacked(warehouse.read(table.storage)).select("key", "value"), [(1, "c"), (2, None), (3, "d")])
     upsert(table, pairs((3, "e")))
     assert_same_rows(table.read(), [(1, "c"), (3, "e")])
 
 
-@pytest.mark.parametrize(("step", "call"), [("_rename", 2), ("create_view", 1)])
-def test_a_stopped_compaction_loses_nothing(warehouse, table, pairs, step, call):
+def test_compacting_small_loads_leaves_a_large_one_alone(warehouse, table, pairs, monkeypatch):
+    monkeypatch.setattr(upserts, "LOADS_BETWEEN_COMPACTIONS", 2)
+    upsert(table, pairs(*((key, "old") for key in [None, *range(9)])))
+    files = set(warehouse.read(table.storage).inputFiles())
+    upsert(table, pairs((None, "a"), (0, "b")))
+    upsert(table, pairs((0, "c"), (1, None)))
+    assert len(warehouse.partitions(table.storage)) == 2 and files < set(warehouse.read(table.storage).inputFiles())
+    assert_same_rows(table.read(), [(None, "a"), (0, "c"), *((key, "old") for key in range(2, 9))])
+
+
+@pytest.mark.parametrize("step", ["append_once", "drop_loads", "create_view"])
+def test_a_stopped_compaction_loses_nothing(warehouse, table, pairs, step):
     upsert(table, pairs((1, "a"), (2, "b")))
     upsert(table, pairs((1, "c")))
-    with stopping_before(step, call):
+    with stopping_before(step):
         table.compact()
     assert_same_rows(UpsertTable(warehouse, "things", COLUMNS, ["key"]).read(), [(1, "c"), (2, "b")])
+    upsert(table, pairs((2, "d")))
+    assert_same_rows(table.read(), [(1, "c"), (2, "d")])
 
 
 def test_reset_drops_the_jobs_objects_with_their_data_and_nothing_else(spark, warehouse, pairs):

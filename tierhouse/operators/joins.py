@@ -46,13 +46,17 @@ def touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return stored.join(_as_other(batch, keys), _same_keys(keys), "left_semi")
 
 
+def untouched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in `others`, which has few rows per key. Null equals null."""
+    return rows.join(_as_other(others, keys), _same_keys(keys), "left_anti")
+
+
 def absent(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored yet. Null equals null.
 
     The stored keys are first narrowed to those of the batch, so a small batch never shuffles a large table.
     """
-    present = touched(stored.select(*keys), batch, keys).distinct()
-    return batch.join(_as_other(present, keys), _same_keys(keys), "left_anti")
+    return untouched(batch, touched(stored.select(*keys), batch, keys).distinct(), keys)
 
 
 def newer(batch: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

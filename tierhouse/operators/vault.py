@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierhouse.functions.hashing import business_key, hash_key
 from tierhouse.functions.timestamps import Moment, utc_time
 from tierhouse.operators.dedupe import latest
 from tierhouse.operators.history import changes
-from tierhouse.operators.joins import absent, touched
+from tierhouse.operators.joins import absent
 from tierhouse.operators.profiling import stack
 
 AUDIT_COLUMNS = ("load_datetime", "record_source")
@@ -52,7 +53,8 @@ class Link:
 
     def canonical(self, records: DataFrame) -> DataFrame:
         """Respell the hubs' keys so that rows can be grouped on them, which is far cheaper than on their hashes."""
-        return records.withColumns({hub.key: business_key(hub.key) for hub in self.hubs})
+        ambiguous = [hub.key for hub in self.hubs if not isinstance(records.schema[hub.key].dataType, IntegralType)]
+        return records.withColumns({key: business_key(key) for key in ambiguous})
 
     def rows(self, sightings: DataFrame) -> DataFrame:
         """Link rows for stamped, distinct relations."""
@@ -105,8 +107,9 @@ def changed_states(satellite: DataFrame, states: DataFrame, key: str) -> DataFra
     """The states whose `hash_diff` differs from the one before, so that a return to an old state is recorded.
 
     `states` holds any number of deliveries later than the satellite's rows, one row per key and `load_datetime`.
+    No key is null.
     """
-    active = current_rows(touched(satellite, states.select(key).distinct(), [key]), key)
+    active = current_rows(satellite.join(states, key, "left_semi"), key)
     timeline = active.withColumn("_new", F.lit(False)).unionByName(states.withColumn("_new", F.lit(True)))
     return changes(timeline, [key], "load_datetime", ["hash_diff"]).where("_new").drop("_new")
 

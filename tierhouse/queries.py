@@ -19,10 +19,15 @@ def named_queries() -> dict[str, Query]:
         for package in (plans, streaming)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
-    found = {name: query for module in modules for name, query in inspect.getmembers(module, _is_query)}
+    found = {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
+    }
     return dict(sorted(found.items()))
 
 
-def _is_query(member: object) -> bool:
-    is_public_function = inspect.isfunction(member) and not member.__name__.startswith("_")
-    return is_public_function and list(inspect.signature(member).parameters)[:2] == ["spark", "folder"]
+def _is_query(function: Callable) -> bool:
+    is_public = not function.__name__.startswith("_")
+    return is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]

@@ -1,8 +1,8 @@
-"""Tables whose rows are replaced key by key, writing only as much as a batch changes.
+"""Tables whose rows are replaced key by key, writing and shuffling only as much as a batch changes.
 
 Late orders and edits fall all over a large table, so rewriting the files or partitions that a batch touches would
 rewrite nearly all of them. Instead, a batch is appended as one load, which shows whole or not at all, and each of
-its rows notes which earlier load held its key. Readers use a view that hides the replaced rows.
+its rows notes the last load that held its key. Readers use a view that hides the replaced rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,12 +10,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierhouse.operators.joins import attach, touched
+from tierhouse.operators.joins import attach, touched, untouched
+from tierhouse.operators.keys import ROW_KEY, packed, under_keys_of, unpacked
 from tierhouse.session import cached
 from tierhouse.sources.warehouse import LOAD_ID, Warehouse
 
-# Replaced rows are removed for good after this many loads.
+# A table with more loads than this has its small ones compacted.
 LOADS_BETWEEN_COMPACTIONS = 64
 
 
@@ -30,17 +32,32 @@ class UpsertTable:
     Args:
         keys: the rows that agree in these columns, nulls included, are replaced together.
         shown: an SQL condition for the view. Rows that fail it serve only the loads that follow.
+        bucketed: keep the table bucketed by key, so that neither a load nor the view shuffles it. Turn this off if
+            one key can have any number of rows, since a bucket is read and written by one task.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str, keys: Sequence[str], shown: str = "true"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: str,
+        keys: Sequence[str],
+        shown: str = "true",
+        bucketed: bool = True,
+    ):
         self.warehouse = warehouse
         self.name = name
         self.storage = storage_of(name)
+        self.columns = StructType.fromDDL(columns)
         self.keys = keys
         self.shown = shown
-        warehouse.create(self.storage, f"{columns}, replaces string", partition_by=LOAD_ID)
+        self.bucketed = bucketed
+
+        layout = StructType([field for field in self.columns if field.name not in keys])
+        layout.add(ROW_KEY, StructType([self.columns[key] for key in keys])).add("replaces", "string")
+        warehouse.create(self.storage, layout, partition_by=LOAD_ID, bucket_by=ROW_KEY if bucketed else None)
         if not warehouse.exists(name):
-            self._define_view(has_replaced_rows=len(self._loads()) > 1)
+            self._define_view(self._loads())
 
     def read(self) -> DataFrame:
         """The rows that the view shows."""
@@ -53,25 +70,27 @@ class UpsertTable:
         The table is scanned once. Both its matching rows and `batch` stay cached for the block.
         """
         stored = self.warehouse.read(self.storage)
-        stored = stored.select(*self.keys, *columns, LOAD_ID) if columns else stored.drop("replaces")
+        stored = stored.select(ROW_KEY, *columns, LOAD_ID) if columns else stored.drop("replaces")
         if not self._loads():
             # Spark plans no join against a side that is known to be empty, so a first load is a plain build.
-            yield stored.limit(0)
+            yield unpacked(stored).limit(0)
             return
-        with cached(batch), cached(touched(stored, batch, self.keys)) as matching:
+        with cached(batch), cached(under_keys_of(stored, batch, self.keys)) as matching:
             last_loads = matching.groupBy(*self.keys).agg(F.max(LOAD_ID).alias(LOAD_ID))
             yield touched(matching, last_loads, [*self.keys, LOAD_ID])
 
     def replace(self, stored: DataFrame, rows: DataFrame) -> None:
         """In one step, make `rows` the only rows of their keys. `stored` is what `stored_rows` found for them."""
-        loads = self._loads()
-        if len(loads) == 1:
-            self._define_view(has_replaced_rows=True)
         holders = stored.select(*self.keys, F.col(LOAD_ID).alias("replaces")).distinct()
-        number = int(loads[-1]) + 1 if loads else 1
-        self.warehouse.append_once(self.storage, attach(rows, holders, self.keys), f"{number:010}")
+        loads = self._loads()
+        self._append(packed(attach(rows, holders, self.keys), self.keys), loads)
         if len(loads) >= LOADS_BETWEEN_COMPACTIONS:
-            self.compact()
+            self.compact(since=self._first_small_load())
+
+    def insert_new(self, batch: DataFrame) -> None:
+        """Add the batch rows whose key the table lacks, and replace nothing."""
+        with self.stored_rows(batch, "replaces") as stored:
+            self.replace(stored.limit(0), untouched(batch, stored, self.keys))
 
     def fold(self, records: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Reduce `records` to one row per key with `combine`, and then those rows with the stored ones.
@@ -82,25 +101,54 @@ class UpsertTable:
         with self.stored_rows(batch) as stored:
             self.replace(stored, combine(batch.unionByName(stored.drop(LOAD_ID))))
 
-    def compact(self) -> None:
-        """Rewrite the standing rows as one load, after which the view is a plain scan again."""
+    def compact(self, since: str = "") -> None:
+        """Rewrite the standing rows of the loads from `since` on, by default all, as one load.
+
+        The new load replaces the old ones before they are dropped, so the view is right wherever this is stopped.
+        """
         loads = self._loads()
-        if len(loads) > 1:
-            rows = self.warehouse.spark.sql(self._standing_rows(has_replaced_rows=True))
-            self.warehouse.overwrite(self.storage, rows.withColumn(LOAD_ID, F.lit(loads[-1])), partition_by=LOAD_ID)
-            self._define_view(has_replaced_rows=False)
+        merged = [load for load in loads if load >= since]
+        if len(merged) > 1:
+            rows = self.warehouse.spark.sql(self._standing_rows("*", loads)).where(F.col(LOAD_ID).isin(merged))
+            self._append(rows.withColumn("replaces", F.col(LOAD_ID)).drop(LOAD_ID), loads)
+            self.warehouse.drop_loads(self.storage, merged)
+            self._define_view(self._loads())
 
     def _loads(self) -> list[str]:
         return self.warehouse.partitions(self.storage)
 
-    def _define_view(self, has_replaced_rows: bool) -> None:
-        self.warehouse.create_view(self.name, f"{self._standing_rows(has_replaced_rows)} WHERE {self.shown}")
-
-    def _standing_rows(self, has_replaced_rows: bool) -> str:
+    def _append(self, rows: DataFrame, loads: list[str]) -> None:
+        load = f"{int(loads[-1]) + 1 if loads else 1:010}"
+        if len(loads) == 1:
+            self._define_view([*loads, load])
+        self.warehouse.append_once(self.storage, rows, load)
+
+    def _first_small_load(self) -> str:
+        """The oldest load that is no larger than all later ones together, so a large one is seldom rewritten."""
+        sizes = sorted(self.warehouse.read(self.storage).groupBy(LOAD_ID).count().collect())
+        later_rows = sum(size for _, size in sizes)
+        for load, size in sizes:
+            later_rows -= size
+            if size <= later_rows:
+                return load
+        return sizes[-1][LOAD_ID]
+
+    def _define_view(self, loads: list[str]) -> None:
+        columns = ", ".join(f"{ROW_KEY}.{name}" if name in self.keys else name for name in self.columns.names)
+        self.warehouse.create_view(self.name, f"{self._standing_rows(columns, loads)} WHERE {self.shown}")
+
+    def _standing_rows(self, columns: str, loads: list[str]) -> str:
         storage = self.warehouse.qualified(self.storage)
-        every_row = f"SELECT * EXCEPT (replaces, {LOAD_ID}) FROM {storage} AS earlier"
-        if not has_replaced_rows:
+        every_row = f"SELECT {columns} FROM {storage} AS earlier"
+        if len(loads) < 2:
             return every_row
-        replacements = f"SELECT DISTINCT {', '.join(self.keys)}, replaces FROM {storage} WHERE replaces IS NOT NULL"
-        same_key = " AND ".join(f"earlier.{key} <=> later.{key}" for key in self.keys)
-        return f"{every_row} ANTI JOIN ({replacements}) AS later ON earlier.{LOAD_ID} = later.replaces AND {same_key}"
+        # Both find the same rows: `=` joins bucket by bucket, `<=>` in a shuffle whose hot keys Spark can split.
+        equals = "=" if self.bucketed else "<=>"
+        return f"""
+            {every_row}
+            ANTI JOIN (
+                SELECT {ROW_KEY}, max(replaces) AS replaces FROM {storage}
+                WHERE {LOAD_ID} > '{loads[0]}' AND replaces IS NOT NULL
+                GROUP BY {ROW_KEY}
+            ) AS later ON earlier.{ROW_KEY} {equals} later.{ROW_KEY} AND earlier.{LOAD_ID} <= later.replaces
+        """

@@ -18,6 +18,8 @@ from tierhouse.session import scratch_path, tune
 
 # The partition column of tables that grow load by load.
 LOAD_ID = "load_id"
+# The setting that says how many buckets a new bucketed table gets; by default, one per shuffle partition.
+BUCKETS_SETTING = "spark.tierhouse.buckets"
 
 _PROPERTY_PREFIX = "tierhouse."
 _STAGED, _RETIRED = "staged__", "retired__"
@@ -94,10 +96,7 @@ class Warehouse:
 
     def properties(self, name: str) -> dict[str, str]:
         """The notes that jobs keep on a table. They vanish with the table."""
-        if not self.exists(name):
-            return {}
-        stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return {key.removeprefix(_PROPERTY_PREFIX): value for key, value in stored if key.startswith(_PROPERTY_PREFIX)}
+        return self._notes(name) if self.exists(name) else {}
 
     def set_properties(self, name: str, **properties: str) -> None:
         """Add or change notes on a table."""
@@ -111,10 +110,17 @@ class Warehouse:
 
     # Defining tables
 
-    def create(self, name: str, columns: str | StructType, partition_by: str | None = None) -> None:
-        """Create an empty table unless it exists. `partition_by` names a further column, of text."""
+    def create(
+        self, name: str, columns: str | StructType, partition_by: str | None = None, bucket_by: str | None = None
+    ) -> None:
+        """Create an empty table unless it exists.
+
+        Args:
+            partition_by: a further column, of text.
+            bucket_by: a column with few rows per value. Joins and groupings on it need not shuffle the table.
+        """
         if not self.exists(name):
-            self._create(name, _nullable(columns), partition_by, {})
+            self._create(name, _nullable(columns), partition_by, self._bucketing(bucket_by))
 
     def add_columns(self, name: str, columns: str | StructType) -> None:
         """Add those of `columns` that the table lacks. Stored rows read them as null; no data is rewritten."""
@@ -137,47 +143,39 @@ class Warehouse:
 
     # Writing rows
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, and any new columns that they bring. The caller leaves out what a stopped run has stored."""
-        self._accommodate(name, rows.schema, None)
-        self._insert(name, rows)
+    def append(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> None:
+        """Add rows, and any new columns that they bring. The caller leaves out what a stopped run has stored.
 
-    def append_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> None:
-        """Like `append`, for rows that fall into the partitions `values` of `column`."""
-        self._accommodate(name, rows.drop(column).schema, column)
-        if values:
-            # Declared before the write, so that the next run can see any files that a stop leaves in them.
-            partitions = " ".join(f"PARTITION ({_identifier(column)} = {_literal(value)})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
-            self._insert(name, rows.hint("rebalance", column))
+        `bucket_by` applies if the table has yet to be created.
+        """
+        self._accommodate(name, rows.schema, bucket_by=bucket_by)
+        self._insert(name, rows)
 
     def append_once(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Add rows as the partition `load_id`, unless that load is already there.
 
         The catalog learns of a partition only after all its files are written, so a load shows whole or not at all.
         """
-        self._accommodate(name, rows.schema, LOAD_ID)
+        self._accommodate(name, rows.schema, partition_by=LOAD_ID)
         if load_id not in self.partitions(name):
             self._insert(name, rows.withColumn(LOAD_ID, F.lit(load_id)), replace_partitions=True)
 
-    def overwrite(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        properties: Mapping[str, str] | None = None,
-    ) -> None:
+    def drop_loads(self, name: str, load_ids: Collection[str]) -> None:
+        """Take loads that `append_once` added out of the table again."""
+        partitions = ", ".join(f"PARTITION ({LOAD_ID} = {_literal(load_id)})" for load_id in load_ids)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {partitions}")
+
+    def overwrite(self, name: str, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Replace all rows in one step. `rows` may read the table; new columns are added and old ones kept.
 
-        The table keeps its notes, unless `properties` replaces them, in the same step.
+        The table keeps its notes and buckets, unless `properties` replaces them, in the same step.
         """
         existed = self.exists(name)
         layout = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True) if existed else rows
-        columns = StructType([field for field in _nullable(layout.schema) if field.name != partition_by])
         if properties is None:
-            properties = self.properties(name) if existed else {}
+            properties = self._notes(name) if existed else {}
         self._drop_if_listed(_STAGED + name)
-        self._create(_STAGED + name, columns, partition_by, properties)
+        self._create(_STAGED + name, _nullable(layout.schema), None, properties)
         self._insert(_STAGED + name, rows)
         if existed:
             self._rename(name, _RETIRED + name)
@@ -202,19 +200,34 @@ class Warehouse:
     def _listed(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def _create(self, name: str, columns: StructType, partition_by: str | None, properties: Mapping[str, str]) -> None:
+    def _notes(self, name: str) -> dict[str, str]:
+        stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return {key.removeprefix(_PROPERTY_PREFIX): value for key, value in stored if key.startswith(_PROPERTY_PREFIX)}
+
+    def _bucketing(self, column: str | None) -> dict[str, str]:
+        """The notes of a new table that is bucketed by `column`."""
+        if column is None:
+            return {}
+        buckets = self.spark.conf.get(BUCKETS_SETTING, self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return {"bucket_by": column, "buckets": buckets}
+
+    def _create(self, name: str, columns: StructType, partition_by: str | None, notes: Mapping[str, str]) -> None:
         layout = f"PARTITIONED BY ({_identifier(partition_by)} string)" if partition_by else ""
+        if "bucket_by" in notes:
+            layout += f" CLUSTERED BY ({_identifier(notes['bucket_by'])}) INTO {int(notes['buckets'])} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({columns.toDDL()}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
-            f"TBLPROPERTIES ({_assignments({'identity': uuid.uuid4().hex, **properties})})"
+            f"TBLPROPERTIES ({_assignments({'identity': uuid.uuid4().hex, **notes})})"
         )
 
-    def _accommodate(self, name: str, columns: StructType, partition_by: str | None) -> None:
+    def _accommodate(
+        self, name: str, columns: StructType, partition_by: str | None = None, bucket_by: str | None = None
+    ) -> None:
         if self.exists(name):
             self.add_columns(name, columns)
         else:
-            self._create(name, _nullable(columns), partition_by, {})
+            self._create(name, _nullable(columns), partition_by, self._bucketing(bucket_by))
 
     def _insert(self, name: str, rows: DataFrame, replace_partitions: bool = False) -> None:
         table = self.qualified(name)
@@ -222,6 +235,10 @@ class Warehouse:
         is_foreign = rows.sparkSession is not self.spark
         if is_foreign:
             rows.sparkSession.catalog.refreshTable(table)
+        notes = self._notes(name)
+        if "bucket_by" in notes:
+            # One file per bucket, instead of one per bucket and task.
+            rows = rows.repartition(int(notes["buckets"]), notes["bucket_by"])
         rows.to(self.spark.table(table).schema).write.insertInto(table, overwrite=replace_partitions)
         if is_foreign:
             self.spark.catalog.refreshTable(table)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.timestamps import month_of
-from tierhouse.operators.joins import absent, known, lookup, orphans
+from tierhouse.operators.joins import known, lookup, orphans
 from tierhouse.operators.profiling import stack
 from tierhouse.plans.medallion.incremental import live_fact, upsert_orders
 from tierhouse.plans.medallion.silver import FACT_COLUMNS, kept_orders
@@ -17,28 +16,18 @@ from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.runner import follow
 from tierhouse.tables import Table
 
-_MONTH = "order_month"
 _HELD_ORDER = ["order_id", "customer_id"]
 
 
 def follow_unique_orders(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each order once, however long after it a resend comes.
-
-    The table is partitioned by the month of `order_date`. That is part of an order's key, so a batch has to check
-    only the keys of its own months.
-    """
-    table = Table.SILVER_UNIQUE_ORDERS
-    warehouse.create(table, f"{ORDER_KEY_COLUMNS}, {ITEMS_COLUMN}, arrival_no bigint", partition_by=_MONTH)
-    month = F.coalesce(month_of("order_date").cast("string"), F.lit("undated"))
+    """Append each order once, however long after it a resend comes."""
+    columns = f"{ORDER_KEY_COLUMNS}, {ITEMS_COLUMN}, arrival_no bigint"
+    unique = UpsertTable(warehouse, Table.SILVER_UNIQUE_ORDERS, columns, ORDER_KEY)
 
     def append(records: DataFrame, _: str) -> None:
-        with cached(kept_orders(records).withColumn(_MONTH, month)) as batch:
-            months = [row[_MONTH] for row in batch.select(_MONTH).distinct().collect()]
-            filled = sorted(set(months).intersection(warehouse.partitions(table)))
-            stored = warehouse.read(table).where(F.col(_MONTH).isin(filled))
-            warehouse.append_partitions(table, absent(batch, stored, ORDER_KEY), _MONTH, months)
+        unique.insert_new(kept_orders(records))
 
-    return follow(warehouse, table, orders.drop("loaded_at"), append, every)
+    return follow(warehouse, unique.storage, orders.drop("loaded_at"), append, every)
 
 
 def follow_fact(
@@ -99,7 +88,7 @@ def stream_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The order stream without its resends."""
     warehouse = Warehouse.scratch(spark)
     follow_unique_orders(warehouse, FeedStreams(spark, folder).orders()).awaitTermination()
-    return warehouse.read(Table.SILVER_UNIQUE_ORDERS).drop(_MONTH)
+    return warehouse.read(Table.SILVER_UNIQUE_ORDERS)
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
