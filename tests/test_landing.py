@@ -3,9 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from tests.awkward_feeds import awkward_feeds, write_feeds
 from tests.stops import stopping_before
-from tests.support import assert_same_rows
+from tests.support import assert_holds, assert_same_rows
 from tierhouse import Feeds, Table
 from tierhouse.plans.medallion.bronze import (
     bronze_products_parquet,
@@ -67,7 +69,8 @@ def test_every_csv_line_is_landed_rejected_or_skipped(warehouse, tmp_path, endin
     land_customers(warehouse, str(tmp_path)).awaitTermination()
     landed, rejected = warehouse.read(Table.BRONZE_CUSTOMERS), warehouse.read(Table.REJECTED_CUSTOMER_RECORDS)
     assert_same_rows(landed.select("customer_id", "customer_name", "city"), SOUND_CUSTOMERS.values())
-    assert_same_rows(rejected.select("rejected_line", "source_file"), [(line, "day1.csv") for line in DAMAGED_CUSTOMERS])
+    damaged = [(line, "day1.csv") for line in DAMAGED_CUSTOMERS]
+    assert_same_rows(rejected.select("rejected_line", "source_file"), damaged)
     assert landed.first().source_file_path.endswith(str(tmp_path / "day1.csv"))
 
 
@@ -113,8 +116,21 @@ def test_a_second_export_replaces_the_first(spark, awkward_folder, tmp_path):
     assert_same_rows(read_export(spark, str(tmp_path)), first)
 
 
+def test_an_export_takes_over_only_once_all_sources_are_written(spark, awkward_folder, tmp_path):
+    target, later = str(tmp_path / "exports"), awkward_feeds(seed=3)
+    export_sources(Feeds(spark, awkward_folder), target)
+
+    orders = {"shop_orders": later.pop("shop_orders")}
+    later_folder = write_feeds(tmp_path / "feeds", later)
+    with pytest.raises(AnalysisException, match="shop_orders"):
+        export_sources(Feeds(spark, later_folder), target)
+    assert_holds(read_export(spark, target), awkward_folder, "source_format_export")
+
+    export_sources(Feeds(spark, write_feeds(tmp_path / "feeds", orders)), target)
+    assert_holds(read_export(spark, target), later_folder, "source_format_export")
+
+
 def test_an_export_never_replaces_other_files(spark, awkward_folder, tmp_path):
     write_lines(tmp_path / CUSTOMER_FILES, HEADER)
-    with pytest.raises(FileExistsError):
-        export_sources(Feeds(spark, awkward_folder), str(tmp_path))
+    export_sources(Feeds(spark, awkward_folder), str(tmp_path))
     assert (tmp_path / CUSTOMER_FILES).read_text() == f"{HEADER}\n"

@@ -1,5 +1,6 @@
 """Exporting the three sources in the formats, and under the names, that the medallion job lands."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from tierhouse.operators.profiling import stack
 from tierhouse.session import run_together, scratch_path
 from tierhouse.sources.feeds import CUSTOMER_COLUMNS, ITEMS_COLUMN, ORDER_COLUMNS, PRODUCT_COLUMNS, Feeds
-from tierhouse.sources.files import read_files, write_files
+from tierhouse.sources.files import complete_folders, mark_complete, read_files, write_files
 
 CUSTOMER_FILES, PRODUCT_FILES, ORDER_FILES = "customers.csv", "products.parquet", "orders.json"
 
@@ -21,23 +22,37 @@ _EXPORTS = {
 }
 
 
-def export_sources(feeds: Feeds, target_folder: str) -> None:
-    """Write customers as CSV, products as Parquet and orders as JSON lines, replacing an earlier export.
+def export_sources(feeds: Feeds, target: str) -> str:
+    """Write customers as CSV, products as Parquet and orders as JSON lines, and return the export's folder.
 
+    Each export gets a new folder in `target` and replaces the earlier one as `current_export` once all three
+    sources are written. So readers never see a partial or mixed export, and nothing in `target` is deleted.
     Executors write the files with the feeds' own types, so a nullable id never turns into a float on the way.
     """
+    folder = f"{target.rstrip('/')}/export-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
     def export(file_format: str) -> None:
         feed, name, columns = _EXPORTS[file_format]
-        write_files(feeds.read(feed).to(StructType.fromDDL(columns)), f"{target_folder}/{name}", file_format)
+        write_files(feeds.read(feed).to(StructType.fromDDL(columns)), f"{folder}/{name}", file_format)
 
     run_together(feeds.spark, *(partial(export, file_format) for file_format in _EXPORTS))
+    mark_complete(feeds.spark, folder)
+    return folder
+
+
+def current_export(spark: SparkSession, target: str) -> str:
+    """The folder of the newest complete export in `target`."""
+    exports = complete_folders(spark, target)
+    if not exports:
+        raise FileNotFoundError(f"{target} holds no complete export.")
+    return exports[-1]
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
-    """All rows of an export, marked by `file_format`; columns that a source lacks are null."""
+    """All rows of the current export, marked by `file_format`; columns that a source lacks are null."""
+    folder = current_export(spark, target)
     rows = stack(
-        read_files(spark, f"{target}/{name}", file_format, columns).withColumn("file_format", F.lit(file_format))
+        read_files(spark, f"{folder}/{name}", file_format, columns).withColumn("file_format", F.lit(file_format))
         for file_format, (_, name, columns) in _EXPORTS.items()
     )
     layout = f"{CUSTOMER_COLUMNS}, {PRODUCT_COLUMNS}, order_id bigint, order_date string, {ITEMS_COLUMN}"

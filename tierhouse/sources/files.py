@@ -27,18 +27,24 @@ STREAM_OPTIONS = {
     # A backlog is worked off in steps of this size, which bounds both what is cached and what a stop loses.
     "maxBytesPerTrigger": 256 * 1024**3,
 }
+_COMPLETE = "_COMPLETE"
 
 
 def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write `rows` as a folder of files. Only CSV's empty text turns null.
+    """Write `rows` as a new folder of files. Only CSV's empty text turns null."""
+    rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(path)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Note in `folder` that everything in it has been written."""
+    storage, marker = _locate(spark, f"{folder}/{_COMPLETE}")
+    storage.createNewFile(marker)
 
-    An earlier export at `path` is replaced. If anything else lies there, it is left alone and the export is refused.
-    """
-    storage, location = _locate(rows.sparkSession, path)
-    names = [entry.getPath().getName() for entry in storage.listStatus(location)] if storage.exists(location) else []
-    if not all(re.fullmatch(rf"part-\d+-.*\.{file_format}|_SUCCESS|_temporary", name) for name in names):
-        raise FileExistsError(f"{path} holds files that are not part of an earlier export.")
-    rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).mode("overwrite").save(path)
+
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The folders in `parent` that are marked complete, in the order of their names."""
+    storage, pattern = _locate(spark, f"{_escaped(parent)}/*/{_COMPLETE}")
+    return sorted(marker.getPath().getParent().toString() for marker in storage.globStatus(pattern) or [])
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: str | StructType | None = None) -> DataFrame:
@@ -54,7 +60,7 @@ def file_stream(
     storage, location = _locate(spark, path)
     if storage.isFile(location):
         # The file source takes a folder or a pattern, so a file is named by a pattern that matches only it.
-        path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
+        path = f"{_escaped(path[:-1])}[{path[-1]}]"
     reader = spark.readStream.format(file_format).options(**(STREAM_OPTIONS | options))
     return (reader.schema(schema) if schema else reader).load(path)
 
@@ -97,6 +103,11 @@ def canonical_path(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def _escaped(path: str) -> str:
+    """The file pattern that matches only `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
