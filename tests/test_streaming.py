@@ -1,11 +1,13 @@
 """Streams end up with the defined tables, in whatever order records are read and wherever a query is stopped."""
 
+import math
+
 import pyarrow as pa
 import pytest
 
 from tests.awkward_feeds import awkward_feeds, write_feeds
 from tests.stops import stopping_before
-from tests.support import assert_holds, assert_same_rows, rows_of, run_sql
+from tests.support import assert_holds, assert_same_rows, night, rows_of, run_sql
 from tierhouse import Table
 from tierhouse.definitions import definition
 from tierhouse.plans.model import ORDER_KEY
@@ -59,6 +61,25 @@ def test_each_order_is_passed_on_once_and_unchanged(warehouse, deliver, tmp_path
     assert_same_rows([order[:3] for order in passed_on], {record[:3] for record in records})
 
 
+def test_daily_revenue_recovers_when_a_line_without_a_finite_price_is_withdrawn(warehouse, tmp_path):
+    schemas = {name: rows.schema for name, rows in awkward_feeds().items()}
+
+    def send(feed, part, *rows):
+        records = [{**row, "arrival_no": 10 * part + place, "loaded_at": night(part)} for place, row in enumerate(rows)]
+        return write_feeds(tmp_path, {feed: pa.Table.from_pylist(records, schemas[feed])}, part)
+
+    def revenue_after_ordering(part, *products):
+        items = [{"product_id": product, "quantity": 2} for product in products]
+        folder = send("shop_orders", part, {"order_id": 1, "customer_id": 1, "items": items})
+        start_stream("daily-revenue", warehouse, folder).awaitTermination()
+        return warehouse.read(Table.GOLD_DAILY_REVENUE).first().total_revenue
+
+    send("crm_customers", 0, {"customer_id": 1})
+    send("erp_products", 0, {"product_id": "TV", "price": 10.5}, {"product_id": "PC", "price": math.nan})
+    assert math.isnan(revenue_after_ordering(0, "TV", "PC"))
+    assert revenue_after_ordering(1, "TV") == 21.0
+
+
 def test_a_running_stream_picks_up_new_files(warehouse, deliver, tmp_path):
     query = start_stream("customers", warehouse, deliver(0), every="100 milliseconds")
     try:

@@ -4,7 +4,7 @@ Late orders and resends reach back up to a year, so summing the touched days aga
 every batch. Instead, a batch adds its own lines to the totals and takes out those that it replaces.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +22,21 @@ from tierhouse.streaming.runner import follow
 from tierhouse.tables import Table
 
 _GROUP = ["order_day", "product_category"]
-# The counts tell a sum of nothing, which is reported as null, from a sum that comes to zero.
-_RUNNING_SUMS = ["line_count", "quantity_count", "quantity_sum", "revenue_count", "revenue_sum"]
+# What a sale adds to each running sum. The counts tell a sum of nothing, which is reported as null, from one that
+# comes to zero. Revenue that is not finite could never be taken out again, so it is counted instead: NaN both ways.
+_RUNNING_SUMS = {
+    "line_count": "1",
+    "quantity_count": "int(quantity IS NOT NULL)",
+    "quantity_sum": "quantity",
+    "revenue_count": "int(revenue IS NOT NULL)",
+    "revenue_sum": "if(abs(revenue) < double('inf'), revenue, 0)",
+    "infinite_gains": "int(revenue IN (double('inf'), double('nan')))",
+    "infinite_losses": "int(revenue IN (double('-inf'), double('nan')))",
+}
 _TOTAL_COLUMNS = (
     "order_day date, product_category string, line_count bigint, units_sold bigint, total_revenue double, "
-    "quantity_count bigint, quantity_sum bigint, revenue_count bigint, revenue_sum double"
+    "quantity_count bigint, quantity_sum bigint, revenue_count bigint, revenue_sum double, "
+    "infinite_gains bigint, infinite_losses bigint"
 )
 _LINE_COLUMNS = (
     f"{ORDER_KEY_COLUMNS}, arrival_no bigint, product_category string, quantity bigint, revenue double, is_sale boolean"
@@ -70,17 +80,8 @@ def _priced_lines(orders: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    def signed(measure: str) -> list[Column]:
-        value = F.col(measure)
-        return [F.when(value.isNotNull(), sign).alias(f"{measure}_count"), (sign * value).alias(f"{measure}_sum")]
-
-    return lines.where("is_sale").select(
-        day_of("order_date").alias("order_day"),
-        "product_category",
-        F.lit(sign).alias("line_count"),
-        *signed("quantity"),
-        *signed("revenue"),
-    )
+    terms = ((sign * F.expr(term)).alias(name) for name, term in _RUNNING_SUMS.items())
+    return lines.where("is_sale").select(day_of("order_date").alias("order_day"), "product_category", *terms)
 
 
 def _add_once(warehouse: Warehouse, load_id: str, added: DataFrame, removed: DataFrame) -> None:
@@ -91,10 +92,11 @@ def _add_once(warehouse: Warehouse, load_id: str, added: DataFrame, removed: Dat
         return
     terms = stack([warehouse.read(table), _contributions(added, 1), _contributions(removed, -1)])
     sums = terms.groupBy(*_GROUP).agg(*(F.sum(column).alias(column) for column in _RUNNING_SUMS))
+    infinite = F.expr("if(infinite_gains > 0, double('inf'), 0) - if(infinite_losses > 0, double('inf'), 0)")
     totals = sums.where("line_count > 0").withColumns(
         {
             "units_sold": F.when(F.col("quantity_count") > 0, F.col("quantity_sum")),
-            "total_revenue": F.when(F.col("revenue_count") > 0, F.round("revenue_sum", 2)),
+            "total_revenue": F.when(F.col("revenue_count") > 0, F.round("revenue_sum", 2) + infinite),
         }
     )
     warehouse.overwrite(table, totals, properties={**notes, "last_load": load_id})
