@@ -53,7 +53,8 @@ def test_as_of_agrees_with_a_search_through_all_versions(spark):
 
     def search(key, time):
         days = starts.get(key, [])
-        return key, time, max((day for day in days if time and night(day) <= time), default=None), max(days, default=None)
+        begun = [day for day in days if time and night(day) <= time]
+        return key, time, max(begun, default=None), max(days, default=None)
 
     rows = spark.createDataFrame(events, "key int, time timestamp_ntz")
     found = as_of(rows, history, ["key"], "time", then={"day_then": "day"}, now={"day_now": "day"})

@@ -30,7 +30,8 @@ def prices(spark):
 @pytest.fixture
 def people(spark):
     def hashed(rows):
-        return spark.createDataFrame(rows, "id int, name string, city string").withColumn("row_hash", row_hash(*DETAILS))
+        records = spark.createDataFrame(rows, "id int, name string, city string")
+        return records.withColumn("row_hash", row_hash(*DETAILS))
 
     return hashed
 
@@ -49,7 +50,8 @@ def test_merge_sets_only_the_named_columns_where_the_condition_holds(prices):
         update={"price": "source.price"},
         insert={"id": "source.id", "price": "source.price * 2"},
     )
-    assert_same_rows(merged, [(1, "a", 20), (2, "b", 10), (3, "c", None), (None, "d", 10), (4, None, 40), (None, None, 40)])
+    inserted = [(4, None, 40), (None, None, 40)]
+    assert_same_rows(merged, [(1, "a", 20), (2, "b", 10), (3, "c", None), (None, "d", 10), *inserted])
 
 
 def test_merge_can_update_without_inserting(prices):

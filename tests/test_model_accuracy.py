@@ -48,7 +48,9 @@ def test_repeat_scores_beat_a_constant_and_keep_up_with_recency(spark, folder):
               WHERE customer_id IS NOT NULL AND order_date < '2025-10-01' GROUP BY ALL"""
     assert_same_rows([row[:3] for row in rows], fetch(folder, past))
 
-    later = fetch(folder, "SELECT customer_id FROM {kept_orders} WHERE date_trunc('quarter', order_date) = '2025-10-01'")
+    later = fetch(
+        folder, "SELECT customer_id FROM {kept_orders} WHERE date_trunc('quarter', order_date) = '2025-10-01'"
+    )
     buyers = pd.DataFrame(row.asDict() for row in rows)
     returned, probability = buyers.customer_id.isin([buyer for (buyer,) in later]), buyers.repeat_probability
     assert area_under_curve(probability, returned) >= area_under_curve(buyers.last_order, returned) - 0.02

@@ -13,6 +13,7 @@ from tierhouse.plans.medallion.export import export_sources
 from tierhouse.plans.medallion.job import run_medallion
 from tierhouse.plans.model import OPENING_TIME
 from tierhouse.plans.nightly import load_status, run_nightly
+from tierhouse.plans.reports.job import publish_reports
 from tierhouse.plans.reset import reset_warehouse
 from tierhouse.plans.vault.full_load import Sources, run_vault_load
 from tierhouse.queries import named_queries
@@ -33,8 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _export(options: argparse.Namespace) -> None:
-    """Write the feeds as the CSV, Parquet and JSON-lines exports that `medallion` lands."""
-    export_sources(Feeds(session_builder().getOrCreate(), options.feeds), options.target)
+    """Write the feeds as the CSV, Parquet and JSON-lines exports that `medallion` lands, and print their folder."""
+    print(export_sources(Feeds(session_builder().getOrCreate(), options.feeds), options.target))
 
 
 def _medallion(options: argparse.Namespace) -> None:
@@ -42,6 +43,11 @@ def _medallion(options: argparse.Namespace) -> None:
     run_medallion(_warehouse(options), options.sources)
 
 
+def _reports(options: argparse.Namespace) -> None:
+    """Rebuild the gold report tables from the silver star."""
+    publish_reports(_warehouse(options))
+
+
 def _history(options: argparse.Namespace) -> None:
     """Apply a customer batch to four copies of the customer dimension, as types 0 to 3."""
     run_all_types(_warehouse(options), options.batch, options.batch_time, options.opening_time)
@@ -68,7 +74,9 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Compute a named query from the feeds."""
-    result = named_queries()[options.name](session_builder().getOrCreate(), options.feeds)
+    # The scratch schemas that a query works in should not pile up in the metastore.
+    spark = session_builder().config("spark.sql.catalogImplementation", "in-memory").getOrCreate()
+    result = named_queries()[options.name](spark, options.feeds)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -117,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("export", _export, feeds).add_argument("--target", required=True, help="the folder to export to")
     command("medallion", _medallion, schema).add_argument("--sources", required=True, help="the folder of exports")
+    command("reports", _reports, schema)
     command("history", _history, schema, batch)
     command("vault", _vault, schema, batch)
     command("nightly", _nightly, schema, feeds).add_argument("--through", help="the last delivery to merge", **time)

@@ -44,14 +44,16 @@ def frequent_sets(contents: DataFrame, min_count: int, max_size: int) -> DataFra
                 F.col("count").alias("support"),
             )
             members = materialize(extended, "set-members")
-        found.append(frequent.select(F.sort_array(F.concat("prefix", F.array("item", "partner"))).alias("items"), "count"))
+        items = F.sort_array(F.concat("prefix", F.array("item", "partner")))
+        found.append(frequent.select(items.alias("items"), "count"))
     return stack(found)
 
 
 def _frequent_items(contents: DataFrame, min_count: int) -> DataFrame:
     supports = contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_count)
     no_prefix = F.slice(F.array("item"), 1, 0).alias("prefix")
-    return materialize(lookup(contents, supports, ["item"]).select(no_prefix, "basket", "item", "support"), "set-members")
+    members = lookup(contents, supports, ["item"]).select(no_prefix, "basket", "item", "support")
+    return materialize(members, "set-members")
 
 
 def _frequent(occurrences: DataFrame, min_count: int) -> DataFrame:

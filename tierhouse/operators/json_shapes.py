@@ -50,12 +50,15 @@ def json_fields(documents: DataFrame, text: str, source: str) -> DataFrame:
                     elif isinstance(value, list):
                         waiting += [(f"{path}[]", element) for element in value]
             if counts:
-                # An escape such as \ud800 is well-formed JSON, but no UTF-8.
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"path": path.encode(errors="replace").decode(), "type": type_names[kind], "source": origin, "n": n}
-                        for (path, kind, origin), n in counts.items()
-                    ]
+                paths, kinds, origins = zip(*counts)
+                yield pa.record_batch(
+                    {
+                        # An escape such as \ud800 is well-formed JSON, but no UTF-8.
+                        "path": [path.encode(errors="replace").decode() for path in paths],
+                        "type": [type_names[kind] for kind in kinds],
+                        "source": list(origins),
+                        "n": list(counts.values()),
+                    }
                 )
 
     counted = (

@@ -27,7 +27,8 @@ def near_matches(records: DataFrame) -> DataFrame:
 
     gaps = cut.select(F.xxhash64("block", "place", "rest"), "spelling")
     replaced = meet(gaps, gaps).where("spelling_a < spelling_b")
-    shortened = meet(cut.select(F.xxhash64("block", "rest"), "spelling"), spellings.select(F.xxhash64(*spelling), "spelling"))
+    whole = spellings.select(F.xxhash64(*spelling), "spelling")
+    shortened = meet(cut.select(F.xxhash64("block", "rest"), "spelling"), whole)
     shared = spellings.where("users > 1").select("spelling", "spelling")
     neighbours = replaced.union(shortened).union(shared).distinct()
 
@@ -76,7 +77,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node one root, its least, and attach its other roots to that one."""
-    return lookup(edges, _least_root(edges), ["node"]).selectExpr("if(root = least, node, root) AS node", "least AS root")
+    with_least = lookup(edges, _least_root(edges), ["node"])
+    return with_least.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -134,7 +134,8 @@ def customer_change_detection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def differs(column: str) -> Column:
-        return F.when(old_hash.isNotNull() & new_hash.isNotNull(), or_empty(f"old.{column}") != or_empty(f"new.{column}"))
+        on_both_sides = old_hash.isNotNull() & new_hash.isNotNull()
+        return F.when(on_both_sides, or_empty(f"old.{column}") != or_empty(f"new.{column}"))
 
     return old.join(new, CUSTOMER_KEY, "full").select(
         *CUSTOMER_KEY,

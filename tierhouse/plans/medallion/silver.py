@@ -45,6 +45,7 @@ def sales_fact(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def fact_from_feeds(feeds: Feeds) -> DataFrame:
+    """The fact table of the whole order feed and the opening product export."""
     return sales_fact(kept_orders(feeds.orders()), feeds.read("erp_products")).select(*FACT_COLUMNS)
 
 

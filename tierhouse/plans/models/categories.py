@@ -22,7 +22,8 @@ def predict_categories(products: DataFrame) -> DataFrame:
     """
     words = F.array_append(F.split(or_empty(normalized("product_name")), r"\s+"), "")
     band = F.floor(F.log2("price") * 2).cast("string")
-    labelled = products.select("product_id", normalized_or_null("category").alias("stated_category"), words.alias("words"), band.alias("band"))
+    stated = normalized_or_null("category").alias("stated_category")
+    labelled = products.select("product_id", stated, words.alias("words"), band.alias("band"))
     banded = F.transform("words", lambda word: F.concat_ws(" ", word, "band"))
     clues = labelled.select("product_id", "stated_category", F.explode(F.array_union("words", banded)).alias("clue"))
 
@@ -44,4 +45,5 @@ def predict_categories(products: DataFrame) -> DataFrame:
 def product_category_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's stated and predicted category, and the first of the two that it has."""
     products = product_dimension(keyed(Feeds(spark, folder).read("erp_products"), PRODUCT_KEY))
-    return predict_categories(products).withColumn("filled_category", F.coalesce("stated_category", "predicted_category"))
+    filled = F.coalesce("stated_category", "predicted_category")
+    return predict_categories(products).withColumn("filled_category", filled)

@@ -45,11 +45,15 @@ def _calendar_factors(past: DataFrame, days: int) -> DataFrame:
     calendar = past.sparkSession.range(-7 * _PATTERN_WEEKS, days, numPartitions=1).selectExpr("int(id) AS offset")
     totals = calendar.join(past.groupBy("offset").agg(F.sum("units").alias("units")), "offset", "left")
     offset = F.col("offset")
-    week, weekday, period = Window.partitionBy(F.floor(offset / 7)), Window.partitionBy(F.pmod(offset, 7)), Window.partitionBy()
+    # The windows hold one row per day of the calendar above.
+    week = Window.partitionBy(F.floor(offset / 7))
+    weekday = Window.partitionBy(F.pmod(offset, 7))
+    period = Window.partitionBy()
     units = F.coalesce("units", F.lit(0))
     half = 7 * _PATTERN_WEEKS // 2
     weekly = totals.withColumn("weekly", F.nullif(F.avg(units).over(week), F.lit(0)))
-    recent, earlier = (F.median(F.when(part, F.col("weekly"))).over(period) for part in (offset >= -half, offset < -half))
+    recent = F.median(F.when(offset >= -half, F.col("weekly"))).over(period)
+    earlier = F.median(F.when(offset < -half, F.col("weekly"))).over(period)
     pattern = F.coalesce(F.median(units / F.col("weekly")).over(weekday), F.lit(1.0))
     # A shop that has only just opened must not be expected to keep up that pace.
     growth = F.greatest(F.least(F.coalesce(recent / earlier, F.lit(1.0)), F.lit(1.5)), F.lit(1 / 1.5))

@@ -15,7 +15,7 @@ from tierhouse.operators.joins import lookup
 from tierhouse.operators.ordering import with_position
 from tierhouse.operators.star import flatten
 from tierhouse.plans.medallion.silver import kept_orders, product_dimension
-from tierhouse.plans.model import PRODUCT_KEY
+from tierhouse.plans.model import CUSTOMER_KEY, PRODUCT_KEY, keyed
 from tierhouse.session import materialize
 from tierhouse.sources.feeds import Feeds
 
@@ -36,7 +36,8 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
     """
     listed = purchases.withColumn("chart", F.explode(F.array("brand", F.lit(_OVERALL))))
     sold = listed.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
-    places = with_position(sold.withColumn("unpopularity", -F.col("buyers")), ["chart", "unpopularity", "product_id"], "place")
+    chart_order = ["chart", "unpopularity", "product_id"]
+    places = with_position(sold.withColumn("unpopularity", -F.col("buyers")), chart_order, "place")
     charts = places.groupBy("chart").agg(
         F.min("place").alias("top"), F.max("place").alias("bottom"), F.sum("buyers").alias("chart_buyers")
     )
@@ -49,7 +50,10 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
         F.least("bottom", F.col("top") + F.col("owned") + offers - 1).alias("last"),
         "top",
     )
-    pages = readings.withColumn("first", F.explode(F.sequence("top", "last", F.lit(_PAGE)))).repartition("customer_id", "first")
+    # A page is a few bytes until it is read, so Spark is told how many tasks to use instead of judging by size.
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    page_starts = F.explode(F.sequence("top", "last", F.lit(_PAGE)))
+    pages = readings.withColumn("first", page_starts).repartition(tasks, "customer_id", "first")
     wanted = pages.withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + _PAGE - 1))))
     scores = (
         lookup(wanted, places, ["place"])
@@ -66,7 +70,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Offers for every buyer before `cutoff`, best first. A product's brand is the first word of its name."""
     feeds = Feeds(spark, folder)
-    orders = kept_orders(feeds.orders().where(F.col("customer_id").isNotNull() & (F.col("order_date") < utc_time(cutoff))))
+    orders = kept_orders(keyed(feeds.orders(), CUSTOMER_KEY).where(F.col("order_date") < utc_time(cutoff)))
     brand = or_empty(F.substring_index(normalized("product_name"), " ", 1)).alias("brand")
     brands = product_dimension(feeds.read("erp_products")).select("product_id", brand)
     bought = flatten(orders, "items").select("customer_id", "product_id").distinct()

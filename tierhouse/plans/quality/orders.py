@@ -103,7 +103,8 @@ def order_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
 def fact_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Each `order_item_pk` that several fact lines share, and whether a repeated item or a reused number is why."""
     keys = fact_from_feeds(Feeds(spark, folder)).groupBy("order_id", "product_id").agg(
-        F.count("*").alias("line_count"), F.count_distinct(F.struct("customer_id", "order_date")).alias("order_versions")
+        F.count("*").alias("line_count"),
+        F.count_distinct(F.struct("customer_id", "order_date")).alias("order_versions"),
     )
     cause = (
         F.when(F.col("order_versions") == 1, "repeated_item")

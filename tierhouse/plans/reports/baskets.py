@@ -21,8 +21,10 @@ def _baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
 def basket_product_pairs(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_baskets` baskets, with confidence both ways and lift."""
     contents, basket_total = _baskets(spark, folder)
-    sides = [F.struct(F.col("item"), "support"), F.struct(F.col("partner").alias("item"), F.col("partner_support").alias("support"))]
-    pairs = frequent_pairs(contents, min_baskets).select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b"), "count")
+    item = F.struct("item", "support")
+    partner = F.struct(F.col("partner").alias("item"), F.col("partner_support").alias("support"))
+    in_order = [F.least(item, partner).alias("a"), F.greatest(item, partner).alias("b")]
+    pairs = frequent_pairs(contents, min_baskets).select(*in_order, "count")
     confidence = F.col("count") / F.col("a.support")
     return pairs.select(
         F.col("a.item").alias("product_a"),

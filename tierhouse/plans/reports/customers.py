@@ -8,11 +8,9 @@ from tierhouse.plans.medallion.gold import sales_from_feeds
 from tierhouse.sources.feeds import Feeds
 
 
-def gold_customer_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Each buyer's orders, revenue, first and last order, and longest pause between two shopping days."""
-    buyer = ["customer_id", "masked_customer_name"]
-    sales = sales_from_feeds(Feeds(spark, folder))
-    customers = sales.groupBy(*buyer).agg(
+def customer_value(sales: DataFrame) -> DataFrame:
+    """One row per buyer. Undated sales count as orders and revenue, but not for the times."""
+    customers = sales.groupBy("customer_id", "masked_customer_name").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.round(F.sum("revenue"), 2).alias("total_revenue"),
         F.min("order_date").alias("first_order"),
@@ -24,10 +22,9 @@ def gold_customer_value(spark: SparkSession, folder: str) -> DataFrame:
     return customers.withColumn("longest_gap_days", F.array_max(gaps)).drop("days")
 
 
-def gold_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """For the first-time buyers of each month, the share who buy in each later month."""
-    sales = sales_from_feeds(Feeds(spark, folder)).dropna(subset="order_date")
-    active = sales.select("customer_id", month_of("order_date").alias("month")).distinct()
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """One row per month of first purchase and later month in which any of those buyers is active."""
+    active = sales.dropna(subset="order_date").select("customer_id", month_of("order_date").alias("month")).distinct()
     members = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     months_later = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
     cohorts = members.groupBy("cohort_month", months_later.alias("months_later")).agg(
@@ -35,3 +32,13 @@ def gold_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
     size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_later"))
     return cohorts.withColumns({"cohort_size": size, "retention": F.col("active_customers") / size})
+
+
+def gold_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's orders, revenue, first and last order, and longest pause between two shopping days."""
+    return customer_value(sales_from_feeds(Feeds(spark, folder)))
+
+
+def gold_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For the first-time buyers of each month, the share who buy in each later month."""
+    return cohort_retention(sales_from_feeds(Feeds(spark, folder)))

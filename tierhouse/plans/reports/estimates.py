@@ -68,10 +68,9 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
         # At most 133 values can reach 0.75%.
         top = F.expr(f"approx_top_k(value, 200, {_TRACKED_VALUES})")
         summary = values.dropna().agg(top.alias("top"), F.count("*").alias("total_count"))
-        return (
-            summary.select(F.inline("top"), "total_count")
-            .where("count >= 0.0075 * total_count")
-            .selectExpr(f"'{key_type}' AS key_type", "string(item) AS key_value", "count AS count_estimate", "total_count")
+        frequent = summary.select(F.inline("top"), "total_count").where("count >= 0.0075 * total_count")
+        return frequent.selectExpr(
+            f"'{key_type}' AS key_type", "string(item) AS key_value", "count AS count_estimate", "total_count"
         )
 
     return stack(hot(key_type, values) for key_type, values in populations.items())

@@ -11,22 +11,25 @@ from tierhouse.sources.feeds import Feeds
 _GROUPING_LEVELS = ["category_city", "category", "city", "total"]
 
 
-def gold_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, units and revenue by product category and delivery city, with all subtotals."""
-    sales = sales_from_feeds(Feeds(spark, folder))
-    cube = sales.cube("product_category", "delivery_city").agg(
+def revenue_cube(sales: DataFrame) -> DataFrame:
+    """Totals at each `grouping_level`, which tells a null that was summed over from a null category or city."""
+    groups = ["product_category", "delivery_city"]
+    cube = sales.cube(*groups).agg(
         F.get(F.lit(_GROUPING_LEVELS), F.grouping_id().cast("int")).alias("grouping_level"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units_sold"),
         F.round(F.sum("revenue"), 2).alias("total_revenue"),
     )
-    return cube.select("grouping_level", "product_category", "delivery_city", "order_count", "units_sold", "total_revenue")
+    return cube.select("grouping_level", *groups, "order_count", "units_sold", "total_revenue")
 
 
-def gold_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's revenue per day, over the last seven calendar days, and in the year so far."""
-    sales = sales_from_feeds(Feeds(spark, folder)).dropna(subset="order_date").where("revenue IS NOT NULL")
-    days = sales.groupBy("product_category", day_of("order_date").alias("order_day")).agg(F.sum("revenue").alias("revenue"))
+def daily_trend(sales: DataFrame) -> DataFrame:
+    """One row per category and day with a priced sale. Days without one count as zero in the running sums."""
+    days = (
+        sales.where("order_date IS NOT NULL AND revenue IS NOT NULL")
+        .groupBy("product_category", day_of("order_date").alias("order_day"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )
     week = Window.partitionBy("product_category").orderBy(F.unix_date("order_day")).rangeBetween(-6, 0)
     year = Window.partitionBy("product_category", F.year("order_day")).orderBy("order_day")
     return days.select(
@@ -38,12 +41,28 @@ def gold_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def gold_top_products(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
-    """The best-selling products of each category in each month. Each task passes on only its own best."""
-    sales = sales_from_feeds(Feeds(spark, folder)).dropna(subset=["order_date", "quantity"])
-    units = sales.groupBy(month_of("order_date").alias("order_month"), "product_category", "product_id", "product_name").agg(
-        F.sum("quantity").alias("units_sold")
+def top_products(sales: DataFrame, places: int = 5) -> DataFrame:
+    """The first `places` products by units per month and category. Each task passes on only its own best."""
+    units = (
+        sales.dropna(subset=["order_date", "quantity"])
+        .groupBy(month_of("order_date").alias("order_month"), "product_category", "product_id", "product_name")
+        .agg(F.sum("quantity").alias("units_sold"))
     )
     best_first = Window.partitionBy("order_month", "product_category").orderBy(F.desc("units_sold"), "product_id")
     ranked = units.withColumn("sales_rank", F.row_number().over(best_first)).where(F.col("sales_rank") <= places)
     return ranked.select("order_month", "product_category", "sales_rank", "product_id", "product_name", "units_sold")
+
+
+def gold_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue by product category and delivery city, with all subtotals."""
+    return revenue_cube(sales_from_feeds(Feeds(spark, folder)))
+
+
+def gold_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's revenue per day, over the last seven calendar days, and in the year so far."""
+    return daily_trend(sales_from_feeds(Feeds(spark, folder)))
+
+
+def gold_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-selling products of each category in each month."""
+    return top_products(sales_from_feeds(Feeds(spark, folder)))

@@ -75,6 +75,7 @@ def load_snapshot(warehouse: Warehouse, table: Table, sources: Sources, load_tim
 
 
 def with_hash_diff(satellite: DataFrame) -> DataFrame:
+    """Add the change hash of name and city to customer satellite rows."""
     return satellite.withColumn("hash_diff", hash_diff(*CUSTOMER_DETAILS))
 
 

@@ -24,8 +24,8 @@ def same_as_groups(records: DataFrame) -> DataFrame:
     shared = identities.groupBy(*CUSTOMER_DETAILS).agg(
         F.min("customer_id").alias("least_id"), F.max("customer_id").alias("greatest_id")
     )
-    links = lookup(identities, shared.where("least_id < greatest_id"), CUSTOMER_DETAILS).select("customer_id", "least_id")
-    masters = connected_components(links).toDF("customer_id", "master_customer_id")
+    links = lookup(identities, shared.where("least_id < greatest_id"), CUSTOMER_DETAILS)
+    masters = connected_components(links.select("customer_id", "least_id")).toDF("customer_id", "master_customer_id")
     sizes = masters.groupBy("master_customer_id").agg((F.count("*") + 1).alias("group_size"))
     customers = records.select(*CUSTOMER_KEY).distinct().join(masters, CUSTOMER_KEY, "left")
     mastered = customers.withColumn("master_customer_id", F.coalesce("master_customer_id", "customer_id"))

@@ -57,4 +57,9 @@ class Table(StrEnum):
 
     GOLD_PRICED_LINES = auto()
     GOLD_DAILY_REVENUE = auto()
+    GOLD_REVENUE_CUBE = auto()
+    GOLD_DAILY_TREND = auto()
+    GOLD_TOP_PRODUCTS = auto()
+    GOLD_CUSTOMER_VALUE = auto()
+    GOLD_COHORT_RETENTION = auto()
     GOLD_BUYER_SKETCHES = auto()
