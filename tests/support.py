@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.definitions import definition, expanded
 from tierhouse.session import session_builder
 from tierhouse.sources.feeds import SCHEMAS
+from tierhouse.sources.warehouse import BUCKETS_SETTING
 
 
 def start_spark(folder: Path) -> SparkSession:
@@ -21,6 +22,7 @@ def start_spark(folder: Path) -> SparkSession:
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(BUCKETS_SETTING, "3")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -5,10 +5,12 @@ import pytest
 from tests.stops import stopping_before
 from tests.support import assert_holds, assert_same_rows, night
 from tierhouse import Feeds, Table, Warehouse
-from tierhouse.plans.history.timelines import CUSTOMER_HISTORY
+from tierhouse.plans.history.timelines import CUSTOMER_HISTORY, load_edit_history
+from tierhouse.plans.medallion.incremental import admit_late_products, load_fact
 from tierhouse.plans.nightly import load_status, run_nightly
 from tierhouse.plans.vault.incremental import PRODUCT_SATELLITE
 from tierhouse.plans.vault.marts import load_mart_sources, sales_mart
+from tierhouse.sources.feeds import SCHEMAS, pool
 from tierhouse.sources.upserts import storage_of
 
 DEFINED_BY = {
@@ -73,6 +75,28 @@ def test_a_run_that_stops_before_its_write_loses_no_delivery(warehouse, feeds, a
     assert len(warehouse.partitions(storage_of(CUSTOMER_HISTORY.table))) == 2
 
 
+def test_a_late_edit_rewrites_only_the_versions_next_to_it(spark, warehouse):
+    on_time = [(1, "Ada", f"City {day}", night(day), day, night(100)) for day in range(0, 100, 2)]
+    earlier_move = (1, "Ada", "City 50", night(49), 101, night(101))
+    records = pool(spark.createDataFrame([*on_time, earlier_move], SCHEMAS["crm_customer_updates"]))
+    load_edit_history(warehouse, records, through=night(100))
+    load_edit_history(warehouse, records)
+
+    table = Table.SILVER_CUSTOMER_EDIT_HISTORY
+    stays = warehouse.read(table).where("city IN ('City 48', 'City 50')").select("city", "start_date", "end_date")
+    assert_same_rows(stays, [("City 48", night(48), night(49)), ("City 50", night(49), night(52))])
+    assert warehouse.read(storage_of(table)).count() == len(on_time) + 3
+
+
+def test_lines_of_late_products_are_admitted_once(warehouse, feeds, awkward_folder):
+    load_fact(warehouse, feeds.orders(), feeds.read("erp_products"), through=night(100))
+    load_fact(warehouse, feeds.orders(), feeds.product_records())
+    for _ in range(2):
+        admit_late_products(warehouse, feeds.product_records())
+    assert_holds(warehouse.read(Table.SILVER_FACT_SALES_LIVE), awkward_folder, "fact_late_products")
+    assert len(warehouse.partitions(storage_of(Table.SILVER_FACT_SALES_LIVE))) == 3
+
+
 def test_insert_only_tables_complete_a_half_stored_run(warehouse, feeds, awkward_folder):
     append = Warehouse.append
 

@@ -30,11 +30,6 @@ def table(warehouse):
     return UpsertTable(warehouse, "things", COLUMNS, ["key"], shown="value IS NOT NULL")
 
 
-def upsert(table, batch):
-    with table.stored_rows(batch) as stored:
-        table.replace(stored, batch)
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     files = materialize(pairs((1, "a")), "example").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
@@ -104,10 +99,10 @@ def test_a_load_is_appended_only_once(warehouse, pairs):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_and_rewrites_no_file(warehouse, table, pairs):
-    upsert(table, pairs((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
+    table.upsert(pairs((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     files = set(warehouse.read(table.storage).inputFiles())
-    upsert(table, pairs((1, "f"), (2, None), (4, "g")))
-    upsert(table, pairs((1, "h"), (1, "h"), (None, "i")))
+    table.upsert(pairs((1, "f"), (2, None), (4, "g")))
+    table.upsert(pairs((1, "h"), (1, "h"), (None, "i")))
     assert_same_rows(table.read(), [(1, "h"), (1, "h"), (3, "d"), (4, "g"), (None, "i")])
     assert files < set(warehouse.read(table.storage).inputFiles())
     assert warehouse.read(table.storage).count() == 11
@@ -116,30 +111,30 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_rewrites_no_file(warehouse,
 def test_compaction_removes_only_replaced_rows(warehouse, table, pairs, monkeypatch):
     monkeypatch.setattr(upserts, "LOADS_BETWEEN_COMPACTIONS", 2)
     for batch in [pairs((1, "a"), (2, "b")), pairs((2, None)), pairs((1, "c"), (3, "d"))]:
-        upsert(table, batch)
+        table.upsert(batch)
     assert_same_rows(unpacked(warehouse.read(table.storage)).select("key", "value"), [(1, "c"), (2, None), (3, "d")])
-    upsert(table, pairs((3, "e")))
+    table.upsert(pairs((3, "e")))
     assert_same_rows(table.read(), [(1, "c"), (3, "e")])
 
 
 def test_compacting_small_loads_leaves_a_large_one_alone(warehouse, table, pairs, monkeypatch):
     monkeypatch.setattr(upserts, "LOADS_BETWEEN_COMPACTIONS", 2)
-    upsert(table, pairs(*((key, "old") for key in [None, *range(9)])))
+    table.upsert(pairs(*((key, "old") for key in [None, *range(9)])))
     files = set(warehouse.read(table.storage).inputFiles())
-    upsert(table, pairs((None, "a"), (0, "b")))
-    upsert(table, pairs((0, "c"), (1, None)))
+    table.upsert(pairs((None, "a"), (0, "b")))
+    table.upsert(pairs((0, "c"), (1, None)))
     assert len(warehouse.partitions(table.storage)) == 2 and files < set(warehouse.read(table.storage).inputFiles())
     assert_same_rows(table.read(), [(None, "a"), (0, "c"), *((key, "old") for key in range(2, 9))])
 
 
 @pytest.mark.parametrize("step", ["append_once", "drop_loads", "create_view"])
 def test_a_stopped_compaction_loses_nothing(warehouse, table, pairs, step):
-    upsert(table, pairs((1, "a"), (2, "b")))
-    upsert(table, pairs((1, "c")))
+    table.upsert(pairs((1, "a"), (2, "b")))
+    table.upsert(pairs((1, "c")))
     with stopping_before(step):
         table.compact()
     assert_same_rows(UpsertTable(warehouse, "things", COLUMNS, ["key"]).read(), [(1, "c"), (2, "b")])
-    upsert(table, pairs((2, "d")))
+    table.upsert(pairs((2, "d")))
     assert_same_rows(table.read(), [(1, "c"), (2, "d")])
 
 
@@ -149,7 +144,7 @@ def test_reset_drops_the_jobs_objects_with_their_data_and_nothing_else(spark, wa
     warehouse.create("bronze_partner_feed", COLUMNS)
     files = warehouse.store(Table.BRONZE_ORDERS, pairs((1, "a"))).inputFiles()
     warehouse.create_view(SALES_VIEW, "SELECT 1 AS one")
-    upsert(UpsertTable(warehouse, Table.SILVER_FACT_SALES_LIVE, COLUMNS, ["key"]), pairs((1, "a")))
+    UpsertTable(warehouse, Table.SILVER_FACT_SALES_LIVE, COLUMNS, ["key"]).upsert(pairs((1, "a")))
     with stopping_before("_rename"):
         warehouse.overwrite(Table.HUB_CUSTOMER, pairs((1, "a")))
     for _ in range(2):

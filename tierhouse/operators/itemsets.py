@@ -26,18 +26,18 @@ def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
 
     `contents` has distinct rows of `basket` and `item`, and is read more than once.
     """
-    return _frequent(_occurrences(_frequent_items(contents, min_count), min_count), min_count).drop("prefix")
+    return _Pairing(_frequent_items(contents, min_count), min_count).frequent().drop("prefix")
 
 
 def frequent_sets(contents: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Sorted `items` of two to `max_size` elements that are in at least `min_count` baskets, with their `count`."""
     members, found = _frequent_items(contents, min_count), []
     for size in range(2, max_size + 1):
-        occurrences = _occurrences(members, min_count)
-        frequent = _frequent(occurrences, min_count)
+        pairing = _Pairing(members, min_count)
+        frequent = pairing.frequent()
         if size < max_size:
             frequent = materialize(frequent, "frequent-sets")
-            extended = lookup(occurrences, frequent, _PAIR).select(
+            extended = pairing.baskets_of(frequent).select(
                 F.array_append("prefix", F.col("item")).alias("prefix"),
                 "basket",
                 F.col("partner").alias("item"),
@@ -56,36 +56,49 @@ def _frequent_items(contents: DataFrame, min_count: int) -> DataFrame:
     return materialize(members, "set-members")
 
 
-def _frequent(occurrences: DataFrame, min_count: int) -> DataFrame:
-    return occurrences.groupBy(*_PAIR).count().where(F.col("count") >= min_count)
-
-
-def _occurrences(members: DataFrame, min_count: int) -> DataFrame:
-    """One row per basket and pair of its members, complete for every pair that can reach `min_count`.
+class _Pairing:
+    """The pairs that the members of each basket form, complete for every pair that can reach `min_count`.
 
     Large baskets are not paired up blindly. Each item sets aside its largest baskets, fewer than `min_count`. The
     smallest basket that a frequent pair shares is set aside by neither, so the remaining baskets propose every
     frequent pair, and the baskets set aside are only asked whether they hold a proposed one (prefix filtering,
     Chaudhuri et al., ICDE 2006). A basket with the whole catalogue in it thus proposes nothing.
     """
-    large = members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where(F.col("size") > SMALL_BASKET)
-    if large.isEmpty():
-        return _paired(members)
-    in_large = materialize(lookup(members, large, _GROUP), "large-baskets")
-    largest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("size"), F.desc("basket"))
-    set_aside = (
-        in_large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min(min_count, _MOST_SET_ASIDE))
-        .select(*_GROUP, "item")
-    )
-    direct = _paired(members.join(set_aside, [*_GROUP, "item"], "left_anti"))
-    proposed = direct.select(*_PAIR).distinct()
-
-    def confirmed(asking: str, other: str) -> DataFrame:
-        questions = lookup(proposed, set_aside.withColumnRenamed("item", asking), ["prefix", asking])
-        return questions.join(in_large.select(*_GROUP, F.col("item").alias(other)), [*_GROUP, other], "left_semi")
-
-    return direct.unionByName(confirmed("item", "partner").unionByName(confirmed("partner", "item")).distinct())
+
+    def __init__(self, members: DataFrame, min_count: int):
+        large = members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where(F.col("size") > SMALL_BASKET)
+        largest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("size"), F.desc("basket"))
+        self.min_count = min_count
+        self.in_large = materialize(lookup(members, large, _GROUP), "large-baskets")
+        self.has_large = not self.in_large.isEmpty()
+        self.set_aside = (
+            self.in_large.withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") < min(min_count, _MOST_SET_ASIDE))
+            .select(*_GROUP, "item")
+        )
+        proposing = members.join(self.set_aside, [*_GROUP, "item"], "left_anti") if self.has_large else members
+        self.direct = _paired(proposing)
+
+    def frequent(self) -> DataFrame:
+        """The pairs in at least `min_count` baskets, with that `count`."""
+        occurrences = self._completed(self.direct, self.direct.select(*_PAIR).distinct())
+        return occurrences.groupBy(*_PAIR).count().where(F.col("count") >= self.min_count)
+
+    def baskets_of(self, pairs: DataFrame) -> DataFrame:
+        """Each of `pairs` with each basket that holds it."""
+        return self._completed(lookup(self.direct, pairs, _PAIR), pairs)
+
+    def _completed(self, direct: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Add the occurrences of `pairs` in the baskets that either of their items has set aside."""
+        if not self.has_large:
+            return direct
+
+        def confirmed(asking: str, other: str) -> DataFrame:
+            questions = lookup(pairs, self.set_aside.withColumnRenamed("item", asking), ["prefix", asking])
+            answers = self.in_large.select(*_GROUP, F.col("item").alias(other))
+            return questions.join(answers, [*_GROUP, other], "left_semi")
+
+        return direct.unionByName(confirmed("item", "partner").unionByName(confirmed("partner", "item")).distinct())
 
 
 def _paired(members: DataFrame) -> DataFrame:

@@ -53,6 +53,16 @@ def merge(
     return joined.select(*map(next_value, target.columns))
 
 
+def amendments(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What turns `old` into `new`: the rows that are new or differ, and a row of nulls for each key that is gone.
+
+    Both have the same columns and one row per key. No key is null.
+    """
+    values = F.struct(*(column for column in new.columns if column not in keys))
+    both = old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), list(keys), "full")
+    return both.where("NOT (old <=> new)").select(*keys, "new.*")
+
+
 def unique_on(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, in a query that fails and names the key if one occurs twice."""
     values = [F.first(column).alias(column) for column in rows.columns if column not in keys]

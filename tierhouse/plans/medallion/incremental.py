@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import Moment
-from tierhouse.operators.joins import newer, with_match
+from tierhouse.operators.joins import known, newer, with_match
 from tierhouse.plans.medallion.silver import FACT_COLUMNS, kept_orders, order_lines
 from tierhouse.plans.model import CUSTOMER_DETAILS, CUSTOMER_KEY, ORDER_KEY, ORDER_KEY_COLUMNS, PRODUCT_KEY, keyed
 from tierhouse.sources.deliveries import load_pending
 from tierhouse.sources.feeds import CUSTOMER_COLUMNS, LANDING_COLUMNS, PRECEDENCE, PRECEDENCE_COLUMNS, Feeds
 from tierhouse.sources.upserts import UpsertTable
-from tierhouse.sources.warehouse import Warehouse
+from tierhouse.sources.warehouse import LOAD_ID, Warehouse
 from tierhouse.tables import Table
 
 
@@ -28,7 +28,7 @@ def live_fact(warehouse: Warehouse) -> UpsertTable:
 def upsert_orders(fact: UpsertTable, orders: DataFrame, products: DataFrame) -> None:
     """Merge order records, in any order of arrival. One that beats the stored record replaces all its lines."""
     batch = kept_orders(orders)
-    with fact.stored_rows(batch, "arrival_no") as stored:
+    with fact.stored_rows(batch, ["arrival_no"]) as stored:
         lines = order_lines(newer(batch, stored, ORDER_KEY, "arrival_no"), keep_empty=True)
         fact.replace(stored, with_match(lines, products, PRODUCT_KEY, "has_product"))
 
@@ -39,6 +39,14 @@ def load_fact(warehouse: Warehouse, orders: DataFrame, products: DataFrame, thro
     load_pending(warehouse, fact.storage, orders, lambda pending: upsert_orders(fact, pending.rows, products), through)
 
 
+def admit_late_products(warehouse: Warehouse, products: DataFrame) -> None:
+    """Show the fact's lines that were loaded before their product was among `products`. No order is read again."""
+    fact = live_fact(warehouse)
+    orders = known(fact.hidden(), products, PRODUCT_KEY).select(*ORDER_KEY).distinct()
+    with fact.stored_rows(orders) as stored:
+        fact.replace(stored, with_match(stored.drop("has_product", LOAD_ID), products, PRODUCT_KEY, "has_product"))
+
+
 def load_inferred_customers(
     warehouse: Warehouse, customers: DataFrame, orders: DataFrame, through: Moment | None = None
 ) -> None:
@@ -82,6 +90,14 @@ def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(Table.SILVER_FACT_SALES_LIVE).select(*FACT_COLUMNS, "loaded_at")
 
 
+def fact_late_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table, loaded against the opening products, after the lines of products delivered later have joined."""
+    warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
+    load_fact(warehouse, feeds.orders(), feeds.read("erp_products"))
+    admit_late_products(warehouse, feeds.product_records())
+    return warehouse.read(Table.SILVER_FACT_SALES_LIVE).select(*FACT_COLUMNS)
+
+
 def dim_inferred_customers(spark: SparkSession, folder: str) -> DataFrame:
     """A customer dimension in which every order finds its buyer, if only as a placeholder."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)

@@ -1,10 +1,11 @@
 """Customer segments by recency, frequency and revenue."""
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import day_of
@@ -33,13 +34,19 @@ def with_segments(measures: DataFrame, segments: int) -> DataFrame:
     """Add `segment`, by k-means over the standardized logarithms of the measures. `measures` is read repeatedly."""
     if len(measures.take(2)) < 2:
         return measures.withColumn("segment", F.lit(0))
-    logarithms = {f"log_{name}": F.log1p(F.greatest(F.nanvl(name, F.lit(0.0)), F.lit(0.0))) for name in _MEASURES}
+    logarithms = {f"log_{name}": _logarithm(name) for name in _MEASURES}
     points = VectorAssembler(inputCols=list(logarithms), outputCol="raw").transform(measures.withColumns(logarithms))
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(points).transform(points)
     model = KMeans(k=segments, seed=1, maxIter=30, tol=0.01, predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(*measures.columns, "segment")
 
 
+def _logarithm(measure: str) -> Column:
+    """ln(1 + x), where a measure that is negative or not finite counts as zero."""
+    value = F.col(measure)
+    return F.when((value > 0) & (value < math.inf), F.log1p(value)).otherwise(0.0)
+
+
 def customer_segments(spark: SparkSession, folder: str, year: int = 2025, segments: int = 5) -> DataFrame:
     """The year's buyers, each assigned to a segment of buyers who shop alike."""
     measures = customer_measures(sales_from_feeds(Feeds(spark, folder)), year)

@@ -1,5 +1,7 @@
 """Orders that do not look like their customer's other orders, to be checked before they reach reports."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def score_orders(orders: DataFrame, threshold: float) -> DataFrame:
     A habit is the mean and spread of the logarithm over the customer's other orders, blended with the whole shop's
     so that a first order can be judged too. Leaving the order itself out keeps it from excusing itself.
     """
-    logs = {name: F.log1p(F.abs(F.nanvl(column, F.lit(None)))) for name, column in _MEASURES.items()}
+    sizes = {name: F.abs(column) for name, column in _MEASURES.items()}
+    logs = {name: F.when(size < math.inf, F.log1p(size)) for name, size in sizes.items()}
     shop = orders.agg(*(f(log) for log in logs.values() for f in (F.avg, F.var_pop))).first()
     habits = orders.groupBy(*CUSTOMER_KEY).agg(
         *(

@@ -29,33 +29,24 @@ def storage_of(name: str) -> str:
 class UpsertTable:
     """The view `name` and its table of loads, both created if they do not exist.
 
+    The table is bucketed by key, so that neither a load nor the view has to shuffle it.
+
     Args:
-        keys: the rows that agree in these columns, nulls included, are replaced together.
+        keys: the rows that agree in these columns, nulls included, are replaced together. They must be few.
         shown: an SQL condition for the view. Rows that fail it serve only the loads that follow.
-        bucketed: keep the table bucketed by key, so that neither a load nor the view shuffles it. Turn this off if
-            one key can have any number of rows, since a bucket is read and written by one task.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        columns: str,
-        keys: Sequence[str],
-        shown: str = "true",
-        bucketed: bool = True,
-    ):
+    def __init__(self, warehouse: Warehouse, name: str, columns: str, keys: Sequence[str], shown: str = "true"):
         self.warehouse = warehouse
         self.name = name
         self.storage = storage_of(name)
         self.columns = StructType.fromDDL(columns)
         self.keys = keys
         self.shown = shown
-        self.bucketed = bucketed
 
         layout = StructType([field for field in self.columns if field.name not in keys])
         layout.add(ROW_KEY, StructType([self.columns[key] for key in keys])).add("replaces", "string")
-        warehouse.create(self.storage, layout, partition_by=LOAD_ID, bucket_by=ROW_KEY if bucketed else None)
+        warehouse.create(self.storage, layout, partition_by=LOAD_ID, bucket_by=ROW_KEY)
         if not warehouse.exists(name):
             self._define_view(self._loads())
 
@@ -63,15 +54,23 @@ class UpsertTable:
         """The rows that the view shows."""
         return self.warehouse.read(self.name)
 
+    def hidden(self) -> DataFrame:
+        """The standing rows that the view does not show."""
+        return self.warehouse.spark.sql(self._standing_rows(self._loads())).where(f"({self.shown}) IS NOT TRUE")
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return not self._loads()
+
     @contextmanager
-    def stored_rows(self, batch: DataFrame, *columns: str) -> Iterator[DataFrame]:
-        """Look up the standing rows, shown or not, of the keys in `batch`, with only `columns` if any are named.
+    def stored_rows(self, batch: DataFrame, columns: Sequence[str] | None = None) -> Iterator[DataFrame]:
+        """Look up the standing rows, shown or not, of the keys in `batch`: their keys and `columns`, by default all.
 
         The table is scanned once. Both its matching rows and `batch` stay cached for the block.
         """
         stored = self.warehouse.read(self.storage)
-        stored = stored.select(ROW_KEY, *columns, LOAD_ID) if columns else stored.drop("replaces")
-        if not self._loads():
+        stored = stored.drop("replaces") if columns is None else stored.select(ROW_KEY, *columns, LOAD_ID)
+        if self.is_empty():
             # Spark plans no join against a side that is known to be empty, so a first load is a plain build.
             yield unpacked(stored).limit(0)
             return
@@ -87,9 +86,14 @@ class UpsertTable:
         if len(loads) >= LOADS_BETWEEN_COMPACTIONS:
             self.compact(since=self._first_small_load())
 
+    def upsert(self, batch: DataFrame) -> None:
+        """Make the batch rows the only rows of their keys."""
+        with self.stored_rows(batch, columns=[]) as stored:
+            self.replace(stored, batch)
+
     def insert_new(self, batch: DataFrame) -> None:
         """Add the batch rows whose key the table lacks, and replace nothing."""
-        with self.stored_rows(batch, "replaces") as stored:
+        with self.stored_rows(batch, columns=[]) as stored:
             self.replace(stored.limit(0), untouched(batch, stored, self.keys))
 
     def fold(self, records: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -109,7 +113,7 @@ class UpsertTable:
         loads = self._loads()
         merged = [load for load in loads if load >= since]
         if len(merged) > 1:
-            rows = self.warehouse.spark.sql(self._standing_rows("*", loads)).where(F.col(LOAD_ID).isin(merged))
+            rows = self.warehouse.spark.sql(self._standing_rows(loads, "*")).where(F.col(LOAD_ID).isin(merged))
             self._append(rows.withColumn("replaces", F.col(LOAD_ID)).drop(LOAD_ID), loads)
             self.warehouse.drop_loads(self.storage, merged)
             self._define_view(self._loads())
@@ -134,21 +138,20 @@ class UpsertTable:
         return sizes[-1][LOAD_ID]
 
     def _define_view(self, loads: list[str]) -> None:
-        columns = ", ".join(f"{ROW_KEY}.{name}" if name in self.keys else name for name in self.columns.names)
-        self.warehouse.create_view(self.name, f"{self._standing_rows(columns, loads)} WHERE {self.shown}")
+        self.warehouse.create_view(self.name, f"{self._standing_rows(loads)} WHERE {self.shown}")
 
-    def _standing_rows(self, columns: str, loads: list[str]) -> str:
+    def _standing_rows(self, loads: list[str], columns: str | None = None) -> str:
+        """SQL for the rows that no later load replaces, by default with the declared columns."""
+        declared = ", ".join(f"{ROW_KEY}.{name}" if name in self.keys else name for name in self.columns.names)
         storage = self.warehouse.qualified(self.storage)
-        every_row = f"SELECT {columns} FROM {storage} AS earlier"
+        every_row = f"SELECT {columns or declared} FROM {storage} AS earlier"
         if len(loads) < 2:
             return every_row
-        # Both find the same rows: `=` joins bucket by bucket, `<=>` in a shuffle whose hot keys Spark can split.
-        equals = "=" if self.bucketed else "<=>"
         return f"""
             {every_row}
             ANTI JOIN (
                 SELECT {ROW_KEY}, max(replaces) AS replaces FROM {storage}
                 WHERE {LOAD_ID} > '{loads[0]}' AND replaces IS NOT NULL
                 GROUP BY {ROW_KEY}
-            ) AS later ON earlier.{ROW_KEY} {equals} later.{ROW_KEY} AND earlier.{LOAD_ID} <= later.replaces
+            ) AS later ON earlier.{ROW_KEY} = later.{ROW_KEY} AND earlier.{LOAD_ID} <= later.replaces
         """

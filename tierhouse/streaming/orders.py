@@ -60,7 +60,7 @@ def follow_held_orders(
             arrived, ordered = strangers.where("order_id IS NULL"), strangers.where("order_id IS NOT NULL")
             arrivals.fold(arrived, _first_arrivals)
             concerned = _first_orders(stack([ordered, known(held.read(), arrived, CUSTOMER_KEY)]))
-            with held.stored_rows(concerned, "order_loaded_at") as stored:
+            with held.stored_rows(concerned, ["order_loaded_at"]) as stored:
                 matched = lookup(_first_orders(stack([concerned, stored])), arrivals.read(), CUSTOMER_KEY, "left")
                 held.replace(stored, matched.withColumn("hold_status", _hold_status()))
 
