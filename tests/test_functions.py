@@ -32,7 +32,8 @@ def test_a_key_hashes_alike_whatever_type_a_source_gave_it(evaluate, kind, key):
 
 
 def test_hash_keys_ignore_case_and_outer_spaces_only(evaluate):
-    assert evaluate(hash_key("key"), "key string", " tv-é ", "tv-é\t", "7.0") == [*map(sha256, ["TV-É", "TV-É\t", "7.0"])]
+    hashes = evaluate(hash_key("key"), "key string", " tv-é ", "tv-é\t", "7.0")
+    assert hashes == [*map(sha256, ["TV-É", "TV-É\t", "7.0"])]
 
 
 def test_composite_keys_keep_their_parts_apart(evaluate):

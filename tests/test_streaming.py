@@ -80,8 +80,9 @@ def test_daily_revenue_recovers_when_a_line_without_a_finite_price_is_withdrawn(
     assert revenue_after_ordering(1, "TV") == 21.0
 
 
-def test_a_running_stream_picks_up_new_files(warehouse, deliver, tmp_path):
-    query = start_stream("customers", warehouse, deliver(0), every="100 milliseconds")
+@pytest.mark.parametrize("name", ["customers", "daily-revenue"])
+def test_a_running_stream_picks_up_new_files(warehouse, deliver, tmp_path, name):
+    query = start_stream(name, warehouse, deliver(0), every="100 milliseconds")
     try:
         for part in (1, 2):
             query.processAllAvailable()
@@ -89,4 +90,5 @@ def test_a_running_stream_picks_up_new_files(warehouse, deliver, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_holds(warehouse.read(Table.SILVER_DIM_CUSTOMERS_LIVE), str(tmp_path), "stream_scd1_customers")
+    table, defined_by = TABLES[name]
+    assert_holds(warehouse.read(table), str(tmp_path), defined_by)

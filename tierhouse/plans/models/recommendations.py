@@ -16,7 +16,7 @@ from tierhouse.operators.ordering import with_position
 from tierhouse.operators.star import flatten
 from tierhouse.plans.medallion.silver import kept_orders, product_dimension
 from tierhouse.plans.model import CUSTOMER_KEY, PRODUCT_KEY, keyed
-from tierhouse.session import materialize
+from tierhouse.session import materialize, shuffle_partitions
 from tierhouse.sources.feeds import Feeds
 
 # The overall sales weigh as much as this many of a customer's own purchases.
@@ -51,7 +51,7 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
         "top",
     )
     # A page is a few bytes until it is read, so Spark is told how many tasks to use instead of judging by size.
-    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(purchases.sparkSession)
     page_starts = F.explode(F.sequence("top", "last", F.lit(_PAGE)))
     pages = readings.withColumn("first", page_starts).repartition(tasks, "customer_id", "first")
     wanted = pages.withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + _PAGE - 1))))

@@ -1,8 +1,10 @@
-WITH keys (source_table, key_column, key) AS (
-    SELECT 'crm_customers', 'customer_id', customer_id::VARCHAR FROM crm_customers
-    UNION ALL SELECT 'erp_products', 'product_id', product_id FROM erp_products
-    UNION ALL SELECT 'shop_orders', 'order_id', order_id::VARCHAR FROM shop_orders
+WITH sources (source_table, key_column) AS (
+    VALUES ('crm_customers', 'customer_id'), ('erp_products', 'product_id'), ('shop_orders', 'order_id')
+), keys (source_table, n) AS (
+    SELECT 'crm_customers', count(*) FROM crm_customers GROUP BY customer_id
+    UNION ALL SELECT 'erp_products', count(*) FROM erp_products GROUP BY product_id
+    UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders GROUP BY order_id
 )
-SELECT source_table, key_column, sum(n)::BIGINT AS row_count, count(*) AS distinct_keys,
-       count(*) FILTER (n > 1) AS duplicate_keys, sum(n - 1)::BIGINT AS surplus_rows
-FROM (SELECT *, count(*) AS n FROM keys GROUP BY ALL) GROUP BY ALL
+SELECT source_table, key_column, coalesce(sum(n), 0)::BIGINT AS row_count, count(n) AS distinct_keys,
+       count(*) FILTER (n > 1) AS duplicate_keys, coalesce(sum(n - 1), 0)::BIGINT AS surplus_rows
+FROM sources LEFT JOIN keys USING (source_table) GROUP BY ALL

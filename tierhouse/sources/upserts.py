@@ -52,7 +52,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The rows that the view shows."""
-        return self.warehouse.read(self.name)
+        return self.warehouse.spark.sql(self._standing_rows(self._loads())).where(self.shown)
 
     def hidden(self) -> DataFrame:
         """The standing rows that the view does not show."""

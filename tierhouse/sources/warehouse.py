@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.session import scratch_path, tune
+from tierhouse.session import scratch_path, shuffle_partitions, tune
 
 # The partition column of tables that grow load by load.
 LOAD_ID = "load_id"
@@ -208,7 +208,7 @@ class Warehouse:
         """The notes of a new table that is bucketed by `column`."""
         if column is None:
             return {}
-        buckets = self.spark.conf.get(BUCKETS_SETTING, self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark)))
         return {"bucket_by": column, "buckets": buckets}
 
     def _create(self, name: str, columns: StructType, partition_by: str | None, notes: Mapping[str, str]) -> None:
@@ -230,17 +230,17 @@ class Warehouse:
             self._create(name, _nullable(columns), partition_by, self._bucketing(bucket_by))
 
     def _insert(self, name: str, rows: DataFrame, replace_partitions: bool = False) -> None:
-        table = self.qualified(name)
-        # A micro-batch runs in a session of its own, and each session remembers a table's columns and files.
-        is_foreign = rows.sparkSession is not self.spark
-        if is_foreign:
-            rows.sparkSession.catalog.refreshTable(table)
-        notes = self._notes(name)
+        table, writer = self.qualified(name), rows.sparkSession
+        columns, notes = self.spark.table(table).schema, self._notes(name)
+        # A micro-batch runs in a session of its own, and each session remembers a table's columns and files. A
+        # refresh also empties the caches that `rows` reads from, so before the write it is done only if needed.
+        if writer is not self.spark and writer.table(table).schema != columns:
+            writer.catalog.refreshTable(table)
         if "bucket_by" in notes:
             # One file per bucket, instead of one per bucket and task.
             rows = rows.repartition(int(notes["buckets"]), notes["bucket_by"])
-        rows.to(self.spark.table(table).schema).write.insertInto(table, overwrite=replace_partitions)
-        if is_foreign:
+        rows.to(columns).write.insertInto(table, overwrite=replace_partitions)
+        if writer is not self.spark:
             self.spark.catalog.refreshTable(table)
 
     def _finish_hand_over(self, name: str) -> None:
