@@ -49,7 +49,7 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a bigint, b bigint")), expected)
 
 
-@pytest.mark.parametrize(("min_count", "max_size"), [(1, 2), (3, 3), (5, 4)])
+@pytest.mark.parametrize(("min_count", "max_size"), [(1, 2), (3, 3), (5, 4), (7, 2), (10, 2)])
 def test_frequent_sets_are_counted_exactly_in_small_and_large_baskets(spark, min_count, max_size):
     rng = random.Random(1)
     baskets = [rng.sample(range(12), rng.randint(1, 5)) for _ in range(60)]

@@ -14,8 +14,9 @@ from tierhouse.session import materialize
 
 # Baskets of up to this many frequent items are paired up directly.
 SMALL_BASKET = 32
-# Spark ranks the top rows of a group before the shuffle as long as their number is modest.
-_MOST_SET_ASIDE = 100
+# An item sets aside half as many baskets as a pair needs, within these limits. Up to the greater one, Spark ranks
+# them before the shuffle. The number affects only the work done, never the result.
+_FEWEST_SET_ASIDE, _MOST_SET_ASIDE = 4, 100
 
 _GROUP = ["prefix", "basket"]
 _PAIR = ["prefix", "item", "support", "partner", "partner_support"]
@@ -59,21 +60,23 @@ def _frequent_items(contents: DataFrame, min_count: int) -> DataFrame:
 class _Pairing:
     """The pairs that the members of each basket form, complete for every pair that can reach `min_count`.
 
-    Large baskets are not paired up blindly. Each item sets aside its largest baskets, fewer than `min_count`. The
-    smallest basket that a frequent pair shares is set aside by neither, so the remaining baskets propose every
-    frequent pair, and the baskets set aside are only asked whether they hold a proposed one (prefix filtering,
+    Large baskets are not paired up blindly. Each item sets aside its k largest baskets, fewer than `min_count`, so a
+    pair loses at most the k largest that it shares. The remaining baskets propose the pairs that come within k of
+    `min_count`, and the baskets set aside are only asked whether they hold a proposed one (prefix filtering,
     Chaudhuri et al., ICDE 2006). A basket with the whole catalogue in it thus proposes nothing.
     """
 
     def __init__(self, members: DataFrame, min_count: int):
         large = members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where(F.col("size") > SMALL_BASKET)
         largest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("size"), F.desc("basket"))
+        places = min(max(min_count // 2, _FEWEST_SET_ASIDE), _MOST_SET_ASIDE, min_count - 1)
         self.min_count = min_count
+        self.min_direct_count = min_count - places
         self.in_large = materialize(lookup(members, large, _GROUP), "large-baskets")
         self.has_large = not self.in_large.isEmpty()
         self.set_aside = (
             self.in_large.withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") < min(min_count, _MOST_SET_ASIDE))
+            .where(F.col("place") <= places)
             .select(*_GROUP, "item")
         )
         proposing = members.join(self.set_aside, [*_GROUP, "item"], "left_anti") if self.has_large else members
@@ -81,8 +84,8 @@ class _Pairing:
 
     def frequent(self) -> DataFrame:
         """The pairs in at least `min_count` baskets, with that `count`."""
-        occurrences = self._completed(self.direct, self.direct.select(*_PAIR).distinct())
-        return occurrences.groupBy(*_PAIR).count().where(F.col("count") >= self.min_count)
+        proposed = _counted(self.direct, self.min_direct_count).drop("count")
+        return _counted(self._completed(self.direct, proposed), self.min_count)
 
     def baskets_of(self, pairs: DataFrame) -> DataFrame:
         """Each of `pairs` with each basket that holds it."""
@@ -101,6 +104,10 @@ class _Pairing:
         return direct.unionByName(confirmed("item", "partner").unionByName(confirmed("partner", "item")).distinct())
 
 
+def _counted(occurrences: DataFrame, min_count: int) -> DataFrame:
+    return occurrences.groupBy(*_PAIR).count().where(F.col("count") >= min_count)
+
+
 def _paired(members: DataFrame) -> DataFrame:
     partners = members.withColumnsRenamed({"item": "partner", "support": "partner_support"})
     is_commoner = "support < partner_support OR (support = partner_support AND item < partner)"
