@@ -208,8 +208,11 @@ class Warehouse:
         """The notes of a new table that is bucketed by `column`."""
         if column is None:
             return {}
-        buckets = self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark)))
-        return {"bucket_by": column, "buckets": buckets}
+        context, buckets = self.spark.sparkContext, shuffle_partitions(self.spark)
+        if context.master.startswith("local"):
+            # On one machine, more buckets than cores only make for small files.
+            buckets = min(buckets, context.defaultParallelism)
+        return {"bucket_by": column, "buckets": self.spark.conf.get(BUCKETS_SETTING, str(buckets))}
 
     def _create(self, name: str, columns: StructType, partition_by: str | None, notes: Mapping[str, str]) -> None:
         layout = f"PARTITIONED BY ({_identifier(partition_by)} string)" if partition_by else ""
