@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # A small cached batch should not be spread over every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Ten thousand long texts are too many for one batch in a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # Settings that a running session cannot change.
 STARTUP_SETTINGS = {
