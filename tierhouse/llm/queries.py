@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import read_table, tokenizer_file, whole_text
+from tierhouse.llm.decontamination import contamination
+from tierhouse.llm.jaccard_join import similarity_classes
+from tierhouse.llm.license_scan import known_licenses, scan_licenses
 from tierhouse.llm.line_dedup import drop_frequent_lines
 from tierhouse.llm.pieces import PieceModel, encode
 from tierhouse.llm.quality import ACCEPTED_FROM, fit_quality, is_held_out, quality_score
@@ -50,6 +53,21 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and where."""
+    return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences that each document, or a paragraph or line of it, states."""
+    return scan_licenses(read_table(spark, folder, "documents"), known_licenses(spark))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies and number of links, at a similarity of 0.8 on shingles of five words."""
+    return similarity_classes(read_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, learnt from the labels of the documents that are not held out."""
     documents = read_table(spark, folder, "documents")
