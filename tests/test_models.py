@@ -89,6 +89,17 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_bulk_orders(spark):
     assert_same_rows(forecast_demand(demand, CUTOFF, days=14), expected)
 
 
+def test_demand_of_long_ago_still_moves_the_forecast(spark):
+    def forecast(units_long_ago: float) -> dict[str, float]:
+        rows = [("Video", CUTOFF - timedelta(ago), 10.0 if ago < 200 else units_long_ago) for ago in range(1, 330)]
+        rows += [("Spring", CUTOFF - timedelta(ago), 1.0) for ago in range(200, 260)]
+        demand = spark.createDataFrame(rows, "product_category string, day date, units double")
+        return {row.product_category: row.forecast_units for row in forecast_demand(demand, CUTOFF, days=1).collect()}
+
+    steady, grown = forecast(10.0), forecast(5.0)
+    assert steady["Spring"] > 0 and abs(steady["Video"] - grown["Video"]) > 0.05
+
+
 @pytest.mark.parametrize("stated", [None, " ", "Video", "Computers", "Garden"])
 def test_a_category_comes_from_the_name_and_never_from_the_products_own_label(spark, stated):
     screens = [(f"S{number}", f"Vexo Screen {number}", "video ", 300.0) for number in range(9)]

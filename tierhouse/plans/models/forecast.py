@@ -1,13 +1,13 @@
 """Daily unit demand per product category, some weeks ahead.
 
 Demand is a category's level times a weekday pattern times growth. Pattern and growth are the whole shop's, which
-keeps them steady for small categories. Every estimate is a median, so that promotions and bulk orders, which the
-past cannot predict, do not pull the forecast.
+keeps them steady for small categories. Every past day counts, the recent ones most. Medians and capped means keep
+promotions and bulk orders, which the past cannot predict, from pulling the forecast.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import day_of, utc_time
@@ -18,46 +18,74 @@ from tierhouse.plans.model import PRODUCT_KEY
 from tierhouse.session import materialize
 from tierhouse.sources.feeds import Feeds
 
-_PATTERN_WEEKS = 26
-_LEVEL_WEEKS = 10
-
-
-def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
-    """Forecast `days` days from `start`, from the `units` per `product_category` and `day` before it."""
-    past = demand.withColumn("offset", F.datediff("day", F.lit(start)))
-    factors = _calendar_factors(past, days)
-    categories = past.groupBy("product_category").agg(F.min("offset").alias("first_offset"))
-    offsets = F.sequence(F.greatest("first_offset", F.lit(-7 * _LEVEL_WEEKS)), F.lit(days - 1))
-    calendar = categories.select("product_category", F.explode(offsets).alias("offset"))
-    # `factors` has one row per day of a fixed period.
-    grid = calendar.join(past, ["product_category", "offset"], "left").join(F.broadcast(factors), "offset")
-    levelled = F.when(F.col("offset") < 0, F.try_divide(F.coalesce("units", F.lit(0)), "factor"))
-    level = F.coalesce(F.median(levelled).over(Window.partitionBy("product_category")), F.lit(0.0))
-    return (
-        grid.withColumn("forecast_units", level * F.col("factor"))
-        .where("offset >= 0")
-        .select("product_category", F.date_add(F.lit(start), "offset").alias("forecast_day"), "forecast_units")
-    )
+_QUARTER_WEEKS = 13
+
 
+def forecast_demand(
+    demand: DataFrame,
+    start: date,
+    days: int,
+    *,
+    level_half_life: float = 42,
+    pattern_half_life: float = 182,
+    usual_share: float = 0.8,
+    max_growth: float = 1.5,
+) -> DataFrame:
+    """Forecast `days` days from `start`, from all the `units` per `product_category` and `day` before it.
 
-def _calendar_factors(past: DataFrame, days: int) -> DataFrame:
-    """Weekday pattern times growth for each recent and coming day, by its `offset` from the forecast's start."""
-    calendar = past.sparkSession.range(-7 * _PATTERN_WEEKS, days, numPartitions=1).selectExpr("int(id) AS offset")
-    totals = calendar.join(past.groupBy("offset").agg(F.sum("units").alias("units")), "offset", "left")
+    Args:
+        level_half_life: after how many days a day counts half as much for a category's level.
+        pattern_half_life: the same for the weekday pattern and for growth.
+        usual_share: this share of a category's days with sales counts in full, and the busier ones as the busiest of it.
+        max_growth: demand is expected to grow or shrink by at most this factor a quarter, however a new shop started.
+    """
     offset = F.col("offset")
-    # The windows hold one row per day of the calendar above.
-    week = Window.partitionBy(F.floor(offset / 7))
-    weekday = Window.partitionBy(F.pmod(offset, 7))
-    period = Window.partitionBy()
-    units = F.coalesce("units", F.lit(0))
-    half = 7 * _PATTERN_WEEKS // 2
-    weekly = totals.withColumn("weekly", F.nullif(F.avg(units).over(week), F.lit(0)))
-    recent = F.median(F.when(offset >= -half, F.col("weekly"))).over(period)
-    earlier = F.median(F.when(offset < -half, F.col("weekly"))).over(period)
-    pattern = F.coalesce(F.median(units / F.col("weekly")).over(weekday), F.lit(1.0))
-    # A shop that has only just opened must not be expected to keep up that pace.
-    growth = F.greatest(F.least(F.coalesce(recent / earlier, F.lit(1.0)), F.lit(1.5)), F.lit(1 / 1.5))
-    return weekly.select("offset", (pattern * F.pow(growth, offset / half)).alias("factor"))
+    past = demand.withColumn("offset", F.datediff("day", F.lit(start))).where(offset < 0)
+    # Seven rows, one per weekday.
+    calendar = F.broadcast(_weekday_factors(past, pattern_half_life, max_growth))
+    weekday = F.pmod(offset, 7) == F.col("weekday")
+    factor = F.col("pattern") * F.pow("growth", offset / (7 * _QUARTER_WEEKS))
+
+    levelled = past.join(calendar, weekday).withColumn("level", F.try_divide("units", factor))
+    usual = _weighted_quantile("level", usual_share, level_half_life).over(Window.partitionBy("product_category"))
+    # Days without a sale add only their weight, and all weights since the first sale are a geometric series.
+    all_weights = (1 - _recency(F.min(offset), level_half_life)) / (2 ** (1 / level_half_life) - 1)
+    levels = (
+        levelled.withColumn("level", F.coalesce(F.least("level", usual), F.lit(0.0)))
+        .groupBy("product_category")
+        .agg((F.sum(F.col("level") * _recency(offset, level_half_life)) / all_weights).alias("level"))
+    )
+    coming = levels.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).join(calendar, weekday)
+    forecast_day = F.date_add(F.lit(start), offset).alias("forecast_day")
+    return coming.select("product_category", forecast_day, (F.col("level") * factor).alias("forecast_units"))
+
+
+def _recency(offset: Column, half_life: float) -> Column:
+    return F.pow(2.0, offset / half_life)
+
+
+def _weighted_quantile(value: Column | str, share: float, half_life: float) -> Column:
+    """Weights must be whole numbers. They are rounded up, so that even the oldest day counts."""
+    return F.percentile(value, share, F.ceil(1e6 * _recency(F.col("offset"), half_life)))
+
+
+def _weekday_factors(past: DataFrame, half_life: float, max_growth: float) -> DataFrame:
+    """Each `weekday` with its `pattern`, the share of a week's mean, and the shop's `growth` a quarter."""
+    totals = past.groupBy("offset").agg(F.sum("units").alias("units"))
+    weeks = totals.groupBy(F.floor(F.col("offset") / 7).alias("week")).agg((F.sum("units") / 7).alias("weekly"))
+    before = weeks.select((F.col("week") + _QUARTER_WEEKS).alias("week"), F.col("weekly").alias("quarter_before"))
+    days = (
+        weeks.join(before, "week", "left")
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("offset", 7 * F.col("week") + F.col("weekday"))
+        .join(totals, "offset", "left")
+    )
+    pattern = _weighted_quantile(F.try_divide(F.coalesce("units", F.lit(0)), "weekly"), 0.5, half_life)
+    growth = F.coalesce(_weighted_quantile(F.try_divide("weekly", "quarter_before"), 0.5, half_life), F.lit(1.0))
+    return days.groupBy("weekday").agg(
+        F.coalesce(pattern, F.lit(1.0)).alias("pattern"),
+        F.greatest(F.least(growth, F.lit(max_growth)), F.lit(1 / max_growth)).alias("growth"),
+    )
 
 
 def category_demand_forecast(

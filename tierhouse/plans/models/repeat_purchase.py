@@ -1,5 +1,6 @@
 """How likely each customer is to order again within a quarter."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,8 @@ from tierhouse.plans.model import CUSTOMER_KEY, ORDER_KEY, keyed
 from tierhouse.session import materialize
 from tierhouse.sources.feeds import Feeds
 
+logger = logging.getLogger(__name__)
+
 HORIZON_DAYS = 92
 # Features look back equally far from both cutoffs, so that they mean the same in training and in scoring.
 _LOOKBACK_DAYS = (30, 90, 180)
@@ -23,6 +26,8 @@ def repeat_scores(orders: DataFrame, cutoff: date) -> DataFrame:
     """Score the buyers before `cutoff`, from distinct orders, using nothing dated from the cutoff on.
 
     A logistic regression learns from the question as it stood one horizon earlier, whose answers are known by now.
+    It sees the orders of the last 30, 90 and 180 days, and the days since the last order, up to a year. `past_orders`
+    counts all of them.
     """
     day = day_of("order_date")
     rehearsal = cutoff - timedelta(days=HORIZON_DAYS)
@@ -39,6 +44,7 @@ def repeat_scores(orders: DataFrame, cutoff: date) -> DataFrame:
     examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(stored)
     training, buyers = examples.where(F.col("as_of") == rehearsal), examples.where(F.col("as_of") == cutoff)
     if training.isEmpty():
+        logger.warning("No orders before %s to learn from; every buyer scores 0.5.", rehearsal)
         probability = F.lit(0.5)
     else:
         buyers = LogisticRegression(maxIter=25, regParam=0.01, tol=1e-4).fit(training).transform(buyers)
