@@ -26,3 +26,13 @@ def masked(text: Column | str, shown: int = 3, marker: str = "***", min_hidden:
     """
     length = F.least(F.lit(shown), F.length(text) - min_hidden) if min_hidden else shown
     return F.concat(F.substring(text, 1, length), F.lit(marker))
+
+
+def is_one_json_object(text: str) -> Column:
+    """Whether a column holds one JSON object and nothing after it. Spark's parsers stop at the first value.
+
+    The text is put in a list, followed by its own digest. No text can hold that, so the digest is the list's second
+    element only if the text is exactly the first.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    return F.col(text).rlike(r"^\s*\{") & F.get_json_object(listed, "$[1]").eqNullSafe(F.md5(text))

@@ -1,71 +1,120 @@
-"""Discovering which fields and types a set of JSON documents really holds."""
+"""Discovering which fields and types a set of JSON documents really holds.
+
+Spark's schema inference merges the types of a field, which hides just the drift that matters here. So documents are
+parsed as variants and walked level by level, in one scan. The few that a variant cannot state exactly are walked in
+Python: those with a repeated name, a number beyond 64 bits, or more than `_VARIANT_LEVELS` levels.
+"""
 
 import json
+import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.text import is_one_json_object
+
+# Tasks carry this module's code, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_VARIANT_LEVELS = 5
+_VARIANT_TYPES = "map('VOID', 'null', 'BIGINT', 'integer', 'DOUBLE', 'decimal')"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_INTEGER = r"-?(?:0|[1-9][0-9]*)"
+_VALUES = {
+    "object": r"\{",
+    "array": r"\[",
+    "string": _STRING,
+    "decimal": rf"{_INTEGER}(?:(?:\.[0-9]+)?[eE][+-]?[0-9]+|\.[0-9]+)",
+    "integer": _INTEGER,
+    "boolean": "true|false",
+    "null": "null",
+}
+_TOKEN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _VALUES.items()) + r"|[^ \t\r\n]|\Z")
+
 
 def json_fields(documents: DataFrame, text: str, source: str) -> DataFrame:
     """One row per `field_path` and `json_type`, with its `value_count` and the least `source` that holds it.
 
-    Paths read `parent.child` and `list[]`. Texts that are not one well-formed object are ignored.
-
-    Spark's own inference merges the types of a field and reads `57.0` as `57`, which hides just the drift that
-    matters here. So each task walks its documents in Python and sends on only its counts.
+    Paths read `parent.child` and `list[]`, at any depth. Texts that are not one well-formed object are ignored.
     """
-
-    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        type_names = {
-            type(None): "null",
-            bool: "boolean",
-            int: "integer",
-            float: "decimal",
-            str: "string",
-            list: "array",
-            tuple: "object",
-        }
-
-        def refuse(constant: str) -> None:
-            raise ValueError(f"{constant} is not JSON")
-
-        # Objects stay tuples of pairs, which keeps repeated names. Only a number's spelling matters, not its size.
-        decode = json.JSONDecoder(object_pairs_hook=tuple, parse_int=len, parse_constant=refuse).decode
-        for batch in batches:
-            counts = Counter()
-            for document, origin in zip(*(column.to_pylist() for column in batch.columns)):
-                try:
-                    root = decode(document)
-                except (ValueError, RecursionError):
-                    continue
-                waiting = list(root) if isinstance(root, tuple) else []
-                while waiting:
-                    path, value = waiting.pop()
-                    counts[path, type(value), origin] += 1
-                    if isinstance(value, tuple):
-                        waiting += [(f"{path}.{name}", child) for name, child in value]
-                    elif isinstance(value, list):
-                        waiting += [(f"{path}[]", element) for element in value]
-            if counts:
-                paths, kinds, origins = zip(*counts)
-                yield pa.record_batch(
-                    {
-                        # An escape such as \ud800 is well-formed JSON, but no UTF-8.
-                        "path": [path.encode(errors="replace").decode() for path in paths],
-                        "type": [type_names[kind] for kind in kinds],
-                        "source": list(origins),
-                        "n": list(counts.values()),
-                    }
-                )
-
-    counted = (
-        documents.select(text, source)
-        .dropna()
-        .mapInArrow(count_fields, "path string, type string, source string, n bigint")
-    )
-    return counted.groupBy(F.col("path").alias("field_path"), F.col("type").alias("json_type")).agg(
+    rows = documents.select(F.col(text).alias("text"), F.col(source).alias("source")).where(r"text RLIKE '^\\s*[{]'")
+    is_plain = _is_shallow("text") & ~F.col("text").rlike(r"[:,\[]\s*-?\d{19}") & is_one_json_object("text")
+    parsed = rows.select("*", F.explode(F.array(F.when(is_plain, F.try_parse_json("text")))).alias("value"))
+    unusual = parsed.where("value IS NULL").select("text", "source")
+    values = _walk_variants(parsed).unionByName(unusual.mapInArrow(_count, "path string, type string, source string, n long"))
+    return values.groupBy(F.col("path").alias("field_path"), F.col("type").alias("json_type")).agg(
         F.sum("n").alias("value_count"), F.min("source").alias("first_source")
     )
+
+
+def _is_shallow(text: str) -> Column:
+    brackets = F.translate(F.regexp_replace(text, _STRING + r'|[^\[\]{}"]++', ""), "{}", "[]")
+    for _ in range(_VARIANT_LEVELS):
+        brackets = F.replace(brackets, F.lit("[]"))
+    return brackets == ""
+
+
+def _walk_variants(objects: DataFrame) -> DataFrame:
+    """A row for each value inside `value`. A row stands for a branch, and the first child also reports its parents."""
+    branches = objects.selectExpr("source", "value", "string(NULL) AS path", "array() AS reported")
+    spelled = r"substring_index(substring_index(schema_of_variant(child), '<', 1), '(', 1)"
+    for _ in range(_VARIANT_LEVELS):
+        children = objects.sparkSession.tvf.variant_explode_outer(F.col("value").outer()).toDF("place", "name", "child")
+        branches = (
+            branches.lateralJoin(children)
+            .selectExpr(
+                "source",
+                "child AS value",
+                "if(name IS NULL, concat(path, '[]'), concat_ws('.', path, name)) AS path",
+                f"{spelled} AS type",
+                "if(place > 0, array(), reported) AS reported",
+            )
+            .selectExpr("source", "value", "path", "concat(reported, array(struct(path, type))) AS reported")
+        )
+    values = branches.select("source", F.inline("reported")).where("type IS NOT NULL")
+    return values.selectExpr("path", f"coalesce({_VARIANT_TYPES}[type], lower(type)) AS type", "source", "1L AS n")
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        documents = zip(batch["text"].to_pylist(), batch["source"].to_pylist())
+        counts = Counter((*value, source) for text, source in documents for value in _values_in(text))
+        if counts:
+            columns = [pa.array(column, pa.string()) for column in zip(*counts)]
+            yield pa.record_batch([*columns, list(counts.values())], names=["path", "type", "source", "n"])
+
+
+def _values_in(text: str) -> list[tuple[str, str]]:
+    """The path and type of each value inside an object; none if it is malformed. Unlike `json`, this never recurses."""
+    tokens = _TOKEN.finditer(text)
+    token, path, found, unclosed = next(tokens), None, [], []
+    while token.lastgroup:
+        found.append((path, token.lastgroup))
+        needs_comma = token[0] not in "{["
+        if not needs_comma:
+            unclosed.append(("}" if token[0] == "{" else "]", path))
+        token = next(tokens)
+        while unclosed and token[0] == unclosed[-1][0]:
+            unclosed.pop()
+            token, needs_comma = next(tokens), True
+        if not unclosed:
+            return [] if token[0] else found[1:]
+        if needs_comma:
+            if token[0] != ",":
+                break
+            token = next(tokens)
+        closer, parent = unclosed[-1]
+        if closer == "]":
+            path = f"{parent}[]"
+        elif token.lastgroup == "string" and next(tokens)[0] == ":":
+            # An escape such as \ud800 is well-formed JSON, but no UTF-8.
+            name = json.loads(token[0]).encode(errors="replace").decode()
+            token, path = next(tokens), name if parent is None else f"{parent}.{name}"
+        else:
+            break
+    return []
