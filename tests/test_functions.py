@@ -70,6 +70,18 @@ def test_every_spelling_of_an_instant_gives_the_same_utc_time(evaluate):
     assert times == [datetime(2025, 3, 9, 2, 30)] * len(spellings)
 
 
+def test_the_basic_format_and_a_decimal_comma_are_read(evaluate):
+    times = {
+        "20250309T170538Z": datetime(2025, 3, 9, 17, 5, 38),
+        "20250309T0230": datetime(2025, 3, 9, 2, 30),
+        "20250309T190538,25+0200": datetime(2025, 3, 9, 17, 5, 38, 250_000),
+        "2025-03-09T17:05:38,5Z": datetime(2025, 3, 9, 17, 5, 38, 500_000),
+        "2025-03-09T19:05:38.000001+02": datetime(2025, 3, 9, 17, 5, 38, 1),
+        "2025-0309T1705": None,
+    }
+    assert evaluate(parse_iso("text"), "text string", *times) == list(times.values())
+
+
 def test_unreadable_times_are_null(evaluate):
     texts = [None, "", "pending", "now", "2025", "17/03/2025", "2025-02-30T10:00:00Z", "2025-03-09T25:00:00Z", "T10:00"]
     assert evaluate(parse_iso("text"), "text string", *texts) == [None] * len(texts)

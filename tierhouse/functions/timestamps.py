@@ -7,29 +7,37 @@ from pyspark.sql import functions as F
 
 Moment = datetime | date | str
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"T\d\d:\d\d(:\d\d(\.\d+)?)?"
-_ISO_IN_UTC = rf"^{_DATE}({_TIME}Z?)?\z"
-_ISO_WITH_OFFSET = rf"^{_DATE}{_TIME}[+-]\d\d(:?\d\d)?\z"
+_USUAL_ISO = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?Z?)?\z"
+_ANY_ISO = r"^\d{4}(-?)\d\d\1\d\dT\d\d(:?)\d\d(\2\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_RESPELLINGS = {
+    r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?(\d*)[.,]?(\d*)": "$1-$2-$3T$4:$5:$6.$70",
+    r":\.": ":00.",
+    r"\.\d+\z": "$0Z",
+}
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def utc_time(moment: Moment) -> Column:
-    """A literal point in time. Values without a zone are taken as UTC."""
+def as_utc(moment: Moment) -> datetime:
+    """A moment as UTC time without a zone. Values without a zone are taken as UTC."""
     parsed = datetime.fromisoformat(str(moment))
-    if parsed.tzinfo:
-        parsed = parsed.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{parsed.isoformat(sep=' ')}'")
+    return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
+
+
+def utc_time(moment: Moment) -> Column:
+    """A literal point in time."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment)}'")
 
 
 def parse_iso(column: str) -> Column:
     """Read ISO-8601 text as a UTC time; anything else, and a day that does not exist, gives null."""
     text = F.col(column)
-    in_utc = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
-    # Spark reads an offset only after seconds.
-    instant = F.regexp_replace(text, r"T\d\d:\d\d(?=[+-])", "$0:00").try_cast("timestamp")
-    shifted = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
-    return F.when(text.rlike(_ISO_IN_UTC), in_utc).when(text.rlike(_ISO_WITH_OFFSET), shifted)
+    # Spark reads only the extended format, with a decimal point, and an offset only after seconds.
+    extended = text
+    for pattern, replacement in _RESPELLINGS.items():
+        extended = F.regexp_replace(extended, pattern, replacement)
+    shifted = F.timestamp_add("MICROSECOND", F.unix_micros(extended.try_cast("timestamp")), F.expr(_EPOCH))
+    usual = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_USUAL_ISO), usual).when(text.rlike(_ANY_ISO), shifted)
 
 
 def epoch_seconds(column: str) -> Column:
