@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tierhouse.operators.itemsets import SMALL_BASKET, frequent_sets
+from tierhouse.operators.itemsets import SMALL_BASKET, _frequent_items, _Pairing, frequent_sets
+from tierhouse.operators.joins import TILE_ROWS
 from tierhouse.operators.matching import connected_components, near_matches
 
 
@@ -41,6 +43,26 @@ def test_near_matches_are_exactly_the_pairs_within_one_edit(spark):
     assert_same_rows(near_matches(spark.createDataFrame(records, "id bigint, block string, text string")), expected)
 
 
+def rows_per_task(rows):
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_pairs_of_a_hot_spelling_come_from_many_tasks(spark):
+    users = 6 * TILE_ROWS
+    records = spark.range(users).selectExpr("id", "'Elmby' AS block", "if(id = 0, 'Adam', 'Ada') AS text")
+    sizes = rows_per_task(near_matches(records))
+    assert sum(sizes) == users * (users - 1) / 2 and max(sizes) < sum(sizes) / 3
+
+
+def test_huge_baskets_are_paired_up_by_many_tasks(spark):
+    items = 3 * TILE_ROWS
+    contents = contents_of(spark, [range(items)] * 3)
+    sizes = rows_per_task(_Pairing(_frequent_items(contents, 1), 1).direct)
+    assert len(sizes) > 3 and max(sizes) < sum(sizes) / 3
+    counts = frequent_sets(contents, min_count=2, max_size=2).groupBy("count").agg(F.count_distinct("items"))
+    assert_same_rows(counts, [(3, items * (items - 1) // 2)])
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     ids = random.Random(1).sample(range(10_000), 600)
     chain, star, ring = ids[:300], ids[300:550], ids[550:]

@@ -8,7 +8,7 @@ sellers come last and multiply nothing.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import TILE_ROWS, lookup, pairs_in_tiles
 from tierhouse.operators.profiling import stack
 from tierhouse.session import materialize
 
@@ -63,7 +63,8 @@ class _Pairing:
     Large baskets are not paired up blindly. Each item sets aside its k largest baskets, fewer than `min_count`, so a
     pair loses at most the k largest that it shares. The remaining baskets propose the pairs that come within k of
     `min_count`, and the baskets set aside are only asked whether they hold a proposed one (prefix filtering,
-    Chaudhuri et al., ICDE 2006). A basket with the whole catalogue in it thus proposes nothing.
+    Chaudhuri et al., ICDE 2006). A basket with the whole catalogue in it thus proposes nothing. Where huge baskets
+    are too many for that, their pairs are spread over tasks.
     """
 
     def __init__(self, members: DataFrame, min_count: int):
@@ -73,13 +74,17 @@ class _Pairing:
         self.min_count = min_count
         self.min_direct_count = min_count - places
         self.in_large = materialize(lookup(members, large, _GROUP), "large-baskets")
-        self.has_large = not self.in_large.isEmpty()
+        largest = self.in_large.agg(F.max("size")).first()[0] or 0
+        self.has_large = largest > 0
         self.set_aside = (
             self.in_large.withColumn("place", F.row_number().over(largest_first))
             .where(F.col("place") <= places)
             .select(*_GROUP, "item")
         )
         proposing = members.join(self.set_aside, [*_GROUP, "item"], "left_anti") if self.has_large else members
+        if largest > TILE_ROWS:
+            huge = self.in_large.where(F.col("size") > TILE_ROWS).select(*_GROUP, "size").distinct()
+            proposing = lookup(proposing, huge, _GROUP, "left")
         self.direct = _paired(proposing)
 
     def frequent(self) -> DataFrame:
@@ -111,4 +116,6 @@ def _counted(occurrences: DataFrame, min_count: int) -> DataFrame:
 def _paired(members: DataFrame) -> DataFrame:
     partners = members.withColumnsRenamed({"item": "partner", "support": "partner_support"})
     is_commoner = "support < partner_support OR (support = partner_support AND item < partner)"
-    return members.join(partners, _GROUP).where(is_commoner)
+    has_huge = "size" in members.columns
+    pairs = pairs_in_tiles(members, partners, _GROUP, "size") if has_huge else members.join(partners, _GROUP)
+    return pairs.where(is_commoner)

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import epoch_seconds
+from tierhouse.session import shuffle_partitions
+
+# A tile of `pairs_in_tiles` has about this many rows on each side.
+TILE_ROWS = 256
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,6 +70,23 @@ def newer(batch: DataFrame, stored: DataFrame, keys: Sequence[str], version: str
     return batch.join(_as_other(seen, [*keys, version]), [*_same_keys(keys), outdated], "left_anti")
 
 
+def pairs_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """An inner join for keys that have many rows on both sides, as many as their column `size` says on the larger.
+
+    Spark balances tasks by what they read, and cannot see that such a key gives the square of it. So each side of a key
+    is dealt into blocks, and each two blocks meet in a task of their own. A null `size` means few rows.
+    """
+    blocks = F.greatest(F.ceil(F.col(size) / TILE_ROWS), F.lit(1))
+    tile = [*keys, "_left_block", "_right_block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*rows.columns), blocks).alias(own)
+        tiled = rows.select("*", block, F.explode(F.sequence(F.lit(0), blocks - 1)).alias(other)).drop(size)
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    return dealt(left, *tile[-2:]).join(dealt(right, *reversed(tile[-2:])), tile).drop(*tile[-2:])
+
+
 def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(F.col(column).alias(f"_other_{column}") for column in columns))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import lookup, pairs_in_tiles
 from tierhouse.session import materialize
 
 
@@ -12,7 +12,7 @@ def near_matches(records: DataFrame) -> DataFrame:
 
     `records` has `id`, `block` and `text`. Nothing is compared within a block: distinct spellings meet on a hash of
     their text with one code point taken out, which only true neighbours share, so a huge block costs no more than
-    many small ones.
+    many small ones. The pairs of a spelling with very many users are spread over tasks.
     """
     spelling = ["block", "text"]
     spellings = materialize(
@@ -31,12 +31,18 @@ def near_matches(records: DataFrame) -> DataFrame:
     shortened = meet(cut.select(F.xxhash64("block", "rest"), "spelling"), whole)
     shared = spellings.where("users > 1").select("spelling", "spelling")
     neighbours = replaced.union(shortened).union(shared).distinct()
+    for name in "ab":
+        users = spellings.select("spelling", "users").toDF(f"spelling_{name}", f"users_{name}")
+        neighbours = neighbours.join(users, f"spelling_{name}")
+    couple = ["spelling_a", "spelling_b"]
+    neighbours = materialize(neighbours.select(*couple, F.greatest("users_a", "users_b").alias("users")), "neighbours")
 
     def side(name: str) -> DataFrame:
         users = lookup(records, spellings.drop("users"), spelling)
-        return users.select(*(F.col(column).alias(f"{column}_{name}") for column in ("spelling", "id", *spelling)))
+        own = users.select(*(F.col(column).alias(f"{column}_{name}") for column in ("spelling", "id", *spelling)))
+        return own.join(neighbours, f"spelling_{name}")
 
-    pairs = neighbours.join(side("a"), "spelling_a").join(side("b"), "spelling_b")
+    pairs = pairs_in_tiles(side("a"), side("b"), couple, "users")
     # The distance is measured, not assumed, so a hash collision cannot produce a match.
     return (
         pairs.where("block_a = block_b AND (spelling_a <> spelling_b OR id_a < id_b)")
