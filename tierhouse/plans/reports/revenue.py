@@ -14,7 +14,9 @@ _GROUPING_LEVELS = ["category_city", "category", "city", "total"]
 def revenue_cube(sales: DataFrame) -> DataFrame:
     """Totals at each `grouping_level`, which tells a null that was summed over from a null category or city."""
     groups = ["product_category", "delivery_city"]
-    cube = sales.cube(*groups).agg(
+    # The cube repeats every row for each level, so the lines of an order are summed first.
+    orders = sales.groupBy("order_id", *groups).agg(*(F.sum(name).alias(name) for name in ("quantity", "revenue")))
+    cube = orders.cube(*groups).agg(
         F.get(F.lit(_GROUPING_LEVELS), F.grouping_id().cast("int")).alias("grouping_level"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units_sold"),
