@@ -27,13 +27,14 @@ ORDER_DATES = [
     "2025-11-02T08:30:00Z",
     "2035-05-05T05:05:05.000Z",
 ]
+REASONS = [None, "", "closed", "erasure", " ERASURE ", "erasure\t"]
 OPENING_NIGHTS = [-3, -2, -1]
 LATER_NIGHTS = [-1, 1, 2, 31, 60, 180, 181, 340, 370, 380]
 
 _TIME = pa.timestamp("us")
 _TYPES = {
     **dict.fromkeys(["order_id", "customer_id", "arrival_no", "line_no"], pa.int64()),
-    **dict.fromkeys(["loaded_at", "changed_at", "start_date", "end_date"], _TIME),
+    **dict.fromkeys(["loaded_at", "changed_at", "deleted_at", "start_date", "end_date"], _TIME),
     "price": pa.float64(),
     "is_current": pa.bool_(),
     "enrolled_on": pa.date32(),
@@ -99,6 +100,9 @@ def awkward_feeds(seed: int = 1) -> dict[str, pa.Table]:
             {"file_name": f"orders_{number % 2}.json", "line_no": number, "line_text": line}
             for number, line in enumerate(json_lines, start=1)
         ],
+        "crm_customer_deletions": landed(
+            25, LATER_NIGHTS, lambda: {"customer_id": customer_id(19), "reason": pick(REASONS), "deleted_at": moment()}
+        ),
     }
     return {name: _typed(rows) for name, rows in feeds.items()}
 

@@ -1,8 +1,9 @@
 import pytest
 
 from tests.awkward_feeds import awkward_feeds, write_feeds
-from tests.support import settings, start_spark
+from tests.support import start_spark
 from tierhouse import Warehouse
+from tierhouse.session import settings
 
 
 @pytest.fixture(scope="session")

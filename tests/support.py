@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.definitions import definition, expanded
 from tierhouse.session import session_builder
-from tierhouse.sources.feeds import SCHEMAS
 from tierhouse.sources.warehouse import BUCKETS_SETTING
 
 
@@ -35,19 +33,6 @@ def start_spark(folder: Path) -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the block."""
-    before = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def shared_feeds(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -58,13 +43,11 @@ def night(day: int) -> datetime:
 
 
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run a statement in DuckDB over views of the feeds in `folder`."""
+    """Run a statement in DuckDB over views of the tables in `folder`."""
     connection = duckdb.connect()
-    for feed in SCHEMAS:
-        path = Path(folder) / f"{feed}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {feed} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.sql(statement)
 
 

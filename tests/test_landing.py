@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -16,7 +17,8 @@ from tierhouse.plans.medallion.bronze import (
     land_products,
     order_file_report,
 )
-from tierhouse.plans.medallion.export import CUSTOMER_FILES, export_sources, read_export
+from tierhouse.plans.medallion.export import CUSTOMER_FILES, export_sources, publish_export, read_export
+from tierhouse.plans.medallion.job import run_medallion
 
 HEADER = "city,customer_id,customer_name"
 SOUND_CUSTOMERS = {
@@ -43,6 +45,9 @@ DAMAGED_ORDERS = [
     '{"product_id": "a", "quantity": 1}]}',
     '{"order_id": 3} {"order_id": 4}',
     '{"order_id": 3}, {"order_id": 4}',
+    '{"order_id":2}],"x":[',
+    '{"order_id":1}],"complete":true} junk',
+    '{"order_id":1},"x"]',
     '[{"order_id": 3}]',
     "null",
     "Bad gateway",
@@ -74,6 +79,43 @@ def test_every_csv_line_is_landed_rejected_or_skipped(warehouse, tmp_path, endin
     assert landed.first().source_file_path.endswith(str(tmp_path / "day1.csv"))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_each_file_is_read_by_its_own_header(warehouse, tmp_path, ending):
+    write_lines(tmp_path / "day1.csv", HEADER, "Elmby,1,Ada", ending=ending)
+    land_customers(warehouse, str(tmp_path)).awaitTermination()
+    files = set(warehouse.read(Table.BRONZE_CUSTOMERS).inputFiles())
+    later = {
+        "day 2.csv": ["customer_name,customer_id,city", '"Ben\nLund",2, Oakport', "Ben,x,Oakport", ",,"],
+        "day3.csv": ['\ufeffCustomer ID,"city",enrolled_on', "3,Ashford,2025-05-01", "4,Ashford,soon", "5,Ashford"],
+        "day4.csv": [HEADER, "Elmby,6,Cy"],
+        "day5.csv": ["customer_id,city,city", "7,a,b"],
+    }
+    for name, lines in later.items():
+        write_lines(tmp_path / name, *lines, ending=ending)
+    land_customers(warehouse, str(tmp_path)).awaitTermination()
+
+    landed = warehouse.read(Table.BRONZE_CUSTOMERS)
+    assert files < set(landed.inputFiles())
+    assert_same_rows(
+        landed.selectExpr("customer_id", "customer_name", "city", "string(enrolled_on)"),
+        [
+            (1, "Ada", "Elmby", None),
+            (2, "Ben\nLund", " Oakport", None),
+            (3, None, "Ashford", "2025-05-01"),
+            (6, "Cy", "Elmby", None),
+            (None, None, None, None),
+        ],
+    )
+    rejected = {row.rejected_line.strip() for row in warehouse.read(Table.REJECTED_CUSTOMER_RECORDS).collect()}
+    assert rejected == {"Ben,x,Oakport", "4,Ashford,soon", "5,Ashford", "7,a,b"}
+
+
+def test_a_file_name_that_would_make_others_land_twice_is_refused(warehouse, tmp_path):
+    write_lines(tmp_path / "day1 [copy].json", "{}")
+    with pytest.raises(ValueError, match="Rename"):
+        land_orders(warehouse, str(tmp_path))
+
+
 def test_every_json_line_is_landed_rejected_or_skipped(warehouse, tmp_path):
     write_lines(tmp_path / "day1.json", *SOUND_ORDERS, "", "  ", *DAMAGED_ORDERS)
     land_orders(warehouse, str(tmp_path)).awaitTermination()
@@ -116,6 +158,17 @@ def test_a_second_export_replaces_the_first(spark, awkward_folder, tmp_path):
     assert_same_rows(read_export(spark, str(tmp_path)), first)
 
 
+def test_the_newest_export_wins_with_its_line_breaks_intact(spark, warehouse, tmp_path):
+    feeds, target = awkward_feeds(), str(tmp_path / "exports")
+    for name in ("Zoe\nOld", "Ada\nNew"):
+        customers = pa.Table.from_pylist([{"customer_id": 1, "customer_name": name}], feeds["crm_customers"].schema)
+        folder = write_feeds(tmp_path / name[:3], feeds | {"crm_customers": customers})
+        run_medallion(warehouse, export_sources(Feeds(spark, folder), target))
+        publish_export(warehouse, target)
+        for table in (Table.SILVER_DIM_CUSTOMERS, Table.EXPORT_CUSTOMERS):
+            assert_same_rows(warehouse.read(table).select("customer_id", "customer_name"), [(1, name)])
+
+
 def test_an_export_takes_over_only_once_all_sources_are_written(spark, awkward_folder, tmp_path):
     target, later = str(tmp_path / "exports"), awkward_feeds(seed=3)
     export_sources(Feeds(spark, awkward_folder), target)

@@ -10,6 +10,7 @@ from tierhouse.functions.hashing import row_hash
 from tierhouse.operators import scd
 from tierhouse.operators.merge import merge
 from tierhouse.plans.loading import merge_into
+from tierhouse.sources.upserts import UpsertTable
 
 DETAILS = ["name", "city"]
 STORED = [(1, "Ada", "Elmby"), (2, "Ben", None), (3, "Cy", "Elmby"), (None, "Nobody", "Elmby")]
@@ -27,6 +28,11 @@ def prices(spark):
     return lambda *rows: spark.createDataFrame(rows, "id int, label string, price int")
 
 
+@pytest.fixture
+def table(warehouse, prices):
+    return UpsertTable(warehouse, "prices", prices().schema, ["id"])
+
+
 @pytest.fixture
 def people(spark):
     def hashed(rows):
@@ -60,11 +66,25 @@ def test_merge_can_update_without_inserting(prices):
     assert_same_rows(merged, [(1, "x", 1)])
 
 
-def test_an_ambiguous_batch_is_refused_and_leaves_the_table_alone(warehouse, prices):
-    warehouse.overwrite("prices", prices((1, "a", 1)))
+def test_an_ambiguous_batch_is_refused_and_leaves_the_table_alone(table, prices):
+    table.upsert(prices((1, "a", 1)))
     with pytest.raises(SparkRuntimeException, match="repeats the key"):
-        merge_into(warehouse, "prices", prices((1, "a", 2), (1, "a", 3)), ["id"], update={"price": "source.price"})
-    assert_same_rows(warehouse.read("prices"), [(1, "a", 1)])
+        merge_into(table, prices((1, "a", 2), (1, "a", 3)), update={"price": "source.price"})
+    assert_same_rows(table.read(), [(1, "a", 1)])
+
+
+def test_repeats_that_update_no_row_twice_are_accepted(table, prices):
+    stored = [(1, "a", 5), (1, "twin", 5), (1, "dear", 20), (None, "b", 1)]
+    unmatched = [(None, "c", 1), (None, "d", 1), (2, "e", 1), (2, "f", 1)]
+    table.upsert(prices(*stored))
+    batch = prices((1, "x", 9), (1, "x", 2), *unmatched)
+    merge_into(table, batch, when="source.price > target.price", update={"price": "source.price"})
+    assert_same_rows(table.read(), [(1, "a", 9), (1, "twin", 9), *stored[2:], *unmatched])
+
+
+def test_type2_refuses_a_back_dated_load(dimension, people):
+    with pytest.raises(SparkRuntimeException, match="Back-dated"):
+        scd.type2(dimension, people(BATCH), ["id"], night(-1)).collect()
 
 
 def test_type0_only_inserts(dimension, people):

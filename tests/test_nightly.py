@@ -8,20 +8,22 @@ from tierhouse import Feeds, Table, Warehouse
 from tierhouse.plans.history.timelines import CUSTOMER_HISTORY, load_edit_history
 from tierhouse.plans.medallion.incremental import admit_late_products, load_fact
 from tierhouse.plans.nightly import load_status, run_nightly
+from tierhouse.plans.vault.full_load import Sources, last_changes, run_vault_load
 from tierhouse.plans.vault.incremental import PRODUCT_SATELLITE
 from tierhouse.plans.vault.marts import load_mart_sources, sales_mart
 from tierhouse.sources.feeds import SCHEMAS, pool
 from tierhouse.sources.upserts import storage_of
 
 DEFINED_BY = {
-    Table.SILVER_FACT_SALES_LIVE: "fact_incremental_load",
+    Table.SILVER_FACT_SALES_LIVE: "fact_late_products",
     Table.SILVER_DIM_CUSTOMERS_INFERRED: "dim_inferred_customers",
     Table.SILVER_CUSTOMER_HISTORY: "scd2_customer_history",
+    Table.SILVER_CUSTOMER_LIFECYCLE: "scd2_customer_deletions",
     Table.SILVER_PRODUCT_HISTORY: "scd2_product_history",
     Table.SILVER_CUSTOMER_EDIT_HISTORY: "scd2_late_changes",
     Table.SILVER_CUSTOMER_CITIES: "scd3_city_from_empty",
-    Table.HUB_CUSTOMER: "vault_hub_multi_source",
-    Table.LINK_ORDER: "vault_link_incremental",
+    Table.HUB_CUSTOMER_LIVE: "vault_hub_multi_source",
+    Table.LINK_ORDER_LIVE: "vault_link_incremental",
     Table.SAT_LINK_ORDER_HISTORY: "vault_sat_link_history",
     Table.SAT_CUSTOMER_HISTORY: "vault_sat_customer_history",
     Table.SAT_PRODUCT_HISTORY: "vault_sat_product_history",
@@ -66,6 +68,20 @@ def test_a_run_without_new_deliveries_writes_nothing(loaded, feeds):
     assert files() == before
 
 
+def test_rebuilding_the_vault_leaves_the_nightly_hub_and_link_alone(loaded, feeds, awkward_folder):
+    batch = last_changes(feeds.read("crm_customer_updates"))
+    run_vault_load(loaded, Sources.from_feeds(feeds), night(0), batch, night(400))
+    for table in (Table.HUB_CUSTOMER_LIVE, Table.LINK_ORDER_LIVE):
+        assert_holds(loaded.read(table), awkward_folder, DEFINED_BY[table])
+
+
+def test_a_delivery_that_grows_after_it_was_merged_is_reported(warehouse, feeds, caplog):
+    CUSTOMER_HISTORY.load(warehouse, feeds.customer_records().where("arrival_no % 2 = 0"))
+    assert not caplog.text
+    CUSTOMER_HISTORY.load(warehouse, feeds.customer_records())
+    assert "after it was merged" in caplog.text
+
+
 def test_a_run_that_stops_before_its_write_loses_no_delivery(warehouse, feeds, awkward_folder):
     CUSTOMER_HISTORY.load(warehouse, feeds.customer_records(), through=night(1))
     with stopping_before("append_once"):
@@ -108,5 +124,5 @@ def test_insert_only_tables_complete_a_half_stored_run(warehouse, feeds, awkward
         patch.setattr(Warehouse, "set_properties", lambda *_, **__: None)
         load_mart_sources(warehouse, feeds)
     load_mart_sources(warehouse, feeds)
-    for table in (Table.LINK_ORDER, Table.SAT_LINK_ORDER_HISTORY, Table.SAT_CUSTOMER_HISTORY):
+    for table in (Table.LINK_ORDER_LIVE, Table.SAT_LINK_ORDER_HISTORY, Table.SAT_CUSTOMER_HISTORY):
         assert_holds(warehouse.read(table), awkward_folder, DEFINED_BY[table])

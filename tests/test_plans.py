@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_holds, night, settings
+from tests.support import assert_holds, night
 from tierhouse import Feeds, Table, Warehouse
 from tierhouse.operators.dedupe import latest
 from tierhouse.operators.joins import lookup
@@ -16,7 +16,8 @@ from tierhouse.plans.medallion.silver import fact_from_feeds
 from tierhouse.plans.model import OPENING_TIME, ORDER_KEY
 from tierhouse.plans.vault.full_load import SNAPSHOT_OF, Sources
 from tierhouse.plans.vault.incremental import CUSTOMER_SATELLITE
-from tierhouse.session import tune
+from tierhouse.session import settings, tune
+from tierhouse.sources.upserts import UpsertTable
 
 
 @pytest.fixture(autouse=True)
@@ -67,7 +68,7 @@ def test_the_link_shuffles_its_keys_once_and_hashes_them_afterwards(plan_of, fee
 
 def test_amended_orders_are_hidden_without_a_shuffle(plan_of, amended_fact, awkward_folder):
     plan = plan_of(amended_fact.read())
-    assert "LeftAnti" in plan and shuffles(plan) == 0
+    assert ") Window\n" in plan and plan.count(") Scan parquet") == 1 and shuffles(plan) == 0
     assert_holds(amended_fact.read(), awkward_folder, "fact_incremental_load")
 
 
@@ -78,6 +79,15 @@ def test_only_the_batch_is_shuffled_to_meet_the_stored_fact(plan_of, amended_fac
     assert found.count() == stored.count()
 
 
+def test_a_lookup_hands_the_ranges_of_its_keys_to_the_scan(spark, plan_of, warehouse):
+    table = UpsertTable(warehouse, "things", "key bigint, value bigint", ["key"])
+    table.upsert(spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    found = table.look_up(spark.createDataFrame([(7,), (9,), (90_000,), (None,)], "key bigint"))
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(found))
+    assert re.findall(r"row_key.key,(\d+)", pushed) == ["7", "9", "90000", "90000"] and shuffles(plan_of(found)) == 1
+    assert sorted(row.value for row in found.collect()) == [0, 7, 9, 90_000]
+
+
 def test_a_satellites_active_rows_are_found_without_a_shuffle(plan_of, warehouse, feeds):
     CUSTOMER_SATELLITE.load(warehouse, feeds.customer_records())
     assert shuffles(plan_of(current_rows(warehouse.read(CUSTOMER_SATELLITE.table), "customer_hash_key"))) == 0

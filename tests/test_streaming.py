@@ -61,23 +61,46 @@ def test_each_order_is_passed_on_once_and_unchanged(warehouse, deliver, tmp_path
     assert_same_rows([order[:3] for order in passed_on], {record[:3] for record in records})
 
 
-def test_daily_revenue_recovers_when_a_line_without_a_finite_price_is_withdrawn(warehouse, tmp_path):
+@pytest.fixture
+def send(tmp_path):
     schemas = {name: rows.schema for name, rows in awkward_feeds().items()}
 
-    def send(feed, part, *rows):
+    def sent(feed, part, *rows):
         records = [{**row, "arrival_no": 10 * part + place, "loaded_at": night(part)} for place, row in enumerate(rows)]
         return write_feeds(tmp_path, {feed: pa.Table.from_pylist(records, schemas[feed])}, part)
 
-    def revenue_after_ordering(part, *products):
-        items = [{"product_id": product, "quantity": 2} for product in products]
-        folder = send("shop_orders", part, {"order_id": 1, "customer_id": 1, "items": items})
-        start_stream("daily-revenue", warehouse, folder).awaitTermination()
-        return warehouse.read(Table.GOLD_DAILY_REVENUE).first().total_revenue
+    sent("crm_customers", 0, {"customer_id": 1})
+    return sent
+
+
+def order(number, quantity, *products):
+    items = [{"product_id": product, "quantity": quantity} for product in products]
+    return {"order_id": number, "customer_id": 1, "items": items}
+
+
+def total_revenue(warehouse, folder):
+    start_stream("daily-revenue", warehouse, folder).awaitTermination()
+    return warehouse.read(Table.GOLD_DAILY_REVENUE).first().total_revenue
+
+
+def test_daily_revenue_recovers_when_lines_with_vast_or_no_finite_prices_are_withdrawn(warehouse, send):
+    prices = {"TV": 10.5, "PC": math.nan, "CAM": 1e200}
+    send("erp_products", 0, *({"product_id": product, "price": price} for product, price in prices.items()))
+    assert math.isnan(total_revenue(warehouse, send("shop_orders", 0, order(1, 2, *prices))))
+    assert total_revenue(warehouse, send("shop_orders", 1, order(1, 2, "TV"))) == 21.0
+
 
-    send("crm_customers", 0, {"customer_id": 1})
-    send("erp_products", 0, {"product_id": "TV", "price": 10.5}, {"product_id": "PC", "price": math.nan})
-    assert math.isnan(revenue_after_ordering(0, "TV", "PC"))
-    assert revenue_after_ordering(1, "TV") == 21.0
+@pytest.mark.parametrize("batches", ["one", "two", "two with a stop"])
+def test_a_corrected_quantity_leaves_no_rounding_error(warehouse, send, batches):
+    send("erp_products", 0, {"product_id": "TV", "price": 499.99})
+    folder = send("shop_orders", 0, order(1, 1, "TV"), order(2, 4_006_381_333_931, "TV"))
+    if batches != "one":
+        assert total_revenue(warehouse, folder) > 1e15
+    send("shop_orders", 1, order(2, 1, "TV"))
+    if batches == "two with a stop":
+        with stopping_before("append_once"):
+            total_revenue(warehouse, folder)
+    assert total_revenue(warehouse, folder) == 999.98
 
 
 @pytest.mark.parametrize("name", ["customers", "daily-revenue"])

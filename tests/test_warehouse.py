@@ -92,6 +92,19 @@ def test_a_stop_during_the_hand_over_shows_one_whole_state(warehouse, pairs, ste
     assert warehouse.tables() == ["things"] and warehouse.properties("things")["note"] == "kept"
 
 
+def test_a_read_in_the_middle_of_a_hand_over_harms_nobody(warehouse, pairs, monkeypatch):
+    warehouse.overwrite("things", pairs((1, "old")))
+    rename, seen = Warehouse._rename, []
+
+    def rename_and_read(self, *names):
+        rename(self, *names)
+        seen.append((warehouse.exists("things"), warehouse.read("things").first().value))
+
+    monkeypatch.setattr(Warehouse, "_rename", rename_and_read)
+    warehouse.overwrite("things", pairs((1, "new")))
+    assert seen == [(True, "new")] * 2 and warehouse.tables() == ["things"]
+
+
 def test_a_load_is_appended_only_once(warehouse, pairs):
     for load_id, value in [("02:00", "a"), ("03:00", "b"), ("02:00", "again")]:
         warehouse.append_once("things", pairs((1, value)), load_id)

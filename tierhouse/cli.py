@@ -7,22 +7,26 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tierhouse.functions.timestamps import utc_time
 from tierhouse.plans.history.merges import read_customer_batch, run_all_types
-from tierhouse.plans.medallion.export import export_sources
+from tierhouse.plans.history.next_batch import apply_next_batches
+from tierhouse.plans.medallion.export import export_sources, publish_export
 from tierhouse.plans.medallion.job import run_medallion
 from tierhouse.plans.model import OPENING_TIME
 from tierhouse.plans.nightly import load_status, run_nightly
+from tierhouse.plans.privacy import erase_customers, erasure_requests
 from tierhouse.plans.reports.job import publish_reports
 from tierhouse.plans.reset import reset_warehouse
 from tierhouse.plans.vault.full_load import Sources, run_vault_load
 from tierhouse.queries import named_queries
 from tierhouse.session import session_builder
+from tierhouse.sources.compaction import compact_loads
 from tierhouse.sources.feeds import Feeds
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.jobs import STREAMS, start_stream
-
-logger = logging.getLogger(__name__)
+from tierhouse.tables import Table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Write the feeds as the CSV, Parquet and JSON-lines exports that `medallion` lands, and print their folder."""
     print(export_sources(Feeds(session_builder().getOrCreate(), options.feeds), options.target))
+    if options.schema:
+        publish_export(_warehouse(options), options.target)
 
 
 def _medallion(options: argparse.Namespace) -> None:
@@ -49,7 +55,7 @@ def _reports(options: argparse.Namespace) -> None:
 
 
 def _history(options: argparse.Namespace) -> None:
-    """Apply a customer batch to four copies of the customer dimension, as types 0 to 3."""
+    """Apply a customer batch to four new copies of the customer dimension, as types 0 to 3."""
     run_all_types(_warehouse(options), options.batch, options.batch_time, options.opening_time)
 
 
@@ -60,6 +66,26 @@ def _vault(options: argparse.Namespace) -> None:
     run_vault_load(warehouse, Sources.from_bronze(warehouse), options.opening_time, batch, options.batch_time)
 
 
+def _next_batch(options: argparse.Namespace) -> None:
+    """Apply a further customer batch to the stored tables of types 0 to 3 and to the customer satellite."""
+    warehouse = _warehouse(options)
+    landing = {"arrival_no": F.lit(0), "loaded_at": utc_time(options.batch_time)}
+    batch = read_customer_batch(warehouse.spark, options.batch).withColumns(landing)
+    if apply_next_batches(warehouse, batch, options.opening_time):
+        raise SystemExit("The batch is back-dated and was not applied.")
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the personal data of the customers who have asked for it from all stored tables."""
+    warehouse = _warehouse(options)
+    erase_customers(warehouse, erasure_requests(Feeds(warehouse.spark, options.feeds).read("crm_customer_deletions")))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the small loads of a bronze table as a few large files."""
+    compact_loads(_warehouse(options), options.table, options.max_rows, options.order_by)
+
+
 def _nightly(options: argparse.Namespace) -> None:
     """Merge pending deliveries into the fact table, the histories and the vault."""
     warehouse = _warehouse(options)
@@ -95,10 +121,7 @@ def _reset(options: argparse.Namespace) -> None:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    spark = session_builder().getOrCreate()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("This session has no metastore, so the next process will not find these tables.")
-    return Warehouse(spark, options.schema, options.location)
+    return Warehouse(session_builder().getOrCreate(), options.schema, options.location)
 
 
 def _show(rows: DataFrame) -> None:
@@ -117,17 +140,28 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     schema.add_argument("--schema", required=True, help="the catalog schema that holds the warehouse")
-    schema.add_argument("--location", help="where a new schema keeps its files")
+    schema.add_argument("--location", help="where the schema keeps its files (default: Spark's warehouse folder)")
     feeds.add_argument("--feeds", required=True, help="the folder of feeds, each named <feed>.parquet")
     batch.add_argument("--batch", required=True, help="a JSON-lines file or folder of customer records")
     batch.add_argument("--batch-time", default=datetime.now(UTC), help="when the batch applies (default: now)", **time)
     batch.add_argument("--opening-time", default=OPENING_TIME, help="when the rows before it were loaded", **time)
 
-    command("export", _export, feeds).add_argument("--target", required=True, help="the folder to export to")
-    command("medallion", _medallion, schema).add_argument("--sources", required=True, help="the folder of exports")
+    export = command("export", _export, feeds)
+    export.add_argument("--target", required=True, help="the folder to export to")
+    export.add_argument("--schema", help="a schema whose tables export_* are to show the newest export")
+    export.add_argument("--location", help="where that schema keeps its files")
+    medallion = command("medallion", _medallion, schema)
+    medallion.add_argument("--sources", required=True, help="the folder of exports")
+    medallion.add_argument("--by-header", action="store_true", help="let all CSV records span lines")
     command("reports", _reports, schema)
     command("history", _history, schema, batch)
     command("vault", _vault, schema, batch)
+    command("next-batch", _next_batch, schema, batch)
+    command("erase", _erase, schema, feeds)
+    compact = command("compact", _compact, schema)
+    compact.add_argument("table", choices=[table.value for table in Table if table.startswith(("bronze", "rejected"))])
+    compact.add_argument("--max-rows", type=int, default=1_000_000, help="the most rows that a file may hold")
+    compact.add_argument("--order-by", default="source_file", help="the column by which files follow each other")
     command("nightly", _nightly, schema, feeds).add_argument("--through", help="the last delivery to merge", **time)
     stream = command("stream", _stream, schema, feeds)
     stream.add_argument("name", choices=STREAMS)

@@ -7,7 +7,7 @@ States dated by their delivery number at most one per key and night, so one wind
 is in the feed. States dated by a free-running clock have no such bound and go through `sliced_versions`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -58,9 +58,34 @@ def extend_history(history: DataFrame, states: DataFrame, keys: Sequence[str], c
     Only the current rows are versioned again. States not later than a key's current version have been applied
     before and are skipped.
     """
-    current = history.where("is_current").select(*states.columns)
-    continued = versions(current.unionByName(newer(states, current, keys, "start_date")), keys, compared)
-    return continued.unionByName(history.where("NOT is_current").select(*continued.columns))
+    current = history.where("is_current").drop("is_current", "end_date")
+    later = newer(states, current, keys, "start_date")
+    continued = versions(current.unionByName(later, allowMissingColumns=True), keys, compared)
+    return continued.unionByName(history.where("NOT is_current"))
+
+
+def last_changes_of(
+    dimension: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    taken: Sequence[str],
+    previous: Mapping[str, str],
+) -> DataFrame:
+    """A type 1 or 3 dimension after the states of any number of batches, as if they were merged one by one.
+
+    A state whose `row_hash` differs from the one before it sets that hash, `time` and the columns `taken`, and moves
+    the old values to the columns that `previous` maps them to. States not later than a stored `time` are skipped.
+    """
+    timeline = dimension.unionByName(newer(states, dimension, keys, time), allowMissingColumns=True)
+    in_time = Window.partitionBy(*keys).orderBy(time)
+    step = F.row_number().over(in_time)
+    kept = [column for column in dimension.columns if column not in {*keys, *taken, time, "row_hash"}]
+    values = {column: F.first(column).over(in_time) for column in kept}
+    for column, keeper in previous.items():
+        values[keeper] = F.when(step > 1, F.lag(column).over(in_time)).otherwise(F.col(keeper))
+    steps = changes(timeline, keys, time, ["row_hash"]).withColumns(values | {"_next": F.lead(time).over(in_time)})
+    return steps.where("_next IS NULL").select(*dimension.columns)
 
 
 def at_month_starts(history: DataFrame, first: date, last: date) -> DataFrame:

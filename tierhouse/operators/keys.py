@@ -1,4 +1,4 @@
-"""Composite keys stored as one struct column.
+"""Finding a batch's keys in a large stored table, whose composite keys are one struct column.
 
 A null-safe join compares expressions of its columns, so Spark shuffles even a table that is bucketed by them.
 Inside a struct, null equals null anyway: a plain join on the struct finds the same rows and uses the buckets.
@@ -6,11 +6,15 @@ Inside a struct, null equals null anyway: a plain join on the struct finds the s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 ROW_KEY = "row_key"
 
+# A gap of fewer keys than a cell holds is too short to skip in a Parquet file.
+_CELL_BITS, _MOST_CELLS, _MOST_RANGES = 12, 10_000, 64
+
 
 def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move the columns `keys` into the struct `ROW_KEY`."""
@@ -25,3 +29,25 @@ def unpacked(rows: DataFrame) -> DataFrame:
 def under_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The packed `stored` rows whose key is in `batch`, unpacked. Null equals null."""
     return unpacked(stored.join(packed(batch, keys), ROW_KEY, "left_semi"))
+
+
+def key_ranges(batch: DataFrame, key: str, stored_key: str) -> Column:
+    """A filter on `stored_key` that lets every `key` of `batch` pass, and with which a scan of sorted files skips most.
+
+    It leaves out the widest gaps between the batch's keys, found from a bounded summary. Only integers have gaps.
+    """
+    if not isinstance(batch.schema[key].dataType, IntegralType):
+        return F.lit(True)
+    for bits in range(_CELL_BITS, 64, 8):
+        summary = batch.groupBy(F.shiftright(F.col(key).cast("long"), bits)).agg(F.min(key), F.max(key))
+        cells = summary.coalesce(1).take(_MOST_CELLS + 1)
+        if len(cells) <= _MOST_CELLS:
+            break
+    spans = sorted((least, greatest) for cell, least, greatest in cells if cell is not None)
+    gaps = [(end, start) for (_, end), (start, _) in zip(spans, spans[1:]) if start - end > 2**_CELL_BITS]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    edges = sorted([spans[0][0], spans[-1][1], *(edge for gap in widest for edge in gap)]) if spans else []
+    tests = [f"({stored_key} >= {start} AND {stored_key} <= {end})" for start, end in zip(edges[::2], edges[1::2])]
+    if len(spans) < len(cells):
+        tests.append(f"{stored_key} IS NULL")
+    return F.expr(" OR ".join(tests) or "false")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Expression = Column | str
@@ -17,7 +17,7 @@ def merge(
     update: Mapping[str, Expression] | None = None,
     insert: Mapping[str, Expression] | None = None,
 ) -> DataFrame:
-    """Update matched target rows and insert unmatched source rows, with one join.
+    """Update matched target rows and insert unmatched source rows.
 
     Expressions are Columns or SQL text, and name columns as `target.x` and `source.x`. Null keys match nothing.
 
@@ -27,30 +27,41 @@ def merge(
         insert: values of an inserted row, whose other columns are null. By default, the source's columns that the
             target has too; an empty mapping inserts nothing.
 
-    The query fails if `source` repeats a key, because the outcome would depend on the order of its rows.
+    The query fails if two source rows would update one target row, because the outcome would depend on their order.
     """
-    update = update or {}
     if insert is None:
         insert = {column: f"source.{column}" for column in source.columns if column in target.columns}
-    joined = (
-        target.withColumn("_present", F.lit(True))
-        .alias("target")
-        .join(
-            unique_on(source, keys).withColumn("_present", F.lit(True)).alias("source"),
-            [F.col(f"target.{key}") == F.col(f"source.{key}") for key in keys],
-            "full" if insert else "left",
-        )
+    target_keys = [F.col(f"target.{key}") for key in keys]
+    same_key = [target_key == F.col(f"source.{key}") for key, target_key in zip(keys, target_keys)]
+    numbered = target.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
+    is_update = (F.col(f"source.{keys[0]}").isNotNull() & _column(when)).eqNullSafe(True) & F.lit(bool(update))
+    of_target_row = Window.partitionBy(*target_keys, "_place")
+    matches = numbered.alias("target").join(source.alias("source"), same_key, "left").withColumns(
+        {
+            "_updates": F.count_if(is_update).over(of_target_row),
+            "_choice": F.row_number().over(of_target_row.orderBy(is_update.desc())),
+        }
     )
-    is_new = F.col("target._present").isNull()
-    is_updated = F.col("source._present") & _column(when)
+    chosen = matches.where(F.assert_true(F.col("_updates") <= 1, _complaint(target_keys)).isNull()).where("_choice = 1")
 
     def next_value(column: str) -> Column:
-        value = F.when(is_new, _column(insert.get(column, "null")))
-        if column in update:
-            value = value.when(is_updated, _column(update[column]))
-        return value.otherwise(F.col(f"target.{column}")).alias(column)
+        kept = F.col(f"target.{column}")
+        return F.when(is_update, _column(update[column])).otherwise(kept) if column in (update or {}) else kept
 
-    return joined.select(*map(next_value, target.columns))
+    merged = chosen.select(*(next_value(column).alias(column) for column in target.columns))
+    if not insert:
+        return merged
+    unmatched = source.alias("source").join(target.alias("target"), same_key, "left_anti")
+    return merged.union(unmatched.select(*(_column(insert.get(column, "null")) for column in target.columns)))
+
+
+def changed_groups(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `new` under the keys whose rows are not the same as in `old`. Null is a key like any other."""
+    both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    # A hash skips nulls, so it is also told where they are.
+    content = ", ".join(f"`{column}`, `{column}` IS NULL" for column in old.columns)
+    balance = F.expr(f"sum(_sign * cast(xxhash64({content}) AS decimal(20)))").over(Window.partitionBy(*keys))
+    return both.withColumn("_balance", balance).where("_sign = 1 AND _balance <> 0").drop("_sign", "_balance")
 
 
 def amendments(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,9 +77,12 @@ def amendments(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
 def unique_on(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, in a query that fails and names the key if one occurs twice."""
     values = [F.first(column).alias(column) for column in rows.columns if column not in keys]
-    complaint = F.concat(F.lit("Ambiguous merge: the batch repeats the key "), F.struct(*keys).cast("string"))
     counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *values)
-    return counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()).select(*rows.columns)
+    return counted.where(F.assert_true(F.col("_rows") == 1, _complaint(keys)).isNull()).select(*rows.columns)
+
+
+def _complaint(keys: Sequence[Expression]) -> Column:
+    return F.concat(F.lit("Ambiguous merge: the batch repeats the key "), F.struct(*keys).cast("string"))
 
 
 def _column(expression: Expression) -> Column:

@@ -28,7 +28,8 @@ def type0(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns:
 
 def type1(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Overwrite: where the hash differs, `columns` take the batch's values. Unknown keys are inserted."""
-    return merge(dimension, batch, keys, when=HASH_DIFFERS, update=_from_source([*columns, "row_hash"]))
+    update = _from_source([*columns, "row_hash"])
+    return merge(dimension, unique_on(batch, keys), keys, when=HASH_DIFFERS, update=update)
 
 
 def type3(
@@ -45,7 +46,7 @@ def type3(
     """
     shifted = {keeper: f"target.{column}" for column, keeper in previous.items()}
     update = _from_source([*previous, *overwrite, "row_hash"]) | shifted
-    return merge(dimension, batch, keys, when=HASH_DIFFERS, update=update)
+    return merge(dimension, unique_on(batch, keys), keys, when=HASH_DIFFERS, update=update)
 
 
 def opened(rows: DataFrame, load_time: Moment) -> DataFrame:
@@ -55,19 +56,27 @@ def opened(rows: DataFrame, load_time: Moment) -> DataFrame:
     )
 
 
-def type2(history: DataFrame, batch: DataFrame, keys: Sequence[str], load_time: Moment) -> DataFrame:
+def type2(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], load_time: Moment, trust_dates: bool = True
+) -> DataFrame:
     """Keep every version: close the current rows that disagree with the batch and open the batch's.
 
     A batch row is added unless a current row of its key agrees with it. The history need not be sound: a key may
     have several current rows or none. Closed rows pass through without a shuffle.
+
+    The query fails if it would close a version that starts after `load_time`, unless `trust_dates` is off.
     """
     batch = unique_on(batch, keys)
     is_current = F.col("is_current").eqNullSafe(True)
     current = history.where(is_current)
     delivered = batch.select(*keys, F.col("row_hash").alias("_new_hash"))
     closes = F.col("_new_hash").isNotNull() & ~F.col("row_hash").eqNullSafe(F.col("_new_hash"))
+    closed_at = utc_time(load_time)
+    if trust_dates:
+        complaint = F.concat(F.lit("Back-dated load: a later version exists for the key "), F.struct(*keys).cast("string"))
+        closed_at = F.when(F.col("start_date") > closed_at, F.raise_error(complaint)).otherwise(closed_at)
     checked = lookup(current, delivered, keys, "left").withColumns(
-        {"is_current": ~closes, "end_date": F.when(closes, utc_time(load_time)).otherwise(F.col("end_date"))}
+        {"is_current": ~closes, "end_date": F.when(closes, closed_at).otherwise(F.col("end_date"))}
     )
     state = [*keys, "row_hash"]
     added = opened(batch.join(current.select(*state).distinct(), state, "left_anti"), load_time)

@@ -12,16 +12,26 @@ from tierhouse.operators.history import history_faults, sliced_versions
 from tierhouse.plans.history.merges import customer_batch
 from tierhouse.plans.model import BATCH_TIME, CUSTOMER_DETAILS, CUSTOMER_KEY
 from tierhouse.session import run_together
-from tierhouse.sources.feeds import Feeds
+from tierhouse.sources.feeds import SCHEMAS, Feeds
+from tierhouse.sources.upserts import UpsertTable
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
 
 
+def legacy_table(warehouse: Warehouse) -> UpsertTable:
+    """The stored copy of the table, in which the versions of a customer that start together are replaced together."""
+    columns = SCHEMAS["legacy_customer_history"]
+    return UpsertTable(warehouse, Table.SILVER_LEGACY_HISTORY, columns, CUSTOMER_KEY, parts=["start_date"])
+
+
 def merge_into_legacy(warehouse: Warehouse, batch: DataFrame, load_time: Moment) -> None:
-    """Merge a customer batch into the stored copy of the table, which has no hash column. Its faults stay."""
-    history = warehouse.read(Table.SILVER_LEGACY_HISTORY).withColumn("row_hash", row_hash(*CUSTOMER_DETAILS))
-    merged = scd.type2(history, batch, CUSTOMER_KEY, load_time)
-    warehouse.overwrite(Table.SILVER_LEGACY_HISTORY, merged.drop("row_hash"))
+    """Merge a customer batch into the stored copy, which has no hash column. Its faults stay, wrong dates included."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        hashed = stored.withColumn("row_hash", row_hash(*CUSTOMER_DETAILS))
+        return scd.type2(hashed, batch, CUSTOMER_KEY, load_time, trust_dates=False).drop("row_hash")
+
+    legacy_table(warehouse).revise(batch, merged)
 
 
 def repair_history(warehouse: Warehouse, history: DataFrame) -> None:
@@ -43,7 +53,7 @@ def repair_history(warehouse: Warehouse, history: DataFrame) -> None:
 def scd2_merge_into_history(spark: SparkSession, folder: str) -> DataFrame:
     """The inherited table after the CRM's changes are merged into a copy of it."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
-    warehouse.overwrite(Table.SILVER_LEGACY_HISTORY, feeds.read("legacy_customer_history"))
+    legacy_table(warehouse).upsert(feeds.read("legacy_customer_history"))
     merge_into_legacy(warehouse, customer_batch(feeds.read("crm_customer_updates")), BATCH_TIME)
     return warehouse.read(Table.SILVER_LEGACY_HISTORY)
 

@@ -1,14 +1,19 @@
-"""One batch of changes merged into a dimension, under each policy for keeping history."""
+"""One batch of changes merged into a dimension, under each policy for keeping history.
+
+A merge looks up the batch's customers and appends the rows that change as one load. Stored files stay as they are.
+"""
 
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierhouse.functions.text import or_empty
 from tierhouse.functions.timestamps import Moment
 from tierhouse.operators import scd
 from tierhouse.operators.dedupe import latest
+from tierhouse.operators.keys import key_ranges
 from tierhouse.operators.profiling import stack
 from tierhouse.plans.loading import merge_into
 from tierhouse.plans.medallion.silver import customer_dimension
@@ -22,8 +27,10 @@ from tierhouse.plans.model import (
     keyed,
 )
 from tierhouse.session import cached, run_together
-from tierhouse.sources.feeds import CUSTOMER_COLUMNS, Feeds
+from tierhouse.sources.deliveries import mark_loaded
+from tierhouse.sources.feeds import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Feeds
 from tierhouse.sources.files import read_files
+from tierhouse.sources.upserts import UpsertTable, storage_of
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
 
@@ -33,6 +40,10 @@ COPIES = {
     2: Table.SILVER_DIM_CUSTOMERS_TYPE2,
     3: Table.SILVER_DIM_CUSTOMERS_TYPE3,
 }
+# The tables that hold their rows and their progress.
+STORED_COPIES = {scd_type: storage_of(name) if scd_type else name for scd_type, name in COPIES.items()}
+# In types 1 and 3, the last of the daily batches that has changed the row.
+MERGED_AT = "merged_at"
 
 
 def customer_batch(updates: DataFrame) -> DataFrame:
@@ -46,58 +57,71 @@ def read_customer_batch(spark: SparkSession, path: str) -> DataFrame:
     return customer_dimension(keyed(updates, CUSTOMER_KEY), [*BY_ARRIVAL, *CUSTOMER_DETAILS])
 
 
+def merged_copy(warehouse: Warehouse, scd_type: int, columns: StructType | None = None) -> UpsertTable:
+    """The table of type 1, 2 or 3, which is created if `columns` are given. Type 2 is written version by version."""
+    name, parts = COPIES[scd_type], ["start_date"] if scd_type == 2 else []
+    return UpsertTable(warehouse, name, columns or warehouse.read(name).schema, CUSTOMER_KEY, parts=parts)
+
+
 def copy_dimension(warehouse: Warehouse, scd_type: int, opening_time: Moment) -> None:
-    """Start the table of `scd_type` as a copy of the customer dimension, with that type's tracking columns."""
-    if scd_type == 2:
-        warehouse.overwrite(COPIES[2], scd.opened(warehouse.read(Table.SILVER_DIM_CUSTOMERS), opening_time))
+    """Start the table of `scd_type` anew, as a copy of the customer dimension with that type's tracking columns."""
+    name, rows = COPIES[scd_type], warehouse.read(Table.SILVER_DIM_CUSTOMERS)
+    warehouse.drop(name, storage_of(name))
+    if scd_type == 0:
+        warehouse.create(name, rows.schema, bucket_by=CUSTOMER_KEY[0])
+        warehouse.copy(Table.SILVER_DIM_CUSTOMERS, name)
         return
-    warehouse.copy(Table.SILVER_DIM_CUSTOMERS, COPIES[scd_type])
     if scd_type == 3:
-        warehouse.add_columns(COPIES[3], "previous_city string")
+        rows = rows.withColumn("previous_city", F.lit(None).cast("string"))
+    rows = scd.opened(rows, opening_time) if scd_type == 2 else rows.withColumn(MERGED_AT, F.expr("NULL::timestamp_ntz"))
+    merged_copy(warehouse, scd_type, rows.schema).upsert(rows)
 
 
 def merge_customers(warehouse: Warehouse, scd_type: int, batch: DataFrame, load_time: Moment) -> None:
     """Merge a batch into the table of `scd_type`. Type 0 only appends; the others change the table in one step."""
-    table = COPIES[scd_type]
-    stored = warehouse.read(table)
     if scd_type == 0:
-        warehouse.append(table, scd.unknown_members(stored, batch, CUSTOMER_KEY, CUSTOMER_DETAILS))
-    elif scd_type == 1:
-        warehouse.overwrite(table, scd.type1(stored, batch, CUSTOMER_KEY, CUSTOMER_DETAILS))
-    elif scd_type == 2:
-        warehouse.overwrite(table, scd.type2(stored, batch, CUSTOMER_KEY, load_time))
-    else:
-        warehouse.overwrite(table, scd.type3(stored, batch, CUSTOMER_KEY, previous={"city": "previous_city"}))
+        with cached(batch):
+            near = warehouse.recover(COPIES[0]).where(key_ranges(batch, CUSTOMER_KEY[0], CUSTOMER_KEY[0]))
+            warehouse.append(COPIES[0], scd.unknown_members(near, batch, CUSTOMER_KEY, CUSTOMER_DETAILS))
+        return
+    policy = {
+        1: partial(scd.type1, columns=CUSTOMER_DETAILS),
+        2: partial(scd.type2, load_time=load_time),
+        3: partial(scd.type3, previous={"city": "previous_city"}),
+    }[scd_type]
+    merged_copy(warehouse, scd_type).revise(batch, lambda stored: policy(stored, batch, CUSTOMER_KEY))
+
+
+def apply_to_fresh_copies(warehouse: Warehouse, batch: DataFrame, load_time: Moment, opening_time: Moment) -> None:
+    """Merge a batch into four new copies of the customer dimension. That is only read, so a rerun gives the same."""
+    with cached(batch):
+        steps = (partial(_merge_into_copy, warehouse, scd_type, batch, opening_time, load_time) for scd_type in COPIES)
+        run_together(warehouse.spark, *steps)
 
 
 def run_all_types(
     warehouse: Warehouse, batch_path: str, load_time: Moment, opening_time: Moment = OPENING_TIME
 ) -> DataFrame:
-    """Apply the JSON-lines batch at `batch_path` to four fresh copies of the customer dimension, one per type.
-
-    Returns the rows of all four, marked by `scd_type`. The dimension is only read, so a rerun gives the same tables.
-    """
-    with cached(read_customer_batch(warehouse.spark, batch_path)) as batch:
-        steps = (partial(_merged_copy, warehouse, scd_type, batch, opening_time, load_time) for scd_type in COPIES)
-        copies = run_together(warehouse.spark, *steps)
-    marked = stack(rows.withColumn("scd_type", F.lit(scd_type)) for scd_type, rows in zip(COPIES, copies))
+    """Apply the JSON-lines batch at `batch_path` to fresh copies, and return the rows of all four by `scd_type`."""
+    apply_to_fresh_copies(warehouse, read_customer_batch(warehouse.spark, batch_path), load_time, opening_time)
+    marked = stack(warehouse.read(name).withColumn("scd_type", F.lit(scd_type)) for scd_type, name in COPIES.items())
     tracking = ["row_hash", "previous_city", "is_current", "start_date", "end_date"]
     return marked.select("scd_type", *CUSTOMER_KEY, *CUSTOMER_DETAILS, *tracking)
 
 
-def _merged_copy(
+def _merge_into_copy(
     warehouse: Warehouse, scd_type: int, batch: DataFrame, opening_time: Moment, load_time: Moment
-) -> DataFrame:
+) -> None:
     copy_dimension(warehouse, scd_type, opening_time)
     merge_customers(warehouse, scd_type, batch, load_time)
-    return warehouse.read(COPIES[scd_type])
+    mark_loaded(warehouse, STORED_COPIES[scd_type], load_time)
 
 
 def _merged_from_feeds(spark: SparkSession, folder: str, scd_type: int) -> DataFrame:
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
     warehouse.overwrite(Table.SILVER_DIM_CUSTOMERS, customer_dimension(feeds.read("crm_customers")))
-    batch = customer_batch(feeds.read("crm_customer_updates"))
-    return _merged_copy(warehouse, scd_type, batch, OPENING_TIME, BATCH_TIME)
+    _merge_into_copy(warehouse, scd_type, customer_batch(feeds.read("crm_customer_updates")), OPENING_TIME, BATCH_TIME)
+    return warehouse.read(COPIES[scd_type]).drop(MERGED_AT)
 
 
 def scd0_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,13 +171,16 @@ def customer_change_detection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_table(warehouse: Warehouse) -> UpsertTable:
+    """The products, each with its price and the time when that was delivered."""
+    return UpsertTable(warehouse, Table.SILVER_PRODUCT_PRICES, f"{PRODUCT_COLUMNS}, loaded_at timestamp_ntz", PRODUCT_KEY)
+
+
 def merge_prices(warehouse: Warehouse, batch: DataFrame) -> None:
     """Take over new prices, with the time they were delivered, and insert new products. Names and categories stay."""
     merge_into(
-        warehouse,
-        Table.SILVER_PRODUCT_PRICES,
+        price_table(warehouse),
         batch,
-        PRODUCT_KEY,
         when="source.price IS NOT NULL AND NOT (source.price <=> target.price)",
         update={"price": "source.price", "loaded_at": "source.loaded_at"},
     )
@@ -163,6 +190,6 @@ def merge_product_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The opening product table after the ERP's price changes are merged into it."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
     products = latest(feeds.read("erp_products"), PRODUCT_KEY, BY_ARRIVAL)
-    warehouse.overwrite(Table.SILVER_PRODUCT_PRICES, products.drop("arrival_no"))
+    price_table(warehouse).upsert(products.drop("arrival_no"))
     merge_prices(warehouse, latest(keyed(feeds.read("erp_product_updates"), PRODUCT_KEY), PRODUCT_KEY, BY_ARRIVAL))
     return warehouse.read(Table.SILVER_PRODUCT_PRICES)

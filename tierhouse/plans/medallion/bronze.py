@@ -4,15 +4,27 @@ Landing is a file stream, whether it runs nightly or all day, so each file is la
 a job is stopped and started. Lines that do not fit the schema are kept aside with their file.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.functions.text import is_one_json_object
 from tierhouse.functions.timestamps import parse_iso
 from tierhouse.operators.profiling import stack
 from tierhouse.session import run_together
 from tierhouse.sources.feeds import Feeds
-from tierhouse.sources.files import csv_fields, file_stream, json_objects, line_stream, with_provenance
+from tierhouse.sources.files import (
+    CSV_DIALECT,
+    csv_fields,
+    file_stream,
+    files_by_header,
+    json_object,
+    line_stream,
+    read_csv_records,
+    with_provenance,
+)
 from tierhouse.sources.warehouse import LOAD_ID, Warehouse
 from tierhouse.streaming.runner import follow
 from tierhouse.tables import Table
@@ -20,6 +32,9 @@ from tierhouse.tables import Table
 CUSTOMER_CSV_HEADER = ["city", "customer_id", "customer_name"]
 PROVENANCE = ["source_file", "source_file_path"]
 
+# The type and spelling of the CRM's columns that are not text.
+_CUSTOMER_TYPES = {"customer_id": ("bigint", r"[+-]?\d+"), "enrolled_on": ("date", r"\d{4}-\d\d-\d\d")}
+
 # Fields are read as variants where Spark would otherwise accept a number as text, or lose `57.0` as an id.
 _ORDER_JSON = (
     "order_id bigint, customer_id variant, order_date variant, items array<struct<product_id variant, quantity bigint>>"
@@ -31,25 +46,45 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     fields = csv_fields("line", CUSTOMER_CSV_HEADER)
     records = lines.where(F.col("line") != ",".join(CUSTOMER_CSV_HEADER)).withColumn("fields", fields)
     id_text = F.col("fields.customer_id")
-    customer_id = F.when(id_text.rlike(r"^[+-]?\d+\z"), id_text.try_cast("bigint"))
+    customer_id = _typed(id_text, "customer_id")
     is_sound = F.col("fields.malformed").isNull() & (id_text.isNull() | customer_id.isNotNull())
     return records.select(
         customer_id.alias("customer_id"), "fields.customer_name", "fields.city", *PROVENANCE, _unless(is_sound)
     )
 
 
+def parse_customer_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Type CSV records by their `header`. `rejected_line` is set unless each column has one field that fits its type.
+
+    A header that lacks the id, or has an empty, repeated or reserved name, gets all its records rejected.
+    """
+    names = {*header} - {"", *PROVENANCE, LOAD_ID, "rejected_line"}
+    is_usable = "customer_id" in names and len(names) == len(header)
+    texts = {name: F.col("fields")[place] for place, name in enumerate(header) if is_usable}
+    is_sound = F.lit(is_usable) & F.col("malformed").isNull()
+    for name in texts.keys() & _CUSTOMER_TYPES:
+        is_sound &= texts[name].isNull() | _typed(texts[name], name).isNotNull()
+    respelled = F.to_csv(F.struct(*(F.col("fields")[place] for place in range(len(header)))), CSV_DIALECT)
+    lines = records.withColumn("line", F.coalesce("malformed", respelled))
+    return lines.select(*(_typed(text, name).alias(name) for name, text in texts.items()), *PROVENANCE, _unless(is_sound))
+
+
+def _typed(text: Column, name: str) -> Column:
+    if name not in _CUSTOMER_TYPES:
+        return text
+    data_type, spelling = _CUSTOMER_TYPES[name]
+    return F.when(text.rlike(rf"^{spelling}\z"), text.try_cast(data_type))
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Type the shop's JSON lines. `rejected_line` is set unless the line is one object of the expected types."""
-    parsed = lines.withColumn("parsed", json_objects("line", _ORDER_JSON))
-    records = parsed.withColumn("order", F.get("parsed.objects", 0))
+    records = lines.withColumn("order", json_object("line", _ORDER_JSON))
     written_id = F.col("order.customer_id")
     exact_id = written_id.try_cast("decimal(38,18)")
     customer_id = F.when(exact_id % 1 == 0, exact_id.try_cast("bigint"))
     is_sound = (
-        F.col("parsed.malformed").isNull()
-        & F.col("parsed.complete")
-        & (F.size("parsed.objects") == 1)
-        & F.col("order").isNotNull()
+        is_one_json_object("line")
+        & F.col("order.malformed").isNull()
         & (_is_json(written_id, "VOID") | (_is_json(written_id, "BIGINT|DECIMAL") & customer_id.isNotNull()))
         & _is_json(F.col("order.order_date"), "VOID|STRING")
         & F.coalesce(F.forall("order.items", lambda item: _is_json(item.product_id, "VOID|STRING")), F.lit(True))
@@ -73,16 +108,38 @@ def _unless(is_sound: Column) -> Column:
     return F.when(is_sound, None).otherwise(F.col("line")).alias("rejected_line")
 
 
-def land_customers(warehouse: Warehouse, path: str, every: str | None = None) -> StreamingQuery:
-    """Start landing the CRM's CSV file or folder in `bronze_customers`."""
-    records = parse_customer_lines(line_stream(warehouse.spark, path))
-    return _land_checked(warehouse, records, path, Table.BRONZE_CUSTOMERS, Table.REJECTED_CUSTOMER_RECORDS, every)
+def land_customers(warehouse: Warehouse, path: str, every: str | None = None, by_header: bool = False) -> StreamingQuery:
+    """Start landing the CRM's CSV file or folder in `bronze_customers`.
+
+    Files in the usual layout are read line by line, so a huge one is split over tasks and a stray quote spoils only
+    its line. A file whose header names the id in another layout is read by that header: its records may span lines,
+    and its new columns are added to the table. With `by_header`, every file is read that way.
+    """
+
+    def parse(lines: DataFrame) -> DataFrame:
+        layouts = {
+            header: files
+            for header, files in files_by_header(lines).items()
+            if by_header or ("customer_id" in header and list(header) != CUSTOMER_CSV_HEADER)
+        }
+        usual = lines.where(~F.col("source_file_path").isin([file for files in layouts.values() for file in files]))
+        others = (
+            parse_customer_records(read_csv_records(lines.sparkSession, files, len(header), path), header)
+            for header, files in layouts.items()
+        )
+        return stack([parse_customer_lines(lines.limit(0) if by_header else usual), *others])
+
+    stream = line_stream(warehouse.spark, path)
+    table = Table.BRONZE_CUSTOMERS
+    store = _checked_store(warehouse, parse_customer_lines(stream), table, Table.REJECTED_CUSTOMER_RECORDS)
+    return follow(warehouse, table, stream, lambda lines, load_id: store(parse(lines), load_id), every, path)
 
 
 def land_orders(warehouse: Warehouse, path: str, every: str | None = None) -> StreamingQuery:
     """Start landing the shop's JSON-lines file or folder in `bronze_orders`."""
     records = parse_order_lines(line_stream(warehouse.spark, path))
-    return _land_checked(warehouse, records, path, Table.BRONZE_ORDERS, Table.REJECTED_ORDER_RECORDS, every)
+    store = _checked_store(warehouse, records, Table.BRONZE_ORDERS, Table.REJECTED_ORDER_RECORDS)
+    return follow(warehouse, Table.BRONZE_ORDERS, records, store, every, path)
 
 
 def land_products(warehouse: Warehouse, path: str, every: str | None = None) -> StreamingQuery:
@@ -94,9 +151,9 @@ def land_products(warehouse: Warehouse, path: str, every: str | None = None) ->
     return follow(warehouse, table, records, lambda rows, load: warehouse.append_once(table, rows, load), every, path)
 
 
-def _land_checked(
-    warehouse: Warehouse, records: DataFrame, path: str, table: str, rejects: str, every: str | None
-) -> StreamingQuery:
+def _checked_store(warehouse: Warehouse, records: DataFrame, table: str, rejects: str) -> Callable[..., None]:
+    """Create the tables for accepted and rejected `records`, and return the function that stores a batch of them."""
+
     def accepted(rows: DataFrame) -> DataFrame:
         return rows.where("rejected_line IS NULL").drop("rejected_line")
 
@@ -113,7 +170,7 @@ def _land_checked(
 
     warehouse.create(table, accepted(records).schema, partition_by=LOAD_ID)
     warehouse.create(rejects, rejected(records).schema, partition_by=LOAD_ID)
-    return follow(warehouse, table, records, store, every, path)
+    return store
 
 
 def delivery_counts(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from tierhouse.operators.profiling import stack
 from tierhouse.session import run_together, scratch_path
 from tierhouse.sources.feeds import CUSTOMER_COLUMNS, ITEMS_COLUMN, ORDER_COLUMNS, PRODUCT_COLUMNS, Feeds
-from tierhouse.sources.files import complete_folders, mark_complete, read_files, write_files
+from tierhouse.sources.files import complete_folders, mark_complete, write_files
+from tierhouse.sources.warehouse import Warehouse
+from tierhouse.tables import Table
 
 CUSTOMER_FILES, PRODUCT_FILES, ORDER_FILES = "customers.csv", "products.parquet", "orders.json"
 
@@ -20,6 +22,7 @@ _EXPORTS = {
     "parquet": ("erp_products", PRODUCT_FILES, PRODUCT_COLUMNS),
     "json": ("shop_orders", ORDER_FILES, ORDER_COLUMNS),
 }
+_PUBLISHED_AS = {"csv": Table.EXPORT_CUSTOMERS, "parquet": Table.EXPORT_PRODUCTS, "json": Table.EXPORT_ORDERS}
 
 
 def export_sources(feeds: Feeds, target: str) -> str:
@@ -33,13 +36,25 @@ def export_sources(feeds: Feeds, target: str) -> str:
 
     def export(file_format: str) -> None:
         feed, name, columns = _EXPORTS[file_format]
-        write_files(feeds.read(feed).to(StructType.fromDDL(columns)), f"{folder}/{name}", file_format)
+        write_files(feeds.read(feed).to(StructType.fromDDL(columns)), _parts(folder, name), file_format)
 
     run_together(feeds.spark, *(partial(export, file_format) for file_format in _EXPORTS))
     mark_complete(feeds.spark, folder)
     return folder
 
 
+def _parts(export: str, name: str) -> str:
+    """A source's files lie in a folder that gives them the export's name as `source_file`, which sorts by time."""
+    return f"{export}/{name}/source_file={export.rpartition('/')[2]}"
+
+
+def publish_export(warehouse: Warehouse, target: str) -> None:
+    """Let `export_customers`, `export_products` and `export_orders` show the current export, in place of the last."""
+    folder = current_export(warehouse.spark, target)
+    for file_format, (_, name, columns) in _EXPORTS.items():
+        warehouse.point_at(_PUBLISHED_AS[file_format], _parts(folder, name), file_format, columns)
+
+
 def current_export(spark: SparkSession, target: str) -> str:
     """The folder of the newest complete export in `target`."""
     exports = complete_folders(spark, target)
@@ -50,11 +65,9 @@ def current_export(spark: SparkSession, target: str) -> str:
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
     """All rows of the current export, marked by `file_format`; columns that a source lacks are null."""
-    folder = current_export(spark, target)
-    rows = stack(
-        read_files(spark, f"{folder}/{name}", file_format, columns).withColumn("file_format", F.lit(file_format))
-        for file_format, (_, name, columns) in _EXPORTS.items()
-    )
+    published = Warehouse.scratch(spark)
+    publish_export(published, target)
+    rows = stack(published.read(table).withColumn("file_format", F.lit(name)) for name, table in _PUBLISHED_AS.items())
     layout = f"{CUSTOMER_COLUMNS}, {PRODUCT_COLUMNS}, order_id bigint, order_date string, {ITEMS_COLUMN}"
     return rows.to(StructType.fromDDL(f"file_format string, {layout}"))
 

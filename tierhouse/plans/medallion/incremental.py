@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import Moment
-from tierhouse.operators.joins import known, newer, with_match
+from tierhouse.operators.joins import known, with_match
 from tierhouse.plans.medallion.silver import FACT_COLUMNS, kept_orders, order_lines
 from tierhouse.plans.model import CUSTOMER_DETAILS, CUSTOMER_KEY, ORDER_KEY, ORDER_KEY_COLUMNS, PRODUCT_KEY, keyed
 from tierhouse.sources.deliveries import load_pending
 from tierhouse.sources.feeds import CUSTOMER_COLUMNS, LANDING_COLUMNS, PRECEDENCE, PRECEDENCE_COLUMNS, Feeds
 from tierhouse.sources.upserts import UpsertTable
-from tierhouse.sources.warehouse import LOAD_ID, Warehouse
+from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
 
 
@@ -22,15 +22,13 @@ def live_fact(warehouse: Warehouse) -> UpsertTable:
     """
     line = f"order_item_pk string, {ORDER_KEY_COLUMNS}, product_id string, quantity bigint"
     columns = f"{line}, {LANDING_COLUMNS}, has_product boolean"
-    return UpsertTable(warehouse, Table.SILVER_FACT_SALES_LIVE, columns, ORDER_KEY, shown="has_product")
+    return UpsertTable(warehouse, Table.SILVER_FACT_SALES_LIVE, columns, ORDER_KEY, "has_product", version="arrival_no")
 
 
 def upsert_orders(fact: UpsertTable, orders: DataFrame, products: DataFrame) -> None:
-    """Merge order records, in any order of arrival. One that beats the stored record replaces all its lines."""
-    batch = kept_orders(orders)
-    with fact.stored_rows(batch, ["arrival_no"]) as stored:
-        lines = order_lines(newer(batch, stored, ORDER_KEY, "arrival_no"), keep_empty=True)
-        fact.replace(stored, with_match(lines, products, PRODUCT_KEY, "has_product"))
+    """Merge order records, in any order of arrival, without reading the table. An order's last record gives its lines."""
+    lines = order_lines(kept_orders(orders), keep_empty=True)
+    fact.upsert(with_match(lines, products, PRODUCT_KEY, "has_product"))
 
 
 def load_fact(warehouse: Warehouse, orders: DataFrame, products: DataFrame, through: Moment | None = None) -> None:
@@ -43,8 +41,7 @@ def admit_late_products(warehouse: Warehouse, products: DataFrame) -> None:
     """Show the fact's lines that were loaded before their product was among `products`. No order is read again."""
     fact = live_fact(warehouse)
     orders = known(fact.hidden(), products, PRODUCT_KEY).select(*ORDER_KEY).distinct()
-    with fact.stored_rows(orders) as stored:
-        fact.replace(stored, with_match(stored.drop("has_product", LOAD_ID), products, PRODUCT_KEY, "has_product"))
+    fact.revise(orders, lambda stored: with_match(stored.drop("has_product"), products, PRODUCT_KEY, "has_product"))
 
 
 def load_inferred_customers(

@@ -18,22 +18,25 @@ from tierhouse.plans.medallion.silver import (
 from tierhouse.plans.model import CUSTOMER_DETAILS, PRODUCT_DETAILS
 from tierhouse.plans.quality.sources import business_key_profile
 from tierhouse.session import run_together
+from tierhouse.sources.files import is_complete
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
-def run_medallion(warehouse: Warehouse, source_folder: str) -> DataFrame:
+def run_medallion(warehouse: Warehouse, source_folder: str, by_header: bool = False) -> DataFrame:
     """Land new files in bronze, report duplicate ids, rebuild silver, and return the serving view.
 
     `source_folder` holds `customers.csv`, `products.parquet` and `orders.json`, each a file or a folder of files.
     Files that an earlier run has landed are skipped, so after a stop the job is simply started again.
+    See `land_customers` for `by_header`, which always holds for a folder that `export_sources` wrote.
     """
-    spark = warehouse.spark
+    spark, customer_files = warehouse.spark, f"{source_folder}/{CUSTOMER_FILES}"
+    by_header = by_header or is_complete(spark, source_folder)
     run_together(
         spark,
-        lambda: land_customers(warehouse, f"{source_folder}/{CUSTOMER_FILES}").awaitTermination(),
+        lambda: land_customers(warehouse, customer_files, by_header=by_header).awaitTermination(),
         lambda: land_products(warehouse, f"{source_folder}/{PRODUCT_FILES}").awaitTermination(),
         lambda: land_orders(warehouse, f"{source_folder}/{ORDER_FILES}").awaitTermination(),
     )

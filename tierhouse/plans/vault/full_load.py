@@ -24,6 +24,7 @@ from tierhouse.plans.model import (
 )
 from tierhouse.plans.vault.model import CRM, CUSTOMER, ERP, ORDER_LINE, PRODUCT, WEB_SHOP
 from tierhouse.session import cached, run_together
+from tierhouse.sources.deliveries import mark_loaded
 from tierhouse.sources.feeds import CUSTOMER_COLUMNS, Feeds
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
@@ -100,12 +101,17 @@ def backfill_hash_diff(warehouse: Warehouse) -> None:
         warehouse.update(table, {"hash_diff": F.coalesce("hash_diff", hash_diff(*CUSTOMER_DETAILS))})
 
 
-def add_customer_batch(warehouse: Warehouse, customers: DataFrame, load_time: Moment) -> None:
-    """Append the states in `customers` that the customer satellite has never held. Old rows are not rewritten."""
+def add_customer_states(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Append those satellite rows whose state the customer satellite has never held. Old rows are not rewritten."""
     table = Table.SAT_CUSTOMER_DETAILS
     backfill_hash_diff(warehouse)
-    with cached(customer_batch_rows(customers, load_time)) as batch:
-        warehouse.append(table, unseen_states(warehouse.read(table), batch, CUSTOMER.hash_column))
+    with cached(rows):
+        warehouse.append(table, unseen_states(warehouse.recover(table), rows, CUSTOMER.hash_column))
+
+
+def add_customer_batch(warehouse: Warehouse, customers: DataFrame, load_time: Moment) -> None:
+    """Add a batch with one row per customer to the customer satellite, insert-only."""
+    add_customer_states(warehouse, customer_batch_rows(customers, load_time))
 
 
 def correct_customers(warehouse: Warehouse, corrections: Sequence[tuple], load_time: Moment) -> None:
@@ -125,6 +131,7 @@ def run_vault_load(
         load_snapshot(warehouse, table, sources, load_time)
         if table is Table.SAT_CUSTOMER_DETAILS:
             add_customer_batch(warehouse, batch, batch_time)
+            mark_loaded(warehouse, table, batch_time)
 
     run_together(warehouse.spark, *(partial(load, table) for table in SNAPSHOT_OF))
 

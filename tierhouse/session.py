@@ -1,8 +1,10 @@
 """Session settings, the shared scratch folder, and helpers that reuse or overlap work."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -48,6 +50,19 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before Spark merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -61,7 +76,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tierhouse-"))
+        own_folder = tempfile.mkdtemp(prefix="tierhouse-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
@@ -84,6 +101,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Filling the cache first gives joins the batch's true size, so a small batch is broadcast and the large
     table that it meets is not shuffled. Lost blocks are recomputed from lineage.
     """
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         rows.count()
@@ -94,6 +114,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side; return their results, or raise the first failure once all have ended."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

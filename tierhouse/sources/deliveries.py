@@ -2,18 +2,22 @@
 
 A table remembers the `loaded_at` of the last delivery merged into it. The mark moves only after the rows are
 stored, and every load leaves a table unchanged when it is repeated, so a stop at any point neither loses nor
-repeats a delivery. Deliveries must become visible whole and in the order of their `loaded_at`.
+repeats a delivery. Deliveries must become visible whole and in the order of their `loaded_at`; a load warns if the
+last one that it merged has grown since.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.timestamps import Moment, utc_time
+from tierhouse.functions.timestamps import Moment, as_utc, utc_time
 from tierhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pending:
@@ -36,14 +40,27 @@ def load_pending(
     warehouse: Warehouse, table: str, feed: DataFrame, load: Callable[[Pending], None], through: Moment | None = None
 ) -> None:
     """Hand all deliveries that `table` lacks, up to `through` if given, to one call of `load`."""
-    after = loaded_through(warehouse, table)
+    notes = warehouse.properties(table)
+    after = notes.get("loaded_through")
     if after:
-        feed = feed.where(F.col("loaded_at") > utc_time(after))
+        feed = feed.where(F.col("loaded_at") >= utc_time(after))
     if through:
         feed = feed.where(F.col("loaded_at") <= utc_time(through))
-    newest = feed.agg(F.max("loaded_at").cast("string")).first()[0]
-    if newest:
+    # One row per delivery.
+    sizes = dict(feed.groupBy("loaded_at").count().collect())
+    if after:
+        feed = feed.where(F.col("loaded_at") > utc_time(after))
+        size = sizes.pop(as_utc(after), 0)
+        if size > int(notes.get("last_delivery_rows", size)):
+            logger.warning("%s lacks rows that joined the delivery of %s after it was merged.", table, after)
+    if sizes:
+        newest = max(sizes)
         load(Pending(feed.where(F.col("loaded_at") <= utc_time(newest)), after))
-        warehouse.set_properties(table, loaded_through=newest)
+        warehouse.set_properties(table, loaded_through=str(newest), last_delivery_rows=str(sizes[newest]))
     elif not warehouse.exists(table):
         load(Pending(feed.limit(0), after))
+
+
+def mark_loaded(warehouse: Warehouse, table: str, through: Moment) -> None:
+    """Note that `table` was built with everything delivered up to `through`."""
+    warehouse.set_properties(table, loaded_through=str(as_utc(through)))

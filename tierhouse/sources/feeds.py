@@ -23,6 +23,7 @@ SCHEMAS = {
     "crm_customers": f"{CUSTOMER_COLUMNS}, {LANDING_COLUMNS}",
     "crm_customer_updates": f"{CUSTOMER_COLUMNS}, changed_at timestamp_ntz, {LANDING_COLUMNS}",
     "crm_customers_v2": f"{CUSTOMER_COLUMNS}, email string, enrolled_on date, {LANDING_COLUMNS}",
+    "crm_customer_deletions": f"customer_id bigint, reason string, deleted_at timestamp_ntz, {LANDING_COLUMNS}",
     "erp_products": f"{PRODUCT_COLUMNS}, {LANDING_COLUMNS}",
     "erp_product_updates": f"{PRODUCT_COLUMNS}, {LANDING_COLUMNS}",
     "shop_orders": f"{ORDER_COLUMNS}, {LANDING_COLUMNS}",
@@ -70,6 +71,12 @@ class Feeds:
         """The opening customer export pooled with all later changes."""
         return pool(self.read("crm_customers"), self.read("crm_customer_updates"))
 
+    def customer_events(self) -> DataFrame:
+        """`customer_records` pooled with the deletions, which outrank them and are marked `is_deletion`."""
+        deletions = self.read("crm_customer_deletions").withColumn("is_deletion", F.lit(True))
+        pooled = pool(self.read("crm_customers"), self.read("crm_customer_updates"), deletions)
+        return pooled.fillna(False, "is_deletion")
+
     def product_records(self) -> DataFrame:
         """The opening product export pooled with all later changes."""
         return pool(self.read("erp_products"), self.read("erp_product_updates"))

@@ -1,6 +1,10 @@
 """Exported files: watching a folder, telling where a row came from, and lossless CSV and JSON."""
 
+import csv
 import re
+import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +32,7 @@ STREAM_OPTIONS = {
     "maxBytesPerTrigger": 256 * 1024**3,
 }
 _COMPLETE = "_COMPLETE"
+_WILDCARDS = "*?[]{}\\"
 
 
 def write_files(rows: DataFrame, path: str, file_format: str) -> None:
@@ -41,6 +46,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     storage.createNewFile(marker)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` has been marked complete."""
+    storage, marker = _locate(spark, f"{folder}/{_COMPLETE}")
+    return storage.exists(marker)
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The folders in `parent` that are marked complete, in the order of their names."""
     storage, pattern = _locate(spark, f"{_escaped(parent)}/*/{_COMPLETE}")
@@ -56,8 +67,14 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: str | S
 def file_stream(
     spark: SparkSession, path: str, file_format: str, schema: str | StructType | None = None, **options: str | int
 ) -> DataFrame:
-    """Stream the files that appear in the folder `path`, or the one file of that name."""
+    """Stream the files that appear in the folder `path`, or the one file of that name.
+
+    A file with a wildcard character in its name makes Spark read the other files of its batch twice, so a folder that
+    holds one is refused.
+    """
     storage, location = _locate(spark, path)
+    for file in storage.globStatus(_locate(spark, f"{_escaped(path)}/*[{_escaped(_WILDCARDS)}]*")[1]) or []:
+        raise ValueError(f"Rename {file.getPath()}: names must not contain any of {_WILDCARDS}")
     if storage.isFile(location):
         # The file source takes a folder or a pattern, so a file is named by a pattern that matches only it.
         path = f"{_escaped(path[:-1])}[{path[-1]}]"
@@ -66,8 +83,9 @@ def file_stream(
 
 
 def line_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """Stream the non-blank lines of text files as `line`, with their provenance."""
+    """Stream the non-blank lines of text files as `line`, with their provenance and the `split_start` they follow."""
     lines = with_provenance(file_stream(spark, path, "text", lineSep="\n", **options))
+    lines = lines.withColumn("split_start", F.col("_metadata.file_block_start"))
     return lines.where(F.col("value").rlike(r"\S")).withColumn("line", F.rtrim("value", F.lit("\r"))).drop("value")
 
 
@@ -86,15 +104,65 @@ def csv_fields(line: str, names: list[str]) -> Column:
     return F.from_csv(line, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"})
 
 
-def json_objects(line: str, fields: str) -> Column:
-    """Parse a line into a struct of `objects`, a list, and `malformed`, which is set if syntax or types are wrong.
+def json_object(line: str, fields: str) -> Column:
+    """Parse a line into a struct of `fields`, plus `malformed`, which is set if syntax or types are wrong."""
+    return F.from_json(line, f"{fields}, malformed string", {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"})
+
+
+def files_by_header(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """The files of a batch of `line_stream`, by the column names in their first line.
 
-    Spark stops reading after the first JSON value. Parsing the line inside a list that a field `complete` follows
-    makes it read to the end, so a sound line is one that is complete and gives exactly one object.
+    Names are put in lower case, with `_` for anything but letters and digits. One row per file is collected.
     """
-    wrapped = F.concat(F.lit('{"objects":['), line, F.lit('],"complete":true}'))
-    schema = f"objects array<struct<{fields}>>, complete boolean, malformed string"
-    return F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"})
+    in_file = F.struct("split_start", F.monotonically_increasing_id()).alias("in_file")
+    firsts = lines.select("*", in_file).groupBy("source_file_path").agg(F.min_by("line", "in_file"))
+    files = {}
+    for path, header in sorted(firsts.collect()):
+        fields = next(csv.reader([header[: csv.field_size_limit()].replace("\r", "")]))
+        files.setdefault(tuple(re.sub(r"\W+", "_", name).strip("_").lower() for name in fields), []).append(path)
+    return files
+
+
+def read_csv_records(spark: SparkSession, files: Sequence[str], width: int, root: str) -> DataFrame:
+    """The records, which may span lines, after the headers of `files` below `root`, with their provenance.
+
+    `fields` lists a record's texts. If there are not `width` of them, `malformed` holds the record as it was written.
+    """
+    names = [f"field_{place}" for place in range(width)]
+    options = {key: value for key, value in FORMAT_OPTIONS["csv"].items() if key != "lineSep"}
+    storage, location = _locate(spark, root)
+    if storage.isDirectory(location):
+        options["basePath"] = root
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "malformed"])).options(**options)
+    records = reader.csv([_escaped(unquote(file)) for file in files], columnNameOfCorruptRecord="malformed")
+    return with_provenance(records).withColumn("fields", F.array(*names)).drop(*names)
+
+
+def write_text(spark: SparkSession, path: str, text: str, drafts: str) -> None:
+    """Give a small file its new content in one step, by way of the folder `drafts`."""
+    storage, target = _locate_unchecked(spark, path)
+    _, draft = _locate(spark, f"{drafts}/{uuid.uuid4().hex}")
+    stream = storage.create(draft)
+    stream.write(text.encode())
+    stream.close()
+    storage.mkdirs(target.getParent())
+    if not storage.rename(draft, target):
+        # Some file systems rename onto an existing file only when they are told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf()).rename(draft, target, replacing)
+
+
+def read_texts(spark: SparkSession, parent: str, name: str) -> dict[str, str]:
+    """The content of the small file `name` in each folder of `parent` that has one, the oldest first."""
+    storage, pattern = _locate_unchecked(spark, f"{_escaped(parent)}/*/{name}")
+    texts = {}
+    for file in sorted(storage.globStatus(pattern) or [], key=lambda status: status.getModificationTime()):
+        stream = storage.open(file.getPath())
+        texts[file.getPath().getParent().getName()] = stream.readAllBytes().decode()
+        stream.close()
+    return texts
 
 
 def canonical_path(spark: SparkSession, path: str) -> str:
@@ -105,10 +173,16 @@ def canonical_path(spark: SparkSession, path: str) -> str:
 
 def _escaped(path: str) -> str:
     """The file pattern that matches only `path`."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(f"[{re.escape(_WILDCARDS)}]", r"\\\g<0>", path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _locate_unchecked(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Like `_locate`, but without the local file system's checksum files, which cannot be renamed in the same step."""
+    storage, location = _locate(spark, path)
+    return storage.getRawFileSystem() if storage.getUri().getScheme() == "file" else storage, location

@@ -1,8 +1,8 @@
 """Tables whose rows are replaced key by key, writing and shuffling only as much as a batch changes.
 
 Late orders and edits fall all over a large table, so rewriting the files or partitions that a batch touches would
-rewrite nearly all of them. Instead, a batch is appended as one load, which shows whole or not at all, and each of
-its rows notes the last load that held its key. Readers use a view that hides the replaced rows.
+rewrite nearly all of them. Instead, a batch is appended as one load, which shows whole or not at all. Readers use a
+view that shows each key's newest rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.operators.joins import attach, touched, untouched
-from tierhouse.operators.keys import ROW_KEY, packed, under_keys_of, unpacked
+from tierhouse.operators.joins import untouched
+from tierhouse.operators.keys import ROW_KEY, key_ranges, packed, unpacked
+from tierhouse.operators.merge import changed_groups
 from tierhouse.session import cached
-from tierhouse.sources.warehouse import LOAD_ID, Warehouse
+from tierhouse.sources.warehouse import LOAD_ID, Warehouse, identifier
 
 # A table with more loads than this has its small ones compacted.
 LOADS_BETWEEN_COMPACTIONS = 64
@@ -29,72 +30,96 @@ def storage_of(name: str) -> str:
 class UpsertTable:
     """The view `name` and its table of loads, both created if they do not exist.
 
-    The table is bucketed by key, so that neither a load nor the view has to shuffle it.
+    The table is bucketed and sorted by key, so neither a load nor the view shuffles it, and a lookup skips the
+    stretches of its files in which the batch has no key.
 
     Args:
-        keys: the rows that agree in these columns, nulls included, are replaced together. They must be few.
+        keys: the columns by which rows are looked up. Null equals null.
         shown: an SQL condition for the view. Rows that fail it serve only the loads that follow.
+        parts: further columns. Rows that agree in keys and parts are a group, and are replaced together.
+        version: a column whose greatest value decides which load of a group stands. Otherwise the last one does.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str, keys: Sequence[str], shown: str = "true"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: str | StructType,
+        keys: Sequence[str],
+        shown: str = "true",
+        parts: Sequence[str] = (),
+        version: str | None = None,
+    ):
         self.warehouse = warehouse
         self.name = name
         self.storage = storage_of(name)
-        self.columns = StructType.fromDDL(columns)
+        self.columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self.keys = keys
         self.shown = shown
+        self.group = [*keys, *parts]
+        newest_first = ", ".join(f"{column} DESC" for column in (version, LOAD_ID) if column)
+        self._age = f"rank() OVER (PARTITION BY {', '.join([ROW_KEY, *parts])} ORDER BY {newest_first}) AS _age"
 
         layout = StructType([field for field in self.columns if field.name not in keys])
-        layout.add(ROW_KEY, StructType([self.columns[key] for key in keys])).add("replaces", "string")
+        layout.add(ROW_KEY, StructType([self.columns[key] for key in keys]))
         warehouse.create(self.storage, layout, partition_by=LOAD_ID, bucket_by=ROW_KEY)
         if not warehouse.exists(name):
-            self._define_view(self._loads())
+            self._define_view(len(self._loads()))
 
     def read(self) -> DataFrame:
         """The rows that the view shows."""
-        return self.warehouse.spark.sql(self._standing_rows(self._loads())).where(self.shown)
+        return self.warehouse.read(self.name)
 
     def hidden(self) -> DataFrame:
-        """The standing rows that the view does not show."""
-        return self.warehouse.spark.sql(self._standing_rows(self._loads())).where(f"({self.shown}) IS NOT TRUE")
+        """The stored rows that fail `shown`, replaced or not."""
+        return unpacked(self.warehouse.read(self.storage)).where(f"NOT ({self.shown})")
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
         return not self._loads()
 
-    @contextmanager
-    def stored_rows(self, batch: DataFrame, columns: Sequence[str] | None = None) -> Iterator[DataFrame]:
-        """Look up the standing rows, shown or not, of the keys in `batch`: their keys and `columns`, by default all.
+    def look_up(self, batch: DataFrame, condition: str | None = None) -> DataFrame:
+        """The standing rows, shown or not, of the keys in `batch`, which should be cached.
 
-        The table is scanned once. Both its matching rows and `batch` stay cached for the block.
+        Args:
+            condition: SQL that a row, as `stored`, must meet with a row of its key in `batch`.
         """
-        stored = self.warehouse.read(self.storage)
-        stored = stored.drop("replaces") if columns is None else stored.select(ROW_KEY, *columns, LOAD_ID)
+        ranges = key_ranges(batch, self.keys[0], f"{ROW_KEY}.{self.keys[0]}")
+        wanted = packed(batch, self.keys)
+        rows = self._standing(self.warehouse.read(self.storage).where(ranges).join(wanted, ROW_KEY, "left_semi"))
+        if condition:
+            meets = F.expr(f"stored.{ROW_KEY} = batch.{ROW_KEY} AND ({condition})")
+            rows = rows.alias("stored").join(wanted.alias("batch"), meets, "left_semi")
+        return unpacked(rows).select(*map(identifier, self.columns.names))
+
+    @contextmanager
+    def stored_rows(self, batch: DataFrame, columns: Sequence[str] | None = None) -> Iterator[DataFrame]:
+        """Cache `batch` and what `look_up` finds for it, for the block: the keys and `columns`, by default all."""
+        chosen = ["*"] if columns is None else [*self.keys, *columns]
         if self.is_empty():
             # Spark plans no join against a side that is known to be empty, so a first load is a plain build.
-            yield unpacked(stored).limit(0)
+            yield self.read().select(*chosen).limit(0)
             return
-        with cached(batch), cached(under_keys_of(stored, batch, self.keys)) as matching:
-            last_loads = matching.groupBy(*self.keys).agg(F.max(LOAD_ID).alias(LOAD_ID))
-            yield touched(matching, last_loads, [*self.keys, LOAD_ID])
+        with cached(batch), cached(self.look_up(batch).select(*chosen)) as stored:
+            yield stored
 
-    def replace(self, stored: DataFrame, rows: DataFrame) -> None:
-        """In one step, make `rows` the only rows of their keys. `stored` is what `stored_rows` found for them."""
-        holders = stored.select(*self.keys, F.col(LOAD_ID).alias("replaces")).distinct()
+    def upsert(self, rows: DataFrame) -> None:
+        """In one step, make `rows` the only rows of their groups, unless their version is older. Nothing is read."""
         loads = self._loads()
-        self._append(packed(attach(rows, holders, self.keys), self.keys), loads)
+        self._append(packed(rows, self.keys), loads)
         if len(loads) >= LOADS_BETWEEN_COMPACTIONS:
             self.compact(since=self._first_small_load())
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Make the batch rows the only rows of their keys."""
-        with self.stored_rows(batch, columns=[]) as stored:
-            self.replace(stored, batch)
-
     def insert_new(self, batch: DataFrame) -> None:
         """Add the batch rows whose key the table lacks, and replace nothing."""
         with self.stored_rows(batch, columns=[]) as stored:
-            self.replace(stored.limit(0), untouched(batch, stored, self.keys))
+            self.upsert(untouched(batch, stored, self.keys))
+
+    def revise(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Let `change` give the next state of the rows stored under the batch's keys, and write the groups that differ."""
+        is_first = self.is_empty()
+        with self.stored_rows(batch) as stored:
+            self.upsert(change(stored) if is_first else changed_groups(stored, change(stored), self.group))
 
     def fold(self, records: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Reduce `records` to one row per key with `combine`, and then those rows with the stored ones.
@@ -102,30 +127,30 @@ class UpsertTable:
         If `combine` takes only minima and maxima, batches may come in any order and any number of times.
         """
         batch = combine(records)
-        with self.stored_rows(batch) as stored:
-            self.replace(stored, combine(batch.unionByName(stored.drop(LOAD_ID))))
+        self.revise(batch, lambda stored: combine(batch.unionByName(stored)))
 
     def compact(self, since: str = "") -> None:
-        """Rewrite the standing rows of the loads from `since` on, by default all, as one load.
+        """Rewrite the loads from `since` on, by default all, as one load without the rows replaced among them.
 
         The new load replaces the old ones before they are dropped, so the view is right wherever this is stopped.
         """
         loads = self._loads()
         merged = [load for load in loads if load >= since]
         if len(merged) > 1:
-            rows = self.warehouse.spark.sql(self._standing_rows(loads, "*")).where(F.col(LOAD_ID).isin(merged))
-            self._append(rows.withColumn("replaces", F.col(LOAD_ID)).drop(LOAD_ID), loads)
+            self._append(self._standing(self.warehouse.read(self.storage).where(F.col(LOAD_ID).isin(merged))), loads)
             self.warehouse.drop_loads(self.storage, merged)
-            self._define_view(self._loads())
+            self._define_view(len(self._loads()))
+
+    def _standing(self, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr("*", self._age).where("_age = 1").drop("_age", LOAD_ID)
 
     def _loads(self) -> list[str]:
         return self.warehouse.partitions(self.storage)
 
     def _append(self, rows: DataFrame, loads: list[str]) -> None:
-        load = f"{int(loads[-1]) + 1 if loads else 1:010}"
         if len(loads) == 1:
-            self._define_view([*loads, load])
-        self.warehouse.append_once(self.storage, rows, load)
+            self._define_view(2)
+        self.warehouse.append_once(self.storage, rows, f"{int(loads[-1]) + 1 if loads else 1:010}")
 
     def _first_small_load(self) -> str:
         """The oldest load that is no larger than all later ones together, so a large one is seldom rewritten."""
@@ -137,21 +162,10 @@ class UpsertTable:
                 return load
         return sizes[-1][LOAD_ID]
 
-    def _define_view(self, loads: list[str]) -> None:
-        self.warehouse.create_view(self.name, f"{self._standing_rows(loads)} WHERE {self.shown}")
-
-    def _standing_rows(self, loads: list[str], columns: str | None = None) -> str:
-        """SQL for the rows that no later load replaces, by default with the declared columns."""
-        declared = ", ".join(f"{ROW_KEY}.{name}" if name in self.keys else name for name in self.columns.names)
-        storage = self.warehouse.qualified(self.storage)
-        every_row = f"SELECT {columns or declared} FROM {storage} AS earlier"
-        if len(loads) < 2:
-            return every_row
-        return f"""
-            {every_row}
-            ANTI JOIN (
-                SELECT {ROW_KEY}, max(replaces) AS replaces FROM {storage}
-                WHERE {LOAD_ID} > '{loads[0]}' AND replaces IS NOT NULL
-                GROUP BY {ROW_KEY}
-            ) AS later ON earlier.{ROW_KEY} = later.{ROW_KEY} AND earlier.{LOAD_ID} <= later.replaces
-        """
+    def _define_view(self, loads: int) -> None:
+        """A single load replaces nothing, and is shown as it is."""
+        declared = ", ".join(f"{ROW_KEY}.{name}" if name in self.keys else identifier(name) for name in self.columns.names)
+        rows = self.warehouse.qualified(self.storage)
+        if loads > 1:
+            rows = f"(SELECT *, {self._age} FROM {rows}) WHERE _age = 1"
+        self.warehouse.create_view(self.name, f"SELECT * FROM (SELECT {declared} FROM {rows}) WHERE {self.shown}")

@@ -1,11 +1,16 @@
 """Parquet tables in one catalog schema, written so that a stopped job can simply be run again.
 
 Parquet tables have no MERGE, UPDATE or transactions. A new state is therefore written to a staging table first
-and takes the old table's name only when it is complete; a stop during that hand-over is finished the next time
-the table is touched. Each table may have one writing job at a time.
+and takes the old table's name only when it is complete; a stop during that hand-over is finished by the table's
+next writer. Each table may have one writing job at a time. Readers never change anything.
+
+Without a metastore, Spark forgets its catalog when the process ends. Each table's folder therefore holds the table's
+CREATE statement, with which the next process declares it again.
 """
 
 import hashlib
+import json
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
@@ -15,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.session import scratch_path, shuffle_partitions, tune
+from tierhouse.sources.files import FORMAT_OPTIONS, read_texts, write_text
 
 # The partition column of tables that grow load by load.
 LOAD_ID = "load_id"
@@ -23,9 +29,11 @@ BUCKETS_SETTING = "spark.tierhouse.buckets"
 
 _PROPERTY_PREFIX = "tierhouse."
 _STAGED, _RETIRED = "staged__", "retired__"
+_DEFINITION, _SCHEMA_MARK = "_definition.sql", "`<schema>`."
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """A name as SQL spells it."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -33,8 +41,8 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _assignments(properties: Mapping[str, str]) -> str:
-    return ", ".join(f"{_literal(_PROPERTY_PREFIX + key)} = {_literal(value)}" for key, value in properties.items())
+def _assignments(properties: Mapping[str, str], prefix: str = _PROPERTY_PREFIX) -> str:
+    return ", ".join(f"{_literal(prefix + key)} = {_literal(value)}" for key, value in properties.items())
 
 
 def _nullable(columns: str | StructType) -> StructType:
@@ -42,101 +50,153 @@ def _nullable(columns: str | StructType) -> StructType:
 
 
 class Warehouse:
-    """The tables of `schema`, which is created, at `location` if given, when it does not exist."""
+    """The tables of `schema`. If the catalog lacks it, it is created, at `location` if given, with the tables there.
+
+    Args:
+        lasting: whether definitions are saved for later processes.
+    """
 
-    def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, schema: str, location: str | None = None, lasting: bool = True):
         self.spark = tune(spark)
         self.schema = schema
+        self._lasting = lasting
+        is_unknown = lasting and not spark.catalog.databaseExists(identifier(schema))
         placement = f"LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)} {placement}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {placement}")
+        if is_unknown:
+            self.reopen()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty schema in the shared scratch folder, for one-off builds."""
-        return cls(spark, f"tierhouse_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+        return cls(spark, unused_schema_name(), scratch_path(spark, "warehouse"), lasting=False)
+
+    def reopen(self) -> None:
+        """Declare the tables and views that earlier processes stored here. No data is read, moved or rewritten."""
+        location, listed, schema = self.location(), self.tables(), identifier(self.schema)
+        stored = read_texts(self.spark, location, _DEFINITION)
+        # Spark creates a managed table only in an empty folder, so tables start elsewhere and are then pointed home.
+        self.spark.sql(f"ALTER SCHEMA {schema} SET LOCATION {_literal(f'{location}/_empty')}")
+        try:
+            for name in stored.keys() - listed:
+                self.spark.sql(f"CREATE TABLE {self.qualified(name)} {stored[name]}")
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(f'{location}/{name}')}")
+                self._find_partitions(name)
+        finally:
+            self.spark.sql(f"ALTER SCHEMA {schema} SET LOCATION {_literal(location)}")
+        for name, statement in read_texts(self.spark, f"{location}/_views", _DEFINITION).items():
+            if statement and name not in listed:
+                for table in re.findall(f"{_SCHEMA_MARK}`([^`]+)`", statement):
+                    self._finish_hand_over(table)
+                self.spark.sql(statement.replace(_SCHEMA_MARK, f"{schema}."))
 
     # Looking things up
 
+    def location(self) -> str:
+        """The folder that holds the schema's tables."""
+        return unquote(self.spark.catalog.getDatabase(identifier(self.schema)).locationUri)
+
     def qualified(self, name: str) -> str:
         """The name to use in SQL."""
-        return f"{_identifier(self.schema)}.{_identifier(name)}"
+        return f"{identifier(self.schema)}.{identifier(name)}"
 
     def use(self) -> None:
         """Make this the session's current schema, so that SQL can name its tables without a prefix."""
-        self.spark.sql(f"USE {_identifier(self.schema)}")
+        self.spark.sql(f"USE {identifier(self.schema)}")
 
     def tables(self, pattern: str = "*") -> list[str]:
         """Names of the tables and views that match `pattern`, in which `*` stands for any text."""
-        listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.schema)} LIKE {_literal(pattern)}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.schema)} LIKE {_literal(pattern)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def views(self) -> list[str]:
         """Names of the schema's views."""
-        listed = self.spark.sql(f"SHOW VIEWS IN {_identifier(self.schema)}").collect()
+        listed = self.spark.sql(f"SHOW VIEWS IN {identifier(self.schema)}").collect()
         return sorted(row.viewName for row in listed if not row.isTemporary)
 
     def exists(self, name: str) -> bool:
         """Whether there is a table or view of this name."""
-        self._finish_hand_over(name)
-        return self._listed(name)
+        return self._holder(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""
-        self._finish_hand_over(name)
-        return self.spark.table(self.qualified(name))
+        return self.spark.table(self.qualified(self._holder(name) or name))
 
     def has_rows(self, name: str) -> bool:
         """Whether the table exists and is not empty."""
-        return self.exists(name) and not self.spark.table(self.qualified(name)).isEmpty()
+        return self.exists(name) and not self.read(name).isEmpty()
 
     def partitions(self, name: str) -> list[str]:
         """The values of a table's one partition column, in order, as the catalog lists them."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(self._holder(name) or name)}").collect()
         return sorted(unquote(row.partition.partition("=")[2]) for row in listed)
 
     def properties(self, name: str) -> dict[str, str]:
         """The notes that jobs keep on a table. They vanish with the table."""
-        return self._notes(name) if self.exists(name) else {}
+        holder = self._holder(name)
+        return self._notes(holder) if holder else {}
 
     def set_properties(self, name: str, **properties: str) -> None:
         """Add or change notes on a table."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({_assignments(properties)})")
+        self._finish_hand_over(name)
+        self._alter(name, f"SET TBLPROPERTIES ({_assignments(properties)})")
 
     def checkpoint_folder(self, name: str, source: str = "") -> str:
         """Where the stream from `source` into a table keeps its progress. A re-created table starts afresh."""
-        location = self.spark.catalog.getDatabase(self.schema).locationUri
         stream = hashlib.sha256(f"{self.properties(name)['identity']} {source}".encode()).hexdigest()
-        return f"{location}/_checkpoints/{name}-{stream[:16]}"
+        return f"{self.location()}/_checkpoints/{name}-{stream[:16]}"
 
     # Defining tables
 
     def create(
         self, name: str, columns: str | StructType, partition_by: str | None = None, bucket_by: str | None = None
-    ) -> None:
-        """Create an empty table unless it exists.
+    ) -> bool:
+        """Create an empty table unless it exists, and tell whether it was created.
 
         Args:
             partition_by: a further column, of text.
-            bucket_by: a column with few rows per value. Joins and groupings on it need not shuffle the table.
+            bucket_by: a column with few rows per value. Joins and groupings on it need not shuffle the table, and
+                files are sorted by it, so that a filter on it skips most of them.
         """
-        if not self.exists(name):
-            self._create(name, _nullable(columns), partition_by, self._bucketing(bucket_by))
+        self._finish_hand_over(name)
+        if self._listed(name):
+            return False
+        layout = {"partition_by": partition_by} if partition_by else {}
+        if bucket_by:
+            buckets = self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark)))
+            layout |= {"bucket_by": bucket_by, "buckets": buckets}
+        self._create(name, _nullable(columns), layout)
+        return True
 
     def add_columns(self, name: str, columns: str | StructType) -> None:
         """Add those of `columns` that the table lacks. Stored rows read them as null; no data is rewritten."""
         present = {column.lower() for column in self.read(name).columns}
         missing = StructType([field for field in _nullable(columns) if field.name.lower() not in present])
         if missing:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({missing.toDDL()})")
+            self._finish_hand_over(name)
+            self._alter(name, f"ADD COLUMNS ({missing.toDDL()})")
 
     def create_view(self, name: str, query: str) -> None:
         """Create or replace a view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        self._declare(name, f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def point_at(self, name: str, path: str, file_format: str, columns: str) -> None:
+        """Let `name` show the files in `path` from now on. The files stay their owner's, even if `name` is dropped."""
+        options = _assignments(FORMAT_OPTIONS[file_format] | {"mode": "FAILFAST"}, prefix="")
+        table, placement = self.qualified(name), f"LOCATION {_literal(path)}"
+        statement = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {file_format} OPTIONS ({options})"
+        self._declare(name, f"{statement} {placement}")
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is in use for something else.")
+        self.spark.sql(f"ALTER TABLE {table} SET {placement}")
 
     def drop(self, *names: str) -> None:
         """Drop views, and tables with their data and what a stopped write left of them. Missing ones are skipped."""
         listed, views = set(self.tables()), set(self.views())
+        declared = read_texts(self.spark, f"{self.location()}/_views", _DEFINITION) if self._lasting else {}
         for name in names:
+            if declared.get(name):
+                self._save(f"_views/{name}", "")
             for found in (_RETIRED + name, _STAGED + name, name):
                 if found in listed:
                     self.spark.sql(f"DROP {'VIEW' if found in views else 'TABLE'} {self.qualified(found)}")
@@ -148,16 +208,18 @@ class Warehouse:
 
         `bucket_by` applies if the table has yet to be created.
         """
-        self._accommodate(name, rows.schema, bucket_by=bucket_by)
+        if not self.create(name, rows.schema, bucket_by=bucket_by):
+            self.add_columns(name, rows.schema)
         self._insert(name, rows)
 
     def append_once(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Add rows as the partition `load_id`, unless that load is already there.
+        """Add rows as the partition `load_id`, unless that load is there or has been merged into another.
 
         The catalog learns of a partition only after all its files are written, so a load shows whole or not at all.
         """
-        self._accommodate(name, rows.schema, partition_by=LOAD_ID)
-        if load_id not in self.partitions(name):
+        if not self.create(name, rows.schema, partition_by=LOAD_ID):
+            self.add_columns(name, rows.schema)
+        if load_id not in self._finish_merge(name) and not self._has_load(name, load_id):
             self._insert(name, rows.withColumn(LOAD_ID, F.lit(load_id)), replace_partitions=True)
 
     def drop_loads(self, name: str, load_ids: Collection[str]) -> None:
@@ -165,22 +227,30 @@ class Warehouse:
         partitions = ", ".join(f"PARTITION ({LOAD_ID} = {_literal(load_id)})" for load_id in load_ids)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {partitions}")
 
+    def merge_loads(self, name: str, load_ids: Collection[str], rows: DataFrame, merged_id: str) -> None:
+        """Replace loads by the new one `merged_id`. The table shows both from when it is written until they are dropped."""
+        self.set_properties(name, merging=json.dumps(sorted(load_ids)), merging_into=merged_id)
+        self._insert(name, rows.withColumn(LOAD_ID, F.lit(merged_id)), replace_partitions=True)
+        self._finish_merge(name)
+
     def overwrite(self, name: str, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Replace all rows in one step. `rows` may read the table; new columns are added and old ones kept.
 
-        The table keeps its notes and buckets, unless `properties` replaces them, in the same step.
+        The table keeps its notes, partitions and buckets, unless `properties` replaces them, in the same step.
         """
-        existed = self.exists(name)
+        self._finish_hand_over(name)
+        existed = self._listed(name)
         layout = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True) if existed else rows
         if properties is None:
             properties = self._notes(name) if existed else {}
         self._drop_if_listed(_STAGED + name)
-        self._create(_STAGED + name, _nullable(layout.schema), None, properties)
+        self._create(_STAGED + name, _nullable(layout.schema), properties)
         self._insert(_STAGED + name, rows)
         if existed:
             self._rename(name, _RETIRED + name)
-        self._rename(_STAGED + name, name)
-        self._drop_if_listed(_RETIRED + name)
+            self._finish_hand_over(name)
+        else:
+            self._rename(_STAGED + name, name)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table and return it."""
@@ -189,48 +259,73 @@ class Warehouse:
 
     def update(self, name: str, assignments: Mapping[str, Column]) -> None:
         """Set columns on every row."""
-        self.overwrite(name, self.read(name).withColumns(dict(assignments)))
+        self.overwrite(name, self.recover(name).withColumns(dict(assignments)))
 
     def copy(self, source: str, name: str) -> None:
         """Make `name` an independent copy of the rows of `source`."""
         self.overwrite(name, self.read(source))
 
+    def recover(self, name: str) -> DataFrame:
+        """Finish or undo a stopped write and return the table. A writer that reads its own table starts with this."""
+        self._finish_hand_over(name)
+        self._drop_if_listed(_STAGED + name)
+        self._finish_merge(name)
+        return self.read(name)
+
     # The steps behind a write
 
     def _listed(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def _holder(self, name: str) -> str | None:
+        """Who has the table's rows: in the middle of a hand-over, the staging table."""
+        if self._listed(name):
+            return name
+        if self._listed(_RETIRED + name) and self._listed(_STAGED + name):
+            return _STAGED + name
+        return name if self._listed(name) else None
+
+    def _has_load(self, name: str, load_id: str) -> bool:
+        partition = f"PARTITION ({LOAD_ID} = {_literal(load_id)})"
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)} {partition}").collect())
+
     def _notes(self, name: str) -> dict[str, str]:
         stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
         return {key.removeprefix(_PROPERTY_PREFIX): value for key, value in stored if key.startswith(_PROPERTY_PREFIX)}
 
-    def _bucketing(self, column: str | None) -> dict[str, str]:
-        """The notes of a new table that is bucketed by `column`."""
-        if column is None:
-            return {}
-        context, buckets = self.spark.sparkContext, shuffle_partitions(self.spark)
-        if context.master.startswith("local"):
-            # On one machine, more buckets than cores only make for small files.
-            buckets = min(buckets, context.defaultParallelism)
-        return {"bucket_by": column, "buckets": self.spark.conf.get(BUCKETS_SETTING, str(buckets))}
-
-    def _create(self, name: str, columns: StructType, partition_by: str | None, notes: Mapping[str, str]) -> None:
-        layout = f"PARTITIONED BY ({_identifier(partition_by)} string)" if partition_by else ""
+    def _create(self, name: str, columns: StructType, notes: Mapping[str, str]) -> None:
+        partition_by = notes.get("partition_by")
+        columns = StructType([field for field in columns if field.name != partition_by])
+        layout = f"PARTITIONED BY ({identifier(partition_by)} string)" if partition_by else ""
         if "bucket_by" in notes:
-            layout += f" CLUSTERED BY ({_identifier(notes['bucket_by'])}) INTO {int(notes['buckets'])} BUCKETS"
+            key = identifier(notes["bucket_by"])
+            layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(notes['buckets'])} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({columns.toDDL()}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
             f"TBLPROPERTIES ({_assignments({'identity': uuid.uuid4().hex, **notes})})"
         )
+        self._save_table(name)
 
-    def _accommodate(
-        self, name: str, columns: StructType, partition_by: str | None = None, bucket_by: str | None = None
-    ) -> None:
-        if self.exists(name):
-            self.add_columns(name, columns)
-        else:
-            self._create(name, _nullable(columns), partition_by, self._bucketing(bucket_by))
+    def _alter(self, name: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} {change}")
+        self._save_table(name)
+
+    def _declare(self, name: str, statement: str) -> None:
+        """Run and save the statement of an object that has no folder of its own."""
+        self.spark.sql(statement)
+        if self._lasting:
+            self._save(f"_views/{name}", statement.replace(f"{identifier(self.schema)}.", _SCHEMA_MARK))
+
+    def _save_table(self, name: str) -> None:
+        """Save the statement from its columns on, so that it stays true when the table is renamed."""
+        if self._lasting:
+            statement = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").collect()[0][0]
+            self._save(name.lower(), statement[statement.index("(") :])
+
+    def _save(self, folder: str, definition: str) -> None:
+        location = self.location()
+        write_text(self.spark, f"{location}/{folder}/{_DEFINITION}", definition, f"{location}/_drafts")
 
     def _insert(self, name: str, rows: DataFrame, replace_partitions: bool = False) -> None:
         table, writer = self.qualified(name), rows.sparkSession
@@ -249,12 +344,38 @@ class Warehouse:
     def _finish_hand_over(self, name: str) -> None:
         if self._listed(_RETIRED + name):
             if not self._listed(name):
+                # Or else the old table would claim the new one's partitions, and take them along when it is dropped.
+                self._find_partitions(_RETIRED + name)
                 self._rename(_STAGED + name, name)
+            self._find_partitions(name)
             self._drop_if_listed(_RETIRED + name)
 
+    def _finish_merge(self, name: str) -> list[str]:
+        """Drop the loads whose merged one is complete, and return the merged loads that could be offered again."""
+        notes = self._notes(name)
+        merging, merged = (json.loads(notes.get(key, "[]")) for key in ("merging", "merged"))
+        if merging:
+            if self._has_load(name, notes["merging_into"]):
+                self.drop_loads(name, merging)
+                # A stream replays only its last batch.
+                last_of = {re.sub(r"(?<=^[0-9a-f]{16})-\d{8}$", "", load): load for load in sorted(merged + merging)}
+                merged = list(last_of.values())
+            self.set_properties(name, merging="[]", merged=json.dumps(merged))
+        return merged
+
+    def _find_partitions(self, name: str) -> None:
+        """List the partitions that the table's folder holds. A renamed table still lists them where they were."""
+        if "partition_by" in self._notes(name):
+            self.spark.sql(f"REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
+
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
 
     def _drop_if_listed(self, name: str) -> None:
         if self._listed(name):
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+
+
+def unused_schema_name() -> str:
+    """A name that no catalog knows yet."""
+    return f"tierhouse_{uuid.uuid4().hex}"

@@ -62,7 +62,7 @@ def follow_held_orders(
             concerned = _first_orders(stack([ordered, known(held.read(), arrived, CUSTOMER_KEY)]))
             with held.stored_rows(concerned, ["order_loaded_at"]) as stored:
                 matched = lookup(_first_orders(stack([concerned, stored])), arrivals.read(), CUSTOMER_KEY, "left")
-                held.replace(stored, matched.withColumn("hold_status", _hold_status()))
+                held.upsert(matched.withColumn("hold_status", _hold_status()))
 
     return follow(warehouse, held.storage, stack([ordering, arriving]), refresh, every)
 

@@ -23,20 +23,28 @@ from tierhouse.tables import Table
 
 _GROUP = ["order_day", "product_category"]
 # What a sale adds to each running sum. The counts tell a sum of nothing, which is reported as null, from one that
-# comes to zero. Revenue that is not finite could never be taken out again, so it is counted instead: NaN both ways.
+# comes to zero. Revenue is summed in decimals, so that a replaced line takes out exactly what it put in. An amount
+# too vast for those is summed apart, and one that is not finite is only counted: NaN both ways.
+_IS_VAST = "abs(revenue) >= 1e24 AND abs(revenue) < double('inf')"
 _RUNNING_SUMS = {
     "line_count": "1",
     "quantity_count": "int(quantity IS NOT NULL)",
-    "quantity_sum": "quantity",
+    "quantity_sum": "cast(quantity AS decimal(38))",
     "revenue_count": "int(revenue IS NOT NULL)",
-    "revenue_sum": "if(abs(revenue) < double('inf'), revenue, 0)",
+    "revenue_sum": "cast(if(abs(revenue) < 1e24, revenue, 0) AS decimal(38, 9))",
+    "vast_count": f"int({_IS_VAST})",
+    "vast_sum": f"if({_IS_VAST}, revenue, 0)",
     "infinite_gains": "int(revenue IN (double('inf'), double('nan')))",
     "infinite_losses": "int(revenue IN (double('-inf'), double('nan')))",
 }
+_TOTAL_REVENUE = """
+    double(round(revenue_sum, 2)) + vast_sum
+    + if(infinite_gains > 0, double('inf'), 0) - if(infinite_losses > 0, double('inf'), 0)
+"""
 _TOTAL_COLUMNS = (
     "order_day date, product_category string, line_count bigint, units_sold bigint, total_revenue double, "
-    "quantity_count bigint, quantity_sum bigint, revenue_count bigint, revenue_sum double, "
-    "infinite_gains bigint, infinite_losses bigint"
+    "quantity_count bigint, quantity_sum decimal(38), revenue_count bigint, revenue_sum decimal(38, 9), "
+    "vast_count bigint, vast_sum double, infinite_gains bigint, infinite_losses bigint"
 )
 _LINE_COLUMNS = (
     f"{ORDER_KEY_COLUMNS}, arrival_no bigint, product_category string, quantity bigint, revenue double, is_sale boolean"
@@ -60,7 +68,7 @@ def follow_daily_revenue(
             with cached(_priced_lines(winners, customers, products)) as lines:
                 # The totals go first: once the lines are replaced, a replay can no longer tell what they replaced.
                 _add_once(warehouse, load_id, added=lines, removed=touched(stored, winners, ORDER_KEY))
-                priced.replace(stored, lines)
+                priced.upsert(lines)
 
     return follow(warehouse, Table.GOLD_DAILY_REVENUE, orders, refresh, every)
 
@@ -79,8 +87,8 @@ def _priced_lines(orders: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
-def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    terms = ((sign * F.expr(term)).alias(name) for name, term in _RUNNING_SUMS.items())
+def _contributions(lines: DataFrame, sign: str) -> DataFrame:
+    terms = (F.expr(f"{sign}({term})").alias(name) for name, term in _RUNNING_SUMS.items())
     return lines.where("is_sale").select(day_of("order_date").alias("order_day"), "product_category", *terms)
 
 
@@ -90,13 +98,13 @@ def _add_once(warehouse: Warehouse, load_id: str, added: DataFrame, removed: Dat
     notes = warehouse.properties(table)
     if notes.get("last_load") == load_id:
         return
-    terms = stack([warehouse.read(table), _contributions(added, 1), _contributions(removed, -1)])
+    terms = stack([warehouse.read(table), _contributions(added, "+"), _contributions(removed, "-")])
     sums = terms.groupBy(*_GROUP).agg(*(F.sum(column).alias(column) for column in _RUNNING_SUMS))
-    infinite = F.expr("if(infinite_gains > 0, double('inf'), 0) - if(infinite_losses > 0, double('inf'), 0)")
-    totals = sums.where("line_count > 0").withColumns(
+    standing = sums.where("line_count > 0").withColumn("vast_sum", F.expr("if(vast_count > 0, vast_sum, 0)"))
+    totals = standing.withColumns(
         {
-            "units_sold": F.when(F.col("quantity_count") > 0, F.col("quantity_sum")),
-            "total_revenue": F.when(F.col("revenue_count") > 0, F.round("revenue_sum", 2) + infinite),
+            "units_sold": F.when(F.col("quantity_count") > 0, F.col("quantity_sum").try_cast("bigint")),
+            "total_revenue": F.when(F.col("revenue_count") > 0, F.expr(_TOTAL_REVENUE)),
         }
     )
     warehouse.overwrite(table, totals, properties={**notes, "last_load": load_id})

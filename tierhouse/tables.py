@@ -8,6 +8,10 @@ SALES_VIEW = "v_serving_sales_performance"
 class Table(StrEnum):
     """A stored table; its name in the catalog is the member's name in lower case."""
 
+    EXPORT_CUSTOMERS = auto()
+    EXPORT_PRODUCTS = auto()
+    EXPORT_ORDERS = auto()
+
     BRONZE_CUSTOMERS = auto()
     BRONZE_PRODUCTS = auto()
     BRONZE_ORDERS = auto()
@@ -31,8 +35,10 @@ class Table(StrEnum):
     SILVER_DIM_CUSTOMERS_TYPE1 = auto()
     SILVER_DIM_CUSTOMERS_TYPE2 = auto()
     SILVER_DIM_CUSTOMERS_TYPE3 = auto()
+    SILVER_CUSTOMER_BATCHES = auto()
     SILVER_CUSTOMER_CITIES = auto()
     SILVER_CUSTOMER_HISTORY = auto()
+    SILVER_CUSTOMER_LIFECYCLE = auto()
     SILVER_PRODUCT_HISTORY = auto()
     SILVER_CUSTOMER_EDITS = auto()
     SILVER_CUSTOMER_EDIT_HISTORY = auto()
@@ -48,7 +54,9 @@ class Table(StrEnum):
     SAT_CUSTOMER_DETAILS = auto()
     SAT_PRODUCT_DETAILS = auto()
     SAT_LINK_ORDER_DETAILS = auto()
+    HUB_CUSTOMER_LIVE = auto()
     HUB_PRODUCT_LIVE = auto()
+    LINK_ORDER_LIVE = auto()
     SAT_CUSTOMER_HISTORY = auto()
     SAT_PRODUCT_HISTORY = auto()
     SAT_LINK_ORDER_HISTORY = auto()
