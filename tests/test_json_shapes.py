@@ -39,7 +39,8 @@ def walked(text):
 
 
 def fields_of(spark, documents):
-    return json_fields(spark.createDataFrame([(text, "f") for text in documents], "line string, file string"), "line", "file")
+    lines = spark.createDataFrame([(text, "f") for text in documents], "line string, file string")
+    return json_fields(lines, "line", "file")
 
 
 def test_every_value_is_counted_as_a_recursive_walk_counts_it(spark):

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_holds, night
 from tierhouse import Feeds, Table, Warehouse
+from tierhouse.functions.hashing import row_hash
 from tierhouse.operators.dedupe import latest
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.keys import under_keys_of
 from tierhouse.operators.vault import current_rows
+from tierhouse.plans.history.merges import COPIES, STORED_COPIES, copy_dimension, merge_customers, merged_copy
 from tierhouse.plans.medallion.incremental import live_fact, load_fact
 from tierhouse.plans.medallion.silver import fact_from_feeds
 from tierhouse.plans.model import OPENING_TIME, ORDER_KEY
@@ -88,6 +90,25 @@ def test_a_lookup_hands_the_ranges_of_its_keys_to_the_scan(spark, plan_of, wareh
     assert sorted(row.value for row in found.collect()) == [0, 7, 9, 90_000]
 
 
+@pytest.mark.parametrize(("scd_type", "written"), [(0, 1), (1, 2), (2, 3), (3, 2)])
+def test_two_rows_merge_without_rewriting_or_shuffling_a_large_table(spark, plan_of, warehouse, scd_type, written):
+    size = 200_000
+    customers = spark.range(size + 1).selectExpr("id AS customer_id", "'Ada' AS customer_name", "'Elmby' AS city")
+    batch = customers.where(f"customer_id IN (7, {size})").replace("Elmby", "Oakport")
+    batch, dimension = (rows.withColumn("row_hash", row_hash("city")) for rows in (batch, customers))
+    warehouse.overwrite(Table.SILVER_DIM_CUSTOMERS, dimension.where(f"customer_id < {size}"))
+    copy_dimension(warehouse, scd_type, night(0))
+    files = set(warehouse.read(STORED_COPIES[scd_type]).inputFiles())
+
+    for _ in range(2):
+        merge_customers(warehouse, scd_type, batch, night(1))
+    stored = warehouse.read(STORED_COPIES[scd_type])
+    assert files < set(stored.inputFiles()) and stored.count() == size + written
+    if scd_type:
+        assert shuffles(plan_of(merged_copy(warehouse, scd_type).look_up(batch))) == 1
+    assert shuffles(plan_of(warehouse.read(COPIES[scd_type]))) == 0
+
+
 def test_a_satellites_active_rows_are_found_without_a_shuffle(plan_of, warehouse, feeds):
     CUSTOMER_SATELLITE.load(warehouse, feeds.customer_records())
     assert shuffles(plan_of(current_rows(warehouse.read(CUSTOMER_SATELLITE.table), "customer_hash_key"))) == 0

@@ -34,15 +34,16 @@ def test_requests_may_be_split_and_repeated(spark, warehouse, awkward_folder):
 @pytest.mark.parametrize(("step", "call"), [("_rename", 1), ("_find_partitions", 1), ("_find_partitions", 2)])
 def test_after_a_stop_no_file_keeps_the_name_and_the_history_goes_on(spark, warehouse, step, call):
     rows = [(1, "Ada Lund", "Elmby"), (2, "Ben", "Elmby"), (1, "Ada Lund", "Oakport"), (1, "Ada Back", "Ashford")]
-    records = pool(spark.createDataFrame([(*row, day, night(day)) for day, row in enumerate(rows)], SCHEMAS["crm_customers"]))
+    landed = [(*row, day, night(day)) for day, row in enumerate(rows)]
+    records = pool(spark.createDataFrame(landed, SCHEMAS["crm_customers"]))
     requests = spark.createDataFrame([(1, night(2))], "customer_id bigint, loaded_at timestamp_ntz")
     for day in (1, 2):
         CUSTOMER_HISTORY.load(warehouse, records, through=night(day))
     with stopping_before(step, call):
         erase_customers(warehouse, requests)
     erase_customers(warehouse, requests)
-    names = {name for file in stored_files(warehouse) for name in pq.ParquetFile(file).read()["customer_name"].to_pylist()}
-    assert names == {None, "Ben"}
+    on_disk = [pq.ParquetFile(file).read() for file in stored_files(warehouse)]
+    assert {name for file in on_disk for name in file["customer_name"].to_pylist()} == {None, "Ben"}
 
     CUSTOMER_HISTORY.load(warehouse, records)
     assert_same_rows(

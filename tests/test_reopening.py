@@ -32,11 +32,11 @@ def test_a_stopped_stream_is_resumed_by_another_process(spark, tmp_path):
     write_feeds(tmp_path / "feeds", {"crm_customer_updates": updates[80:]}, part=2)
 
     command = ["stream", "customers", "--schema", first.schema, "--location", first.location(), "--feeds", folder]
-    environment = {
+    environment = os.environ | {
         "PYTHONPATH": str(Path(__file__).parents[1]),
         "PYSPARK_SUBMIT_ARGS": "--conf spark.sql.shuffle.partitions=2 pyspark-shell",
     }
-    subprocess.run([sys.executable, "-m", "tierhouse", *command], cwd=tmp_path, env=os.environ | environment, check=True)
+    subprocess.run([sys.executable, "-m", "tierhouse", *command], cwd=tmp_path, env=environment, check=True)
     customers = reopened(spark, tmp_path).read(Table.SILVER_DIM_CUSTOMERS_LIVE)
     assert_holds(customers, folder, "stream_scd1_customers")
 

@@ -30,7 +30,7 @@ def shop(tmp_path):
         return pa.Table.from_pylist(records, schemas[name])
 
     def written(orders, products=(*PRODUCTS, UNPRICED), updates=()):
-        rows = {"shop_orders": orders, "crm_customers": CUSTOMERS, "erp_products": products, "crm_customer_updates": updates}
+        rows = dict(shop_orders=orders, crm_customers=CUSTOMERS, erp_products=products, crm_customer_updates=updates)
         return write_feeds(tmp_path, {name: feed(name, records) for name, records in rows.items()})
 
     return written
@@ -90,9 +90,9 @@ def test_ties_among_best_sellers_go_by_code_point_and_the_sixth_is_cut(spark, sh
     products = [(product, f" {product}", None, None) for product in "abBcdef"]
     items = [("a", 5), ("B", 5), ("b", 9), ("b", -3), ("c", 0), ("d", -1), ("e", -1), ("f", None)]
     orders = [(1, 1, MAY, items), (2, 1, None, [("e", 99)]), (3, 1, "2025-06-01T00:00:00Z", [("e", 1)])]
-    may = [(date(2025, 5, 1), None, *row) for row in [(1, "b", " b", 6), (2, "B", " B", 5), (3, "a", " a", 5)]]
-    may += [(date(2025, 5, 1), None, *row) for row in [(4, "c", " c", 0), (5, "d", " d", -1)]]
-    assert_same_rows(gold_top_products(spark, shop(orders, products)), [*may, (date(2025, 6, 1), None, 1, "e", " e", 1)])
+    may = [(1, "b", " b", 6), (2, "B", " B", 5), (3, "a", " a", 5), (4, "c", " c", 0), (5, "d", " d", -1)]
+    expected = [*((date(2025, 5, 1), None, *row) for row in may), (date(2025, 6, 1), None, 1, "e", " e", 1)]
+    assert_same_rows(gold_top_products(spark, shop(orders, products)), expected)
 
 
 def test_customer_value_counts_undated_sales_and_gaps_between_calendar_days(spark, shop):

@@ -1,7 +1,7 @@
 """Discovering which fields and types a set of JSON documents really holds.
 
 Spark's schema inference merges the types of a field, which hides just the drift that matters here. So documents are
-parsed as variants and walked level by level, in one scan. The few that a variant cannot state exactly are walked in
+parsed as variants and walked level by level. The few that a variant cannot state exactly are walked in
 Python: those with a repeated name, a number beyond 64 bits, or more than `_VARIANT_LEVELS` levels.
 """
 
@@ -46,7 +46,8 @@ def json_fields(documents: DataFrame, text: str, source: str) -> DataFrame:
     is_plain = _is_shallow("text") & ~F.col("text").rlike(r"[:,\[]\s*-?\d{19}") & is_one_json_object("text")
     parsed = rows.select("*", F.explode(F.array(F.when(is_plain, F.try_parse_json("text")))).alias("value"))
     unusual = parsed.where("value IS NULL").select("text", "source")
-    values = _walk_variants(parsed).unionByName(unusual.mapInArrow(_count, "path string, type string, source string, n long"))
+    counted = unusual.mapInArrow(_count, "path string, type string, source string, n long")
+    values = _walk_variants(parsed).unionByName(counted)
     return values.groupBy(F.col("path").alias("field_path"), F.col("type").alias("json_type")).agg(
         F.sum("n").alias("value_count"), F.min("source").alias("first_source")
     )

@@ -73,7 +73,7 @@ def type2(
     closes = F.col("_new_hash").isNotNull() & ~F.col("row_hash").eqNullSafe(F.col("_new_hash"))
     closed_at = utc_time(load_time)
     if trust_dates:
-        complaint = F.concat(F.lit("Back-dated load: a later version exists for the key "), F.struct(*keys).cast("string"))
+        complaint = F.concat(F.lit("Back-dated load: there is a later version of "), F.struct(*keys).cast("string"))
         closed_at = F.when(F.col("start_date") > closed_at, F.raise_error(complaint)).otherwise(closed_at)
     checked = lookup(current, delivered, keys, "left").withColumns(
         {"is_current": ~closes, "end_date": F.when(closes, closed_at).otherwise(F.col("end_date"))}

@@ -8,7 +8,8 @@ WITH states AS (
 ), versions AS (
     SELECT *, row_hash AS change_hash, first(customer_name) OVER w AS first_name, lag(city) OVER w AS previous_city,
            lead(loaded_at) OVER w AS end_date, row_number() OVER w AS step
-    FROM (FROM states QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY loaded_at))
+    FROM (FROM states
+          QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY loaded_at))
     WINDOW w AS (PARTITION BY customer_id ORDER BY loaded_at)
 ), offered AS (
     SELECT sha256(customer_id::VARCHAR) AS customer_hash_key,

@@ -71,9 +71,11 @@ def copy_dimension(warehouse: Warehouse, scd_type: int, opening_time: Moment) ->
         warehouse.create(name, rows.schema, bucket_by=CUSTOMER_KEY[0])
         warehouse.copy(Table.SILVER_DIM_CUSTOMERS, name)
         return
-    if scd_type == 3:
-        rows = rows.withColumn("previous_city", F.lit(None).cast("string"))
-    rows = scd.opened(rows, opening_time) if scd_type == 2 else rows.withColumn(MERGED_AT, F.expr("NULL::timestamp_ntz"))
+    if scd_type == 2:
+        rows = scd.opened(rows, opening_time)
+    else:
+        tracking = {MERGED_AT: "timestamp_ntz"} | ({"previous_city": "string"} if scd_type == 3 else {})
+        rows = rows.withColumns({column: F.lit(None).cast(data_type) for column, data_type in tracking.items()})
     merged_copy(warehouse, scd_type, rows.schema).upsert(rows)
 
 
@@ -173,7 +175,8 @@ def customer_change_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_table(warehouse: Warehouse) -> UpsertTable:
     """The products, each with its price and the time when that was delivered."""
-    return UpsertTable(warehouse, Table.SILVER_PRODUCT_PRICES, f"{PRODUCT_COLUMNS}, loaded_at timestamp_ntz", PRODUCT_KEY)
+    columns = f"{PRODUCT_COLUMNS}, loaded_at timestamp_ntz"
+    return UpsertTable(warehouse, Table.SILVER_PRODUCT_PRICES, columns, PRODUCT_KEY)
 
 
 def merge_prices(warehouse: Warehouse, batch: DataFrame) -> None:

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 from tierhouse.functions.hashing import row_hash
 from tierhouse.functions.timestamps import Moment, as_utc, utc_time
 from tierhouse.operators import scd
-from tierhouse.operators.dedupe import earliest, latest
+from tierhouse.operators.dedupe import earliest
 from tierhouse.operators.history import extend_history, last_changes_of
 from tierhouse.operators.profiling import stack
 from tierhouse.operators.vault import satellite_snapshot
 from tierhouse.plans.history.merges import COPIES, MERGED_AT, STORED_COPIES, copy_dimension, merged_copy
 from tierhouse.plans.medallion.silver import customer_dimension
-from tierhouse.plans.model import BY_ARRIVAL, CUSTOMER_DETAILS, CUSTOMER_KEY, OPENING_TIME, keyed
+from tierhouse.plans.model import CUSTOMER_DETAILS, CUSTOMER_KEY, OPENING_TIME, delivered_states, keyed
 from tierhouse.plans.vault.full_load import add_customer_states, with_hash_diff
 from tierhouse.plans.vault.model import CRM, CUSTOMER
 from tierhouse.session import run_together
 from tierhouse.sources.deliveries import Pending, load_pending, loaded_through
-from tierhouse.sources.feeds import CUSTOMER_COLUMNS, Feeds
+from tierhouse.sources.feeds import CUSTOMER_COLUMNS, Feeds, pool
 from tierhouse.sources.warehouse import LOAD_ID, Warehouse
 from tierhouse.tables import Table
 
@@ -60,7 +60,7 @@ def _accept(warehouse: Warehouse, records: DataFrame, opening_time: Moment) -> l
     last = max([as_utc(opening_time), *accepted])
     if any(load_time > last for load_time in offered):
         later = records.where(F.col("loaded_at") > utc_time(last))
-        states = latest(later, [*CUSTOMER_KEY, "loaded_at"], BY_ARRIVAL).select(*CUSTOMER_KEY, *CUSTOMER_DETAILS, "loaded_at")
+        states = delivered_states(pool(later), CUSTOMER_KEY, CUSTOMER_DETAILS, "loaded_at")
         warehouse.append_once(_ACCEPTED, states, f"{max(offered):%Y%m%dT%H%M%S%f}")
     return sorted(load_time for load_time in offered - accepted if load_time <= last)
 
@@ -90,7 +90,8 @@ def _advance_copy(warehouse: Warehouse, scd_type: int, states: DataFrame, openin
 
 def _advance_satellite(warehouse: Warehouse, states: DataFrame, opening_time: Moment) -> None:
     if not warehouse.exists(_SATELLITE):
-        opening = satellite_snapshot(warehouse.read(Table.BRONZE_CUSTOMERS), CUSTOMER, CUSTOMER_DETAILS, opening_time, CRM)
+        landed = warehouse.read(Table.BRONZE_CUSTOMERS)
+        opening = satellite_snapshot(landed, CUSTOMER, CUSTOMER_DETAILS, opening_time, CRM)
         warehouse.overwrite(_SATELLITE, with_hash_diff(opening))
 
     def insert(pending: Pending) -> None:

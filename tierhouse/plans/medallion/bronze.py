@@ -65,8 +65,8 @@ def parse_customer_records(records: DataFrame, header: Sequence[str]) -> DataFra
     for name in texts.keys() & _CUSTOMER_TYPES:
         is_sound &= texts[name].isNull() | _typed(texts[name], name).isNotNull()
     respelled = F.to_csv(F.struct(*(F.col("fields")[place] for place in range(len(header)))), CSV_DIALECT)
-    lines = records.withColumn("line", F.coalesce("malformed", respelled))
-    return lines.select(*(_typed(text, name).alias(name) for name, text in texts.items()), *PROVENANCE, _unless(is_sound))
+    typed = [_typed(text, name).alias(name) for name, text in texts.items()]
+    return records.withColumn("line", F.coalesce("malformed", respelled)).select(*typed, *PROVENANCE, _unless(is_sound))
 
 
 def _typed(text: Column, name: str) -> Column:
@@ -108,7 +108,9 @@ def _unless(is_sound: Column) -> Column:
     return F.when(is_sound, None).otherwise(F.col("line")).alias("rejected_line")
 
 
-def land_customers(warehouse: Warehouse, path: str, every: str | None = None, by_header: bool = False) -> StreamingQuery:
+def land_customers(
+    warehouse: Warehouse, path: str, every: str | None = None, by_header: bool = False
+) -> StreamingQuery:
     """Start landing the CRM's CSV file or folder in `bronze_customers`.
 
     Files in the usual layout are read line by line, so a huge one is split over tasks and a stray quote spoils only

@@ -26,7 +26,7 @@ def live_fact(warehouse: Warehouse) -> UpsertTable:
 
 
 def upsert_orders(fact: UpsertTable, orders: DataFrame, products: DataFrame) -> None:
-    """Merge order records, in any order of arrival, without reading the table. An order's last record gives its lines."""
+    """Merge order records, in any order of arrival, without reading the table. The last of an order counts."""
     lines = order_lines(kept_orders(orders), keep_empty=True)
     fact.upsert(with_match(lines, products, PRODUCT_KEY, "has_product"))
 

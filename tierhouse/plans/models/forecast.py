@@ -36,7 +36,7 @@ def forecast_demand(
     Args:
         level_half_life: after how many days a day counts half as much for a category's level.
         pattern_half_life: the same for the weekday pattern and for growth.
-        usual_share: this share of a category's days with sales counts in full, and the busier ones as the busiest of it.
+        usual_share: a category's daily demand is capped at this quantile of its days with sales.
         max_growth: demand is expected to grow or shrink by at most this factor a quarter, however a new shop started.
     """
     offset = F.col("offset")

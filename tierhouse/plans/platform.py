@@ -35,7 +35,7 @@ def land_and_serve(warehouse: Warehouse, delivered: dict[Table, DataFrame], load
 
 
 def build_history_and_vault(warehouse: Warehouse, updates: DataFrame, opening_time: Moment, batch_time: Moment) -> None:
-    """Build the four history tables from stored silver and the vault from stored bronze, with `updates` as the batch."""
+    """Build the history tables from stored silver and the vault from stored bronze, with `updates` as the batch."""
     with cached(customer_batch(updates)) as batch:
         run_together(
             warehouse.spark,
@@ -59,7 +59,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_across_runs(spark: SparkSession, folder: str, handover: Moment = datetime(2025, 12, 1)) -> DataFrame:
-    """The rows that a second run finds in each object, and those it leaves after loading the orders from `handover` on."""
+    """The rows that a second run finds in each object, and leaves after loading the orders from `handover` on."""
     location, sources = scratch_path(spark, "warehouse"), Sources.from_feeds(Feeds(spark, folder))
     is_early, stamp = F.col("loaded_at") < utc_time(handover), f"{as_utc(handover):%Y%m%dT%H%M%S}"
     opening = dict(zip(_BRONZE, [sources.customers, sources.products, sources.orders.where(is_early)]))

@@ -36,10 +36,12 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> None:
     This covers every table of the jobs that holds customer names, with its closed versions and replaced rows. A row
     dated after the customer's last request stays; one without a date is erased. A table with something to erase is
     rewritten in one step and its old files are dropped. The others are only scanned, so a rerun writes nothing.
+    Feeds, exported files and rejected lines are not covered.
     """
-    views = warehouse.views()
-    stored = [name for table in Table for name in (table, storage_of(table)) if name not in views]
-    personal = [name for name in stored if warehouse.exists(name) and "customer_name" in warehouse.read(name).columns]
+    listed, views = " ".join(warehouse.tables()), warehouse.views()
+    own = [name for table in Table if table is not Table.EXPORT_CUSTOMERS for name in (table, storage_of(table))]
+    stored = [name for name in own if name in listed and name not in views and warehouse.exists(name)]
+    personal = [name for name in stored if "customer_name" in warehouse.read(name).columns]
     with cached(_last_requests(requests)) as asked:
         run_together(warehouse.spark, *(partial(_erase, warehouse, table, asked) for table in personal))
 

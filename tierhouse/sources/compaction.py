@@ -39,6 +39,6 @@ def compact_loads(warehouse: Warehouse, table: str, max_rows: int, time: str = "
     tasks = max(1, sum(due.values()) // (_FILES_PER_TASK * max_rows))
     # The hash lets one huge delivery span many tasks.
     in_order = rows.repartitionByRange(tasks, time, F.xxhash64(*rows.columns)).sortWithinPartitions(time)
-    earlier = [int(load.removeprefix(_COMPACTED)) for load in warehouse.partitions(table) if load.startswith(_COMPACTED)]
+    earlier = [load.removeprefix(_COMPACTED) for load in warehouse.partitions(table) if load.startswith(_COMPACTED)]
     with settings(warehouse.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows)}):
-        warehouse.merge_loads(table, due, in_order, f"{_COMPACTED}{max(earlier, default=0) + 1:06}")
+        warehouse.merge_loads(table, due, in_order, f"{_COMPACTED}{max(map(int, earlier), default=0) + 1:06}")

@@ -116,7 +116,7 @@ class UpsertTable:
             self.upsert(untouched(batch, stored, self.keys))
 
     def revise(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Let `change` give the next state of the rows stored under the batch's keys, and write the groups that differ."""
+        """Let `change` give the next state of the rows under the batch's keys, and write the groups that differ."""
         is_first = self.is_empty()
         with self.stored_rows(batch) as stored:
             self.upsert(change(stored) if is_first else changed_groups(stored, change(stored), self.group))
@@ -164,7 +164,8 @@ class UpsertTable:
 
     def _define_view(self, loads: int) -> None:
         """A single load replaces nothing, and is shown as it is."""
-        declared = ", ".join(f"{ROW_KEY}.{name}" if name in self.keys else identifier(name) for name in self.columns.names)
+        names = self.columns.names
+        declared = ", ".join(f"{ROW_KEY}.{name}" if name in self.keys else identifier(name) for name in names)
         rows = self.warehouse.qualified(self.storage)
         if loads > 1:
             rows = f"(SELECT *, {self._age} FROM {rows}) WHERE _age = 1"

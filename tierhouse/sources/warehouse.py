@@ -228,7 +228,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {partitions}")
 
     def merge_loads(self, name: str, load_ids: Collection[str], rows: DataFrame, merged_id: str) -> None:
-        """Replace loads by the new one `merged_id`. The table shows both from when it is written until they are dropped."""
+        """Replace loads by the new one `merged_id`. Between writing it and dropping them, the table shows both."""
         self.set_properties(name, merging=json.dumps(sorted(load_ids)), merging_into=merged_id)
         self._insert(name, rows.withColumn(LOAD_ID, F.lit(merged_id)), replace_partitions=True)
         self._finish_merge(name)
