@@ -112,10 +112,12 @@ def _searched(profiles: DataFrame, similarity: Fraction) -> DataFrame:
         .select(*visits.columns, "slice", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
     )
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, similarity)
+    def search(rows: pa.Table) -> pa.Table:
+        return _search_tile(rows, similarity)
 
-    return tiles.groupBy("leader", "low", "high").applyInArrow(search, "doc_id long, root long, links long")
+    # Left to itself, Spark would keep the join's partitioning, and with it a neighbourhood's tiles in one task.
+    tile = ["leader", "low", "high"]
+    return tiles.repartition(*tile).groupBy(*tile).applyInArrow(search, "doc_id long, root long, links long")
 
 
 def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
