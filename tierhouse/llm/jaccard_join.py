@@ -83,18 +83,19 @@ def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
 
 
 def _in_pages(rows: DataFrame, originals: DataFrame) -> tuple[DataFrame, int]:
-    """The texts of the `originals`, each with its `page`, and the number of pages.
+    """The texts of the `originals`, each with its `page`, a partition per page, and the number of pages.
 
     The originals are picked within the page, so that texts are shuffled once only.
     """
     texts, size = originals.agg(F.count("*"), F.sum("bytes")).first()
     needed = math.ceil(max(texts / _PAGE_TEXTS, (size or 0) / _PAGE_BYTES))
     pages = max(needed, shuffle_partitions(rows.sparkSession))
-    page = F.pmod(F.xxhash64("doc_id"), F.lit(pages)).alias("page")
+    page = F.pmod(F.xxhash64("doc_id"), F.lit(pages)).cast("int")
     roster = F.map_from_entries(F.collect_list(F.struct("doc_id", F.struct("digest", "copies"))))
-    rosters = originals.groupBy(page).agg(roster.alias("roster"))
+    paged_rows, paged_originals = (side.withColumn("page", page).repartitionById(pages, "page") for side in (rows, originals))
+    rosters = paged_originals.groupBy("page").agg(roster.alias("roster"))
     listed = F.try_element_at("roster", "doc_id")
-    picked = rows.select("*", page).join(rosters.hint("shuffle_hash"), "page").where(listed.digest == digest("text"))
+    picked = paged_rows.join(rosters.hint("shuffle_hash"), "page").where(listed.digest == digest("text"))
     return picked.select("page", "doc_id", listed.copies.alias("copies"), "text"), pages
 
 

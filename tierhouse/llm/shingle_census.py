@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tierhouse.llm.arrays import binary_array, run_starts, utf8_bytes
 from tierhouse.llm.shingles import shingle_sets
 
-_PACKED = "page long, bucket long, keys binary, counts binary, leaders binary"
+_PACKED = "page int, bucket int, keys binary, counts binary, leaders binary"
 _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -47,7 +47,8 @@ def shingle_profiles(texts: DataFrame, pages: int, words: int, similarity: Fract
         return _profile(page, answers, pages, words, similarity)
 
     by_page = texts.groupBy("page")
-    answers = by_page.applyInArrow(report, _PACKED).groupBy("bucket").applyInArrow(_answer, _PACKED)
+    reports = by_page.applyInArrow(report, _PACKED).repartitionById(pages, "bucket")
+    answers = reports.groupBy("bucket").applyInArrow(_answer, _PACKED).repartitionById(pages, "page")
     profile_columns = "doc_id long, copies long, n_shingles long, shared binary, leaders array<long>"
     return by_page.cogroup(answers.groupBy("page")).applyInArrow(profile, profile_columns)
 
@@ -115,7 +116,7 @@ def _packed(entries: Mapping[str, np.ndarray], to: str, addressees: np.ndarray,
     starts = run_starts(addressees)
     cuts = np.append(starts, len(addressees))
     columns = {name: binary_array(values, cuts).cast(pa.binary()) for name, values in entries.items()}
-    return pa.table({to: addressees[starts], by: np.full(len(starts), sender), **columns})
+    return pa.table({to: addressees[starts].astype(np.int32), by: np.full(len(starts), sender, np.int32), **columns})
 
 
 def _unpacked(rows: pa.Table, column: str, dtype: type) -> np.ndarray:
@@ -125,4 +126,4 @@ def _unpacked(rows: pa.Table, column: str, dtype: type) -> np.ndarray:
 def _senders(rows: pa.Table, column: str) -> np.ndarray:
     """The `column` of each packed entry's row."""
     _, offsets = utf8_bytes(rows["keys"].combine_chunks())
-    return np.repeat(rows[column].to_numpy(), np.diff(offsets) // np.uint32().itemsize)
+    return np.repeat(rows[column].to_numpy().astype(np.int64), np.diff(offsets) // np.uint32().itemsize)
