@@ -89,28 +89,27 @@ class _Pairing:
 
     def frequent(self) -> DataFrame:
         """The pairs in at least `min_count` baskets, with that `count`."""
-        proposed = _counted(self.direct, self.min_direct_count).drop("count")
-        return _counted(self._completed(self.direct, proposed), self.min_count)
+        counts = self.direct.groupBy(*_PAIR).count()
+        if self.has_large:
+            proposed = counts.where(F.col("count") >= self.min_direct_count)
+            further = self._set_aside_with(proposed).select(*_PAIR, F.lit(1).alias("count"))
+            counts = proposed.union(further).groupBy(*_PAIR).agg(F.sum("count").alias("count"))
+        return counts.where(F.col("count") >= self.min_count)
 
     def baskets_of(self, pairs: DataFrame) -> DataFrame:
         """Each of `pairs` with each basket that holds it."""
-        return self._completed(lookup(self.direct, pairs, _PAIR), pairs)
+        direct = lookup(self.direct, pairs, _PAIR)
+        return direct.unionByName(self._set_aside_with(pairs)) if self.has_large else direct
 
-    def _completed(self, direct: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Add the occurrences of `pairs` in the baskets that either of their items has set aside."""
-        if not self.has_large:
-            return direct
+    def _set_aside_with(self, pairs: DataFrame) -> DataFrame:
+        """The occurrences of `pairs` in the baskets that either of their items has set aside."""
 
         def confirmed(asking: str, other: str) -> DataFrame:
             questions = lookup(pairs, self.set_aside.withColumnRenamed("item", asking), ["prefix", asking])
             answers = self.in_large.select(*_GROUP, F.col("item").alias(other))
             return questions.join(answers, [*_GROUP, other], "left_semi")
 
-        return direct.unionByName(confirmed("item", "partner").unionByName(confirmed("partner", "item")).distinct())
-
-
-def _counted(occurrences: DataFrame, min_count: int) -> DataFrame:
-    return occurrences.groupBy(*_PAIR).count().where(F.col("count") >= min_count)
+        return confirmed("item", "partner").unionByName(confirmed("partner", "item")).distinct()
 
 
 def _paired(members: DataFrame) -> DataFrame:

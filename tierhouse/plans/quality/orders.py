@@ -12,6 +12,7 @@ from tierhouse.operators.profiling import differences
 from tierhouse.operators.star import composite_key
 from tierhouse.plans.medallion.silver import fact_from_feeds, kept_orders, sales_fact
 from tierhouse.plans.model import BY_ARRIVAL, CUSTOMER_KEY, ORDER_KEY, PRODUCT_KEY, keyed
+from tierhouse.session import materialize
 from tierhouse.sources.feeds import Feeds
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
@@ -121,7 +122,7 @@ def fact_snapshot_diff(spark: SparkSession, folder: str, cutoff: Moment = dateti
     orders, products = feeds.orders(), feeds.read("erp_products")
     is_old = F.col("loaded_at") < utc_time(cutoff)
     # Only an order number that was delivered since can differ, so the others need not be built twice.
-    affected = known(orders, orders.where(~is_old), ["order_id"])
+    affected = materialize(known(orders, orders.where(~is_old), ["order_id"]), "resent-orders")
 
     def build(records: DataFrame) -> DataFrame:
         return sales_fact(kept_orders(records), products).select(*ORDER_KEY, "product_id", "quantity")
