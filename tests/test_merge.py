@@ -82,9 +82,10 @@ def test_repeats_that_update_no_row_twice_are_accepted(table, prices):
     assert_same_rows(table.read(), [(1, "a", 9), (1, "twin", 9), *stored[2:], *unmatched])
 
 
-def test_type2_refuses_a_back_dated_load(dimension, people):
+@pytest.mark.parametrize("operator", [scd.type2, scd.new_versions])
+def test_type2_refuses_a_back_dated_load(dimension, people, operator):
     with pytest.raises(SparkRuntimeException, match="Back-dated"):
-        scd.type2(dimension, people(BATCH), ["id"], night(-1)).collect()
+        operator(dimension, people(BATCH), ["id"], night(-1)).collect()
 
 
 def test_type0_only_inserts(dimension, people):

@@ -2,18 +2,21 @@
 
 Dimension and batch carry a `row_hash` of their descriptive columns. A missing stored hash counts as different,
 so a row that type 0 inserted can still be updated later. Applying a batch twice changes nothing.
+
+Each type comes as the rows that the batch changes, which is all that a stored table has to write, and as the whole
+next state of the dimension.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import Moment, utc_time
 from tierhouse.operators.joins import lookup
-from tierhouse.operators.merge import merge, unique_on
+from tierhouse.operators.merge import unique_on
 
-HASH_DIFFERS = "NOT (target.row_hash <=> source.row_hash)"
+_HASH_DIFFERS = "NOT (target.row_hash <=> source.row_hash)"
 
 
 def unknown_members(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -26,10 +29,30 @@ def type0(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns:
     return dimension.unionByName(unknown_members(dimension, batch, keys, columns), allowMissingColumns=True)
 
 
+def overwritten(
+    dimension: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] = (),
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The rows that type 1 or 3 inserts or changes, from one join.
+
+    Where the hash differs, `columns` take the batch's values. So do those in `previous`, after handing theirs to the
+    column that it maps them to. All others keep theirs.
+    """
+    previous = previous or {}
+    values = {column: f"target.`{column}`" for column in dimension.columns}
+    for column in values.keys() & batch.columns:
+        values[column] = f"if(target.{keys[0]} IS NULL, source.`{column}`, {values[column]})"
+    values |= {column: f"source.`{column}`" for column in (*keys, *columns, *previous, "row_hash")}
+    values |= {keeper: f"target.`{column}`" for column, keeper in previous.items()}
+    return _differing(dimension, batch, keys).selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
+
+
 def type1(dimension: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Overwrite: where the hash differs, `columns` take the batch's values. Unknown keys are inserted."""
-    update = _from_source([*columns, "row_hash"])
-    return merge(dimension, unique_on(batch, keys), keys, when=HASH_DIFFERS, update=update)
+    return type3(dimension, batch, keys, previous={}, overwrite=columns)
 
 
 def type3(
@@ -39,14 +62,9 @@ def type3(
     previous: Mapping[str, str],
     overwrite: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep one step of history beside the current value. Unknown keys are inserted.
-
-    Where the hash differs, each column in `previous` hands its value to the column that it maps to and takes the
-    batch's. Columns in `overwrite` just take the batch's value; all others keep theirs.
-    """
-    shifted = {keeper: f"target.{column}" for column, keeper in previous.items()}
-    update = _from_source([*previous, *overwrite, "row_hash"]) | shifted
-    return merge(dimension, unique_on(batch, keys), keys, when=HASH_DIFFERS, update=update)
+    """Keep one step of history beside the current value, as `overwritten` says. Unknown keys are inserted."""
+    changed = overwritten(dimension, batch, keys, overwrite, previous)
+    return dimension.join(changed, list(keys), "left_anti").select(dimension.columns).union(changed)
 
 
 def opened(rows: DataFrame, load_time: Moment) -> DataFrame:
@@ -56,6 +74,18 @@ def opened(rows: DataFrame, load_time: Moment) -> DataFrame:
     )
 
 
+def new_versions(history: DataFrame, batch: DataFrame, keys: Sequence[str], load_time: Moment) -> DataFrame:
+    """The rows that type 2 closes or adds, from one join, for a history with at most one current row per key."""
+    source_keys = [f"source.{key}" for key in keys]
+    closed = {column: F.col(f"target.`{column}`") for column in history.columns}
+    closed |= {"is_current": F.lit(False), "end_date": _closing_time(load_time, "target.start_date", source_keys)}
+    added = {column: F.col(f"source.`{column}`") if column in batch.columns else F.lit(None) for column in closed}
+    added |= {"is_current": F.lit(True), "start_date": utc_time(load_time)}
+    closed, added = (F.struct(*(value.alias(name) for name, value in row.items())) for row in (closed, added))
+    both = F.array_compact(F.array(F.when(F.col("target.is_current"), closed), added))
+    return _differing(history.where("is_current"), batch, keys).select(F.inline(both))
+
+
 def type2(
     history: DataFrame, batch: DataFrame, keys: Sequence[str], load_time: Moment, trust_dates: bool = True
 ) -> DataFrame:
@@ -71,10 +101,7 @@ def type2(
     current = history.where(is_current)
     delivered = batch.select(*keys, F.col("row_hash").alias("_new_hash"))
     closes = F.col("_new_hash").isNotNull() & ~F.col("row_hash").eqNullSafe(F.col("_new_hash"))
-    closed_at = utc_time(load_time)
-    if trust_dates:
-        complaint = F.concat(F.lit("Back-dated load: there is a later version of "), F.struct(*keys).cast("string"))
-        closed_at = F.when(F.col("start_date") > closed_at, F.raise_error(complaint)).otherwise(closed_at)
+    closed_at = _closing_time(load_time, "start_date", keys) if trust_dates else utc_time(load_time)
     checked = lookup(current, delivered, keys, "left").withColumns(
         {"is_current": ~closes, "end_date": F.when(closes, closed_at).otherwise(F.col("end_date"))}
     )
@@ -84,5 +111,12 @@ def type2(
     return history.where(~is_current).unionByName(changed)
 
 
-def _from_source(columns: Sequence[str]) -> dict[str, str]:
-    return {column: f"source.{column}" for column in columns}
+def _differing(dimension: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each new or changed batch row as `source`, beside its stored row as `target`."""
+    same_key = [F.col(f"source.{key}") == F.col(f"target.{key}") for key in keys]
+    return unique_on(batch, keys).alias("source").join(dimension.alias("target"), same_key, "left").where(_HASH_DIFFERS)
+
+
+def _closing_time(load_time: Moment, start: str, keys: Sequence[str]) -> Column:
+    complaint = F.concat(F.lit("Back-dated load: there is a later version of "), F.struct(*keys).cast("string"))
+    return F.when(F.col(start) > utc_time(load_time), F.raise_error(complaint)).otherwise(utc_time(load_time))

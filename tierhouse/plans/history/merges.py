@@ -81,17 +81,18 @@ def copy_dimension(warehouse: Warehouse, scd_type: int, opening_time: Moment) ->
 
 def merge_customers(warehouse: Warehouse, scd_type: int, batch: DataFrame, load_time: Moment) -> None:
     """Merge a batch into the table of `scd_type`. Type 0 only appends; the others change the table in one step."""
-    if scd_type == 0:
-        with cached(batch):
+    with cached(batch):
+        if scd_type == 0:
             near = warehouse.recover(COPIES[0]).where(key_ranges(batch, CUSTOMER_KEY[0], CUSTOMER_KEY[0]))
             warehouse.append(COPIES[0], scd.unknown_members(near, batch, CUSTOMER_KEY, CUSTOMER_DETAILS))
-        return
-    policy = {
-        1: partial(scd.type1, columns=CUSTOMER_DETAILS),
-        2: partial(scd.type2, load_time=load_time),
-        3: partial(scd.type3, previous={"city": "previous_city"}),
-    }[scd_type]
-    merged_copy(warehouse, scd_type).revise(batch, lambda stored: policy(stored, batch, CUSTOMER_KEY))
+            return
+        changes = {
+            1: partial(scd.overwritten, columns=CUSTOMER_DETAILS),
+            2: partial(scd.new_versions, load_time=load_time),
+            3: partial(scd.overwritten, previous={"city": "previous_city"}),
+        }[scd_type]
+        table = merged_copy(warehouse, scd_type)
+        table.upsert(changes(table.look_up(batch), batch, CUSTOMER_KEY))
 
 
 def apply_to_fresh_copies(warehouse: Warehouse, batch: DataFrame, load_time: Moment, opening_time: Moment) -> None:
@@ -122,7 +123,8 @@ def _merge_into_copy(
 def _merged_from_feeds(spark: SparkSession, folder: str, scd_type: int) -> DataFrame:
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
     warehouse.overwrite(Table.SILVER_DIM_CUSTOMERS, customer_dimension(feeds.read("crm_customers")))
-    _merge_into_copy(warehouse, scd_type, customer_batch(feeds.read("crm_customer_updates")), OPENING_TIME, BATCH_TIME)
+    copy_dimension(warehouse, scd_type, OPENING_TIME)
+    merge_customers(warehouse, scd_type, customer_batch(feeds.read("crm_customer_updates")), BATCH_TIME)
     return warehouse.read(COPIES[scd_type]).drop(MERGED_AT)
 
 
