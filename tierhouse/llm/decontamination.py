@@ -144,13 +144,14 @@ def _openings(hits: DataFrame, sizes: Sequence[tuple[int, int]], similarity: flo
         f"struct({width} AS width, {span} AS span, {max(1, math.ceil(span * similarity - 1e-9))} AS hits)"
         for width, span in sizes
     )
-    spans = f"filter(array({needs}), need -> need.width = width AND get(ahead, need.hits - 1).place < need.span).span"
+    is_met = "need.width = width AND get(ahead, need.hits - 1).place < place + need.span"
     opening = F.struct(F.xxhash64("ahead").alias("high"), F.xxhash64("width", "ahead").alias("low"))
     return (
         hits.withColumn("ahead", F.collect_list(F.struct("place", "shingle", "weight")).over(reach))
-        .withColumn("ahead", relative)
-        .select("document", "place", "width", "ahead", F.expr(spans).alias("spans"), opening.alias("opening"))
+        .withColumn("spans", F.expr(f"filter(array({needs}), need -> {is_met}).span"))
         .where(F.size("spans") > 0)
+        .withColumn("ahead", relative)
+        .select("document", "place", "width", "ahead", "spans", opening.alias("opening"))
     )
 
 
