@@ -73,22 +73,15 @@ class Warehouse:
 
     def reopen(self) -> None:
         """Declare the tables and views that earlier processes stored here. No data is read, moved or rewritten."""
-        location, listed, schema = self.location(), self.tables(), identifier(self.schema)
-        stored = read_texts(self.spark, location, _DEFINITION)
-        # Spark creates a managed table only in an empty folder, so tables start elsewhere and are then pointed home.
-        self.spark.sql(f"ALTER SCHEMA {schema} SET LOCATION {_literal(f'{location}/_empty')}")
-        try:
-            for name in stored.keys() - listed:
-                self.spark.sql(f"CREATE TABLE {self.qualified(name)} {stored[name]}")
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(f'{location}/{name}')}")
-                self._find_partitions(name)
-        finally:
-            self.spark.sql(f"ALTER SCHEMA {schema} SET LOCATION {_literal(location)}")
+        location, listed = self.location(), self.tables()
+        for name, definition in read_texts(self.spark, location, _DEFINITION).items():
+            if name not in listed:
+                self._adopt(name, definition, location)
         for name, statement in read_texts(self.spark, f"{location}/_views", _DEFINITION).items():
             if statement and name not in listed:
                 for table in re.findall(f"{_SCHEMA_MARK}`([^`]+)`", statement):
                     self._finish_hand_over(table)
-                self.spark.sql(statement.replace(_SCHEMA_MARK, f"{schema}."))
+                self.spark.sql(statement.replace(_SCHEMA_MARK, f"{identifier(self.schema)}."))
 
     # Looking things up
 
@@ -307,6 +300,17 @@ class Warehouse:
         )
         self._save_table(name)
 
+    def _adopt(self, name: str, definition: str, location: str) -> None:
+        """Spark creates a managed table only in an empty folder, so it starts elsewhere and is then pointed home."""
+        move_schema = f"ALTER SCHEMA {identifier(self.schema)} SET LOCATION"
+        self.spark.sql(f"{move_schema} {_literal(f'{location}/_empty')}")
+        try:
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} {definition}")
+        finally:
+            self.spark.sql(f"{move_schema} {_literal(location)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(f'{location}/{name}')}")
+        self._find_partitions(name)
+
     def _alter(self, name: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} {change}")
         self._save_table(name)
