@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tierhouse.functions.text import normalized_or_null
 from tierhouse.functions.timestamps import month_of
 from tierhouse.operators.history import at_month_starts, versions
-from tierhouse.operators.joins import as_of
+from tierhouse.operators.joins import as_of, known
 from tierhouse.operators.star import flatten
-from tierhouse.plans.history.timelines import CUSTOMER_HISTORY, PRODUCT_HISTORY
+from tierhouse.plans.history.timelines import CUSTOMER_HISTORY, CUSTOMER_LIFECYCLE, PRODUCT_HISTORY
 from tierhouse.plans.medallion.silver import fact_from_feeds, kept_orders
-from tierhouse.plans.model import CUSTOMER_KEY, PRODUCT_KEY, SNAPSHOTS, delivered_states
+from tierhouse.plans.model import CUSTOMER_KEY, ORDER_KEY, PRODUCT_KEY, SNAPSHOTS, delivered_states, keyed
 from tierhouse.sources.feeds import Feeds
 
 
@@ -27,6 +27,17 @@ def sales_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def orders_of_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders placed while the CRM had their customer deleted, which show accounts that the shop failed to close."""
+    feeds = Feeds(spark, folder)
+    spells = versions(CUSTOMER_LIFECYCLE.states(feeds.customer_events()), CUSTOMER_KEY, ["is_deletion"])
+    orders = keyed(feeds.orders(), ORDER_KEY).select(*ORDER_KEY)
+    suspects = known(orders, feeds.read("crm_customer_deletions"), CUSTOMER_KEY).distinct()
+    then = {"deleted_since": "start_date", "was_deleted": "is_deletion"}
+    dated = as_of(suspects, spells, CUSTOMER_KEY, "order_date", then, now={})
+    return dated.where("was_deleted").select(*ORDER_KEY, "deleted_since")
+
+
 def revenue_price_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per category at the prices of the day, beside the same sales at today's prices."""
     feeds = Feeds(spark, folder)

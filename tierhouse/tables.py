@@ -58,6 +58,7 @@ class Table(StrEnum):
     HUB_PRODUCT_LIVE = auto()
     LINK_ORDER_LIVE = auto()
     SAT_CUSTOMER_HISTORY = auto()
+    SAT_CUSTOMER_STATUS = auto()
     SAT_PRODUCT_HISTORY = auto()
     SAT_LINK_ORDER_HISTORY = auto()
     PIT_CUSTOMER = auto()
