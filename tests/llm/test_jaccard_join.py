@@ -67,6 +67,10 @@ def test_equals_brute_force_with_hot_groups_chains_and_odd_texts(spark, many_tas
     texts = [edited(story[:70], chance.randrange(5), chance) for _ in range(260)]
     texts += [" ".join(story[start : start + 94]) for start in range(100, 300, 10)]
     texts += [f"{passage} {prose(chance.randrange(14), seed)}" for seed in range(100, 160)]
+    # Crowds from templates: close ones, loose ones that the bare template holds together, and loose ones without it.
+    for seed, own_words in [(7, 2), (8, 10), (9, 11)]:
+        texts += [f"{prose(60, seed)} {prose(own_words, 1000 * seed + number % 20)}" for number in range(22)]
+    texts += [prose(60, 8)]
     texts += ["one and the same"] * 40 + ODD_TEXTS * 2 + ["ONE\v", "É", "é", "a b", "b a", "a " * 5, "a " * 99]
     chance.shuffle(texts)
     result = similarity_classes(numbered(spark, texts), words=width, similarity=float(similarity))
@@ -80,6 +84,12 @@ def test_one_row_of_each_group_stays_however_long_or_repeated(spark):
     assert rows_of(kept) == rows_of(table(spark, [(1, long), (3, "a"), (5, None), (6, ""), (None, "a")]))
 
 
+def test_a_huge_crowd_from_one_template_is_not_compared_pair_by_pair(spark):
+    size = 100_000
+    documents = spark.range(size).selectExpr("id AS doc_id", f"concat('{prose(20, 1)} ', id) AS text")
+    assert rows_of(similarity_classes(documents).groupBy("component_id", "n_links").count()) == [(0, size - 1, size)]
+
+
 def test_tables_without_words(spark):
     assert similarity_classes(table(spark, [])).collect() == []
     assert rows_of(similarity_classes(numbered(spark, [None, " "]))) == [(0, 0, 0, 0), (1, 0, 1, 0)]

@@ -3,6 +3,7 @@
 1. Equal texts are reduced to one, which stands for its copies.
 2. A census of all shingles leaves each text those that it shares, and the few neighbourhoods, named by a leader, in
    which all its possible partners are. A passage that is everywhere is not rare, so it brings no texts together.
+   Of a crowd of texts that differ only in shingles of their own, as those from one template do, one stands for all.
 3. Each neighbourhood builds inverted lists, and DivideSkip finds for each text those that reach the required overlap.
    A large neighbourhood is cut into slices, and each two slices are searched by a task of their own.
 4. Tasks pass on link counts and a spanning forest, never pairs, and the forests are joined into components.
@@ -28,6 +29,7 @@ from tierhouse.session import materialize, shuffle_partitions
 
 _PAGE_BYTES, _PAGE_TEXTS = 4 * 2**20, 4096
 _SLICE_BYTES, _SLICE_TEXTS, _LEAST_SLICE_TEXTS = 4 * 2**20, 2048, 64
+_LEAST_CROWD = 16
 
 
 def similarity_classes(documents: DataFrame, *, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -49,15 +51,19 @@ def similarity_classes(documents: DataFrame, *, words: int = 5, similarity: floa
     originals = materialize(by_text, "originals")
 
     profiles = materialize(shingle_profiles(*_in_pages(rows, originals), words, ratio), "profiles")
-    forests = materialize(_searched(profiles, ratio), "forests")
-    roots = connected_components(forests.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
-    links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
-
-    classes = (
-        originals.join(profiles.select("doc_id", "n_shingles"), "doc_id")
-        .join(roots, "doc_id", "left")
-        .join(links, "doc_id", "left")
-        .selectExpr("digest", "n_shingles", "coalesce(root, doc_id) AS root", "coalesce(links, 0) + copies - 1 AS links")
+    crowds = materialize(_crowds(profiles, ratio), "crowds")
+    texts = profiles.join(build_side(crowds, crowds.count()), "doc_id", "left")
+    texts = texts.withColumn("node", F.coalesce("node", "doc_id"))
+    nodes = texts.where("node = doc_id").withColumn("copies", F.coalesce("crowd", "copies")).select(profiles.columns)
+    forests = materialize(_searched(nodes, ratio), "forests").withColumnRenamed("doc_id", "node")
+
+    links = forests.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = links.join(connected_components(forests.select("node", "root")), "node", "left")
+    classes = lookup(originals.drop("copies").join(texts, "doc_id"), linked, ["node"], "left").selectExpr(
+        "digest",
+        "n_shingles",
+        "coalesce(root, if(links > 0 OR is_close, node, doc_id)) AS root",
+        "coalesce(links, 0) + if(is_close, crowd, copies) - 1 AS links",
     )
     return lookup(members, classes, ["digest"]).selectExpr(
         "doc_id",
@@ -92,13 +98,29 @@ def _in_pages(rows: DataFrame, originals: DataFrame) -> tuple[DataFrame, int]:
     pages = max(needed, shuffle_partitions(rows.sparkSession))
     page = F.pmod(F.xxhash64("doc_id"), F.lit(pages)).cast("int")
     roster = F.map_from_entries(F.collect_list(F.struct("doc_id", F.struct("digest", "copies"))))
-    paged_rows, paged_originals = (side.withColumn("page", page).repartitionById(pages, "page") for side in (rows, originals))
-    rosters = paged_originals.groupBy("page").agg(roster.alias("roster"))
+    rows, originals = (side.withColumn("page", page).repartitionById(pages, "page") for side in (rows, originals))
+    rosters = originals.groupBy("page").agg(roster.alias("roster"))
     listed = F.try_element_at("roster", "doc_id")
-    picked = paged_rows.join(rosters.hint("shuffle_hash"), "page").where(listed.digest == digest("text"))
+    picked = rows.join(rosters.hint("shuffle_hash"), "page").where(listed.digest == digest("text"))
     return picked.select("page", "doc_id", listed.copies.alias("copies"), "text"), pages
 
 
+def _crowds(profiles: DataFrame, similarity: Fraction) -> DataFrame:
+    """The texts whose size and shared shingles are those of many others, so that all have the same partners.
+
+    Each gets the `node` that is searched in its place, the number of documents in its `crowd`, and whether that
+    `is_close` enough for them to link with each other.
+    """
+    shape = {"overlap": F.length("shared") / np.uint64().itemsize, "shared": digest("shared")}
+    shaped = profiles.where(F.size("leaders") > 0).withColumns(shape)
+    crowds = shaped.groupBy(*shape, "n_shingles").agg(
+        F.min("doc_id").alias("node"), F.sum("copies").alias("crowd"), F.count("*").alias("texts")
+    )
+    members = lookup(shaped, crowds.where(F.col("texts") >= _LEAST_CROWD), [*shape, "n_shingles"])
+    is_close = f"overlap * {similarity.denominator} >= (2 * n_shingles - overlap) * {similarity.numerator} AS is_close"
+    return members.selectExpr("doc_id", "node", "crowd", is_close)
+
+
 def _searched(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     """For each tile and each `doc_id` that has links there: how many, and the least id that they reach as `root`."""
     visits = profiles.withColumn("leader", F.explode("leaders"))
@@ -110,7 +132,7 @@ def _searched(profiles: DataFrame, similarity: Fraction) -> DataFrame:
         lookup(visits, cuts.where("texts > 1"), ["leader"])
         .withColumn("slice", F.pmod(F.xxhash64("doc_id", "leader"), "slices"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select(*visits.columns, "slice", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
+        .selectExpr(*visits.columns, "slice", "least(slice, other) AS low", "greatest(slice, other) AS high")
     )
 
     def search(rows: pa.Table) -> pa.Table:
