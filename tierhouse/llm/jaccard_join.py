@@ -127,9 +127,11 @@ def _searched(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     # Slices must fit a task. Beyond that, a large neighbourhood is cut until it has a tile for every partition.
     fitting = F.greatest(F.count("*") / _SLICE_TEXTS, F.sum(F.length("shared")) / _SLICE_BYTES)
     busy = F.least(F.count("*") / _LEAST_SLICE_TEXTS, F.lit(math.isqrt(2 * shuffle_partitions(profiles.sparkSession))))
-    cuts = visits.groupBy("leader").agg(F.count("*").alias("texts"), F.ceil(F.greatest(fitting, busy)).alias("slices"))
+    cuts = visits.groupBy("leader").agg(F.ceil(F.greatest(fitting, busy)).alias("slices"))
+    large = materialize(cuts.where("slices > 1"), "large-neighbourhoods")
     tiles = (
-        lookup(visits, cuts.where("texts > 1"), ["leader"])
+        visits.join(build_side(large, large.count()), "leader", "left")
+        .fillna(1, "slices")
         .withColumn("slice", F.pmod(F.xxhash64("doc_id", "leader"), "slices"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .selectExpr(*visits.columns, "slice", "least(slice, other) AS low", "greatest(slice, other) AS high")
