@@ -3,12 +3,11 @@
 import random
 from collections.abc import Sequence
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql
 from tierhouse.definitions import definition
 
 ODD_TEXTS = [
@@ -52,9 +51,4 @@ def prose(count: int, seed: int) -> str:
 
 
 def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
-    connection = duckdb.connect()
-    for view in ("documents", "embeddings"):
-        connection.execute(f"CREATE VIEW {view} AS FROM read_parquet('{folder}/{view}.parquet')")
-    expected = connection.sql(definition(name))
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    assert_matches_sql(result, folder, definition(name))

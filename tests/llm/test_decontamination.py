@@ -21,7 +21,7 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
         rows = spark.createDataFrame([(n, value - 2**63) for n, value in enumerate(values)], [key, "fingerprint"])
         return rows.withColumns({"width": F.lit(5), "span": F.lit(9)})
 
-    distances = [(w, i, (window ^ item).bit_count()) for w, window in enumerate(windows) for i, item in enumerate(items)]
+    distances = [(w, i, (a ^ b).bit_count()) for w, a in enumerate(windows) for i, b in enumerate(items)]
     found = within_radius(prints(windows, "opening"), prints(items, "passage"), 11).drop("width", "span")
     assert rows_of(found) == rows_of(row for row in distances if row[2] <= 11)
 

@@ -11,7 +11,8 @@ from tierhouse.llm.corpus import read_table, tokenizer_file
 from tierhouse.llm.pieces import PieceModel, decode, encode
 from tierhouse.llm.queries import PIECE_MODEL, document_pieces
 
-TEXTS = st.lists(st.sampled_from([" ", "  ", "the", "ing", "\n", "\r", ";", "▁", "漢"]) | st.characters(codec="utf-8")).map("".join)
+FRAGMENTS = [" ", "  ", "the", "ing", "\n", "\r", ";", "▁", "漢"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
 @pytest.fixture(scope="module")

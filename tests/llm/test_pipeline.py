@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, with_clashes
@@ -40,14 +39,15 @@ def test_every_stage_takes_effect_and_the_pieces_decode_to_what_is_left(spark):
 
 
 def test_cleaning_updates_the_length_and_drops_what_it_leaves_blank(spark):
-    rows = [(n, f"menu\né{n}", "en", None, 7) for n in range(9)] + [(9, "menu\n ", "en", "s", 6), (10, None, None, None, None)]
+    rows = [(n, f"menu\né{n}", "en", None, 7) for n in range(9)]
+    rows += [(9, "menu\n ", "en", "s", 6), (10, None, None, None, None)]
     cleaned = corpus_pipeline.remove_frequent_lines(spark, spark.createDataFrame(rows, COLUMNS), "")
     assert rows_of(cleaned) == rows_of([(n, f"é{n}", "en", None, 2) for n in range(9)] + rows[-1:])
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_odd_rows_on_unchanged_or_not_at_all(spark, name, stage):
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (4, "one"), (None, "x " * 10**6)]]
+    rows = [(*row, None, None, None) for row in [*enumerate(ODD_TEXTS), (4, "one"), (None, "x " * 10**6)]]
     docs = with_clashes(spark.createDataFrame(rows, COLUMNS))
     kept = stage(spark, docs, shared_feeds("sf0.001"))
     assert kept.dtypes == docs.dtypes

@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ def vectors_of(spark, rows):
 
 def brute_force(vectors, k):
     for query_id, query in vectors:
-        scores = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 

@@ -70,7 +70,7 @@ class ByteNetwork:
         for step in range(1, steps + 1):
             batch = self._random.integers(len(examples), size=_BATCH_TEXTS)
             seen = [self._random.permutation(examples[example])[:_BATCH_CHUNKS] for example in batch]
-            gradients = self.gradients(np.concatenate(seen), offsets_of([len(chunks) for chunks in seen]), labels[batch])
+            gradients = self.gradients(np.concatenate(seen), offsets_of(list(map(len, seen))), labels[batch])
             rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
             for name, gradient in gradients.items():
                 means[name] += 0.1 * (gradient - means[name])

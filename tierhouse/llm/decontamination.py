@@ -105,8 +105,8 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
     )
     index = build_side(index, items.count() * _BLOCKS * len(flips))
     meetings = windows.selectExpr("*", blocks).join(index, ["width", "span", "block", "value"])
-    measured = meetings.selectExpr("opening", "passage", "width", "span", "bit_count(fingerprint ^ indexed) AS distance")
-    return measured.where(F.col("distance") <= radius).distinct()
+    distance = F.expr("bit_count(fingerprint ^ indexed) AS distance")
+    return meetings.select("opening", "passage", "width", "span", distance).where(F.col("distance") <= radius).distinct()
 
 
 def _words() -> Column:

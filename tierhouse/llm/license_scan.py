@@ -23,7 +23,7 @@ _RESERVATION = "allrightsreserved"
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """A catalogue for `scan_licenses`: each `license` with the `digest` of its canonical `text`, unless that is empty."""
+    """A catalogue for `scan_licenses`: each `license` with the `digest` of its canonical `text`, if any."""
     digests = licenses.select("license", _digest(_canonical_lines()).alias("digest"))
     return digests.where(F.col("digest") != digest(F.lit("")))
 
@@ -47,10 +47,10 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     known = materialize(catalogue.select("digest", "license").dropna().distinct(), "licenses")
     canonical = keyed(documents).select("document", F.btrim(_canonical_lines(), F.lit("\n")).alias("lines"))
-    scopes = [("document", F.array("lines")), ("paragraph", F.split("lines", "\n\n+")), ("line", F.split("lines", "\n"))]
+    scopes = {"document": F.array("lines"), "paragraph": F.split("lines", "\n\n+"), "line": F.split("lines", "\n")}
     cuts = [
         F.struct(F.lit(level).alias("level"), F.lit(scope).alias("scope"), units.alias("units"))
-        for level, (scope, units) in enumerate(scopes)
+        for level, (scope, units) in enumerate(scopes.items())
     ]
     # A document's only paragraph or line is the document, and a paragraph of one line is that line.
     units = (

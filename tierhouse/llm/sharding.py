@@ -49,8 +49,8 @@ def assign_shards(
 
 def write_shards(documents: DataFrame, shards: int, path: str) -> None:
     """Write new Parquet folders `shard=<n>` below `path`, which hold each `slot` and its document as a struct `row`."""
-    assigned = assign_shards(documents, shards, carried=[whole_row()])
-    assigned.select("shard", "slot", "row").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    assigned = assign_shards(documents, shards, carried=[whole_row()]).select("shard", "slot", "row")
+    assigned.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
 def difference(sizes: Sequence[int], parts: int) -> list[int]:

@@ -95,9 +95,10 @@ def _build_page(rows: pa.Table, bits: int) -> pa.Table:
 
 def _search_page(page: pa.Table, block: pa.Table, k: int) -> pa.Table:
     ids, query_ids = page["ids"][0].values.to_numpy(), block["vec_id"].to_numpy()
-    cells = np.frombuffer(page["cells"][0].as_py(), np.uint8).reshape(len(ids), -1)
+    (stored,) = page.drop_columns("ids").to_pylist()
+    cells = np.frombuffer(stored["cells"], np.uint8).reshape(len(ids), -1)
     width = cells.shape[1]
-    marks, vectors = (np.frombuffer(page[name][0].as_py(), np.int64).reshape(-1, width) for name in ("marks", "vectors"))
+    marks, vectors = (np.frombuffer(stored[name], np.int64).reshape(-1, width) for name in ("marks", "vectors"))
     low, high = (np.take_along_axis(edges.astype(float), cells, axis=0) for edges in (marks[:-1], marks[1:]))
     # Cells are widened by more than floating point can err, so the bounds hold for integers of any size.
     centres, radii = (low + high) / 2, (high - low) / 2 + (abs(low) + abs(high)) * width * 2.0**-48
@@ -109,7 +110,8 @@ def _search_page(page: pa.Table, block: pa.Table, k: int) -> pa.Table:
         estimates, errors = some.astype(float) @ centres.T, abs(some.astype(float)) @ radii.T
         for query_id, query, estimate, error in zip(query_ids[first:], some, estimates, errors):
             others = np.flatnonzero(ids != query_id)
-            best, scores = _refine(query, vectors, ids, others, (estimate - error)[others], (estimate + error)[others], k)
+            at_least, at_most = (estimate - error)[others], (estimate + error)[others]
+            best, scores = _refine(query, vectors, ids, others, at_least, at_most, k)
             found.append(np.stack([np.full(len(best), query_id), ids[best], scores]))
     return pa.table(list(np.hstack(found)), schema=_SCORES)
 
