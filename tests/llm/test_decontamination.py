@@ -30,6 +30,7 @@ def test_verbatim_respelled_and_edited_items_are_located(spark):
     words, long_item, template = random_words(84, 1), random_words(450, 2), prose(24, 3)
     items = [" ".join(words), "Two words", " ".join(long_item), "la " * 14]
     items += [f"{template} {prose(2, seed)}" for seed in range(10, 20)]
+    items += [f"{prose(13, 6)}\n{prose(12, 7)}"]
     texts = [
         f"{prose(7, 4)} {items[0]} {prose(5, 5)} {items[0]}",
         ",\n".join(words).upper(),
@@ -41,15 +42,20 @@ def test_verbatim_respelled_and_edited_items_are_located(spark):
         " ".join(reversed(words)),
         f"{template} another ending",
         "la " * 8,
+        prose(12, 7),
+        prose(13, 6),
+        items[14],
     ]
     leaks = find_leaks(numbered(spark, texts), numbered(spark, items, "item_id"))
-    assert rows_of(leaks.select("document.doc_id", "item_id", "first_word", "n_words", "similarity")) == [
+    assert sorted(leaks.select("document.doc_id", "item_id", "first_word", "n_words", "similarity").collect()) == [
         (0, 0, 7, 84, 1.0),
         (1, 0, 0, 84, 1.0),
         (2, 0, 0, 84, pytest.approx(75 / 85)),
         (3, 1, 1, 2, 1.0),
         (4, 2, 1, 200, 1.0),
         (5, 3, 1, 14, 1.0),
+        (11, 14, 0, 13, 1.0),
+        (12, 14, 0, 25, 1.0),
     ]
 
 

@@ -35,15 +35,18 @@ def find_leaks(
     similarity: float = 0.8,
     radius: int = 11,
     window_words: int = 200,
+    line_words: int = 13,
 ) -> DataFrame:
     """For each `document`, keyed as by `keyed`, and each `item_id` found in it, the most similar window.
 
     `benchmark` has `item_id` and `text`. The window is given by its `first_word` from 0, its `n_words`, its
-    `similarity` and its Hamming `distance`; of equally similar ones it is the first. An item with fewer words than a
-    shingle is one shingle. One with more than `window_words` is searched for as passages of that size, which cover
-    it. Texts without words match nothing. Documents of any length are searched whole, and repeated rows count once.
+    `similarity` and its Hamming `distance`; of equally similar ones it is the longest, then the first. An item with
+    fewer words than a shingle is one shingle. One with more than `window_words` is searched for as passages of that
+    size, which cover it. A line of at least `line_words` is also searched for alone, as a question leaks without its
+    answer too. Texts without words match nothing. Documents of any length are searched whole, and repeated rows count
+    once.
     """
-    passages = materialize(_passages(benchmark, shingle_words, window_words), "passages")
+    passages = materialize(_passages(benchmark, shingle_words, window_words, line_words), "passages")
     # At most one size for each number of words up to `window_words`.
     sizes = passages.select("width", "span").distinct().collect() or [(shingle_words, 1)]
     item_shingles = _shingled(passages.drop("item_id").dropDuplicates(["passage"]), shingle_words)
@@ -69,7 +72,7 @@ def find_leaks(
     )
     found = openings.select("document", "opening", F.col("place").alias("first_word")).join(verified, "opening")
     window = ["first_word", "n_words", "similarity", "distance"]
-    best = F.min_by(F.struct(*window), F.struct(-F.col("similarity"), *window))
+    best = F.min_by(F.struct(*window), F.struct(-F.col("similarity"), -F.col("n_words"), *window))
     return found.groupBy("document", "item_id").agg(best.alias("best")).select("document", "item_id", "best.*")
 
 
@@ -114,9 +117,11 @@ def _words() -> Column:
     return F.regexp_extract_all(F.upper(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _passages(benchmark: DataFrame, shingle_words: int, window_words: int) -> DataFrame:
+def _passages(benchmark: DataFrame, shingle_words: int, window_words: int, line_words: int) -> DataFrame:
     """The `words` of each `passage`, the `width` of its shingles, and its `span`: how many shingles it has."""
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    lines = benchmark.select("item_id", F.explode(F.split(whole_text(), "\n")).alias("text"))
+    whole, by_line = (texts.select("item_id", _words().alias("words")) for texts in (benchmark, lines))
+    items = whole.where(F.size("words") > 0).union(by_line.where(F.size("words") >= line_words)).distinct()
     starts = F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(window_words)))
     start = F.greatest(F.least("start", F.size("words") - window_words + 1), F.lit(1))
     cut = items.withColumn("start", starts).select("item_id", F.slice("words", start, window_words).alias("words"))
