@@ -45,6 +45,13 @@ def test_cleaning_updates_the_length_and_drops_what_it_leaves_blank(spark):
     assert rows_of(cleaned) == rows_of([(n, f"é{n}", "en", None, 2) for n in range(9)] + rows[-1:])
 
 
+def test_cleaning_a_text_of_very_many_lines_takes_linear_time(spark):
+    own_lines = "\n".join(map(str, range(500_000)))
+    rows = [(n, f"menu\n{own_lines}" if n == 0 else "menu", None, None, None) for n in range(10)]
+    cleaned = corpus_pipeline.remove_frequent_lines(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert [row.text for row in cleaned.collect()] == [own_lines]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_odd_rows_on_unchanged_or_not_at_all(spark, name, stage):
     rows = [(*row, None, None, None) for row in [*enumerate(ODD_TEXTS), (4, "one"), (None, "x " * 10**6)]]

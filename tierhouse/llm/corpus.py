@@ -31,14 +31,22 @@ def digest(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
+def once(value: Column) -> Column:
+    """`value`, computed once per row.
+
+    Spark copies a plain column's expression into later filters, and recomputes it for each row exploded from its own.
+    On a whole text, either can take quadratic time. It does neither with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def keyed(documents: DataFrame, *others: Column) -> DataFrame:
     """Each row's `text`, its `others`, and a key `document` that only rows equal in id and text share.
 
     The key is a struct with the field `doc_id`. It is never null, so results find their row whatever the ids are.
     """
     key = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    # As a plain column, generated code would hash the text again for each line or word that is exploded from it.
-    return documents.select(F.explode(F.array(key)).alias("document"), whole_text().alias("text"), *others)
+    return documents.select(once(key).alias("document"), whole_text().alias("text"), *others)
 
 
 def whole_row() -> Column:

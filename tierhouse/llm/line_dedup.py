@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.corpus import build_side, digest, keyed, whole_row
+from tierhouse.llm.corpus import build_side, digest, keyed, once, whole_row
 from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize
 
@@ -42,7 +42,7 @@ def drop_frequent_lines(documents: DataFrame, *, min_documents: int = 10, min_le
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return split.select(
         "row.doc_id",
-        F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n").alias("text"),
+        once(F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.size("dropped").cast("long").alias("n_dropped"),
         "row",
