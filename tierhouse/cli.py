@@ -46,7 +46,7 @@ def _export(options: argparse.Namespace) -> None:
 
 def _medallion(options: argparse.Namespace) -> None:
     """Land new export files in bronze, rebuild the silver star and define the serving view."""
-    run_medallion(_warehouse(options), options.sources)
+    run_medallion(_warehouse(options), options.sources, options.by_header)
 
 
 def _reports(options: argparse.Namespace) -> None:
