@@ -64,9 +64,12 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle has before Spark merges the small ones."""
+    """Into how many partitions the session wants work dealt; if it does not say, one per core.
+
+    Spark's default of 200 suits only shuffles that it can merge afterwards, and so no buckets or fixed partitions.
+    """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
