@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, assert_matches_definition, numbered, prose, random_words, table
 from tests.support import rows_of, shared_feeds
 from tierhouse.llm.jaccard_join import drop_near_copies, similarity_classes
+from tierhouse.llm.neighbourhoods import in_tiles
 from tierhouse.llm.occurrence_search import InvertedList, ShingleIndex, divide_skip
 from tierhouse.llm.queries import near_copy_classes
 
@@ -90,6 +91,30 @@ def test_a_huge_crowd_from_one_template_is_not_compared_pair_by_pair(spark):
     assert rows_of(similarity_classes(documents).groupBy("component_id", "n_links").count()) == [(0, size - 1, size)]
 
 
+def test_neighbouring_cliques_and_their_fringes_equal_brute_force(spark, many_tasks):
+    chance, story = random.Random(9), random_words(200, 4)
+    # On single words, five replaced of ninety are just inside a clique and six just outside.
+    texts = []
+    for start in (0, 7, 100):
+        for number in range(140):
+            replaced = chance.sample(range(90), number % 8)
+            words = enumerate(story[start : start + 90])
+            texts.append(" ".join(f"new{chance.random()}" if place in replaced else word for place, word in words))
+    texts += texts[::9]
+    assert rows_of(similarity_classes(numbered(spark, texts), words=1)) == rows_of(brute_force(texts, 1))
+
+
+@pytest.mark.parametrize("outsiders", [0, 3])
+def test_a_huge_clique_is_in_tiles_only_with_outsiders(spark, outsiders):
+    size = 200_000
+    profiles = spark.range(size).selectExpr(
+        "id AS doc_id", "X'00' AS shared", "array(7L) AS leaders", f"if(id < {outsiders}, NULL, 3L) AS clique"
+    )
+    tiles = in_tiles(profiles)
+    assert tiles.where("clique IS NOT NULL").count() == (size - outsiders if outsiders else 0)
+    assert tiles.groupBy("low", "high").count().where("count > 2500").isEmpty()
+
+
 def test_tables_without_words(spark):
     assert similarity_classes(table(spark, [])).collect() == []
     assert rows_of(similarity_classes(numbered(spark, [None, " "]))) == [(0, 0, 0, 0), (1, 0, 1, 0)]

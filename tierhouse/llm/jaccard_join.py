@@ -5,7 +5,8 @@
    which all its possible partners are. A passage that is everywhere is not rare, so it brings no texts together.
    Of a crowd of texts that differ only in shingles of their own, as those from one template do, one stands for all.
 3. Each neighbourhood builds inverted lists, and DivideSkip finds for each text those that reach the required overlap.
-   A large neighbourhood is cut into slices, and each two slices are searched by a task of their own.
+   A large neighbourhood is cut into slices, and each two slices are searched by a task of their own. Texts so
+   near its core that they must link with each other are only searched against the rest.
 4. Tasks pass on link counts and a spanning forest, never pairs, and the forests are joined into components.
 
 Shingles are compared by 64-bit hashes.
@@ -17,10 +18,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import build_side, digest, whole_row, whole_text
+from tierhouse.llm.neighbourhoods import find_cliques, in_tiles
 from tierhouse.llm.occurrence_search import ShingleIndex
 from tierhouse.llm.shingle_census import shingle_profiles
 from tierhouse.operators.joins import lookup
@@ -28,7 +31,6 @@ from tierhouse.operators.matching import connected_components
 from tierhouse.session import materialize, shuffle_partitions
 
 _PAGE_BYTES, _PAGE_TEXTS = 4 * 2**20, 4096
-_SLICE_BYTES, _SLICE_TEXTS, _LEAST_SLICE_TEXTS = 4 * 2**20, 2048, 64
 _LEAST_CROWD = 16
 
 
@@ -122,27 +124,17 @@ def _crowds(profiles: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _searched(profiles: DataFrame, similarity: Fraction) -> DataFrame:
-    """For each tile and each `doc_id` that has links there: how many, and the least id that they reach as `root`."""
-    visits = profiles.withColumn("leader", F.explode("leaders"))
-    # Slices must fit a task. Beyond that, a large neighbourhood is cut until it has a tile for every partition.
-    fitting = F.greatest(F.count("*") / _SLICE_TEXTS, F.sum(F.length("shared")) / _SLICE_BYTES)
-    busy = F.least(F.count("*") / _LEAST_SLICE_TEXTS, F.lit(math.isqrt(2 * shuffle_partitions(profiles.sparkSession))))
-    cuts = visits.groupBy("leader").agg(F.ceil(F.greatest(fitting, busy)).alias("slices"))
-    large = materialize(cuts.where("slices > 1"), "large-neighbourhoods")
-    tiles = (
-        visits.join(build_side(large, large.count()), "leader", "left")
-        .fillna(1, "slices")
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id", "leader"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .selectExpr(*visits.columns, "slice", "least(slice, other) AS low", "greatest(slice, other) AS high")
-    )
+    """For each clique or tile and each `doc_id` with links there: how many, and the least id reached as `root`."""
+    cliques = materialize(find_cliques(profiles, similarity), "cliques")
+    tiles = in_tiles(profiles.join(build_side(cliques.drop("links"), cliques.count()), "doc_id", "left"))
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_tile(rows, similarity)
 
     # Left to itself, Spark would keep the join's partitioning, and with it a neighbourhood's tiles in one task.
     tile = ["leader", "low", "high"]
-    return tiles.repartition(*tile).groupBy(*tile).applyInArrow(search, "doc_id long, root long, links long")
+    found = tiles.repartition(*tile).groupBy(*tile).applyInArrow(search, "doc_id long, root long, links long")
+    return found.unionByName(cliques.where("links > 0").withColumnRenamed("clique", "root"))
 
 
 def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
@@ -150,6 +142,7 @@ def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     tile = tile.sort_by("slice")
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     ids, copies, slices = (tile[name].to_numpy() for name in ("doc_id", "copies", "slice"))
+    cliques = pc.coalesce(tile["clique"], tile["doc_id"]).to_numpy()
     sets = [np.frombuffer(shared, np.uint64) for shared in tile["shared"].to_pylist()]
     index = ShingleIndex(sets, tile["n_shingles"].to_numpy())
 
@@ -162,7 +155,7 @@ def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
 
     roots, links, searched = ids.copy(), np.zeros_like(ids), np.count_nonzero(slices == low)
     for text in np.flatnonzero(slices == high):
-        eligible = np.ones(min(text, searched), bool)
+        eligible = cliques[: min(text, searched)] != cliques[text]
         for other in earlier[text]:
             eligible &= ~visitors[other][: len(eligible)]
         partners = index.similar(text, eligible, similarity)
