@@ -115,6 +115,14 @@ def test_a_huge_clique_is_in_tiles_only_with_outsiders(spark, outsiders):
     assert tiles.groupBy("low", "high").count().where("count > 2500").isEmpty()
 
 
+def test_pages_that_share_a_task_give_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr("tierhouse.llm.jaccard_join._PAGE_TEXTS", 3)
+    monkeypatch.setattr("tierhouse.llm.shingle_census._MOST_TASKS", 1)
+    chance = random.Random(2)
+    texts = [edited(random_words(70, number % 9), chance.randrange(4), chance) for number in range(120)]
+    assert rows_of(similarity_classes(numbered(spark, texts))) == rows_of(brute_force(texts))
+
+
 def test_tables_without_words(spark):
     assert similarity_classes(table(spark, [])).collect() == []
     assert rows_of(similarity_classes(numbered(spark, [None, " "]))) == [(0, 0, 0, 0), (1, 0, 1, 0)]

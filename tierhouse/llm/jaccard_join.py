@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm.corpus import build_side, digest, whole_row, whole_text
 from tierhouse.llm.neighbourhoods import find_cliques, in_tiles
 from tierhouse.llm.occurrence_search import ShingleIndex
-from tierhouse.llm.shingle_census import shingle_profiles
+from tierhouse.llm.shingle_census import dealt_to_tasks, shingle_profiles
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.matching import connected_components
 from tierhouse.session import materialize, shuffle_partitions
@@ -91,7 +91,7 @@ def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
 
 
 def _in_pages(rows: DataFrame, originals: DataFrame) -> tuple[DataFrame, int]:
-    """The texts of the `originals`, each with its `page`, a partition per page, and the number of pages.
+    """The texts of the `originals`, partitioned by their `page`, and the number of pages.
 
     The originals are picked within the page, so that texts are shuffled once only.
     """
@@ -100,7 +100,7 @@ def _in_pages(rows: DataFrame, originals: DataFrame) -> tuple[DataFrame, int]:
     pages = max(needed, shuffle_partitions(rows.sparkSession))
     page = F.pmod(F.xxhash64("doc_id"), F.lit(pages)).cast("int")
     roster = F.map_from_entries(F.collect_list(F.struct("doc_id", F.struct("digest", "copies"))))
-    rows, originals = (side.withColumn("page", page).repartitionById(pages, "page") for side in (rows, originals))
+    rows, originals = (dealt_to_tasks(side.withColumn("page", page), "page", pages) for side in (rows, originals))
     rosters = originals.groupBy("page").agg(roster.alias("roster"))
     listed = F.try_element_at("roster", "doc_id")
     picked = rows.join(rosters.hint("shuffle_hash"), "page").where(listed.digest == digest("text"))

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 
 from tierhouse.llm.arrays import binary_array, run_starts, utf8_bytes
 from tierhouse.llm.shingles import shingle_sets
+from tierhouse.session import shuffle_partitions
 
+_MOST_TASKS = 2048
 _PACKED = "page int, bucket int, keys binary, counts binary, leaders binary"
 _PROFILE = pa.schema(
     {
@@ -47,12 +49,21 @@ def shingle_profiles(texts: DataFrame, pages: int, words: int, similarity: Fract
         return _profile(page, answers, pages, words, similarity)
 
     by_page = texts.groupBy("page")
-    reports = by_page.applyInArrow(report, _PACKED).repartitionById(pages, "bucket")
-    answers = reports.groupBy("bucket").applyInArrow(_answer, _PACKED).repartitionById(pages, "page")
+    reports = dealt_to_tasks(by_page.applyInArrow(report, _PACKED), "bucket", pages)
+    answers = dealt_to_tasks(reports.groupBy("bucket").applyInArrow(_answer, _PACKED), "page", pages)
     profile_columns = "doc_id long, copies long, n_shingles long, shared binary, leaders array<long>"
     return by_page.cogroup(answers.groupBy("page")).applyInArrow(profile, profile_columns)
 
 
+def dealt_to_tasks(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each of `count` pages or buckets a task by its `number`.
+
+    A shuffle has as many blocks as the square of its tasks. So beyond a few thousand, or the session's shuffle
+    partitions if those are more, each task takes equally many and works through them one by one.
+    """
+    return rows.repartitionById(min(count, max(_MOST_TASKS, shuffle_partitions(rows.sparkSession))), number)
+
+
 def _report(page: pa.Table, buckets: int, words: int) -> pa.Table:
     sets = shingle_sets(_once_by_id(page)["text"].combine_chunks(), words)
     codes = _codes(np.concatenate(sets), buckets)
