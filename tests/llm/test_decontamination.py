@@ -68,6 +68,13 @@ def test_odd_long_and_repeated_rows_without_a_broadcast(spark, monkeypatch):
     assert rows_of(drop_contaminated(table(spark, clean + leaking), benchmark)) == rows_of(table(spark, clean))
 
 
+def test_repeating_a_row_changes_no_leak_of_items_that_share_wording(spark):
+    items = [f"{prose(24, 3)} {prose(2, seed)}" for seed in range(10, 20)]
+    rows = [(doc_id, f"{prose(5, 1)} {items[4]}") for doc_id in (1, 2, 2, 3, 3, 3)]
+    leaks = find_leaks(table(spark, rows), numbered(spark, items, "item_id"))
+    assert rows_of(leaks.select("document.doc_id", "item_id", "similarity")) == [(1, 4, 1.0), (2, 4, 1.0), (3, 4, 1.0)]
+
+
 def test_empty_tables(spark):
     assert contamination(table(spark, []), numbered(spark, ["a"], "item_id")).collect() == []
     assert rows_of(contamination(numbered(spark, ["a"]), table(spark, [], "item_id"))) == [(0, False, ())]

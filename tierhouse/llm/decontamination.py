@@ -57,7 +57,7 @@ def find_leaks(
 
     widths = F.explode(F.lit(sorted({width for width, _ in sizes}))).alias("width")
     scanned = _shingled(keyed(documents).select("document", _words().alias("words"), widths), shingle_words)
-    openings = materialize(_openings(scanned.join(weights, "shingle"), sizes, similarity), "openings")
+    openings = materialize(_openings(scanned.join(weights, "shingle").distinct(), sizes, similarity), "openings")
     windows = _windows(openings)
 
     window_prints = _fingerprints(windows.select("opening", "width", "span", F.inline("known")), "opening")
