@@ -110,8 +110,10 @@ def test_each_file_is_read_by_its_own_header(warehouse, tmp_path, ending):
     assert rejected == {"Ben,x,Oakport", "4,Ashford,soon", "5,Ashford", "7,a,b"}
 
 
-def test_a_file_name_that_would_make_others_land_twice_is_refused(warehouse, tmp_path):
-    write_lines(tmp_path / "day1 [copy].json", "{}")
+@pytest.mark.parametrize("subfolder", ["", "source_file=day1"])
+def test_a_file_name_that_would_make_others_land_twice_is_refused(warehouse, tmp_path, subfolder):
+    (tmp_path / subfolder).mkdir(exist_ok=True)
+    write_lines(tmp_path / subfolder / "day1 [copy].json", "{}")
     with pytest.raises(ValueError, match="Rename"):
         land_orders(warehouse, str(tmp_path))
 

@@ -70,11 +70,12 @@ def file_stream(
     """Stream the files that appear in the folder `path`, or the one file of that name.
 
     A file with a wildcard character in its name makes Spark read the other files of its batch twice, so a folder that
-    holds one is refused.
+    holds one, also in the subfolder of an export, is refused.
     """
     storage, location = _locate(spark, path)
-    for file in storage.globStatus(_locate(spark, f"{_escaped(path)}/*[{_escaped(_WILDCARDS)}]*")[1]) or []:
-        raise ValueError(f"Rename {file.getPath()}: names must not contain any of {_WILDCARDS}")
+    for folder in (_escaped(path), f"{_escaped(path)}/*=*"):
+        for file in storage.globStatus(_locate(spark, f"{folder}/*[{_escaped(_WILDCARDS)}]*")[1]) or []:
+            raise ValueError(f"Rename {file.getPath()}: names must not contain any of {_WILDCARDS}")
     if storage.isFile(location):
         # The file source takes a folder or a pattern, so a file is named by a pattern that matches only it.
         path = f"{_escaped(path[:-1])}[{path[-1]}]"
