@@ -12,18 +12,21 @@ from tierhouse.llm.decontamination import contamination, drop_contaminated, find
 from tierhouse.llm.queries import benchmark_contamination
 
 
-def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [0, 11, 15])
+def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, radius):
     chance = random.Random(8)
     items = [chance.getrandbits(64) for _ in range(30)]
-    windows = [item ^ sum(1 << bit for bit in chance.sample(range(64), flips)) for item in items for flips in range(15)]
+    windows = [item ^ sum(1 << bit for bit in chance.sample(range(64), flips)) for item in items for flips in range(19)]
+    # The hardest case: as many differences in every block as the radius allows.
+    windows += [item ^ mask for item in items for mask in (0x0007_0007_0007_0003, 0x000F_000F_0007_000F)]
 
     def prints(values, key):
         rows = spark.createDataFrame([(n, value - 2**63) for n, value in enumerate(values)], [key, "fingerprint"])
         return rows.withColumns({"width": F.lit(5), "span": F.lit(9)})
 
     distances = [(w, i, (a ^ b).bit_count()) for w, a in enumerate(windows) for i, b in enumerate(items)]
-    found = within_radius(prints(windows, "opening"), prints(items, "passage"), 11).drop("width", "span")
-    assert rows_of(found) == rows_of(row for row in distances if row[2] <= 11)
+    found = within_radius(prints(windows, "opening"), prints(items, "passage"), radius).drop("width", "span")
+    assert rows_of(found) == rows_of(row for row in distances if row[2] <= radius)
 
 
 def test_verbatim_respelled_and_edited_items_are_located(spark):
@@ -59,6 +62,15 @@ def test_verbatim_respelled_and_edited_items_are_located(spark):
     ]
 
 
+def test_items_edited_down_to_the_threshold_are_nearly_all_found(spark):
+    items = [random_words(49, seed) for seed in range(400)]
+    # One changed word leaves 40 of 45 shingles, a similarity of exactly 0.8.
+    texts = [" ".join(["before", *words[:20], "changed", *words[21:], "after"]) for words in items]
+    leaks = find_leaks(numbered(spark, texts), numbered(spark, list(map(" ".join, items)), "item_id")).collect()
+    assert all(leak.document.doc_id == leak.item_id and leak.similarity == 0.8 for leak in leaks)
+    assert len(leaks) >= 0.99 * len(items)
+
+
 def test_odd_long_and_repeated_rows_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
     item = prose(20, 1)

@@ -5,10 +5,12 @@
 2. A window of each item size opens wherever a document has a shingle of the benchmark. Windows with too few such
    shingles to pass step 4 are not built, and equal windows are fingerprinted once however many documents have them.
 3. Fingerprints have four blocks of 16 bits. Within Hamming distance r, one block differs in at most r // 4 bits. Items
-   are indexed under all those variants of each block, so equality joins find every item within the radius.
+   are indexed with up to two of those bits flipped and windows flip the rest, so equality joins find every item within
+   the radius.
 4. The weighted Jaccard similarity of window and item, with repeated shingles counted, decides.
 
-A verbatim item has distance 0 and is always found. Texts are scanned once, and only benchmark shingles leave the scan.
+A verbatim item has distance 0 and is always found. One edited down to a similarity of 0.8 is about 7 bits away, give or
+take 2.5, so the radius of 15 misses a few in a thousand of those. Only benchmark shingles leave the scan of the texts.
 """
 
 import math
@@ -22,7 +24,7 @@ from tierhouse.llm.corpus import build_side, digest, keyed, whole_row, whole_tex
 from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize
 
-_BLOCKS, _BLOCK_BITS = 4, 16
+_BLOCKS, _BLOCK_BITS, _INDEXED_FLIPS = 4, 16, 2
 # The weight of a shingle that at most one item has. Weights are integers, so sums do not depend on their order.
 _FULL_WEIGHT = 60
 
@@ -33,7 +35,7 @@ def find_leaks(
     *,
     shingle_words: int = 5,
     similarity: float = 0.8,
-    radius: int = 11,
+    radius: int = 15,
     window_words: int = 200,
     line_words: int = 13,
 ) -> DataFrame:
@@ -94,22 +96,33 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: flo
 
 def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Each `opening` and `passage` of one `width` and `span` whose `fingerprint` differs in at most `radius` bits."""
-    flips = [
-        sum(1 << bit for bit in bits)
-        for count in range(radius // _BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), count)
-    ]
+    indexed_flips = min(radius // _BLOCKS, _INDEXED_FLIPS)
+    item_masks, window_masks = _masks(indexed_flips), _masks(radius // _BLOCKS - indexed_flips)
+    index = _block_variants(items, item_masks).withColumnRenamed("fingerprint", "indexed")
+    index = build_side(index, items.count() * _BLOCKS * len(item_masks))
+    return (
+        _block_variants(windows, window_masks)
+        .join(index, ["width", "span", "block", "value"])
+        .selectExpr("opening", "passage", "width", "span", "bit_count(fingerprint ^ indexed) AS distance")
+        .where(F.col("distance") <= radius)
+        .distinct()
+    )
+
+
+def _masks(flips: int) -> list[int]:
+    """Every way to flip at most so many bits of a block."""
+    choices = (bits for count in range(flips + 1) for bits in combinations(range(_BLOCK_BITS), count))
+    return [sum(1 << bit for bit in bits) for bits in choices]
+
+
+def _block_variants(prints: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """A row for the `value` of each `block` of a `fingerprint` under each mask."""
     values = [f"shiftright(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1}" for block in range(_BLOCKS)]
-    blocks = f"posexplode(array({', '.join(values)})) AS (block, value)"
-    index = (
-        items.selectExpr("*", blocks)
-        .selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
-        .selectExpr("passage", "width", "span", "block", "value ^ flip AS value", "fingerprint AS indexed")
+    return (
+        prints.selectExpr("*", f"posexplode(array({', '.join(values)})) AS (block, value)")
+        .selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS mask")
+        .selectExpr(*prints.columns, "block", "value ^ mask AS value")
     )
-    index = build_side(index, items.count() * _BLOCKS * len(flips))
-    meetings = windows.selectExpr("*", blocks).join(index, ["width", "span", "block", "value"])
-    distance = F.expr("bit_count(fingerprint ^ indexed) AS distance")
-    return meetings.select("opening", "passage", "width", "span", distance).where(F.col("distance") <= radius).distinct()
 
 
 def _words() -> Column:
