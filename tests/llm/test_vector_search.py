@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import assert_matches_definition, with_clashes
 from tests.support import rows_of, shared_feeds
 from tierhouse.llm.queries import nearest_embeddings
-from tierhouse.llm.vector_search import _refine, integer_vectors, top_k
+from tierhouse.llm.vector_search import _Best, _Bounds, _refine, integer_vectors, top_k
 
 
 def vectors_of(spark, rows):
@@ -52,10 +52,23 @@ def test_scores_beyond_64_bits_are_refused(spark):
 def test_reading_stops_once_the_result_is_certain():
     # Only the first two exact vectors exist, so reading a further one would fail.
     rows, at_most = np.arange(4), np.array([12.0, 11.0, 9.0, 8.0])
-    best, scores = _refine(np.array([1]), np.array([[7], [10]]), rows, rows, at_most - 10, at_most, 1)
+    bounds, nothing = _Bounds(rows, at_most - 10, at_most), _Best(rows[:0], rows[:0])
+    best, scores = _refine(nothing, np.array([1]), np.array([[7], [10]]), rows, bounds, 1)
     assert (best.tolist(), scores.tolist()) == ([1], [10])
 
 
+def test_a_page_that_cannot_beat_the_earlier_ones_is_not_read():
+    rows, at_most, earlier = np.arange(2), np.array([12.0, 11.0]), _Best(np.array([9]), np.array([13]))
+    assert _refine(earlier, np.array([1]), np.empty((0, 1)), rows, _Bounds(rows, at_most - 1, at_most), 1) is earlier
+
+
+def test_ids_and_components_at_the_limits_of_narrow_types_stay_exact(spark):
+    edges = [sign * 2**bits + step for bits in (7, 8, 15, 31) for sign in (1, -1) for step in (-1, 0)]
+    exact = [(edge, [edge, 1]) for edge in edges]
+    vectors = spark.createDataFrame(exact, "vec_id long, vector array<long>")
+    assert rows_of(top_k(vectors, vectors, 3, block_rows=1)) == rows_of(brute_force(exact, 3))
+
+
 def test_the_corpus_matches_its_definition(spark):
     folder = shared_feeds("sf0.1")
     assert_matches_definition(nearest_embeddings(spark, folder), folder, "nearest_embeddings")

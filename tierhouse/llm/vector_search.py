@@ -4,22 +4,42 @@ The file is a table of pages. A page holds a few thousand vectors twice: exactly
 lies. A search scans only the cells, which bound every score from both sides, and then reads exact vectors from the
 most promising bound down until no unread one can change the top k.
 
-Queries meet pages block by block, so neither side is broadcast or passes through one machine. Each meeting passes on
-at most k rows per query.
+Pages stand on shelves, and each block of queries meets each shelf in a task, so neither side is broadcast or passes
+through one machine. A query takes its best scores along from page to page, which spares most reads on the later ones,
+and leaves a shelf with at most k rows. Both sides travel as matrices of the narrowest integers that hold them.
 """
 
+import io
 import math
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.session import materialize
+from tierhouse.session import materialize, shuffle_partitions
 
-_PAGE = "page long, ids array<long>, marks binary, cells binary, vectors binary"
+_PAGE = "page long, ids binary, vectors binary, marks binary, cells binary"
+_BLOCK = "block long, ids binary, vectors binary"
 _SCORES = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE, _SHELF_PAGES = 128, 16
+
+
+class _Best(NamedTuple):
+    """A query's top candidates so far, the best first."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+
+class _Bounds(NamedTuple):
+    """What its cell tells about the score of each of a page's `rows`."""
+
+    rows: np.ndarray
+    at_least: np.ndarray
+    at_most: np.ndarray
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -50,17 +70,20 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, bits: int = 6, b
     eligible = candidates.select("vec_id", "vector", copy.alias("copy")).where(F.col("copy") <= k + 1).drop("copy")
     paged, pages = _in_blocks(eligible, "page", block_rows)
     asked, blocks = _in_blocks(queries.select("vec_id", "vector"), "block", block_rows)
+    # Shelves are left short of pages as long as there are fewer meetings than partitions.
+    shelves = max(math.ceil(pages / _SHELF_PAGES), min(pages, shuffle_partitions(queries.sparkSession) // blocks))
 
     def approximated(rows: pa.Table) -> pa.Table:
         return _build_page(rows, bits)
 
-    def searched(page: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_page(page, block, k) if len(page) and len(block) else _SCORES.empty_table()
+    def searched(shelf: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shelf(shelf, block, k) if len(shelf) and len(block) else _SCORES.empty_table()
 
     approximations = paged.groupBy("page").applyInArrow(approximated, _PAGE)
-    by_page = approximations.withColumn("block", _each_of(blocks)).groupBy("page", "block")
-    by_block = asked.withColumn("page", _each_of(pages)).groupBy("page", "block")
-    scores = by_page.cogroup(by_block).applyInArrow(searched, "query_id long, vec_id long, score long")
+    shelved = approximations.withColumn("shelf", F.col("page") % shelves).withColumn("block", _each_of(blocks))
+    visiting = asked.groupBy("block").applyInArrow(_build_block, _BLOCK).withColumn("shelf", _each_of(shelves))
+    meetings = shelved.groupBy("shelf", "block").cogroup(visiting.groupBy("shelf", "block"))
+    scores = meetings.applyInArrow(searched, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -75,66 +98,84 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
 
-def _matrix(vectors: pa.ChunkedArray, least_width: int) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     lists = vectors.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), max(least_width, lengths.max())), np.int64)
+    matrix = np.zeros((len(lists), max(1, lengths.max())), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix
 
 
+def _packed(**arrays: np.ndarray) -> dict[str, list[bytes]]:
+    """The columns of one row, with each array in the narrowest integer type that holds it."""
+    columns = {}
+    for name, values in arrays.items():
+        types = map(np.iinfo, (np.uint8, np.int8, np.int16, np.int32, np.int64))
+        narrowest = next(limits.dtype for limits in types if limits.min <= values.min() and values.max() <= limits.max)
+        stored = io.BytesIO()
+        np.save(stored, values.astype(narrowest))
+        columns[name] = [stored.getvalue()]
+    return columns
+
+
+def _unpacked(row: Mapping[str, bytes], *names: str) -> list[np.ndarray]:
+    return [np.load(io.BytesIO(row[name])).astype(np.int64) for name in names]
+
+
+def _build_block(rows: pa.Table) -> pa.Table:
+    stored = _packed(ids=rows["vec_id"].to_numpy(), vectors=_matrix(rows["vector"]))
+    return pa.table({"block": rows["block"][:1], **stored})
+
+
 def _build_page(rows: pa.Table, bits: int) -> pa.Table:
     """Cut each dimension at marks that give its cells equally many of the page's vectors."""
-    vectors = _matrix(rows["vector"], 1)
+    vectors = _matrix(rows["vector"])
     marks = np.sort(vectors, axis=0)[np.linspace(0, len(vectors) - 1, 2**bits + 1).round().astype(int)]
     cells = np.column_stack([np.searchsorted(inner, values) for inner, values in zip(marks[1:-1].T, vectors.T)])
-    stored = {"marks": marks, "cells": cells.astype(np.uint8), "vectors": vectors}
-    keys = {"page": rows["page"][:1], "ids": [rows["vec_id"].to_numpy()]}
-    return pa.table(keys | {name: [values.tobytes()] for name, values in stored.items()})
-
-
-def _search_page(page: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    ids, query_ids = page["ids"][0].values.to_numpy(), block["vec_id"].to_numpy()
-    (stored,) = page.drop_columns("ids").to_pylist()
-    cells = np.frombuffer(stored["cells"], np.uint8).reshape(len(ids), -1)
-    width = cells.shape[1]
-    marks, vectors = (np.frombuffer(stored[name], np.int64).reshape(-1, width) for name in ("marks", "vectors"))
+    stored = _packed(ids=rows["vec_id"].to_numpy(), vectors=vectors, marks=marks, cells=cells)
+    return pa.table({"page": rows["page"][:1], **stored})
+
+
+def _search_shelf(shelf: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    query_ids, asked = _unpacked(block.to_pylist()[0], "ids", "vectors")
+    found = [_Best(np.empty(0, np.int64), np.empty(0, np.int64))] * len(query_ids)
+    for page in shelf.to_pylist():
+        ids, vectors, marks, cells = _unpacked(page, "ids", "vectors", "marks", "cells")
+        width = cells.shape[1]
+        queries = np.pad(asked[:, :width], [(0, 0), (0, max(0, width - asked.shape[1]))])
+        for number, (at_least, at_most) in enumerate(_scan_cells(queries, marks, cells)):
+            others = np.flatnonzero(ids != query_ids[number])
+            bounds = _Bounds(others, at_least[others], at_most[others])
+            found[number] = _refine(found[number], queries[number], vectors, ids, bounds, k)
+    askers = np.repeat(query_ids, [len(best.ids) for best in found])
+    return pa.table([askers, *map(np.concatenate, zip(*found))], schema=_SCORES)
+
+
+def _scan_cells(queries: np.ndarray, marks: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the least and the greatest score that a vector in each of the `cells` can have."""
     low, high = (np.take_along_axis(edges.astype(float), cells, axis=0) for edges in (marks[:-1], marks[1:]))
     # Cells are widened by more than floating point can err, so the bounds hold for integers of any size.
-    centres, radii = (low + high) / 2, (high - low) / 2 + (abs(low) + abs(high)) * width * 2.0**-48
-    queries = _matrix(block["vector"], width)[:, :width]
-
-    found = []
+    centres, radii = (low + high) / 2, (high - low) / 2 + (abs(low) + abs(high)) * cells.shape[1] * 2.0**-48
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries[first : first + _QUERIES_AT_ONCE]
-        estimates, errors = some.astype(float) @ centres.T, abs(some.astype(float)) @ radii.T
-        for query_id, query, estimate, error in zip(query_ids[first:], some, estimates, errors):
-            others = np.flatnonzero(ids != query_id)
-            at_least, at_most = (estimate - error)[others], (estimate + error)[others]
-            best, scores = _refine(query, vectors, ids, others, at_least, at_most, k)
-            found.append(np.stack([np.full(len(best), query_id), ids[best], scores]))
-    return pa.table(list(np.hstack(found)), schema=_SCORES)
-
-
-def _refine(
-    query: np.ndarray,
-    vectors: np.ndarray,
-    ids: np.ndarray,
-    rows: np.ndarray,
-    at_least: np.ndarray,
-    at_most: np.ndarray,
-    k: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best `k` of `rows`, whose scores have these bounds, and their exact scores."""
+        some = queries[first : first + _QUERIES_AT_ONCE].astype(float)
+        for estimate, error in zip(some @ centres.T, abs(some) @ radii.T):
+            yield estimate - error, estimate + error
+
+
+def _refine(best: _Best, query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, bounds: _Bounds, k: int) -> _Best:
+    """Read exact `vectors` from the highest bound down, until no unread one can enter the `k` best."""
+    rows, at_least, at_most = bounds
     if max(at_most.max(initial=0), -at_least.min(initial=0)) >= 2.0**63:
         raise OverflowError("The scores of these vectors may not fit 64 bits.")
-    assured = np.partition(at_least, -k)[-k] if len(rows) > k else -np.inf
+    if len(best.ids) == k:
+        assured = best.scores[-1]
+    else:
+        assured = np.partition(at_least, -k)[-k] if len(rows) > k else -np.inf
     hopeful = np.flatnonzero(at_most >= assured)
-    hopeful = hopeful[np.argsort(-at_most[hopeful])]
-    best, scores, read = rows[:0], np.empty(0, np.int64), 0
-    while read < len(hopeful) and (len(best) < k or at_most[hopeful[read]] >= scores[-1]):
+    hopeful, read = hopeful[np.argsort(-at_most[hopeful])], 0
+    while read < len(hopeful) and (len(best.ids) < k or at_most[hopeful[read]] >= best.scores[-1]):
         step = rows[hopeful[read : read + max(k, read // 2)]]
-        best, scores, read = np.append(best, step), np.append(scores, vectors[step] @ query), read + len(step)
-        order = np.lexsort((ids[best], -scores))[:k]
-        best, scores = best[order], scores[order]
-    return best, scores
+        known_ids, scores = np.append(best.ids, ids[step]), np.append(best.scores, vectors[step] @ query)
+        order = np.lexsort((known_ids, -scores))[:k]
+        best, read = _Best(known_ids[order], scores[order]), read + len(step)
+    return best
