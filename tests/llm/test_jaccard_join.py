@@ -115,6 +115,28 @@ def test_a_huge_clique_is_in_tiles_only_with_outsiders(spark, outsiders):
     assert tiles.groupBy("low", "high").count().where("count > 2500").isEmpty()
 
 
+def test_components_found_with_a_probe_equal_brute_force(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("tierhouse.llm.neighbourhoods._SLICE_TEXTS", 8)
+    chance = random.Random(5)
+    # A group with a clique and a wide fringe, and one so loosely edited that it has no clique and falls apart.
+    texts = [edited(random_words(150, 1), chance.randrange(8), chance) for _ in range(250)]
+    texts += [edited(random_words(150, 2), 6, chance) for _ in range(250)]
+    texts += texts[::25] + ODD_TEXTS
+    result = similarity_classes(numbered(spark, texts), count_links=False)
+    assert rows_of(result) == rows_of(row[:3] for row in brute_force(texts))
+
+
+@pytest.mark.parametrize("clique", [0, 50_000])
+def test_a_probe_of_a_huge_neighbourhood_is_linear_and_reaches_every_loose_text(spark, clique):
+    size = 200_000
+    profiles = spark.range(size).selectExpr(
+        "id AS doc_id", "X'00' AS shared", "array(7L) AS leaders", f"if(id < {clique}, 0L, NULL) AS clique"
+    )
+    tiles = in_tiles(profiles, probe=True)
+    assert tiles.count() < 3.1 * (size - clique)
+    assert tiles.where("clique IS NULL AND low = 0").select("doc_id").distinct().count() == size - clique
+
+
 def test_pages_that_share_a_task_give_the_same_classes(spark, monkeypatch):
     monkeypatch.setattr("tierhouse.llm.jaccard_join._PAGE_TEXTS", 3)
     monkeypatch.setattr("tierhouse.llm.shingle_census._MOST_TASKS", 1)

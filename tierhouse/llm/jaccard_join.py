@@ -9,7 +9,9 @@
    near its core that they must link with each other are only searched against the rest.
 4. Tasks pass on link counts and a spanning forest, never pairs, and the forests are joined into components.
 
-Shingles are compared by 64-bit hashes.
+Where only the components are wanted, texts that any chain of links connects need no comparison either. A probe of few
+tiles then connects most of a huge group, however loosely its copies are edited, and only the rest is searched against
+all. Shingles are compared by 64-bit hashes.
 """
 
 import math
@@ -34,8 +36,10 @@ _PAGE_BYTES, _PAGE_TEXTS = 4 * 2**20, 4096
 _LEAST_CROWD = 16
 
 
-def similarity_classes(documents: DataFrame, *, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """For each `doc_id` its `n_shingles`, its `component_id` and its `n_links`.
+def similarity_classes(
+    documents: DataFrame, *, words: int = 5, similarity: float = 0.8, count_links: bool = True
+) -> DataFrame:
+    """For each `doc_id` its `n_shingles`, its `component_id` and, with `count_links`, its `n_links`.
 
     Documents link if their sets of shingles, as `shingle_sets` makes them, have at least that Jaccard `similarity`.
     A component is named by the least id that links reach. Texts of any length are compared whole; null and blank ones
@@ -57,27 +61,26 @@ def similarity_classes(documents: DataFrame, *, words: int = 5, similarity: floa
     texts = profiles.join(build_side(crowds, crowds.count()), "doc_id", "left")
     texts = texts.withColumn("node", F.coalesce("node", "doc_id"))
     nodes = texts.where("node = doc_id").withColumn("copies", F.coalesce("crowd", "copies")).select(profiles.columns)
-    forests = materialize(_searched(nodes, ratio), "forests").withColumnRenamed("doc_id", "node")
+    forests = materialize(_searched(nodes, ratio, count_links), "forests")
 
-    links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = links.join(connected_components(forests.select("node", "root")), "node", "left")
+    linked = _connected(forests).withColumnRenamed("doc_id", "node")
     classes = lookup(originals.drop("copies").join(texts, "doc_id"), linked, ["node"], "left").selectExpr(
         "digest",
         "n_shingles",
-        "coalesce(root, if(links > 0 OR is_close, node, doc_id)) AS root",
+        "coalesce(root, if(is_close, node, doc_id)) AS root",
         "coalesce(links, 0) + if(is_close, crowd, copies) - 1 AS links",
     )
     return lookup(members, classes, ["digest"]).selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles > 0, root, doc_id) AS component_id",
-        "if(n_shingles > 0, links, 0) AS n_links",
+        *(["if(n_shingles > 0, links, 0) AS n_links"] if count_links else []),
     )
 
 
 def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
     """Keep one row of each component of `similarity_classes`, that with the least id, and all rows without an id."""
-    classes = similarity_classes(documents, **options)
+    classes = similarity_classes(documents, count_links=False, **options)
     surplus = classes.where("doc_id <> component_id").select("doc_id", F.lit(False).alias("stays"))
     repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("stays"))
     special = materialize(surplus.union(repeated).groupBy("doc_id").agg(F.every("stays").alias("stays")), "surplus")
@@ -123,10 +126,26 @@ def _crowds(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     return members.selectExpr("doc_id", "node", "crowd", is_close)
 
 
-def _searched(profiles: DataFrame, similarity: Fraction) -> DataFrame:
-    """For each clique or tile and each `doc_id` with links there: how many, and the least id reached as `root`."""
-    cliques = materialize(find_cliques(profiles, similarity), "cliques")
-    tiles = in_tiles(profiles.join(build_side(cliques.drop("links"), cliques.count()), "doc_id", "left"))
+def _searched(profiles: DataFrame, similarity: Fraction, count_links: bool) -> DataFrame:
+    """The `_forests` that span all components. Without `count_links`, their `links` only tell that there are some."""
+    groups = materialize(find_cliques(profiles, similarity), "cliques")
+    if not count_links:
+        probed = materialize(_forests(profiles, groups, similarity, probe=True), "probes")
+        if probed.count() > groups.where("links > 0").count():
+            groups = materialize(_connected(probed).withColumnRenamed("root", "clique"), "connected")
+    return _forests(profiles, groups, similarity)
+
+
+def _connected(forests: DataFrame) -> DataFrame:
+    """Each `doc_id` of the forests once, with all its `links` and the least id that they reach as `root`."""
+    roots = connected_components(forests.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
+    links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    return links.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _forests(profiles: DataFrame, cliques: DataFrame, similarity: Fraction, probe: bool = False) -> DataFrame:
+    """For each clique or tile and each `doc_id` with `links` there: how many, and the least id reached as `root`."""
+    tiles = in_tiles(profiles.join(build_side(cliques.drop("links"), cliques.count()), "doc_id", "left"), probe)
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_tile(rows, similarity)

@@ -23,6 +23,8 @@ from tierhouse.session import materialize, shuffle_partitions
 
 _SLICE_BYTES, _SLICE_TEXTS, _LEAST_SLICE_TEXTS = 4 * 2**20, 2048, 64
 _HASH_BYTES = np.uint64().itemsize
+# With fewer slices, probing saves too few tiles to pay for its own.
+_LEAST_PROBED_SLICES = 8
 
 
 def find_cliques(profiles: DataFrame, similarity: Fraction) -> DataFrame:
@@ -52,11 +54,13 @@ def find_cliques(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     return lookup(members, totals, ["leader"]).selectExpr("doc_id", "clique", "documents - copies AS links")
 
 
-def in_tiles(profiles: DataFrame) -> DataFrame:
+def in_tiles(profiles: DataFrame, probe: bool = False) -> DataFrame:
     """A row for each text and tile: a neighbourhood's `leader`, with a `low` and a `high` slice, one its own `slice`.
 
     `profiles` also has each text's `clique` or null. A large neighbourhood's main clique fills its first slices, which
     meet only the later ones. Any other two texts of a neighbourhood meet in one tile.
+
+    A `probe` is a linear share of the tiles of the largest neighbourhoods: each later slice meets itself and slice 0.
     """
     visits = _visits(profiles)
     main = F.max(F.when(F.col("clique").isNotNull(), F.struct("texts", "bytes", "clique"))).alias("main")
@@ -72,8 +76,11 @@ def in_tiles(profiles: DataFrame) -> DataFrame:
     large = materialize(cuts, "cuts")
     is_inner = F.col("clique") == F.col("main")
     others = F.sequence(F.when(is_inner, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    if probe:
+        large = large.where(F.col("outer") >= _LEAST_PROBED_SLICES)
+        others = F.when(F.col("slice") == 0, others).when(F.col("slice") >= F.col("inner"), F.array(F.lit(0), "slice"))
     return (
-        visits.join(build_side(large, large.count()), "leader", "left")
+        visits.join(build_side(large, large.count()), "leader", "inner" if probe else "left")
         .fillna({"inner": 0, "outer": 1})
         .where(F.col("outer") > 0)
         .withColumn("slice", F.when(is_inner, _dealt("inner")).otherwise(F.col("inner") + _dealt("outer")))
