@@ -47,10 +47,12 @@ def edited(words, edits, chance):
     st.lists(st.builds(InvertedList, st.sets(st.integers(0, 15), min_size=1).map(sorted), st.integers(1, 3))),
     st.integers(1, 12),
     st.integers(0, 16),
+    st.integers(0, 8),
 )
-def test_divide_skip_equals_counting(lists, threshold, end):
-    counts = Counter(member for members, weight in lists for member in members * weight if member < end)
-    assert list(divide_skip(lists, threshold, end)) == sorted(pair for pair in counts.items() if pair[1] >= threshold)
+def test_divide_skip_equals_counting(lists, threshold, end, start):
+    counts = Counter(member for members, weight in lists for member in members * weight if start <= member < end)
+    expected = sorted(pair for pair in counts.items() if pair[1] >= threshold)
+    assert list(divide_skip(lists, threshold, end, start)) == expected
 
 
 def test_an_index_of_many_near_copies_finds_exactly_the_similar_sets():

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import build_side, digest, whole_row, whole_text
-from tierhouse.llm.neighbourhoods import find_cliques, in_tiles
+from tierhouse.llm.neighbourhoods import find_cliques, in_search_order, in_tiles
 from tierhouse.llm.occurrence_search import ShingleIndex
 from tierhouse.llm.shingle_census import dealt_to_tasks, shingle_profiles
 from tierhouse.operators.joins import lookup
@@ -158,7 +158,7 @@ def _forests(profiles: DataFrame, cliques: DataFrame, similarity: Fraction, prob
 
 def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     """Search for each text of the high slice in the low one, or, if they are the same, among the texts before it."""
-    tile = tile.sort_by("slice")
+    tile = in_search_order(tile, similarity)
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     ids, copies, slices = (tile[name].to_numpy() for name in ("doc_id", "copies", "slice"))
     cliques = pc.coalesce(tile["clique"], tile["doc_id"]).to_numpy()

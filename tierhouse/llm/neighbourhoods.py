@@ -89,6 +89,13 @@ def in_tiles(profiles: DataFrame, probe: bool = False) -> DataFrame:
     )
 
 
+def in_search_order(tile: pa.Table, similarity: Fraction) -> pa.Table:
+    """A tile's texts by `slice`, and in a large tile then from its core outwards, as the overlap for a link grows."""
+    if len(tile) < _LEAST_SLICE_TEXTS:
+        return tile.sort_by("slice")
+    return tile.take(np.lexsort((_remoteness(tile, _majority(tile), similarity), tile["slice"].to_numpy())))
+
+
 def _visits(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("leader", F.explode("leaders"))
 
@@ -113,17 +120,25 @@ def _shared_hashes(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint64), offsets // _HASH_BYTES
 
 
-def _core(texts: pa.Table) -> pa.Table:
+def _majority(texts: pa.Table) -> np.ndarray:
     hashes, counts = np.unique(_shared_hashes(texts)[0], return_counts=True)
-    core = pa.array([hashes[2 * counts > len(texts)].tobytes()], pa.binary())
+    return hashes[2 * counts > len(texts)]
+
+
+def _core(texts: pa.Table) -> pa.Table:
+    core = pa.array([_majority(texts).tobytes()], pa.binary())
     return texts.select(["leader", "slices"])[:1].append_column("core", core)
 
 
 def _near_core(texts: pa.Table, cores: pa.Table, similarity: Fraction) -> pa.Table:
     if not len(texts) or not len(cores):
         return texts[:0]
-    core, sizes = np.frombuffer(cores["core"][0].as_py(), np.uint64), texts["n_shingles"].to_numpy()
-    hashes, offsets = _shared_hashes(texts)
+    return texts.filter(_remoteness(texts, np.frombuffer(cores["core"][0].as_py(), np.uint64), similarity) <= 0)
+
+
+def _remoteness(texts: pa.Table, core: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """By how much each text differs from `core` more than a member of its clique may, scaled to an integer."""
+    sizes, (hashes, offsets) = texts["n_shingles"].to_numpy(), _shared_hashes(texts)
     differences = sizes + len(core) - 2 * range_sums(np.isin(hashes, core), offsets)
     above, below = similarity.as_integer_ratio()
-    return texts.filter(differences * (below + above) <= sizes * (below - above))
+    return differences * (below + above) - sizes * (below - above)

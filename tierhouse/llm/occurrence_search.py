@@ -9,6 +9,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from tierhouse.llm.arrays import mix, run_starts
 
 # The paper's cost of a binary probe against that of a merge step.
 _PROBE_COST = 0.0085
-_LONG_LIST = 32
+_LONG_LIST, _STRETCHES = 32, 8
 
 
 class InvertedList(NamedTuple):
@@ -25,8 +26,8 @@ class InvertedList(NamedTuple):
     weight: int
 
 
-def divide_skip(lists: Sequence[InvertedList], threshold: int, end: int) -> Iterator[tuple[int, int]]:
-    """Each member below `end` that occurs at least `threshold` times, with its count.
+def divide_skip(lists: Sequence[InvertedList], threshold: int, end: int, start: int = 0) -> Iterator[tuple[int, int]]:
+    """Each member from `start` and below `end` that occurs at least `threshold` times, with its count.
 
     The longest lists, together too light to reach the threshold, are set aside. The others are merged, and only what
     occurs often enough there is looked up in the long ones.
@@ -37,7 +38,7 @@ def divide_skip(lists: Sequence[InvertedList], threshold: int, end: int) -> Iter
     while short and set_aside + short[-1].weight <= allowance:
         long.append(short.pop())
         set_aside += long[-1].weight
-    for member, count in _merge_skip(short, threshold - set_aside, end):
+    for member, count in _merge_skip(short, threshold - set_aside, start, end):
         possible = count + set_aside
         for members, weight in long:
             place = bisect_left(members, member)
@@ -49,8 +50,12 @@ def divide_skip(lists: Sequence[InvertedList], threshold: int, end: int) -> Iter
             yield member, possible
 
 
-def _merge_skip(lists: Sequence[InvertedList], threshold: int, end: int) -> Iterator[tuple[int, int]]:
-    heap = [(members[0], weight, number) for number, (members, weight) in enumerate(lists)]
+def _merge_skip(lists: Sequence[InvertedList], threshold: int, start: int, end: int) -> Iterator[tuple[int, int]]:
+    heap = [
+        (members[bisect_left(members, start)], weight, number)
+        for number, (members, weight) in enumerate(lists)
+        if members[-1] >= start
+    ]
     heapq.heapify(heap)
     while heap and heap[0][0] < end:
         member, count, popped = heap[0][0], 0, []
@@ -100,13 +105,21 @@ class ShingleIndex:
                     self._lists[member].append(entry)
 
     def similar(self, query: int, eligible: np.ndarray, similarity: Fraction) -> np.ndarray:
-        """Which of the first sets, as far as they are `eligible`, have that Jaccard `similarity` with set `query`."""
+        """Which of the first sets, as far as they are `eligible`, have that Jaccard `similarity` with set `query`.
+
+        The lists are searched in stretches, each with the least overlap that a set there or later requires. So the
+        search skips most if the sets that require little come first, and is right in any order.
+        """
         end, (above, below) = len(eligible), similarity.as_integer_ratio()
         tolerated = (self._sizes[query] + self._sizes[:end]) * (below - above) // (below + above)
         required = (self._marks[query] + self._marks[:end] - tolerated + 1) // 2
         undecided = eligible & (required > 0) & (required <= np.minimum(self._listed[query], self._listed[:end]))
         overlaps = np.zeros(end, np.int64)
-        if undecided.any():
-            for member, count in divide_skip(self._lists[query], int(required[undecided].min()), end):
+        candidates = np.flatnonzero(undecided)
+        thresholds = np.minimum.accumulate(required[candidates][::-1])[::-1]
+        firsts = run_starts(thresholds * _STRETCHES // (self._listed[query] + 1))
+        stretches = pairwise([*candidates[firsts].tolist(), *(candidates[-1:] + 1).tolist()])
+        for threshold, (start, stop) in zip(thresholds[firsts].tolist(), stretches):
+            for member, count in divide_skip(self._lists[query], threshold, stop, start):
                 overlaps[member] = count
         return np.flatnonzero(eligible & (overlaps >= required))
