@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, assert_matches_definition, numbered, prose, random_words, table
 from tests.support import rows_of, shared_feeds
-from tierhouse.llm.jaccard_join import drop_near_copies, similarity_classes
+from tierhouse.llm.jaccard_join import _page_count, drop_near_copies, similarity_classes
 from tierhouse.llm.neighbourhoods import in_tiles
 from tierhouse.llm.occurrence_search import InvertedList, ShingleIndex, divide_skip
 from tierhouse.llm.queries import near_copy_classes
@@ -147,6 +147,13 @@ def test_pages_that_share_a_task_give_the_same_classes(spark, monkeypatch):
     assert rows_of(similarity_classes(numbered(spark, texts))) == rows_of(brute_force(texts))
 
 
+@pytest.mark.parametrize("size", [10**9, 10**12, 10**14])
+@pytest.mark.parametrize("text_bytes", [10, 10**4])
+def test_a_page_fits_a_task_and_its_texts_fit_sixteen_bit_numbers_in_any_corpus(size, text_bytes):
+    pages = _page_count(size // text_bytes, size)
+    assert size / pages <= 32 * 2**20 and size / text_bytes / pages <= 2**15
+
+
 def test_tables_without_words(spark):
     assert similarity_classes(table(spark, [])).collect() == []
     assert rows_of(similarity_classes(numbered(spark, [None, " "]))) == [(0, 0, 0, 0), (1, 0, 1, 0)]

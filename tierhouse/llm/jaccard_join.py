@@ -33,6 +33,7 @@ from tierhouse.operators.matching import connected_components
 from tierhouse.session import materialize, shuffle_partitions
 
 _PAGE_BYTES, _PAGE_TEXTS = 4 * 2**20, 4096
+_MOST_SMALL_PAGES, _MOST_PAGE_GROWTH = 2**15, 8
 _LEAST_CROWD = 16
 
 
@@ -99,8 +100,7 @@ def _in_pages(rows: DataFrame, originals: DataFrame) -> tuple[DataFrame, int]:
     The originals are picked within the page, so that texts are shuffled once only.
     """
     texts, size = originals.agg(F.count("*"), F.sum("bytes")).first()
-    needed = math.ceil(max(texts / _PAGE_TEXTS, (size or 0) / _PAGE_BYTES))
-    pages = max(needed, shuffle_partitions(rows.sparkSession))
+    pages = max(_page_count(texts, size or 0), shuffle_partitions(rows.sparkSession))
     page = F.pmod(F.xxhash64("doc_id"), F.lit(pages)).cast("int")
     roster = F.map_from_entries(F.collect_list(F.struct("doc_id", F.struct("digest", "copies"))))
     rows, originals = (dealt_to_tasks(side.withColumn("page", page), "page", pages) for side in (rows, originals))
@@ -110,6 +110,13 @@ def _in_pages(rows: DataFrame, originals: DataFrame) -> tuple[DataFrame, int]:
     return picked.select("page", "doc_id", listed.copies.alias("copies"), "text"), pages
 
 
+def _page_count(texts: int, size: int) -> int:
+    """A page reports to as many buckets as there are pages. In a huge corpus pages grow, to keep those reports full."""
+    small_pages = max(texts / _PAGE_TEXTS, size / _PAGE_BYTES)
+    growth = min(max(math.sqrt(small_pages / _MOST_SMALL_PAGES), 1), _MOST_PAGE_GROWTH)
+    return math.ceil(small_pages / growth)
+
+
 def _crowds(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     """The texts whose size and shared shingles are those of many others, so that all have the same partners.
 
