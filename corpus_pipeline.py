@@ -5,6 +5,9 @@ Each stage takes the session, the documents that the one before it kept, and the
 reads texts whole, reads a null text as an empty one, and turns an empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tierhouse.llm.line_dedup import drop_frequent_lines
 from tierhouse.llm.pieces import PieceModel, encode
 from tierhouse.llm.quality import ACCEPTED_FROM, fit_quality, is_held_out, quality_score
 from tierhouse.llm.queries import PIECE_MODEL
-from tierhouse.session import materialize, tune
+from tierhouse.session import materialize, session_builder, tune
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as the command in `arguments`, by default those of the process."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="the folder of tables, each named <table>.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the pieces as Parquet")
+    options = parser.parse_args(arguments)
+    run(session_builder().getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

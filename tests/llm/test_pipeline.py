@@ -38,6 +38,13 @@ def test_every_stage_takes_effect_and_the_pieces_decode_to_what_is_left(spark):
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(pieces)
 
 
+def test_the_command_writes_the_pieces(spark, tmp_path):
+    output = str(tmp_path / "pieces")
+    corpus_pipeline.main(["--tables", shared_feeds("sf0.001"), "--output", output])
+    rows = spark.read.parquet(output).collect()
+    assert rows and all(row.lossless and row.piece_ids for row in rows)
+
+
 def test_cleaning_updates_the_length_and_drops_what_it_leaves_blank(spark):
     rows = [(n, f"menu\né{n}", "en", None, 7) for n in range(9)]
     rows += [(9, "menu\n ", "en", "s", 6), (10, None, None, None, None)]
