@@ -122,9 +122,13 @@ def _merge_into_copy(
 
 def _merged_from_feeds(spark: SparkSession, folder: str, scd_type: int) -> DataFrame:
     warehouse, feeds = Warehouse.scratch(spark), Feeds(spark, folder)
-    warehouse.overwrite(Table.SILVER_DIM_CUSTOMERS, customer_dimension(feeds.read("crm_customers")))
-    copy_dimension(warehouse, scd_type, OPENING_TIME)
-    merge_customers(warehouse, scd_type, customer_batch(feeds.read("crm_customer_updates")), BATCH_TIME)
+
+    def start_copy() -> None:
+        warehouse.overwrite(Table.SILVER_DIM_CUSTOMERS, customer_dimension(feeds.read("crm_customers")))
+        copy_dimension(warehouse, scd_type, OPENING_TIME)
+
+    with cached(customer_batch(feeds.read("crm_customer_updates")), meanwhile=start_copy) as batch:
+        merge_customers(warehouse, scd_type, batch, BATCH_TIME)
     return warehouse.read(COPIES[scd_type]).drop(MERGED_AT)
 
 

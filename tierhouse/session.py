@@ -98,18 +98,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for the steps in the block.
+def cached(rows: DataFrame, meanwhile: Callable[[], Any] | None = None) -> Iterator[DataFrame]:
+    """Compute a batch once for the steps in the block, and `meanwhile` run a step that does not need it.
 
     Filling the cache first gives joins the batch's true size, so a small batch is broadcast and the large
     table that it meets is not shuffled. Lost blocks are recomputed from lineage.
     """
     if rows.is_cached:
+        if meanwhile:
+            meanwhile()
         yield rows
         return
     rows.persist()
     try:
-        rows.count()
+        if meanwhile:
+            run_together(rows.sparkSession, rows.count, meanwhile)
+        else:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
