@@ -1,7 +1,9 @@
 """What Spark reads and shuffles. Small rows are planned as large tables would be, with nothing broadcast."""
 
 import re
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tierhouse.plans.history.merges import COPIES, STORED_COPIES, copy_dimension
 from tierhouse.plans.medallion.incremental import live_fact, load_fact
 from tierhouse.plans.medallion.silver import fact_from_feeds
 from tierhouse.plans.model import OPENING_TIME, ORDER_KEY
-from tierhouse.plans.vault.full_load import SNAPSHOT_OF, Sources
+from tierhouse.plans.vault.full_load import SNAPSHOT_OF, Sources, vault_link_order
 from tierhouse.plans.vault.incremental import CUSTOMER_SATELLITE
 from tierhouse.session import settings, tune
 from tierhouse.sources.upserts import UpsertTable
@@ -68,6 +70,14 @@ def test_the_link_shuffles_its_keys_once_and_hashes_them_afterwards(plan_of, fee
     assert "quantity" not in plan and "order_date" not in plan
 
 
+def test_the_stored_link_is_compressed_and_keeps_a_customers_rows_together(spark, awkward_folder):
+    files = [file.removeprefix("file:") for file in vault_link_order(spark, awkward_folder).inputFiles()]
+    assert files
+    for file in map(pq.ParquetFile, files):
+        runs = [customer for customer, _ in groupby(file.read()["customer_hash_key"].to_pylist())]
+        assert len(runs) == len(set(runs)) and file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_amended_orders_are_hidden_without_a_shuffle(plan_of, amended_fact, awkward_folder):
     plan = plan_of(amended_fact.read())
     assert ") Window\n" in plan and plan.count(") Scan parquet") == 1 and shuffles(plan) == 0

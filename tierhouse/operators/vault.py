@@ -72,8 +72,14 @@ def hub_snapshot(records: DataFrame, hub: Hub, load_time: Moment, record_source:
 
 
 def link_snapshot(records: DataFrame, link: Link, load_time: Moment, record_source: str) -> DataFrame:
-    """Each relation once, with its own hash key and those of its hubs."""
-    return link.rows(stamped(link.canonical(records).select(*link.keys).distinct(), load_time, record_source))
+    """Each relation once, with its own hash key and those of its hubs.
+
+    Relations come in the order of their hubs, so a file holds the first hub's hash once for a whole run of rows.
+    Ranges over all keys still spread a hot hub over many tasks.
+    """
+    order = [*(hub.key for hub in link.hubs), *link.own_keys]
+    relations = link.canonical(records).select(*order).repartitionByRange(*order).distinct()
+    return link.rows(stamped(relations.sortWithinPartitions(*order), load_time, record_source))
 
 
 def satellite_snapshot(

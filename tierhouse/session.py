@@ -25,6 +25,9 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Ten thousand long texts are too many for one batch in a Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Hash keys are hex digits, which Snappy cannot shorten and Zstandard halves.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 # Settings that a running session cannot change.
 STARTUP_SETTINGS = {
