@@ -34,3 +34,12 @@ def test_a_filled_table_keeps_its_buckets(warehouse, feeds):
     files = set(fact.read().inputFiles())
     warehouse.make_room(fact.storage, 10**6)
     assert files and set(fact.read().inputFiles()) == files
+
+
+def test_late_products_join_a_fact_whose_buckets_were_sized(warehouse, feeds):
+    incremental.admit_late_products(warehouse, feeds.read("erp_products"))
+    incremental.load_fact(warehouse, feeds.orders(), feeds.read("erp_products"))
+    incremental.admit_late_products(warehouse, feeds.product_records())
+    fact = incremental.live_fact(warehouse)
+    assert warehouse.buckets(fact.storage) == 5
+    assert_holds(fact.read(), feeds.folder, "fact_late_products")
