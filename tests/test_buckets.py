@@ -8,7 +8,9 @@ from tests.support import assert_holds, night
 from tierhouse import Feeds
 from tierhouse.plans.medallion import incremental
 from tierhouse.session import settings
+from tierhouse.sources.feeds import FeedStreams
 from tierhouse.sources.warehouse import BUCKETS_SETTING
+from tierhouse.streaming.orders import follow_fact
 
 
 @pytest.fixture
@@ -43,3 +45,11 @@ def test_late_products_join_a_fact_whose_buckets_were_sized(warehouse, feeds):
     fact = incremental.live_fact(warehouse)
     assert warehouse.buckets(fact.storage) == 5
     assert_holds(fact.read(), feeds.folder, "fact_late_products")
+
+
+def test_a_streams_first_batch_sizes_the_buckets_and_keeps_its_progress(spark, warehouse, feeds):
+    for _ in range(2):
+        follow_fact(warehouse, FeedStreams(spark, feeds.folder).orders(), feeds.read("erp_products")).awaitTermination()
+    fact = incremental.live_fact(warehouse)
+    assert len(fact.read().inputFiles()) == warehouse.buckets(fact.storage) == 5
+    assert_holds(fact.read(), feeds.folder, "stream_fact_sales")

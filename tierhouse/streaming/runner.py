@@ -33,7 +33,11 @@ def follow(
     source = canonical_path(warehouse.spark, source_path) if source_path else ""
     checkpoint = warehouse.checkpoint_folder(table, source)
     stream_id = checkpoint.rpartition("-")[2]
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda rows, number: apply(rows, f"{stream_id}-{number:08}")
-    )
+
+    def store(rows: DataFrame, number: int) -> None:
+        if number == 0 and "buckets" in warehouse.properties(table):
+            warehouse.make_room(table, rows.count())
+        apply(rows, f"{stream_id}-{number:08}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
