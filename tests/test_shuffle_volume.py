@@ -22,3 +22,11 @@ def test_a_link_that_is_bucketed_by_its_hash_still_loads_and_serves(spark, wareh
     load_mart_sources(warehouse, Feeds(spark, awkward_folder))
     assert_holds(warehouse.read(Table.LINK_ORDER_LIVE), awkward_folder, "vault_link_incremental")
     assert_holds(sales_mart(warehouse), awkward_folder, "vault_sales_mart")
+
+
+def test_a_first_load_of_the_line_history_shuffles_once_and_no_hash(spark, awkward_folder):
+    with writes_into(spark, Table.SAT_LINK_ORDER_HISTORY) as plans:
+        history = incremental.vault_sat_link_history(spark, awkward_folder)
+    (columns,) = shuffled_columns(*plans)
+    assert "hash_key" not in columns
+    assert_holds(history, awkward_folder, "vault_sat_link_history")
