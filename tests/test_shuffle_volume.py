@@ -4,7 +4,7 @@ from tests.shuffles import planned, shuffled_columns, writes_into
 from tests.support import assert_holds, night
 from tierhouse import Feeds, Table
 from tierhouse.plans.vault import incremental
-from tierhouse.plans.vault.marts import load_mart_sources, sales_mart
+from tierhouse.plans.vault.marts import load_mart_sources, sales_mart, vault_sales_mart
 
 
 def test_a_first_load_of_the_link_shuffles_once_and_no_hash(spark, awkward_folder):
@@ -30,3 +30,9 @@ def test_a_first_load_of_the_line_history_shuffles_once_and_no_hash(spark, awkwa
     (columns,) = shuffled_columns(*plans)
     assert "hash_key" not in columns
     assert_holds(history, awkward_folder, "vault_sat_link_history")
+
+
+def test_the_mart_shuffles_its_lines_only_to_meet_customers_and_products(spark, awkward_folder):
+    mart = vault_sales_mart(spark, awkward_folder)
+    assert sum("link_order_hash_key" in columns for columns in shuffled_columns(planned(mart))) == 2
+    assert_holds(mart, awkward_folder, "vault_sales_mart")
