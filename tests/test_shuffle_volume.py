@@ -3,6 +3,7 @@
 from tests.shuffles import planned, shuffled_columns, writes_into
 from tests.support import assert_holds, night
 from tierhouse import Feeds, Table
+from tierhouse.plans.medallion.silver import fact_from_feeds
 from tierhouse.plans.vault import incremental
 from tierhouse.plans.vault.marts import load_mart_sources, sales_mart, vault_sales_mart
 
@@ -36,3 +37,10 @@ def test_the_mart_shuffles_its_lines_only_to_meet_customers_and_products(spark,
     mart = vault_sales_mart(spark, awkward_folder)
     assert sum("link_order_hash_key" in columns for columns in shuffled_columns(planned(mart))) == 2
     assert_holds(mart, awkward_folder, "vault_sales_mart")
+
+
+def test_the_facts_composite_key_is_not_shuffled(spark, awkward_folder):
+    fact = fact_from_feeds(Feeds(spark, awkward_folder))
+    shuffled = shuffled_columns(planned(fact))
+    assert shuffled and not any("order_item_pk" in columns for columns in shuffled)
+    assert_holds(fact, awkward_folder, "silver_fact_sales")

@@ -34,14 +34,19 @@ def kept_orders(records: DataFrame, order: Sequence[str] = BY_ARRIVAL) -> DataFr
     return latest(keyed(records, ["order_id"]), ORDER_KEY, order)
 
 
+def with_line_key(lines: DataFrame) -> DataFrame:
+    """Set `order_item_pk`. Where it is set again after a join, Spark leaves it out of that join's shuffle."""
+    return lines.withColumn("order_item_pk", composite_key("order_id", "product_id"))
+
+
 def order_lines(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per item. `order_item_pk` repeats where an order lists a product twice."""
-    return flatten(orders, "items", keep_empty).withColumn("order_item_pk", composite_key("order_id", "product_id"))
+    return with_line_key(flatten(orders, "items", keep_empty))
 
 
 def sales_fact(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of kept orders whose product is known."""
-    return known(order_lines(orders), products, PRODUCT_KEY)
+    return with_line_key(known(order_lines(orders), products, PRODUCT_KEY))
 
 
 def fact_from_feeds(feeds: Feeds) -> DataFrame:
