@@ -4,6 +4,7 @@ from tests.shuffles import planned, shuffled_columns, writes_into
 from tests.support import assert_holds, night
 from tierhouse import Feeds, Table
 from tierhouse.plans.medallion.silver import fact_from_feeds
+from tierhouse.plans.nightly import run_nightly
 from tierhouse.plans.vault import incremental
 from tierhouse.plans.vault.marts import load_mart_sources, sales_mart, vault_sales_mart
 
@@ -39,6 +40,13 @@ def test_the_mart_shuffles_its_lines_only_to_meet_customers_and_products(spark,
     assert_holds(mart, awkward_folder, "vault_sales_mart")
 
 
+def test_the_nightly_back_fill_derives_its_wide_keys_late(spark, warehouse, awkward_folder):
+    with writes_into(spark, Table.LINK_ORDER_LIVE) as link, writes_into(spark, Table.SILVER_FACT_SALES_LIVE) as fact:
+        run_nightly(warehouse, Feeds(spark, awkward_folder))
+    assert ["hash_key" in columns for columns in shuffled_columns(*link)] == [False]
+    assert sum("order_item_pk" in columns for columns in shuffled_columns(fact[-1])) == 1
+
+
 def test_the_facts_composite_key_is_not_shuffled(spark, awkward_folder):
     fact = fact_from_feeds(Feeds(spark, awkward_folder))
     shuffled = shuffled_columns(planned(fact))
