@@ -5,6 +5,7 @@ from tests.support import assert_holds, night
 from tierhouse import Feeds, Table
 from tierhouse.plans.medallion.silver import fact_from_feeds
 from tierhouse.plans.nightly import run_nightly
+from tierhouse.plans.quality.orders import fact_grain_violations
 from tierhouse.plans.vault import incremental
 from tierhouse.plans.vault.marts import load_mart_sources, sales_mart, vault_sales_mart
 
@@ -52,3 +53,10 @@ def test_the_facts_composite_key_is_not_shuffled(spark, awkward_folder):
     shuffled = shuffled_columns(planned(fact))
     assert shuffled and not any("order_item_pk" in columns for columns in shuffled)
     assert_holds(fact, awkward_folder, "silver_fact_sales")
+
+
+def test_unique_fact_keys_are_dropped_before_versions_are_counted(spark, awkward_folder):
+    violations = fact_grain_violations(spark, awkward_folder)
+    plan = planned(violations)
+    assert plan.index(" > 1)") < plan.index("count(distinct")
+    assert_holds(violations, awkward_folder, "fact_grain_violations")

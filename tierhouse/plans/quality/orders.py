@@ -103,7 +103,12 @@ def order_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Each `order_item_pk` that several fact lines share, and whether a repeated item or a reused number is why."""
-    keys = fact_from_feeds(Feeds(spark, folder)).groupBy("order_id", "product_id").agg(
+    grain = ["order_id", "product_id"]
+    # The fact comes dealt by product, a best seller's lines all in one task.
+    lines = fact_from_feeds(Feeds(spark, folder)).repartition(*grain)
+    # Nearly every key is unique. A sort drops those, so that only the shared ones fill the hash tables.
+    shared = lines.withColumn("lines", F.count("*").over(Window.partitionBy(*grain))).where("lines > 1")
+    keys = shared.groupBy(*grain).agg(
         F.count("*").alias("line_count"),
         F.count_distinct(F.struct("customer_id", "order_date")).alias("order_versions"),
     )
@@ -112,8 +117,8 @@ def fact_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("order_versions") == F.col("line_count"), "conflicting_orders")
         .otherwise("both")
     )
-    key = composite_key("order_id", "product_id").alias("order_item_pk")
-    return keys.where("line_count > 1").select(key, "line_count", "order_versions", cause.alias("cause"))
+    key = composite_key(*grain).alias("order_item_pk")
+    return keys.select(key, "line_count", "order_versions", cause.alias("cause"))
 
 
 def fact_snapshot_diff(spark: SparkSession, folder: str, cutoff: Moment = datetime(2025, 12, 1)) -> DataFrame:

@@ -21,6 +21,8 @@ SETTINGS = {
     # Parsing and hashing cost far more per byte than reading, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Keys shrink severalfold in a shuffle and swell in a hash table, where the default of 64 MB takes gigabytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # A small cached batch should not be spread over every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Ten thousand long texts are too many for one batch in a Python worker.
