@@ -7,6 +7,7 @@ from tierhouse.plans.medallion.silver import fact_from_feeds
 from tierhouse.plans.nightly import run_nightly
 from tierhouse.plans.quality.orders import fact_grain_violations
 from tierhouse.plans.vault import incremental
+from tierhouse.plans.vault.full_load import vault_full_load
 from tierhouse.plans.vault.marts import load_mart_sources, sales_mart, vault_sales_mart
 
 
@@ -60,3 +61,9 @@ def test_unique_fact_keys_are_dropped_before_versions_are_counted(spark, awkward
     plan = planned(violations)
     assert plan.index(" > 1)") < plan.index("count(distinct")
     assert_holds(violations, awkward_folder, "fact_grain_violations")
+
+
+def test_the_key_summary_counts_each_satellite_with_its_parent(spark, awkward_folder):
+    summary = vault_full_load(spark, awkward_folder)
+    assert len(shuffled_columns(planned(summary))) == 3
+    assert_holds(summary, awkward_folder, "vault_full_load")

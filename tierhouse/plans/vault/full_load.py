@@ -1,13 +1,15 @@
 """Building the vault from landed sources in one go, and adding a customer batch to it."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.hashing import hash_diff
+from tierhouse.functions.hashing import hash_bytes, hash_diff, hash_digits
 from tierhouse.functions.timestamps import Moment
 from tierhouse.operators.dedupe import latest
 from tierhouse.operators.profiling import stack
@@ -105,8 +107,10 @@ def add_customer_states(warehouse: Warehouse, rows: DataFrame) -> None:
     """Append those satellite rows whose state the customer satellite has never held. Old rows are not rewritten."""
     table = Table.SAT_CUSTOMER_DETAILS
     backfill_hash_diff(warehouse)
-    with cached(rows):
-        warehouse.append(table, unseen_states(warehouse.recover(table), rows, CUSTOMER.hash_column))
+    as_bytes = {column: hash_bytes(column) for column in (CUSTOMER.hash_column, "hash_diff")}
+    with cached(rows.withColumns(as_bytes)) as states:
+        unseen = unseen_states(warehouse.recover(table).withColumns(as_bytes), states, CUSTOMER.hash_column)
+        warehouse.append(table, unseen.withColumns({column: hash_digits(column) for column in as_bytes}))
 
 
 def add_customer_batch(warehouse: Warehouse, customers: DataFrame, load_time: Moment) -> None:
@@ -137,17 +141,30 @@ def run_vault_load(
 
 
 def key_summary(warehouse: Warehouse) -> DataFrame:
-    """Per vault table and hash key, the number of stored rows and their latest load time."""
+    """Per vault table and hash key, the number of stored rows and their latest load time.
 
-    def summary(table: Table) -> DataFrame:
-        rows = warehouse.read(table)
-        keys = rows.groupBy(F.col(rows.columns[0]).alias("hash_key"), "record_source").agg(
-            F.count("*").alias("row_count"), F.max("load_datetime").alias("last_load_datetime")
+    A hub or link is counted together with its satellite. Their rows for a key then lie side by side, and a file of the
+    summary holds that hash once.
+    """
+    tables_of = defaultdict(list)
+    for table in SNAPSHOT_OF:
+        tables_of[warehouse.read(table).columns[0]].append(table.value)
+
+    def figures(place: int, table: str) -> Column:
+        is_own = F.col("place") == place
+        last_load = F.max(F.when(is_own, F.col("load_datetime"))).alias("last_load_datetime")
+        return F.struct(F.lit(table).alias("table_name"), F.count_if(is_own).alias("row_count"), last_load)
+
+    def summary(key: str, tables: list[str]) -> DataFrame:
+        rows = stack(
+            warehouse.read(table).select(hash_bytes(key), *AUDIT_COLUMNS, F.lit(place).alias("place"))
+            for place, table in enumerate(tables)
         )
-        name = F.lit(table.value).alias("table_name")
-        return keys.select(name, "hash_key", "row_count", "last_load_datetime", "record_source")
+        keys = rows.groupBy(key, "record_source").agg(F.array(*starmap(figures, enumerate(tables))).alias("tables"))
+        counted = keys.select(hash_digits(key).alias("hash_key"), "record_source", F.inline("tables"))
+        return counted.select("table_name", "hash_key", "row_count", "last_load_datetime", "record_source")
 
-    return stack(map(summary, SNAPSHOT_OF))
+    return stack(starmap(summary, tables_of.items())).where("row_count > 0")
 
 
 def vault_full_load(spark: SparkSession, folder: str) -> DataFrame:
