@@ -6,6 +6,7 @@ from tierhouse import Feeds, Table
 from tierhouse.plans.medallion.silver import fact_from_feeds
 from tierhouse.plans.nightly import run_nightly
 from tierhouse.plans.quality.orders import fact_grain_violations
+from tierhouse.plans.reports.revenue import revenue_cube
 from tierhouse.plans.vault import incremental
 from tierhouse.plans.vault.full_load import vault_full_load
 from tierhouse.plans.vault.marts import load_mart_sources, sales_mart, vault_sales_mart
@@ -63,6 +64,26 @@ def test_unique_fact_keys_are_dropped_before_versions_are_counted(spark, awkward
     assert_holds(violations, awkward_folder, "fact_grain_violations")
 
 
+def test_the_cube_repeats_only_totals_and_counts_an_order_once_per_group(spark):
+    places = [(1, "A", "X"), (1, "A", None), (1, None, "X"), (1, "A", "X"), (2, None, None), (None, "B", "X")]
+    sales = spark.createDataFrame(places, "order_id bigint, product_category string, delivery_city string")
+    cube = revenue_cube(sales.selectExpr("*", "1L AS quantity", "2D AS revenue"))
+    assert "order_id" not in planned(cube).split(") Expand\n")[1]
+    assert {row[:3]: row.order_count for row in cube.collect()} == {
+        ("category_city", "A", "X"): 1,
+        ("category_city", "A", None): 1,
+        ("category_city", None, "X"): 1,
+        ("category_city", None, None): 1,
+        ("category_city", "B", "X"): 0,
+        ("category", "A", None): 1,
+        ("category", "B", None): 0,
+        ("category", None, None): 2,
+        ("city", None, "X"): 1,
+        ("city", None, None): 2,
+        ("total", None, None): 2,
+    }
+
+
 def test_the_key_summary_counts_each_satellite_with_its_parent(spark, awkward_folder):
     summary = vault_full_load(spark, awkward_folder)
     assert len(shuffled_columns(planned(summary))) == 3

@@ -1,6 +1,6 @@
 """Revenue by category, city, day and product. Windows run over totals, never over sales lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.timestamps import day_of, month_of
@@ -14,11 +14,23 @@ _GROUPING_LEVELS = ["category_city", "category", "city", "total"]
 def revenue_cube(sales: DataFrame) -> DataFrame:
     """Totals at each `grouping_level`, which tells a null that was summed over from a null category or city."""
     groups = ["product_category", "delivery_city"]
-    # The cube repeats every row for each level, so the lines of an order are summed first.
-    orders = sales.groupBy("order_id", *groups).agg(*(F.sum(name).alias(name) for name in ("quantity", "revenue")))
-    cube = orders.cube(*groups).agg(
-        F.get(F.lit(_GROUPING_LEVELS), F.grouping_id().cast("int")).alias("grouping_level"),
-        F.count_distinct("order_id").alias("order_count"),
+    sums = [F.sum(name).alias(name) for name in ("quantity", "revenue")]
+    in_order = Window.partitionBy("order_id")
+
+    def is_first_with(column: str) -> Column:
+        # Inside a struct, null is a value like any other.
+        return ~F.lag(F.struct(column)).over(in_order.orderBy(column)).eqNullSafe(F.struct(column))
+
+    # The cube repeats every row for each level. So one row of an order is marked to count for it in each of its
+    # groups, which makes the counts additive, and only the totals per category and city are repeated.
+    marks = [F.lit(True), *map(is_first_with, groups), F.row_number().over(in_order.orderBy(groups[0])) == 1]
+    orders = sales.groupBy("order_id", *groups).agg(*sums).withColumns(dict(zip(_GROUPING_LEVELS, marks)))
+    counts = [F.count(F.when(F.col(name), F.col("order_id"))).alias(name) for name in _GROUPING_LEVELS]
+    totals = orders.groupBy(*groups).agg(*sums, *counts)
+    level = F.grouping_id().cast("int")
+    cube = totals.cube(*groups).agg(
+        F.get(F.lit(_GROUPING_LEVELS), level).alias("grouping_level"),
+        F.get(F.array(*map(F.sum, _GROUPING_LEVELS)), level).alias("order_count"),
         F.sum("quantity").alias("units_sold"),
         F.round(F.sum("revenue"), 2).alias("total_revenue"),
     )
