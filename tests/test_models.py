@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import assert_same_rows, rows_of
+from tierhouse.operators.joins import lookup
 from tierhouse.plans.models.categories import predict_categories
 from tierhouse.plans.models.forecast import forecast_demand
 from tierhouse.plans.models.recommendations import PRIOR_PURCHASES, recommend
@@ -76,6 +78,21 @@ def test_offers_are_the_best_of_scoring_every_product_for_every_buyer(spark):
     assert_same_rows(recommend(purchases, offers=5), expected)
 
 
+def test_offers_stay_exact_where_charts_are_longer_than_their_heads(spark, monkeypatch):
+    monkeypatch.setattr("tierhouse.plans.models.recommendations._HEAD", 4)
+    test_offers_are_the_best_of_scoring_every_product_for_every_buyer(spark)
+
+
+def test_places_that_cannot_be_offered_are_not_read(spark):
+    # Buyer n owns the first n + 1 products of each of twenty brands.
+    rows = [(n, f"{brand}-{place:02}", str(brand)) for n in range(12) for brand in range(20) for place in range(n + 1)]
+    purchases = spark.createDataFrame(rows, "customer_id bigint, product_id string, brand string")
+    with patch("tierhouse.plans.models.recommendations.lookup", wraps=lookup) as joins:
+        recommend(purchases, offers=10)
+    (wanted,) = [call.args[0] for call in joins.call_args_list if call.args[2] == ["place"]]
+    assert wanted.where("customer_id = 0").count() == 2 * 20
+
+
 def test_the_forecast_repeats_a_weekly_pattern_and_ignores_bulk_orders(spark):
     def usual(day: date) -> float:
         return 30.0 if day.weekday() >= 5 else 10.0

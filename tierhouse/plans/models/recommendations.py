@@ -25,6 +25,8 @@ PRIOR_PURCHASES = 5.0
 _OVERALL = "overall"
 # A buyer of very many products reads a chart in pages of this length, spread over tasks.
 _PAGE = 10_000
+# The sales of a chart's first places, which tell where a reading may stop early. Any other goes its full length.
+_HEAD = 64
 
 
 def recommend(purchases: DataFrame, offers: int) -> DataFrame:
@@ -32,7 +34,8 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
 
     Within a brand, and among brands that a customer never bought, scores follow the sales chart. So a customer who
     owns n products of a chart has all their best offers from it in its first n + `offers` places, and the result is
-    exact without scoring every product for every customer.
+    exact without scoring every product for every customer. Places that score under the customer's `_bars` cannot be
+    offered, and are not read.
     """
     listed = purchases.withColumn("chart", F.explode(F.array("brand", F.lit(_OVERALL))))
     sold = listed.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
@@ -44,11 +47,19 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
     all_buyers = charts.where(F.col("chart") == _OVERALL).select("chart_buyers").scalar()
     owned = listed.groupBy("customer_id", "chart").agg(F.count("*").alias("owned"))
     loyalty = F.when(F.col("chart") == _OVERALL, 0.0).otherwise(F.col("owned") / F.col("chart_buyers"))
-    readings = lookup(owned, charts, ["chart"]).select(
-        "customer_id",
-        (loyalty + PRIOR_PURCHASES / all_buyers).alias("weight"),
-        F.least("bottom", F.col("top") + F.col("owned") + offers - 1).alias("last"),
-        "top",
+    leaders = lookup(places, charts, ["chart"]).where(F.col("place") < F.col("top") + _HEAD)
+    head = F.sort_array(F.collect_list("buyers"), asc=False).alias("head")
+    heads = materialize(leaders.groupBy(*charts.columns).agg(head), "chart-heads")
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        return lookup(rows, heads, ["chart"]).withColumn("weight", loyalty + PRIOR_PURCHASES / all_buyers)
+
+    passing = F.size(F.filter("head", lambda buyers: F.col("weight") * buyers >= F.coalesce("bar", F.lit(0.0))))
+    length = F.least(F.col("owned") + offers, F.when(passing < _HEAD, passing))
+    readings = (
+        weighted(lookup(owned, _bars(weighted(owned), offers), CUSTOMER_KEY, "left"))
+        .select("customer_id", "weight", F.least("bottom", F.col("top") + length - 1).alias("last"), "top")
+        .where(F.col("last") >= F.col("top"))
     )
     # A page is a few bytes until it is read, so Spark is told how many tasks to use instead of judging by size.
     tasks = shuffle_partitions(purchases.sparkSession)
@@ -65,6 +76,20 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
     return scores.select("customer_id", rank.alias("offer_rank"), "product_id").where(F.col("offer_rank") <= offers)
 
 
+def _bars(readings: DataFrame, offers: int) -> DataFrame:
+    """A score, `bar`, that at least `offers` of a customer's unbought products reach, if their brands show one.
+
+    For an owner of n products of a brand, its j-th best unbought product scores no less than its place n + j. Brands
+    share no product, so the scores of those places can be pooled.
+    """
+    assured = F.slice("head", F.least("owned", F.lit(_HEAD)).cast("int") + 1, offers).alias("assured")
+    brands = readings.where(F.col("chart") != _OVERALL).select("customer_id", "weight", assured)
+    sales = brands.repartition("customer_id").withColumn("buyers", F.explode("assured"))
+    scores = sales.select("customer_id", (F.col("weight") * F.col("buyers")).alias("bar"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("bar")))
+    return scores.withColumn("rank", rank).where(F.col("rank") == offers).drop("rank")
+
+
 def product_recommendations(
     spark: SparkSession, folder: str, cutoff: date = date(2025, 10, 1), offers: int = 10
 ) -> DataFrame:
