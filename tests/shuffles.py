@@ -31,7 +31,8 @@ def writes_into(spark: SparkSession, table: str) -> Iterator[list[str]]:
 
     def insert(writer, name, **options):
         if name.endswith(f"{table}`"):
-            plans.append(planned(writer._df))
+            # Spark drops a needless repartition below a write, but not at a plan's top. The limit stands for the write.
+            plans.append(planned(writer._df.limit(10**9)))
         original(writer, name, **options)
 
     with settings(spark, _NOTHING_IS_SMALL), patch.object(DataFrameWriter, "insertInto", insert):
