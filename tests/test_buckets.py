@@ -1,14 +1,17 @@
 """A table's buckets follow the size of its first load."""
 
 import math
+import re
 
 import pytest
 
+from tests.shuffles import writes_into
 from tests.support import assert_holds, night
-from tierhouse import Feeds
+from tierhouse import Feeds, Table
 from tierhouse.plans.medallion import incremental
 from tierhouse.session import settings
 from tierhouse.sources.feeds import FeedStreams
+from tierhouse.sources.upserts import UpsertTable
 from tierhouse.sources.warehouse import BUCKETS_SETTING
 from tierhouse.streaming.orders import follow_fact
 
@@ -53,3 +56,32 @@ def test_a_streams_first_batch_sizes_the_buckets_and_keeps_its_progress(spark, w
     fact = incremental.live_fact(warehouse)
     assert len(fact.read().inputFiles()) == warehouse.buckets(fact.storage) == 5
     assert_holds(fact.read(), feeds.folder, "stream_fact_sales")
+
+
+def test_orders_are_dealt_into_a_task_per_bucket_before_they_are_sorted(spark, warehouse, feeds):
+    with writes_into(spark, Table.SILVER_FACT_SALES_LIVE) as plans:
+        incremental.load_fact(warehouse, feeds.orders(), feeds.read("erp_products"))
+    before_sorting = plans[-1].partition(") Sort\n")[0]
+    assert re.findall(r"hashpartitioning\(order_id.*, (\d+)\)", before_sorting) == ["5"]
+    assert plans[-1].count("hashpartitioning(order_id") == 1
+
+
+def test_lines_are_not_sorted_by_product_in_fewer_tasks_than_buckets(spark, feeds):
+    with writes_into(spark, Table.SILVER_FACT_SALES_LIVE) as plans:
+        fact = incremental.fact_late_products(spark, feeds.folder)
+    (load,) = (plan for plan in plans if "shop_orders" in plan)
+    assert "ShuffledHashJoin LeftOuter BuildRight" in load and "SortMergeJoin" not in load
+    assert_holds(fact, feeds.folder, "fact_late_products")
+
+
+def test_generated_methods_are_kept_short_only_while_late_products_are_admitted(spark, feeds, monkeypatch):
+    limit, look_up, seen = "spark.sql.codegen.hugeMethodLimit", UpsertTable.look_up, []
+
+    def watched(table, batch):
+        seen.append(spark.conf.get(limit))
+        return look_up(table, batch)
+
+    monkeypatch.setattr(UpsertTable, "look_up", watched)
+    with settings(spark, {limit: "50000"}):
+        incremental.fact_late_products(spark, feeds.folder)
+        assert seen == ["8000"] and spark.conf.get(limit) == "50000"

@@ -7,12 +7,16 @@ from tierhouse.functions.timestamps import Moment
 from tierhouse.operators.joins import known, with_match
 from tierhouse.plans.medallion.silver import FACT_COLUMNS, kept_orders, order_lines, with_line_key
 from tierhouse.plans.model import CUSTOMER_DETAILS, CUSTOMER_KEY, ORDER_KEY, ORDER_KEY_COLUMNS, PRODUCT_KEY, keyed
+from tierhouse.session import settings
 from tierhouse.sources.deliveries import load_pending
 from tierhouse.sources.feeds import CUSTOMER_COLUMNS, LANDING_COLUMNS, PRECEDENCE, PRECEDENCE_COLUMNS, Feeds
 from tierhouse.sources.upserts import UpsertTable
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.tables import Table
 
+# Scattered orders are looked up by a long filter, which the JVM compiles only if Spark splits it into short methods.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def live_fact(warehouse: Warehouse) -> UpsertTable:
     """The fact table that amendments keep current.
@@ -26,8 +30,15 @@ def live_fact(warehouse: Warehouse) -> UpsertTable:
 
 
 def upsert_orders(fact: UpsertTable, orders: DataFrame, products: DataFrame) -> None:
-    """Merge order records, in any order of arrival, without reading the table. The last of an order counts."""
-    lines = order_lines(kept_orders(orders), keep_empty=True)
+    """Merge order records, in any order of arrival, without reading the table. The last of an order counts.
+
+    A task sorts the records of only one bucket, however large the feed's files or few the shuffle partitions.
+    """
+    buckets = fact.warehouse.buckets(fact.storage)
+    lines = order_lines(kept_orders(orders.repartition(buckets, *ORDER_KEY)), keep_empty=True)
+    if buckets > int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # A merge join would sort several buckets' lines in each task. A hash join holds only the task's product ids.
+        products = products.hint("shuffle_hash")
     fact.upsert(with_line_key(with_match(lines, products, PRODUCT_KEY, "has_product")))
 
 
@@ -41,7 +52,12 @@ def admit_late_products(warehouse: Warehouse, products: DataFrame) -> None:
     """Show the fact's lines that were loaded before their product was among `products`. No order is read again."""
     fact = live_fact(warehouse)
     orders = known(fact.hidden(), products, PRODUCT_KEY).select(*ORDER_KEY).distinct()
-    fact.revise(orders, lambda stored: with_match(stored.drop("has_product"), products, PRODUCT_KEY, "has_product"))
+
+    def matched(stored: DataFrame) -> DataFrame:
+        return with_match(stored.drop("has_product"), products, PRODUCT_KEY, "has_product")
+
+    with settings(warehouse.spark, _SHORT_METHODS):
+        fact.revise(orders, matched)
 
 
 def load_inferred_customers(
