Pair up baskets once in basket_product_pairs

Symptom: basket_product_pairs wrote 674 MB and read 780 MB of shuffle for 0.04 GB of input.
Evidence: The basket self-join ran twice, each time reading 84 MB and writing 106 MB of pairs with both product ids and supports; the last stage read 317 MB of them.
Fix: Count pairs once, from one shared shuffle and as two item numbers, and store the counts and the large baskets' sizes for the steps that reuse them; only frequent pairs get ids and supports back, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1555 -> 1035 s, shuffle 8.92 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.51 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 488 -> 369 MB; at 6 GB of input CPU 10456 -> 5172 s, shuffle 57.58 -> 28.43 GB, spill 8.04 -> 9.07 GB, read 14.19 -> 14.69 GB, longest task 73 -> 37 s, peak JVM execution memory of a task 1546 -> 1309 MB; with hot keys, at 1 GB of input CPU 1678 -> 1130 s, shuffle 8.93 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.51 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 488 -> 369 MB.

@@ -18,16 +18,24 @@ SMALL_BASKET = 32
 # them before the shuffle. The number affects only the work done, never the result.
 _FEWEST_SET_ASIDE, _MOST_SET_ASIDE = 4, 100
 
-_GROUP = ["prefix", "basket"]
-_PAIR = ["prefix", "item", "support", "partner", "partner_support"]
+_GROUP = ["basket", "prefix"]
+_PAIR = ["prefix", "item", "partner"]
 
 
 def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
     """Pairs of `item` and `partner` in at least `min_count` baskets, as `count`, with each one's own support.
 
-    `contents` has distinct rows of `basket` and `item`, and is read more than once.
+    `contents` has distinct rows of `basket` and `item`, and is read more than once. Pairs far outnumber items, so they
+    are counted as two numbers, and only the frequent ones get their items and supports back.
     """
-    return _Pairing(_frequent_items(contents, min_count), min_count).frequent().drop("prefix")
+    supports = _supports(contents, min_count)
+    # Stored, so that an item has the same number wherever it is looked up, also by a task that is run again.
+    numbered = materialize(supports.withColumn("number", F.monotonically_increasing_id()), "item-numbers")
+    frequent = _Pairing(_frequent_items(contents, min_count, numbered), min_count).frequent()
+    pairs = frequent.selectExpr("item AS number", "partner AS partner_number", "count")
+    partners = numbered.selectExpr("number AS partner_number", "item AS partner", "support AS partner_support")
+    named = lookup(lookup(pairs, numbered, ["number"]), partners, ["partner_number"])
+    return named.select("item", "support", "partner", "partner_support", "count")
 
 
 def frequent_sets(contents: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -50,10 +58,15 @@ def frequent_sets(contents: DataFrame, min_count: int, max_size: int) -> DataFra
     return stack(found)
 
 
-def _frequent_items(contents: DataFrame, min_count: int) -> DataFrame:
-    supports = contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_count)
-    no_prefix = F.slice(F.array("item"), 1, 0).alias("prefix")
-    members = lookup(contents, supports, ["item"]).select(no_prefix, "basket", "item", "support")
+def _supports(contents: DataFrame, min_count: int) -> DataFrame:
+    return contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_count)
+
+
+def _frequent_items(contents: DataFrame, min_count: int, numbered: DataFrame | None = None) -> DataFrame:
+    """The first working table. Given `numbered` supports, its items go by their `number`."""
+    supports, item = (_supports(contents, min_count), "item") if numbered is None else (numbered, "number")
+    no_prefix = F.slice(F.array(item), 1, 0).alias("prefix")
+    members = lookup(contents, supports, ["item"]).select(no_prefix, "basket", F.col(item).alias("item"), "support")
     return materialize(members, "set-members")
 
 
@@ -68,13 +81,14 @@ class _Pairing:
     """
 
     def __init__(self, members: DataFrame, min_count: int):
-        large = members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where(F.col("size") > SMALL_BASKET)
+        sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
+        large = materialize(sizes.where(F.col("size") > SMALL_BASKET), "large-sizes")
         largest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("size"), F.desc("basket"))
         places = min(max(min_count // 2, _FEWEST_SET_ASIDE), _MOST_SET_ASIDE, min_count - 1)
         self.min_count = min_count
         self.min_direct_count = min_count - places
         self.in_large = materialize(lookup(members, large, _GROUP), "large-baskets")
-        largest = self.in_large.agg(F.max("size")).first()[0] or 0
+        largest = large.agg(F.max("size")).first()[0] or 0
         self.has_large = largest > 0
         self.set_aside = (
             self.in_large.withColumn("place", F.row_number().over(largest_first))
@@ -83,18 +97,19 @@ class _Pairing:
         )
         proposing = members.join(self.set_aside, [*_GROUP, "item"], "left_anti") if self.has_large else members
         if largest > TILE_ROWS:
-            huge = self.in_large.where(F.col("size") > TILE_ROWS).select(*_GROUP, "size").distinct()
-            proposing = lookup(proposing, huge, _GROUP, "left")
+            proposing = lookup(proposing, large.where(F.col("size") > TILE_ROWS), _GROUP, "left")
         self.direct = _paired(proposing)
 
     def frequent(self) -> DataFrame:
         """The pairs in at least `min_count` baskets, with that `count`."""
         counts = self.direct.groupBy(*_PAIR).count()
-        if self.has_large:
-            proposed = counts.where(F.col("count") >= self.min_direct_count)
-            further = self._set_aside_with(proposed).select(*_PAIR, F.lit(1).alias("count"))
-            counts = proposed.union(further).groupBy(*_PAIR).agg(F.sum("count").alias("count"))
-        return counts.where(F.col("count") >= self.min_count)
+        is_frequent = F.col("count") >= self.min_count
+        if not self.has_large:
+            return counts.where(is_frequent)
+        # Stored, or else each of its readers would pair up the baskets anew.
+        proposed = materialize(counts.where(F.col("count") >= self.min_direct_count), "proposed-pairs")
+        raised = self._set_aside_with(proposed).groupBy(*_PAIR).agg((F.max("count") + F.count("*")).alias("count"))
+        return proposed.unionByName(raised).where(is_frequent).groupBy(*_PAIR).agg(F.max("count").alias("count"))
 
     def baskets_of(self, pairs: DataFrame) -> DataFrame:
         """Each of `pairs` with each basket that holds it."""
@@ -113,8 +128,12 @@ class _Pairing:
 
 
 def _paired(members: DataFrame) -> DataFrame:
-    partners = members.withColumnsRenamed({"item": "partner", "support": "partner_support"})
     is_commoner = "support < partner_support OR (support = partner_support AND item < partner)"
-    has_huge = "size" in members.columns
-    pairs = pairs_in_tiles(members, partners, _GROUP, "size") if has_huge else members.join(partners, _GROUP)
-    return pairs.where(is_commoner)
+    if "size" in members.columns:
+        partners = members.withColumnsRenamed({"item": "partner", "support": "partner_support"})
+        pairs = pairs_in_tiles(members, partners, _GROUP, "size")
+    else:
+        # Renamed only after the join, so that both sides are the same plan and share one shuffle.
+        both = members.alias("own").join(members.alias("other"), _GROUP)
+        pairs = both.selectExpr("own.*", "other.item AS partner", "other.support AS partner_support")
+    return pairs.where(is_commoner).select("basket", *_PAIR)
