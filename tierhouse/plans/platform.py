@@ -13,7 +13,7 @@ from tierhouse.plans.medallion.gold import create_sales_view
 from tierhouse.plans.medallion.silver import customer_dimension, kept_orders, product_dimension, sales_fact, store_star
 from tierhouse.plans.model import BATCH_TIME, OPENING_TIME
 from tierhouse.plans.vault.full_load import SNAPSHOT_OF, Sources, run_vault_load
-from tierhouse.session import cached, materialize, run_together, scratch_path
+from tierhouse.session import cached, materialize, run_together, scratch_path, settings
 from tierhouse.sources.feeds import Feeds
 from tierhouse.sources.upserts import storage_of
 from tierhouse.sources.warehouse import Warehouse, unused_schema_name
@@ -23,6 +23,9 @@ _BRONZE = [Table.BRONZE_CUSTOMERS, Table.BRONZE_PRODUCTS, Table.BRONZE_ORDERS]
 _STAR = [Table.SILVER_DIM_CUSTOMERS, Table.SILVER_DIM_PRODUCTS, Table.SILVER_FACT_SALES]
 PLATFORM_OBJECTS = [*_BRONZE, *_STAR, SALES_VIEW, *COPIES.values(), *SNAPSHOT_OF]
 
+# A Parquet file's footer holds its number of rows. Only Spark's V2 reader uses that, and only for files read by path.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def land_and_serve(warehouse: Warehouse, delivered: dict[Table, DataFrame], load_id: str) -> None:
     """Append feed records to their bronze tables, unless these have `load_id`, and refresh the star and its view."""
@@ -45,17 +48,22 @@ def build_history_and_vault(warehouse: Warehouse, updates: DataFrame, opening_ti
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """The `row_count` of each of `PLATFORM_OBJECTS` that exists. Only one without stored rows counts as a view."""
-    views = [name for name in warehouse.views() if not warehouse.exists(storage_of(name))]
-    return stack(
-        warehouse.read(name).agg(
+    """The `row_count` of each of `PLATFORM_OBJECTS` that exists now. Only one without stored rows counts as a view."""
+    views = warehouse.views()
+
+    def counted(name: str) -> DataFrame:
+        rows = warehouse.read(name) if name in views else warehouse.read_by_path(name)
+        is_view = name in views and not warehouse.exists(storage_of(name))
+        return rows.agg(
             F.lit(str(name)).alias("object_name"),
-            F.lit("view" if name in views else "table").alias("object_type"),
+            F.lit("view" if is_view else "table").alias("object_type"),
             F.count("*").alias("row_count"),
         )
-        for name in PLATFORM_OBJECTS
-        if warehouse.exists(name)
-    )
+
+    with settings(warehouse.spark, _COUNT_FROM_FOOTERS):
+        counts = materialize(stack(counted(name) for name in PLATFORM_OBJECTS if warehouse.exists(name)), "inventory")
+    # The footers of an empty table add up to null.
+    return counts.fillna(0, "row_count")
 
 
 def warehouse_across_runs(spark: SparkSession, folder: str, handover: Moment = datetime(2025, 12, 1)) -> DataFrame:
@@ -67,7 +75,7 @@ def warehouse_across_runs(spark: SparkSession, folder: str, handover: Moment = d
 
     # Under another schema name, the catalog knows as little of the first run's tables as a new process would.
     reopened = Warehouse(spark, unused_schema_name(), location)
-    found = materialize(inventory(reopened).selectExpr("object_name", "row_count AS rows_found"), "inventory")
+    found = inventory(reopened).selectExpr("object_name", "row_count AS rows_found")
     land_and_serve(reopened, {Table.BRONZE_ORDERS: sources.orders.where(~is_early)}, f"from-{stamp}")
     build_history_and_vault(reopened, Feeds(spark, folder).read("crm_customer_updates"), OPENING_TIME, BATCH_TIME)
     counts = inventory(reopened).join(found, "object_name", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.session import scratch_path, shuffle_partitions, tune
-from tierhouse.sources.files import FORMAT_OPTIONS, read_texts, write_text
+from tierhouse.sources.files import FORMAT_OPTIONS, read_files, read_texts, write_text
 
 # The partition column of tables that grow load by load.
 LOAD_ID = "load_id"
@@ -118,6 +118,13 @@ class Warehouse:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(self._holder(name) or name))
 
+    def read_by_path(self, name: str) -> DataFrame:
+        """Like `read`, for a table that is stored here, straight from its folder. Unfinished loads stay hidden."""
+        folder = f"{self.location()}/{(self._holder(name) or name).lower()}"
+        rows = read_files(self.spark, folder, "parquet", self.read(name).schema)
+        partition_by = self.properties(name).get("partition_by")
+        return rows.where(F.col(partition_by).isin(self.partitions(name))) if partition_by else rows
+
     def has_rows(self, name: str) -> bool:
         """Whether the table exists and is not empty."""
         return self.exists(name) and not self.read(name).isEmpty()
