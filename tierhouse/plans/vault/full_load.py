@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import starmap
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tierhouse.plans.model import (
     CUSTOMER_DETAILS,
     CUSTOMER_KEY,
     OPENING_TIME,
+    ORDER_KEY,
     PRODUCT_DETAILS,
     keyed,
 )
@@ -70,6 +72,7 @@ SNAPSHOT_OF: dict[Table, Callable[[Sources, Moment], DataFrame]] = {
         sources.items, ORDER_LINE, ["order_date", "quantity"], time, WEB_SHOP
     ),
 }
+_ITEM_TABLES = (Table.LINK_ORDER, Table.SAT_LINK_ORDER_DETAILS)
 
 
 def load_snapshot(warehouse: Warehouse, table: Table, sources: Sources, load_time: Moment) -> None:
@@ -77,6 +80,22 @@ def load_snapshot(warehouse: Warehouse, table: Table, sources: Sources, load_tim
     warehouse.overwrite(table, SNAPSHOT_OF[table](sources, load_time), properties={})
 
 
+def _load_item_tables(warehouse: Warehouse, sources: Sources, load_time: Moment) -> None:
+    """Overwrite the link and its satellite from one scan of the orders.
+
+    The items are needed three times: to sample the link's ranges, to shuffle them, and for the satellite. They wait on
+    the executors' disks, where they take about as much room as that shuffle and no memory from its tasks.
+    """
+    narrowed = replace(sources, orders=sources.orders.select(*ORDER_KEY, "items"))
+    items = narrowed.items.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark finds the kept items by their plan. The loads take turns, or both would start by reading the orders.
+        for table in _ITEM_TABLES:
+            load_snapshot(warehouse, table, narrowed, load_time)
+    finally:
+        items.unpersist()
+
+
 def with_hash_diff(satellite: DataFrame) -> DataFrame:
     """Add the change hash of name and city to customer satellite rows."""
     return satellite.withColumn("hash_diff", hash_diff(*CUSTOMER_DETAILS))
@@ -128,7 +147,7 @@ def run_vault_load(
 ) -> None:
     """Overwrite both hubs, the link and the three satellites, then add a customer batch insert-only.
 
-    Hash keys need no lookups, so all six tables load side by side. A rerun gives the same tables.
+    Hash keys need no lookups, so customers, products and orders load side by side. A rerun gives the same tables.
     """
 
     def load(table: Table) -> None:
@@ -137,7 +156,8 @@ def run_vault_load(
             add_customer_batch(warehouse, batch, batch_time)
             mark_loaded(warehouse, table, batch_time)
 
-    run_together(warehouse.spark, *(partial(load, table) for table in SNAPSHOT_OF))
+    others = (partial(load, table) for table in SNAPSHOT_OF if table not in _ITEM_TABLES)
+    run_together(warehouse.spark, partial(_load_item_tables, warehouse, sources, load_time), *others)
 
 
 def key_summary(warehouse: Warehouse) -> DataFrame:
